@@ -52,7 +52,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
-def literal_rows(spark: SparkSession, rows: Sequence[Sequence], **types: str) -> DataFrame:
+def literal_rows(spark: SparkSession, rows: Sequence[Sequence], /, **types: str) -> DataFrame:
     """A few parameter values as a DataFrame, without starting a Python worker to send them."""
     records = json.dumps([dict(zip(types, row, strict=True)) for row in rows])
     fields = ", ".join(f"{name}: {kind}" for name, kind in types.items())

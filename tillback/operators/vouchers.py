@@ -65,7 +65,7 @@ def unique_codes(
         counted = codes.groupBy("code").agg(F.expr("count(*) > 1 AND max(new) AS clash"))
         clashes = materialize_if_any(counted.where("clash").select("code"))
         if clashes is None:
-            return coded
+            return coded.select(*carts.columns, "code")
         again = F.when(F.col("clash"), _code(secret, prefix, F.lit(draw))).otherwise(F.col("code"))
         coded = flag_matches(coded, clashes, "clash").withColumn("code", again).drop("clash")
     raise ValueError(f"voucher codes still repeat after {MAX_DRAWS} draws; are cart ids unique?")

@@ -30,7 +30,8 @@ from tillback.operators.vouchers import (
 from tillback.plans.send_log import LOG, log_append, mailing_history
 from tillback.plans.voucher_table import DELETED, ISSUED, stage_purge, voucher_history
 from tillback.settings import Settings
-from tillback.sources.store import Draft, Store, Version
+from tillback.sources.scratch import workspace
+from tillback.sources.store import Draft, Store
 from tillback.sources.tables import ShopTables
 
 RECIPIENTS = "recipients"
@@ -64,7 +65,8 @@ def daily_run(
     if draft.base.finished(job):
         return False
     if settings.enabled:
-        stage_campaign(draft, tables, run_id, now, settings, after_step)
+        with workspace(store.spark):
+            stage_campaign(draft, tables, run_id, now, settings, after_step)
     if settings.purge_enabled:
         stage_purge(draft, tables.cart_rule, run_id, now, settings.code_prefix)
         after_step("purge")
@@ -72,11 +74,6 @@ def daily_run(
     return True
 
 
-def with_history(tables: ShopTables, version: Version) -> ShopTables:
-    """The tables as the next run sees them: with what earlier runs mailed and issued."""
-    return ShopTables(lambda name: _with_history(tables, version, name))
-
-
 def stage_campaign(
     draft: Draft,
     tables: ShopTables,
@@ -86,7 +83,9 @@ def stage_campaign(
     after_step: Callable[[str], None] = _log_step,
 ) -> None:
     """Write a campaign's vouchers, messages and log rows for all scopes into a draft."""
-    tables = with_history(tables, draft.base)
+    tables = tables.replacing(log_email=mailing_history(draft.base, tables.log_email))
+    if settings.issues_vouchers:
+        tables = tables.replacing(cart_rule=voucher_history(draft.base, tables.cart_rule))
     run = F.lit(run_id).alias("run_id")
 
     if not draft.holds(RECIPIENTS):
@@ -155,14 +154,6 @@ def run_changes(store: Store, run_id: str) -> DataFrame:
     return union_all(changes or [none])
 
 
-def _with_history(tables: ShopTables, version: Version, name: str) -> DataFrame:
-    if name == "log_email":
-        return mailing_history(version, tables.log_email)
-    if name == "cart_rule":
-        return voucher_history(version, tables.cart_rule)
-    return tables[name]
-
-
 def _numbered_recipients(tables: ShopTables, now: datetime, settings: Settings) -> DataFrame:
     """The recipients with their offer, the id of their log row and that of their voucher.
 

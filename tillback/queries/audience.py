@@ -216,17 +216,32 @@ CARTS_NOT_REMINDED_SQL = f"SELECT * FROM cart c WHERE NOT {MAILED}"
 
 
 def cart_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """Every cart of a known customer as a possible recipient, with name and address."""
+    """Every cart of a known customer, with that customer's name and address."""
     tables = ShopTables.from_folder(spark, folder)
-    return audience.recipient_columns(audience.cart_customers(tables.cart, tables.shop_customer))
+    return audience.cart_customers(tables.cart, tables.shop_customer)
 
 
 CART_CUSTOMERS_SQL = """
-SELECT id_cart, id_lang, id_customer, id_shop, firstname, lastname, email
+SELECT id_customer, id_cart, id_lang, id_shop, date_add, date_upd, firstname, lastname, email
 FROM cart JOIN shop_customer USING (id_customer)
 """
 
 
+def recipient_columns(
+    spark: SparkSession, folder: str, now: datetime = NOW, settings: Settings = PLAIN
+) -> DataFrame:
+    """Every waiting cart as a recipient, before one is picked per customer."""
+    tables = ShopTables.from_folder(spark, folder)
+    waiting = audience.open_carts(audience.candidate_carts(tables.cart, now, settings), tables)
+    return audience.recipient_columns(audience.cart_customers(waiting, tables.shop_customer))
+
+
+RECIPIENT_COLUMNS_SQL = f"""
+SELECT id_cart, id_lang, id_customer, id_shop, firstname, lastname, email
+FROM (SELECT * FROM cart c WHERE {eligible()}) JOIN shop_customer USING (id_customer)
+"""
+
+
 def one_cart_per_customer(spark: SparkSession, folder: str) -> DataFrame:
     """The most recently changed cart of every customer id."""
     return audience.one_cart_per_customer(scan_table(spark, folder, "cart"))

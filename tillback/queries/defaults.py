@@ -20,3 +20,7 @@ PLAIN = Settings(enabled=True, scopes=(Scope(MAIN_SHOPS),))
 TEN_PERCENT = Scope(MAIN_SHOPS, voucher_enabled=True, percent=10, valid_days=10)
 WITH_VOUCHERS = replace(PLAIN, scopes=(TEN_PERCENT,), secret=TRIAL_SECRET)
 WITH_PURGE = replace(WITH_VOUCHERS, purge_enabled=True)
+SHORT_VOUCHERS = replace(WITH_PURGE, scopes=(replace(TEN_PERCENT, valid_days=2),))
+
+OUTLET = Scope((4,), voucher_enabled=True, percent=15, valid_days=7)
+THREE_SCOPES = replace(WITH_VOUCHERS, scopes=(TEN_PERCENT, Scope((3,)), OUTLET))

@@ -77,6 +77,17 @@ WHERE uses > 0 GROUP BY date_stat, id_email_type
 """
 
 
+def conversion_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Sent, used and rate per send day and campaign type over the whole log."""
+    tables = ShopTables.from_folder(spark, folder)
+    return conversion.daily_conversion(tables.log_email, _use_counts(tables))
+
+
+CONVERSION_RATE_SQL = f"""
+SELECT date_stat, id_email_type, {_MEASURES} FROM {LOG_WITH_USES} GROUP BY date_stat, id_email_type
+"""
+
+
 def valid_redemptions(spark: SparkSession, folder: str) -> DataFrame:
     """Every use of a mailed voucher on a valid order, with the message that carried it."""
     tables = ShopTables.from_folder(spark, folder)

@@ -10,12 +10,22 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillback.operators import send_log
+from tillback.operators.audience import recipients
+from tillback.operators.numbering import assign_ids
 from tillback.operators.relational import flag_matches, union_all
 from tillback.plans import daily_run as plan
 from tillback.plans.daily_run import OUTBOX
 from tillback.plans.send_log import LOG
 from tillback.plans.voucher_table import ISSUED, VOUCHERS
-from tillback.queries.defaults import NOW, PLAIN, TEN_PERCENT, WITH_PURGE, WITH_VOUCHERS
+from tillback.queries.defaults import (
+    NOW,
+    PLAIN,
+    SHORT_VOUCHERS,
+    THREE_SCOPES,
+    WITH_PURGE,
+    WITH_VOUCHERS,
+)
 from tillback.queries.fragments import (
     BEST_FIRST,
     FILLED,
@@ -34,17 +44,10 @@ from tillback.queries.messages import (
     template_join_sql,
 )
 from tillback.queries.vouchers import FIRST_CODE, VOUCHERS_EXPIRED_SQL
-from tillback.settings import Scope, Settings
+from tillback.settings import Settings
 from tillback.sources.store import Store
 from tillback.sources.tables import ShopTables
 
-SHORT_VOUCHERS = replace(WITH_PURGE, scopes=(replace(TEN_PERCENT, valid_days=2),))
-
-THREE_SCOPES = replace(
-    WITH_VOUCHERS,
-    scopes=(TEN_PERCENT, Scope((3,)), Scope((4,), voucher_enabled=True, percent=15, valid_days=7)),
-)
-
 
 class RunInterrupted(Exception):
     """Raised on purpose to stop a run between two of its steps."""
@@ -92,6 +95,21 @@ def _messages_sql(variant: str, values: dict[str, str]) -> str:
     FROM chosen)"""
 
 
+def log_rows(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
+    """A dry run without vouchers: the log rows that it would add."""
+    tables = ShopTables.from_folder(spark, folder)
+    chosen = recipients(tables, now, PLAIN).selectExpr("id_cart", "id_customer", "0L id_cart_rule")
+    return send_log.log_rows(assign_ids(chosen, {"id_log_email": [tables.log_email]}), now)
+
+
+LOG_ROWS_SQL = f"""
+SELECT {HIGHEST_LOG_ID} + row_number() OVER (ORDER BY id_cart) AS id_log_email,
+       1::BIGINT AS id_email_type, 0::BIGINT AS id_cart_rule, id_customer, id_cart,
+       {NOW_SQL} AS date_add
+FROM {MAILED_PICKS}
+"""
+
+
 def campaign_plain(
     spark: SparkSession, folder: str, now: datetime = NOW, settings: Settings = PLAIN
 ) -> DataFrame:

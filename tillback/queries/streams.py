@@ -13,7 +13,7 @@ from tillback.queries.defaults import NOW, PLAIN
 from tillback.queries.reports import CONVERSION_REPORT_SQL
 from tillback.settings import REPORT_DAYS, Settings
 from tillback.sources.store import Store
-from tillback.sources.tables import ShopTables
+from tillback.sources.tables import ShopTables, scan_table
 from tillback.streaming import campaign, feed, idle_carts, outcomes, visits
 from tillback.streaming.replay import Replay
 
@@ -104,22 +104,29 @@ FROM numbered GROUP BY id_customer, visit
 """
 
 
+def _replay_idle_carts(
+    spark: SparkSession, folder: str, lateness: timedelta, close: datetime
+) -> DataFrame:
+    _, replay, store = _rehearsal(spark, folder)
+    job = idle_carts.idle_carts_job(replay.stream("cart_event"), store, lateness, close)
+    replay.run(job, before_last=lambda: idle_carts.advance_clock(store, close + lateness))
+    return store.read(idle_carts.IDLE_CARTS)
+
+
 def stream_idle_carts(
-    spark: SparkSession, folder: str, lateness: timedelta | None = None, close: datetime = FEED_CLOSE
+    spark: SparkSession,
+    folder: str,
+    lateness: timedelta | None = None,
+    close: datetime = FEED_CLOSE,
 ) -> DataFrame:
     """Each cart once, when it had been idle for four hours without an order.
 
     Unless a lateness is given it spans the whole feed, so that no change is late in any order.
     """
-    tables, replay, store = _rehearsal(spark, folder)
     if lateness is None:
-        span = tables.cart_event.selectExpr("max(ts) - min(ts)").first()[0]
+        span = scan_table(spark, folder, "cart_event").selectExpr("max(ts) - min(ts)").first()[0]
         lateness = (span or timedelta(0)) + timedelta(days=1)
-    job = idle_carts.idle_carts_job(replay.stream("cart_event"), store, lateness, close)
-    replay.run(job)
-    idle_carts.advance_clock(store, close + lateness)
-    job.catch_up()
-    return store.read(idle_carts.IDLE_CARTS)
+    return _replay_idle_carts(spark, folder, lateness, close).drop("emitted_in")
 
 
 STREAM_IDLE_CARTS_SQL = f"""
@@ -141,7 +148,7 @@ def stream_late_event_cutoff(
     spark: SparkSession, folder: str, lateness: timedelta = timedelta(hours=1)
 ) -> DataFrame:
     """Idle carts emitted promptly: changes that arrive after their time has closed are dropped."""
-    return stream_idle_carts(spark, folder, lateness)
+    return _replay_idle_carts(spark, folder, lateness, FEED_CLOSE)
 
 
 def stream_campaign(

@@ -12,7 +12,7 @@ from tillback.functions.rules import is_campaign_voucher, surely
 from tillback.functions.times import moment
 from tillback.operators import audience, numbering, voucher_checks, vouchers
 from tillback.plans import voucher_table
-from tillback.queries.defaults import NOW, PLAIN, TEN_PERCENT, TRIAL_SECRET
+from tillback.queries.defaults import NOW, PLAIN, TEN_PERCENT, THREE_SCOPES, TRIAL_SECRET
 from tillback.queries.fragments import (
     HIGHEST_LOG_ID,
     HIGHEST_VOUCHER_ID,
@@ -53,6 +53,31 @@ FROM cart c WHERE {KNOWN_CUSTOMER} AND NOT {ORDERED}
 """
 
 
+def voucher_code(spark: SparkSession, folder: str, secret: str = TRIAL_SECRET) -> DataFrame:
+    """The voucher code that each cart would be given, unlike any other new or existing one."""
+    tables = ShopTables.from_folder(spark, folder)
+    return vouchers.unique_codes(tables.cart.select("id_cart"), tables.cart_rule, secret)
+
+
+VOUCHER_CODE_SQL = f"SELECT id_cart, {FIRST_CODE} AS code FROM cart"
+
+
+def voucher_validity(
+    spark: SparkSession, folder: str, now: datetime = NOW, settings: Settings = THREE_SCOPES
+) -> DataFrame:
+    """The discount and period of validity that each cart's scope would offer now."""
+    offers = vouchers.with_offer(scan_table(spark, folder, "cart"), settings.scopes)
+    dated = vouchers.voucher_validity(offers.where("valid_days > 0"), now, F.col("valid_days"))
+    return dated.select("id_cart", "reduction_percent", "date_from", "date_to")
+
+
+VOUCHER_VALIDITY_SQL = f"""
+SELECT id_cart, if(id_shop = 4, 15, 10)::DECIMAL(5, 2) AS reduction_percent, {NOW_SQL} AS date_from,
+       ({NOW_SQL}::DATE + if(id_shop = 4, 7, 10))::TIMESTAMP AS date_to
+FROM cart WHERE id_shop IN (1, 2, 4)
+"""
+
+
 def assign_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Gapless new log and voucher ids for all unmailed carts, above every id ever used."""
     tables = ShopTables.from_folder(spark, folder)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
@@ -34,6 +36,15 @@ class Folder:
         """Create a folder and its parents, unless it exists."""
         self._fs.mkdirs(self._entry(name))
 
+    @contextmanager
+    def temporary(self, label: str) -> Iterator[str]:
+        """The path of a subfolder with a new random name, which is removed after the block."""
+        name = f"{label}-{uuid4().hex}"
+        try:
+            yield self.path(name)
+        finally:
+            self._fs.delete(self._entry(name), True)
+
     def move(self, name: str, target: str) -> None:
         """Rename an entry. An existing target is an error and is left alone."""
         if self.exists(target):

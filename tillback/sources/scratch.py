@@ -3,10 +3,17 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillback.sources.files import Folder
+
+_workspace: ContextVar[str | None] = ContextVar("workspace", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
@@ -29,13 +36,28 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/tillback-{application}/{label}-{uuid4().hex}"
 
 
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[None]:
+    """Put what is materialized inside the block in a new folder, and remove that afterwards.
+
+    For work whose results are all stored elsewhere when it ends, such as a run or a micro-batch.
+    """
+    with Folder(spark, shared_folder(spark)).temporary("tillback-work") as folder:
+        entered = _workspace.set(folder)
+        try:
+            yield
+        finally:
+            _workspace.reset(entered)
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute rows once into a scratch table, and read it back (through ``spark``, if given).
 
     This cuts the lineage, survives the loss of executors and gives the planner a true size.
     """
     spark = spark or rows.sparkSession
-    folder = scratch_folder(spark, "step")
+    parent = _workspace.get()
+    folder = f"{parent}/{uuid4().hex}" if parent else scratch_folder(spark, "step")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

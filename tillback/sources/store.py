@@ -125,7 +125,7 @@ class Draft:
     def __init__(self, base: Version, resume_key: str | None = None) -> None:
         self.base = base
         self._store = base.store
-        self._number = base.number + 1
+        self.number = base.number + 1
         self._resume_key = resume_key
         self._writes: dict[str, tuple[TableFiles, bool]] = {}
 
@@ -167,7 +167,7 @@ class Draft:
             "jobs": self.base.jobs if job is None else {**self.base.jobs, job: step},
         }
         try:
-            self._store.folder.publish_json(_marker_name(self._number), marker)
+            self._store.folder.publish_json(_marker_name(self.number), marker)
         except FileExistsError as taken:
             raise StoreConflict(f"{self._store.root} changed during this job") from taken
 
@@ -179,7 +179,7 @@ class Draft:
         key: Sequence[str],
         replaces: bool,
     ) -> DataFrame:
-        folder = f"{_VERSION}={self._number}/{_ATTEMPT}={uuid4().hex}"
+        folder = f"{_VERSION}={self.number}/{_ATTEMPT}={uuid4().hex}"
         files = TableFiles([folder], rows.schema.jsonValue(), list(partition_by), list(key))
         if not replaces and self.base.has(table):
             _check_same_layout(table, self.base.tables[table], files)
@@ -195,7 +195,7 @@ class Draft:
 
     def _receipt_name(self, table: str) -> str:
         digest = hashlib.sha256(self._resume_key.encode()).hexdigest()
-        return f"_drafts/{self._number}-{digest}/{table}.json"
+        return f"_drafts/{self.number}-{digest}/{table}.json"
 
 
 def _marker_name(number: int) -> str:

@@ -49,7 +49,7 @@ def campaign_job(
         pending = draft.replace(PENDING, carts.where(young)).drop("seen_at")
         if settings.enabled:
             filled = carts_non_empty(pending, tables.cart_product, tables.product)
-            run_id = f"stream {draft.base.number + 1}"
+            run_id = f"stream {draft.number}"
             stage_campaign(draft, tables.replacing(cart=filled), run_id, now, settings)
 
     updated = feed.where("kind = 'update' AND id_cart IS NOT NULL").select("id_cart")

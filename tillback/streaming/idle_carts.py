@@ -38,7 +38,7 @@ def idle_carts_job(
     them; changes that arrive after their own session would have closed are dropped. The first
     session that holds an order, or that ends in time, settles the cart. Settled carts are
     remembered until they have aged out by more than the lateness. Nothing goes idle after
-    ``close``.
+    ``close``. ``emitted_in`` is the store version that added a row, for readers who follow along.
     """
     idle = timedelta(hours=idle_hours)
     sessions = _sessions(feed, store, lateness, idle)
@@ -56,14 +56,14 @@ def idle_carts_job(
         new = materialize_if_any(verdicts, store.spark)
         if new is None:
             if not draft.base.has(IDLE_CARTS):
-                draft.append(IDLE_CARTS, _emitted(verdicts.limit(0)))
+                _emit(draft, verdicts.limit(0))
             return
         reached = new.agg(F.max("idle_at")).scalar()
         remembered = []
         for settled in draft.base.read_existing(SETTLED):
             new = new.join(settled, "id_cart", "left_anti")
             remembered.append(settled.where(F.col("forget_at") > reached))
-        draft.append(IDLE_CARTS, _emitted(new))
+        _emit(draft, new)
         forget_at = _aged_out_at(F.greatest("date_add", "idle_at"), lookback_days) + F.lit(lateness)
         remembered.append(new.select("id_cart", forget_at.alias("forget_at")))
         draft.replace(SETTLED, union_all(remembered))
@@ -108,6 +108,7 @@ def _aged_out_at(created: Column, lookback_days: int) -> Column:
     return F.date_add(day_of(created), lookback_days + 1).cast("timestamp_ntz")
 
 
-def _emitted(verdicts: DataFrame) -> DataFrame:
-    left = verdicts.where("NOT ordered")
-    return left.select("id_cart", "id_customer", "id_lang", "id_shop", "idle_at")
+def _emit(draft: Draft, verdicts: DataFrame) -> None:
+    left = verdicts.where("NOT ordered").withColumn("emitted_in", F.lit(draft.number))
+    shown = ("id_cart", "id_customer", "id_lang", "id_shop", "idle_at", "emitted_in")
+    draft.append(IDLE_CARTS, left.select(*shown))

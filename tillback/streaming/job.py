@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import logging
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillback.sources.scratch import workspace
 from tillback.sources.store import Draft, Store
 
 # Applied to a job's query unless the session sets them. State is kept on disk rather than on the
@@ -20,6 +24,9 @@ STATE_OPTIONS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+logger = logging.getLogger(__name__)
+_starting = Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -42,19 +49,16 @@ class StreamJob:
             .option("checkpointLocation", self.store.folder.path(f"_streams/{self.name}"))
             .foreachBatch(self.process)
         )
-        conf = self.rows.sparkSession.conf
-        unset = [key for key in STATE_OPTIONS if conf.get(key, None) is None]
-        try:
-            for key in unset:
-                conf.set(key, STATE_OPTIONS[key])
+        with _state_options(self.rows.sparkSession):
             return (writer.trigger(**trigger) if trigger else writer).start()
-        finally:
-            for key in unset:
-                conf.unset(key)
 
     def catch_up(self) -> None:
         """Resume from the checkpoint, process everything that has arrived, and stop."""
-        self.start(availableNow=True).awaitTermination()
+        query = self.start(availableNow=True)
+        query.awaitTermination()
+        for batch in query.recentProgress:
+            if late := sum(state.numRowsDroppedByWatermark for state in batch.stateOperators):
+                logger.warning("%s dropped %d late rows in batch %d", self.name, late, batch.batchId)
 
     def process(self, batch: DataFrame, number: int) -> None:
         """Commit one batch, unless an earlier attempt already did."""
@@ -63,5 +67,20 @@ class StreamJob:
             # Stateful operators save their state only when the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        self.apply(batch, draft)
+        with workspace(self.store.spark):
+            self.apply(batch, draft)
         draft.commit(self.name, number)
+
+
+@contextmanager
+def _state_options(spark: SparkSession) -> Iterator[None]:
+    """Set the missing options just while a query starts, which is when it copies the session's."""
+    with _starting:
+        missing = [key for key in STATE_OPTIONS if spark.conf.get(key, None) is None]
+        try:
+            for key in missing:
+                spark.conf.set(key, STATE_OPTIONS[key])
+            yield
+        finally:
+            for key in missing:
+                spark.conf.unset(key)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,11 +47,16 @@ class Replay:
         self._names.append(name)
         return stream_table(self._spark, self._folder.path(f"inbox/{name}"), name)
 
-    def run(self, job: StreamJob) -> None:
-        """Deliver period by period. The job stops after each and resumes from its checkpoint."""
+    def run(self, job: StreamJob, before_last: Callable[[], None] | None = None) -> None:
+        """Deliver period by period. The job stops after each and resumes from its checkpoint.
+
+        ``before_last`` is called once everything is delivered, before the job's last start.
+        """
         for number in range(1, self._deliveries + 1):
             for name in self._names:
                 self._deliver(name, number)
+            if before_last and number == self._deliveries:
+                before_last()
             job.catch_up()
 
     def _deliver(self, name: str, number: int) -> None:
