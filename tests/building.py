@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from tillback.sources.schemas import SCHEMAS
+from tillback.sources.schemas import SCHEMAS, TableSchema
 from tillback.sources.tables import ShopTables, table_path
 
 NOW = datetime(2024, 1, 31, 12)
@@ -45,7 +45,7 @@ def arrow_rows(columns: Mapping[str, str], rows: Iterable[Sequence | Mapping]) -
 
 def frame(spark: SparkSession, rows: Iterable, /, **columns: str) -> DataFrame:
     """A DataFrame with the given column types."""
-    return spark.createDataFrame(arrow_rows(columns, rows))
+    return spark.createDataFrame(arrow_rows(columns, rows), TableSchema(columns).ddl)
 
 
 def table(spark: SparkSession, name: str, rows: Iterable = ()) -> DataFrame:

@@ -36,13 +36,16 @@ def store(spark, tmp_path):
 @pytest.fixture
 def configure(spark):
     """Set session options for the length of one test."""
-    changed = []
+    earlier = []
 
     def set_options(options):
         for key, value in options.items():
-            changed.append(key)
+            earlier.append((key, spark.conf.get(key, None)))
             spark.conf.set(key, value)
 
     yield set_options
-    for key in changed:
-        spark.conf.unset(key)
+    for key, value in reversed(earlier):
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)

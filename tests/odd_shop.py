@@ -20,7 +20,7 @@ _TEXTS = [
     "back\\slash\\",
     "two\nlines\r\nand\rmore",
     "{email} {products_cart} $1 %s",
-    "l'été € é 🌿",
+    "l'été €\xa0e\u0301 🌿",
     "null",
 ]
 _ADDRESSES = ["a@x.example", " A@X.example", "É@x.example", "é@x.example", "a b@x.example"]
