@@ -123,7 +123,7 @@ def odd_rows(seed: int = 5) -> dict[str, list]:
             (5, None, True),
         ],
         "mail_template": [
-            ("en", "no_voucher", "A", "{firstname}{lastname}i{}{products_cart}", "{{email}} {Email}"),
+            ("en", "no_voucher", "A", "{firstname}{lastname}i{}{products_cart}", "{{email}} {X}"),
             ("en", "voucher", "B", "{shop_logo} {voucher_num}", "{amount}% {days} {voucher_num}"),
             ("fr", "voucher", "C", "", "{voucher_num}{order_url}{products_cart}"),
             ("es", "no_voucher", "{email}", "{shop_name} {zip} {amount}", "$1 {shop_url} {a_b} {"),

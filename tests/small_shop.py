@@ -83,7 +83,7 @@ ROWS = {
     "shop": [(n, f"Shop <{n}>", f"https://s{n}.example", None) for n in (1, 2, 3)],
     "shop_language": [(1, "en", True), (2, "fr", True), (3, "de", True), (4, "es", False)],
     "mail_template": [
-        ("en", "no_voucher", "Left", "<p>{firstname}</p>{products_cart}", "{firstname} {order_url}"),
+        ("en", "no_voucher", "Hi", "<p>{firstname}</p>{products_cart}", "{firstname} {order_url}"),
         ("en", "voucher", "Deal", "{voucher_num}", "{amount}% for {days} days: {voucher_num}"),
         ("fr", "no_voucher", "Resté", "{shop_name}", "{shop_name} {products_cart} {days}"),
     ],

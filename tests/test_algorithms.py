@@ -50,7 +50,8 @@ def test_covering_periods_include_both_ends(spark):
     periods = [(k, t, t + length if n % 9 else None, n % 4) for n, k, t in random_events(4, 80)]
 
     def covering(key, time):
-        return sum(w for k, start, end, w in periods if k and k == key and start <= time <= (end or time))
+        own = [period[1:] for period in periods if key and period[0] == key]
+        return sum(weight for opens, closes, weight in own if opens <= time <= (closes or time))
 
     found = timeline.count_covering(
         frame(spark, probes, id=ID, key=ID, time=TIME),
@@ -94,9 +95,9 @@ def test_frequent_sets_with_giant_and_identical_baskets(spark):
     draw = random.Random(7)
     baskets = [{int(draw.expovariate(0.2)) for _ in range(draw.randint(1, 6))} for _ in range(600)]
     baskets += [set(range(100, 125))] * 4 + [set(range(200, 210))] * 3
-    counts = Counter(
-        items for basket in baskets for size in (2, 3) for items in combinations(sorted(basket), size)
-    )
+    counts = Counter()
+    for basket in map(sorted, baskets):
+        counts.update([*combinations(basket, 2), *combinations(basket, 3)])
     # Every item of the giant is frequent; spelled out it would give over four billion sets.
     giant = set(range(3000))
     baskets += [giant, *({item} for item in giant for _ in range(4))]

@@ -60,6 +60,7 @@ def test_a_query_takes_the_time_and_writes_its_result(spark, tillback, tmp_path)
 
 def test_following_the_feed_until_it_has_caught_up(tillback, store, tmp_path):
     day = "2024-01-30"
-    write_rows(tmp_path / "in/1.parquet", "cart_event", [(1, 1, 1, 1, 1, day, "update", day, day)] * 2)
+    change = (1, 1, 1, 1, 1, day, "update", day, day)
+    write_rows(tmp_path / "in/1.parquet", "cart_event", [change, change])
     tillback(f"follow ingest --inbox {tmp_path}/in --store {store.root}")
     assert values(store.read("cart_event"), "id_event") == [1]

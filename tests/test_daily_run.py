@@ -84,16 +84,18 @@ def test_each_run_builds_on_the_earlier_ones_even_after_archiving(tables, store)
     assert changed(store, "two", "message_added") == SECOND_RUN
     assert changed(store, "two", "voucher_deleted") == []
     assert rows(store.read(LOG), "id_log_email", "id_cart_rule") == [(14, 207), (15, 208)]
-    assert values(store.read(VOUCHERS), "id_cart_rule") == [101, 102, 103, 106, 107, *range(201, 209)]
+    kept = values(store.read(VOUCHERS), "id_cart_rule")
+    assert kept == [101, 102, 103, 106, 107, *range(201, 209)]
 
     daily_run(tables, store, "three", at("2024-02-11"), settings)
     assert changed(store, "three", "message_added") == []
     assert values(store.read(VOUCHERS), "id_cart_rule") == [103, 106, 107]
 
 
-def test_a_stopped_run_is_invisible_and_continues_from_what_it_stored(spark, tables, store, tmp_path):
+def test_a_stopped_run_is_invisible_and_resumes_from_its_writes(spark, tables, store, tmp_path):
     settings = replace(OFFER, purge_enabled=True)
-    all_ordered = tables.replacing(shop_order=table(spark, "shop_order", enumerate(range(20))))
+    orders = table(spark, "shop_order", enumerate(range(20)))
+    all_ordered = tables.replacing(shop_order=orders, cart_product=table(spark, "cart_product"))
     for step in ("recipients", "vouchers", "messages", "log", "purge"):
         seen = tables if step == "recipients" else all_ordered
         with pytest.raises(RunInterrupted):

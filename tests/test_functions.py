@@ -79,9 +79,11 @@ def test_filling_never_looks_into_values_and_keeps_unknown_tokens(spark):
     ]
 
 
-def test_a_link_pattern_with_an_unknown_field_is_refused(spark):
-    with pytest.raises(ValueError, match="colour"):
-        fill_pattern("{shop_url}/{colour}", {"shop_url": F.col("shop_url")})
+def test_a_link_pattern_takes_numbers_and_nulls(spark):
+    link = fill_pattern("/p?id={id}&s={slug}%", {"id": F.col("id"), "slug": F.col("slug")})
+    assert evaluate(spark, link, [(2**40, None)], id="bigint", slug="string") == [
+        "/p?id=1099511627776&s=%"
+    ]
 
 
 def test_a_percentage_loses_only_its_needless_zeros(spark):

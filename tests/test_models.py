@@ -33,7 +33,8 @@ def test_propensity_ranks_later_messages(spark):
             ELSE 'other' END, {RECOVERED}
         FROM log_email l WHERE id_email_type = 1 AND id_cart IS NOT NULL ORDER BY ALL
     """
-    assert sorted(zip(scored.id_log_email, scored.fold, scored.recovered)) == sql_rows(truth, folder)
+    labels = sorted(zip(scored.id_log_email, scored.fold, scored.recovered))
+    assert labels == sql_rows(truth, folder)
     assert scored.score.between(0, 1).all()
     assert area_under_curve(scored[scored.fold == "test"]) >= 0.62
 
@@ -120,7 +121,8 @@ def test_segments_are_tight_and_settled(spark):
     counts = """
         SELECT id_customer, (SELECT count(*) FROM cart WHERE id_customer = u.id_customer),
             (SELECT count(*) FROM shop_order WHERE id_customer = u.id_customer AND valid),
-            (SELECT count(*) FROM log_email WHERE id_customer = u.id_customer AND id_email_type = 1),
+            (SELECT count(*) FROM log_email WHERE id_customer = u.id_customer
+             AND id_email_type = 1),
             (SELECT count(*) FROM shop_order WHERE id_customer = u.id_customer AND valid
              AND id_order IN (SELECT id_order FROM order_cart_rule WHERE id_cart_rule > 0))
         FROM shop_customer u ORDER BY ALL
@@ -136,7 +138,9 @@ def test_segments_are_tight_and_settled(spark):
     assert ((points - means[labels]) ** 2).sum() <= 0.35 * (points**2).sum()
 
 
-@pytest.mark.parametrize("cart_counts", [[0, 0, 3], [0, 1, 2, 3, 4, 4], [0] * 50 + [1, 2, 3, 4, 90]])
+@pytest.mark.parametrize(
+    "cart_counts", [[0, 0, 3], [0, 1, 2, 3, 4, 4], [0] * 50 + [1, 2, 3, 4, 90]]
+)
 def test_few_distinct_customers_fill_as_many_segments_as_they_can(spark, cart_counts):
     owners = [customer for customer, carts in enumerate(cart_counts, 1) for _ in range(carts)]
     customers = [(n + 1,) for n in range(len(cart_counts))]

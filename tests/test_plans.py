@@ -52,8 +52,8 @@ def test_the_audience_filters_in_the_scan_and_picks_before_the_shuffle(spark):
 
 def test_the_report_filters_in_the_scan(spark):
     plan = plan_of(reports.conversion_report(spark, data_folder("sf0.001")))
-    for pushed in ("GreaterThanOrEqual(date_add", "EqualTo(valid,true)", "GreaterThan(id_cart_rule"):
-        assert pushed in plan
+    assert "GreaterThanOrEqual(date_add" in plan
+    assert "EqualTo(valid,true)" in plan and "GreaterThan(id_cart_rule" in plan
 
 
 def test_a_hot_key_is_split_even_when_the_lookup_was_just_grouped(spark):

@@ -30,6 +30,7 @@ def test_an_offer_that_cannot_be_redeemed_is_refused(percent, days):
         ({"code_prefix": ""}, "code_prefix"),
         ({"enabled": "false"}, "true or false"),
         ({"idle_hours": -1}, "idle_hours"),
+        ({"links": {"product": "{shop_url}/{colour}"}}, "colour"),
     ],
 )
 def test_contradictory_settings_are_refused(values, complaint):

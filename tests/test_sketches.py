@@ -74,4 +74,5 @@ def test_the_filter_never_lets_a_mailed_cart_through(spark, folder):
 def test_the_stored_filter_takes_two_bytes_per_key(spark, store, keys):
     repeated = spark.range(3 * keys).selectExpr("id div 3 AS id")
     stored = store.draft().replace("filter", bloom.build_filter(repeated, "id"))
-    assert sum(Path.from_uri(file).stat().st_size for file in stored.inputFiles()) <= 2 * keys + 1024
+    size = sum(Path.from_uri(file).stat().st_size for file in stored.inputFiles())
+    assert size <= 2 * keys + 1024

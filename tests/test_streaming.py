@@ -150,9 +150,9 @@ def test_a_short_lateness_emits_promptly_drops_late_changes_and_forgets(store, i
         stored = rows(store.read(idle_carts.IDLE_CARTS), "id_cart", "idle_at")
         return [(cart, (time - START) / HOUR) for cart, time in stored]
 
-    ordered_just_in_time = (change(2, 0), change(2, 4, "order"))
-    changed_just_too_late = (change(3, 0), change(3, 4))
-    first = emitted_after(change(1, 0), *ordered_just_in_time, *changed_just_too_late, change(4, 10))
+    ordered_in_time = (change(2, 0), change(2, 4, "order"))
+    changed_too_late = (change(3, 0), change(3, 4))
+    first = emitted_after(change(1, 0), *ordered_in_time, *changed_too_late, change(4, 10))
     assert first == [(1, 4), (3, 4)]
 
     too_late, late_but_open, revived = change(5, 1), change(6, 8), (change(1, 11), change(2, 11))

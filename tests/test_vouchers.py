@@ -2,7 +2,6 @@
 
 import re
 
-import pytest
 from pyspark.sql import functions as F
 
 from tests.building import NOW, frame, table
@@ -20,7 +19,7 @@ def carts(spark, *ids):
 def test_a_code_depends_on_cart_and_secret_alone(spark):
     assert values(vouchers.voucher_code(carts(spark, 7), "salt"), "code") == ["FLW-1-OMD04TG896"]
     many = spark.range(3000).toDF("id_cart")
-    codes = [code for key in ("a", "b") for code in values(vouchers.voucher_code(many, key), "code")]
+    codes = [code for key in "ab" for code in values(vouchers.voucher_code(many, key), "code")]
     assert len(set(codes)) == 6000
     assert all(re.fullmatch("FLW-1-[A-Z0-9]{10}", code) for code in codes)
 

@@ -184,8 +184,8 @@ def _parser() -> ArgumentParser:
     add(extract, "--url --store", "--replica-url --user --prefix")
     add(archive, "--store", "--now")
     add(compact, "--store --table")
-    streaming = add(follow, "--inbox --store", "--lateness-hours --every --input --settings --prefix")
-    streaming.add_argument("job", choices=["ingest", "campaign", *_STATEFUL_JOBS])
+    stream = add(follow, "--inbox --store", "--lateness-hours --every --input --settings --prefix")
+    stream.add_argument("job", choices=["ingest", "campaign", *_STATEFUL_JOBS])
     ready_made = add(query, "--input", "--settings --output")
     ready_made.add_argument("--now", **time)
     ready_made.add_argument("name", choices=all_queries(), metavar="name", help="%(choices)s")

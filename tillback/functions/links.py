@@ -6,10 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillback.functions.templates import fill_pattern
-from tillback.settings import LinkPatterns
-
-# The product columns that link patterns can use.
-LINK_FIELDS = ("id_product", "link_rewrite", "category", "id_image")
+from tillback.settings import LINK_FIELDS, LinkPatterns
 
 PRODUCT_ROW = (
     '<tr><td><a href="{url}" title="{title}"><img src="{image}" alt="{title}"></a></td>'

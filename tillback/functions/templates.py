@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TOKEN = r"\{([a-z_]+)\}"
+from tillback.settings import TOKEN
 
 
 def text_or_empty(value: Column) -> Column:
@@ -46,9 +46,6 @@ def unfilled_tokens(template: Column, values: Column) -> Column:
 def fill_pattern(pattern: str, values: Mapping[str, Column]) -> Column:
     """Fill a pattern that is the same for every row. Null values count as empty."""
     pieces = re.split(TOKEN, pattern)
-    unknown = sorted(set(pieces[1::2]) - set(values))
-    if unknown:
-        raise ValueError(f"{pattern!r} uses {unknown}; it can use {sorted(values)}")
     parts = [values[piece] if n % 2 else F.lit(piece) for n, piece in enumerate(pieces) if piece]
     return F.concat_ws("", *parts)
 

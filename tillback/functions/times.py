@@ -40,18 +40,19 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 
 
 def time_slot(at: Column | str, width: timedelta, origin: datetime = _EPOCH) -> Column:
-    """On a grid of ``width`` steps numbered from ``origin``, the last point at or before ``at``."""
-    return F.floor(_exact_seconds(origin, at) / int(width.total_seconds())).cast("bigint")
+    """On a grid of ``width`` steps counted from ``origin``, the last point at or before ``at``."""
+    ticks, step = _ticks_since(origin, at), F.lit(width // TICK)
+    return F.call_function("div", ticks - F.pmod(ticks, step), step)
 
 
 def next_slot(at: Column | str, width: timedelta, origin: datetime = _EPOCH) -> Column:
-    """On a grid of ``width`` steps numbered from ``origin``, the first point at or after ``at``."""
-    return F.ceil(_exact_seconds(origin, at) / int(width.total_seconds())).cast("bigint")
+    """On a grid of ``width`` steps counted from ``origin``, the first point at or after ``at``."""
+    return time_slot(at, width, origin + TICK) + 1
 
 
 def to_instant(at: Column | str) -> Column:
     """Read a shop time as UTC. Watermarks accept only timestamps with a zone."""
-    return F.timestamp_seconds(_exact_seconds(_EPOCH, at))
+    return F.timestamp_micros(_ticks_since(_EPOCH, at))
 
 
 def to_shop_time(instant: Column | str) -> Column:
@@ -59,5 +60,5 @@ def to_shop_time(instant: Column | str) -> Column:
     return moment(_EPOCH) + F.lit(TICK) * F.unix_micros(instant)
 
 
-def _exact_seconds(origin: datetime, at: Column | str) -> Column:
-    return (_column(at) - moment(origin)).cast("decimal(18,6)")
+def _ticks_since(origin: datetime, at: Column | str) -> Column:
+    return F.call_function("div", _column(at) - moment(origin), F.lit(TICK))

@@ -15,7 +15,7 @@ from tillback.functions.times import moment, seconds_between
 from tillback.operators.audience import eligible_carts
 from tillback.operators.carts import cart_totals
 from tillback.operators.recovery import settled_messages, with_recovering_order
-from tillback.operators.relational import distinct_keys, lookup_join, union_all
+from tillback.operators.relational import lookup_join, union_all
 from tillback.operators.send_log import campaign_messages
 from tillback.operators.timeline import Measure, running
 from tillback.operators.vouchers import with_offer
@@ -93,7 +93,8 @@ def voucher_uplift(tables: ShopTables, now: datetime, settings: Settings) -> Dat
         moment(now).alias("date_add"),
         F.expr("CAST(coalesce(reduction_percent, 0) AS DOUBLE) AS percent"),
     )
-    past = _with_discount(settled, tables.cart_rule).join(_outcomes(settled, tables), "id_log_email")
+    outcomes = _outcomes(settled, tables)
+    past = _with_discount(settled, tables.cart_rule).join(outcomes, "id_log_email")
     sends = materialize(describe_sends(materialize(union_all([past, waiting])), tables))
 
     model = fit_recovery_model(sends.where("recovered IS NOT NULL"), TERMS + VOUCHER_TERMS)
@@ -133,7 +134,7 @@ def describe_sends(sends: DataFrame, tables: ShopTables) -> DataFrame:
     # The sends have a null there, which sorts them before any event of the same instant.
     traced = running(union_all([sends, history]), ["id_customer"], "date_add", counts, ["is_order"])
 
-    totals = cart_totals(distinct_keys(sends, "id_cart"), tables.cart_product, tables.product)
+    totals = cart_totals(tables.cart_product, tables.product)
     carts = tables.cart.selectExpr("id_cart", "id_shop", "id_lang", "date_add AS created")
     facts = carts.join(totals, "id_cart", "left")
     return (

@@ -55,12 +55,14 @@ def _cluster(points: DataFrame, segments: int) -> DataFrame:
     )
     spread = points.selectExpr("count(*) AS points", *variances).first()
     if spread.points <= segments:
-        return numbered(points, COUNTS, "place").withColumn("segment", F.col("place") - 1)
+        return numbered(points, COUNTS).withColumn("segment", F.col("place") - 1)
 
     # Distances do not depend on the mean, so the counts only need scaling.
     scaled = [F.log1p(name) / spread[name] ** 0.5 for name in COUNTS if spread[name] > 1e-14]
     placed = points.withColumn("features", array_to_vector(F.array(*scaled)))
-    kmeans = KMeans(k=segments, weightCol="customers", predictionCol="segment", maxIter=200, tol=1e-3)
+    kmeans = KMeans(
+        k=segments, weightCol="customers", predictionCol="segment", maxIter=200, tol=1e-3
+    )
     for seed in SEEDS:
         model = kmeans.setSeed(seed).fit(placed)
         if sum(size > 0 for size in model.summary.clusterSizes) == segments:

@@ -47,8 +47,8 @@ def product_suggestions(tables: ShopTables, train_until: datetime, places: int =
         f" + if(category = own_category, {CATEGORY_PRIOR} * category_share, 0)"
     )
     ranking = Window.partitionBy("id_product").orderBy(score.desc(), "id_suggested")
-    ranked = described.select("id_product", F.row_number().over(ranking).alias("place"), "id_suggested")
-    return ranked.where(F.col("place") <= places)
+    ranked = described.withColumn("place", F.row_number().over(ranking))
+    return ranked.where(F.col("place") <= places).select("id_product", "place", "id_suggested")
 
 
 def _popularity(baskets: DataFrame, product: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ def abandonment_daily(tables: ShopTables, now: datetime, idle_hours: int = IDLE_
     carts = tables.cart.where("date_add IS NOT NULL").select(
         "id_cart", day_of("date_add").alias("cart_date"), or_zero("id_shop"), "date_upd"
     )
-    valued = cart_totals(carts, tables.cart_product, tables.product)
+    valued = carts.join(cart_totals(tables.cart_product, tables.product), "id_cart")
     daily = (
         _flag_abandoned(valued, tables.shop_order, now, idle_hours)
         .groupBy("cart_date", "id_shop")
@@ -73,8 +73,8 @@ def missed_carts(
     """
     old = tables.cart.where(~is_recent(now, lookback_days))
     unserved = open_carts(old.select("id_cart", "id_customer", "date_add"), tables)
-    known = cart_customers(unserved, tables.shop_customer, columns=())
-    missed = materialize(cart_totals(known, tables.cart_product, tables.product))
+    valued = unserved.join(cart_totals(tables.cart_product, tables.product), "id_cart")
+    missed = materialize(cart_customers(valued, tables.shop_customer, columns=()))
     lookbacks = campaign_messages(tables.log_email).select(
         "id_customer",
         (F.col("date_add") - F.lit(timedelta(days=lookback_days))).alias("opens"),

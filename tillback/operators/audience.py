@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillback.functions.addresses import is_mailable, normal_address
 from tillback.functions.rules import in_shops, is_idle, is_recent, scope_number
-from tillback.operators.carts import carts_non_empty
+from tillback.operators.carts import carts_non_empty, product_lists
 from tillback.operators.relational import distinct_keys, last_per_key, lookup_join
 from tillback.operators.send_log import reminded_carts
 from tillback.settings import CART_CAMPAIGN, IDLE_HOURS, LOOKBACK_DAYS, Scope, Settings
@@ -22,6 +22,8 @@ CART_PRIORITY = ("date_upd", "id_cart")
 CONTACT_COLUMNS = ("firstname", "lastname", "email")
 RECIPIENT_COLUMNS = ("id_cart", "id_lang", "id_customer", "id_shop", *CONTACT_COLUMNS)
 
+_ABOUT_CARTS = ("shop_order", "log_email", "cart_product")
+
 
 def carts_recent(cart: DataFrame, now: datetime, days: int = LOOKBACK_DAYS) -> DataFrame:
     """Carts created at or after midnight ``days`` days ago."""
@@ -71,30 +73,29 @@ def recipient_columns(rows: DataFrame) -> DataFrame:
     return rows.select(*RECIPIENT_COLUMNS)
 
 
-def candidate_carts(cart: DataFrame, now: datetime, settings: Settings) -> DataFrame:
-    """Carts that pass the rules on their own row. All three filters reach the scan."""
-    recent = carts_recent(cart, now, settings.lookback_days)
-    return shop_scope(carts_idle(recent, now, settings.idle_hours), settings.shop_ids)
+def candidates_only(tables: ShopTables, now: datetime, settings: Settings) -> ShopTables:
+    """The tables cut down to the carts that pass the rules on their own row.
+
+    Orders, log rows and lines with a lower cart id than any of these carts cannot concern them.
+    That holds however ids are handed out, and where they grow with time it lets the scans skip
+    nearly all of the shop's history.
+    """
+    recent = carts_recent(tables.cart, now, settings.lookback_days)
+    carts = shop_scope(carts_idle(recent, now, settings.idle_hours), settings.shop_ids)
+    relevant = F.col("id_cart") >= carts.selectExpr("min(id_cart)").scalar()
+    return tables.replacing(cart=carts).filtering(_ABOUT_CARTS, relevant)
 
 
 def open_carts(carts: DataFrame, tables: ShopTables) -> DataFrame:
-    """Those of the carts that were neither ordered nor mailed."""
-    return carts_not_reminded(carts_without_order(carts, tables.shop_order), tables.log_email)
+    """Those of the carts that were neither ordered nor mailed, found with a single join."""
+    served = tables.shop_order.select("id_cart").union(reminded_carts(tables.log_email))
+    return carts.join(distinct_keys(served, "id_cart"), "id_cart", "left_anti")
 
 
 def eligible_carts(tables: ShopTables, now: datetime, settings: Settings) -> DataFrame:
-    """Every cart that is waiting for a message, whether or not it is its customer's best."""
-    waiting = open_carts(candidate_carts(tables.cart, now, settings), tables)
-    return cart_customers(waiting, tables.shop_customer, columns=())
-
-
-def picked_carts(tables: ShopTables, now: datetime, settings: Settings) -> DataFrame:
-    """The best open candidate cart for each customer id, before customers are looked up.
-
-    Picking first means that a shared account or the guest id reaches later joins as one row.
-    """
-    waiting = open_carts(candidate_carts(tables.cart, now, settings), tables)
-    return one_cart_per_customer(waiting.drop("date_add"), settings.scopes).drop("date_upd")
+    """Every cart that waits for a message, its customer's best or not, with contact details."""
+    tables = candidates_only(tables, now, settings)
+    return cart_customers(open_carts(tables.cart, tables), tables.shop_customer)
 
 
 def abandoned_carts(tables: ShopTables, now: datetime, settings: Settings) -> DataFrame:
@@ -102,18 +103,20 @@ def abandoned_carts(tables: ShopTables, now: datetime, settings: Settings) -> Da
 
     Consent is not looked at, and empty carts are still in; see :func:`contactable_audience`.
     """
-    picks = picked_carts(tables, now, settings)
+    picks = _picks(candidates_only(tables, now, settings), settings)
     return recipient_columns(cart_customers(picks, tables.shop_customer))
 
 
 def recipients(tables: ShopTables, now: datetime, settings: Settings) -> DataFrame:
-    """The abandoned carts that a run really mails.
+    """The abandoned carts that a run really mails, with their ``products``.
 
     A pick without products is skipped, and the customer's other carts do not move up for it.
     """
-    picks = picked_carts(tables, now, settings)
-    filled = carts_non_empty(picks, tables.cart_product, tables.product)
-    return recipient_columns(cart_customers(filled, tables.shop_customer))
+    tables = candidates_only(tables, now, settings)
+    picks = _picks(tables, settings)
+    lines = lookup_join(tables.cart_product, picks, "id_cart")
+    listed = product_lists(lines, tables.product, picks.columns)
+    return cart_customers(listed, tables.shop_customer).select(*RECIPIENT_COLUMNS, "products")
 
 
 def pending_count(tables: ShopTables, now: datetime, settings: Settings) -> DataFrame:
@@ -123,14 +126,22 @@ def pending_count(tables: ShopTables, now: datetime, settings: Settings) -> Data
 
 def contactable_audience(tables: ShopTables, now: datetime, settings: Settings) -> DataFrame:
     """A stricter audience: one non-empty cart per mail address, from consenting accounts only."""
+    tables = candidates_only(tables, now, settings)
     contactable = (
         tables.shop_customer.where("active AND optin")
         .withColumn("address", normal_address("email"))
         .where(is_mailable(F.col("address")))
     )
-    waiting = open_carts(candidate_carts(tables.cart, now, settings), tables)
-    filled = carts_non_empty(
-        waiting.select("id_cart", "id_customer", "date_upd"), tables.cart_product, tables.product
-    )
+    waiting = open_carts(tables.cart.select("id_cart", "id_customer", "date_upd"), tables)
+    filled = carts_non_empty(waiting, tables.cart_product, tables.product)
     addressed = cart_customers(filled, contactable, ["address"])
     return last_per_key(addressed, ["address"], CART_PRIORITY).drop("date_upd")
+
+
+def _picks(candidates: ShopTables, settings: Settings) -> DataFrame:
+    """The best open cart of each customer id, before customers are looked up.
+
+    Picking first means that a shared account or the guest id reaches later joins as one row.
+    """
+    waiting = open_carts(candidates.cart.drop("date_add"), candidates)
+    return one_cart_per_customer(waiting, settings.scopes).drop("date_upd")

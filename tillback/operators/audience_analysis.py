@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillback.functions.rules import in_shops, is_idle, is_recent, scope_number, surely
 from tillback.functions.times import day_of, moment, next_slot, time_slot
-from tillback.operators.audience import CART_PRIORITY, candidate_carts, cart_customers, open_carts
+from tillback.operators.audience import CART_PRIORITY, candidates_only, cart_customers, open_carts
 from tillback.operators.carts import cart_updates, flag_carts, flag_filled
 from tillback.operators.relational import (
     flag_matches,
@@ -41,9 +41,9 @@ def cart_exclusion_reasons(tables: ShopTables, now: datetime, settings: Settings
     )
     early = tables.cart.select("id_cart", own_row.alias("outcome")).where("outcome IS NOT NULL")
 
-    carts = _flagged_candidates(tables, now, settings)
-    carts = flag_carts(carts, tables.shop_order, "ordered")
-    carts = flag_carts(carts, reminded_carts(tables.log_email), "mailed")
+    candidates = candidates_only(tables, now, settings)
+    carts = flag_carts(_flagged_carts(candidates, settings), candidates.shop_order, "ordered")
+    carts = flag_carts(carts, reminded_carts(candidates.log_email), "mailed")
     carts = materialize(flag_matches(carts, tables.shop_customer.select("id_customer"), "known"))
     picks = (
         carts.where("known AND NOT ordered AND NOT mailed")
@@ -78,7 +78,7 @@ def audience_window_sweep(
     lookbacks: Sequence[int] = (1, 3, 7, 14, 30),
     idle_times: Sequence[int] = (1, 4, 12, 24, 48),
 ) -> DataFrame:
-    """Eligible carts, customers and messages for each lookback in days with each idle time in hours.
+    """Eligible carts, customers and messages for each lookback (days) and idle time (hours).
 
     The joins run once, under the loosest setting.
     """
@@ -155,14 +155,16 @@ def audience_backfill(
     return known.select(run_at.alias("run_at"), "id_customer", "id_cart", "carts")
 
 
-def _flagged_candidates(tables: ShopTables, now: datetime, settings: Settings) -> DataFrame:
-    carts = candidate_carts(tables.cart, now, settings)
-    scoped = carts.withColumn("scope", scope_number(settings.scopes)).drop("id_lang", "id_shop")
-    return flag_filled(scoped, tables.cart_product, tables.product)
+def _flagged_carts(candidates: ShopTables, settings: Settings) -> DataFrame:
+    """The candidate carts with their ``scope`` and whether they are ``filled``."""
+    scope = scope_number(settings.scopes).alias("scope")
+    carts = candidates.cart.select("id_cart", "id_customer", "date_add", "date_upd", scope)
+    return flag_filled(carts, candidates.cart_product, candidates.product)
 
 
 def _eligible_carts(tables: ShopTables, now: datetime, settings: Settings) -> DataFrame:
-    waiting = open_carts(_flagged_candidates(tables, now, settings), tables)
+    candidates = candidates_only(tables, now, settings)
+    waiting = open_carts(_flagged_carts(candidates, settings), candidates)
     return cart_customers(waiting, tables.shop_customer, columns=())
 
 

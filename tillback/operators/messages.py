@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillback.functions.links import LINK_FIELDS, order_url, product_table, product_urls
-from tillback.functions.markup import escape_markup, name_entities
+from tillback.functions.links import order_url, product_table, product_urls
+from tillback.functions.markup import escape_markup
 from tillback.functions.rules import variant_of
 from tillback.functions.templates import (
     fill_template,
@@ -20,19 +20,13 @@ from tillback.functions.templates import (
     unfilled_tokens,
 )
 from tillback.operators.audience import cart_customers
-from tillback.operators.carts import cart_products
+from tillback.operators.carts import product_lists
 from tillback.operators.relational import lookup_join
 from tillback.operators.send_log import campaign_messages
-from tillback.settings import WITH_VOUCHER, LinkPatterns, Settings
+from tillback.settings import LINK_FIELDS, WITH_VOUCHER, LinkPatterns, Settings
 from tillback.sources.tables import ShopTables
 
 
-def html_escape(product: DataFrame) -> DataFrame:
-    """Add the name escaped for attributes (``name_special``) and for link text (``name_all``)."""
-    special = product.withColumn("name_special", escape_markup(F.col("name")))
-    return special.withColumn("name_all", name_entities(F.col("name_special")))
-
-
 def product_links(lines: DataFrame, shop: DataFrame, links: LinkPatterns) -> DataFrame:
     """Add ``product_url``, ``image_url`` and ``order_url`` on the shop of each cart line."""
     shop_url = F.col("shop_url")
@@ -41,20 +35,9 @@ def product_links(lines: DataFrame, shop: DataFrame, links: LinkPatterns) -> Dat
     return lookup_join(lines, shop.select("id_shop", "shop_url"), "id_shop").withColumns(urls)
 
 
-def with_products(carts: DataFrame, cart_product: DataFrame, product: DataFrame) -> DataFrame:
-    """The non-empty carts with ``products``, an array of their lines in display order.
-
-    A message shows a whole cart, so a cart's lines have to meet in one row.
-    """
-    shown = html_escape(product).select(*LINK_FIELDS, "name_special", "name_all")
-    line = F.struct(F.expr("line_no IS NULL AS unnumbered"), "line_no", *shown.columns)
-    lines = cart_products(carts, cart_product, shown)
-    return lines.groupBy(*carts.columns).agg(F.sort_array(F.collect_list(line)).alias("products"))
-
-
 def cart_product_block(carts: DataFrame, tables: ShopTables, links: LinkPatterns) -> DataFrame:
     """Each non-empty cart of a known shop as one HTML table of linked images and names."""
-    listed = with_products(carts.select("id_cart", "id_shop"), tables.cart_product, tables.product)
+    listed = product_lists(tables.cart_product, tables.product).join(carts, "id_cart")
     return lookup_join(listed, tables.shop, "id_shop").select(
         "id_cart",
         F.expr("CAST(size(products) AS BIGINT) AS line_count"),
@@ -63,14 +46,15 @@ def cart_product_block(carts: DataFrame, tables: ShopTables, links: LinkPatterns
 
 
 def route_variant(recipients: DataFrame, vouchers: DataFrame | None = None) -> DataFrame:
-    """Add ``variant`` and the voucher's ``code`` to recipients that carry their offer.
+    """Add ``variant`` and the voucher's id and ``code`` to recipients that carry their offer.
 
     A recipient who is offered a discount but has no voucher drops out, and so stays eligible.
     """
     if vouchers is None:
-        coded = recipients.withColumn("code", F.lit(None).cast("string"))
+        coded = recipients.selectExpr("*", "bigint(NULL) AS id_cart_rule", "string(NULL) AS code")
     else:
-        coded = recipients.join(vouchers.select("id_cart", "code"), "id_cart", "left")
+        issued = vouchers.select("id_cart", "id_cart_rule", "code")
+        coded = recipients.join(issued, "id_cart", "left")
     routed = coded.where("reduction_percent IS NULL OR code IS NOT NULL")
     return routed.withColumn("variant", variant_of(F.col("code").isNotNull()))
 
@@ -161,9 +145,7 @@ def compose_messages(
     recipients: DataFrame, vouchers: DataFrame | None, tables: ShopTables, settings: Settings
 ) -> DataFrame:
     """The finished message of each recipient, with the cart's products and the voucher's code."""
-    listed = with_products(recipients.select("id_cart"), tables.cart_product, tables.product)
-    routed = route_variant(recipients, vouchers).join(listed, "id_cart")
-    return message_render(message_envelope(routed), tables, settings)
+    return message_render(message_envelope(route_variant(recipients, vouchers)), tables, settings)
 
 
 def render_logged_messages(tables: ShopTables, settings: Settings, valid_days: int) -> DataFrame:
@@ -184,8 +166,9 @@ def render_logged_messages(tables: ShopTables, settings: Settings, valid_days: i
     addressed = cart_customers(offered, tables.shop_customer).withColumn(
         "variant", variant_of(F.col("valid_days").isNotNull())
     )
-    # Rendering makes rows fifty times as large, so they are spread evenly while still small.
-    rendered = message_render(addressed.hint("rebalance"), tables, settings)
+    # Spark would size the tasks by these short rows, which rendering makes fifty times as large.
+    tasks = int(addressed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rendered = message_render(addressed.repartition(tasks, "id_log_email"), tables, settings)
     return rendered.where("iso_code IS NOT NULL").select(
         "id_log_email", "variant", "body_txt", "body_html", "unbound"
     )

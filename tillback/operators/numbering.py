@@ -15,18 +15,30 @@ from tillback.sources.scratch import materialize
 _ROW_BITS = 33
 
 
-def numbered(rows: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:
-    """Add each row's place, from 1, in an order that has no ties.
+def lined_up(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
+    """Sort rows into range partitions, and note each one's partition and position in it.
+
+    The order must have no ties. Store the result before passing it to :func:`with_place`.
+    """
+    return rows.orderBy(*order_by).withColumn("position", F.monotonically_increasing_id())
+
+
+def with_place(stored: DataFrame) -> DataFrame:
+    """Turn the positions of stored :func:`lined_up` rows into a ``place`` counted from 1.
 
-    The rows are sorted into range partitions and stored with their place in the partition.
     Only the partitions' sizes are collected, to tell where each of them starts.
     """
-    stored = materialize(rows.orderBy(*order_by).withColumn(name, F.monotonically_increasing_id()))
-    partition = f"CAST(shiftright(`{name}`, {_ROW_BITS}) AS INT)"
+    partition = f"CAST(shiftright(position, {_ROW_BITS}) AS INT)"
     sizes = dict(stored.groupBy(F.expr(partition)).count().collect())
     starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=1)
     start = f"array({', '.join(f'{place}L' for place in starts)})[{partition}]"
-    return stored.withColumn(name, F.expr(f"{start} + `{name}` % {1 << _ROW_BITS}"))
+    place = F.expr(f"{start} + position % {1 << _ROW_BITS}")
+    return stored.withColumn("place", place).drop("position")
+
+
+def numbered(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
+    """Add each row's ``place``, from 1, in an order that has no ties."""
+    return with_place(materialize(lined_up(rows, order_by)))
 
 
 def highest_id(tables: Sequence[DataFrame], column: str) -> Column:
@@ -46,6 +58,6 @@ def assign_ids(
     these must include the log and the uses, or a purged voucher's id would come back and inherit
     its redemptions.
     """
-    place = F.col("_place")
+    place = F.col("place")
     ids = {column: highest_id(tables, column) + place for column, tables in used_ids.items()}
-    return numbered(new, order_by, "_place").withColumns(ids).drop("_place")
+    return numbered(new, order_by).withColumns(ids).drop("place")

@@ -18,7 +18,7 @@ from tillback.functions.rules import or_zero
 from tillback.functions.times import moment
 from tillback.operators.audience import recipients
 from tillback.operators.messages import compose_messages
-from tillback.operators.numbering import assign_ids
+from tillback.operators.numbering import highest_id, lined_up, with_place
 from tillback.operators.relational import union_all
 from tillback.operators.send_log import log_rows
 from tillback.operators.vouchers import (
@@ -84,27 +84,26 @@ def stage_campaign(
 ) -> None:
     """Write a campaign's vouchers, messages and log rows for all scopes into a draft."""
     tables = tables.replacing(log_email=mailing_history(draft.base, tables.log_email))
-    if settings.issues_vouchers:
-        tables = tables.replacing(cart_rule=voucher_history(draft.base, tables.cart_rule))
-    run = F.lit(run_id).alias("run_id")
 
     if not draft.holds(RECIPIENTS):
-        draft.append(RECIPIENTS, _numbered_recipients(tables, now, settings).select("*", run))
-    chosen = draft.written(RECIPIENTS)
+        offered = with_offer(recipients(tables, now, settings), settings.scopes)
+        # With the offers first, one numbering leaves no gaps in either log or voucher ids.
+        order = [F.col("reduction_percent").isNull(), "id_cart"]
+        draft.replace(RECIPIENTS, lined_up(offered, order))
+    chosen = with_place(draft.written(RECIPIENTS))
     after_step("recipients")
 
     vouchers = None
     if settings.issues_vouchers:
         if not draft.holds(ISSUED):
-            offers = chosen.where("id_cart_rule IS NOT NULL")
-            name = name_by_language(tables.shop_language, settings.voucher_name).alias("name")
-            issued = voucher_rows(offers, tables.cart_rule, now, settings)
-            draft.append(ISSUED, issued.select("*", name, run))
+            _stage_vouchers(draft, chosen, tables, run_id, now, settings)
         vouchers = draft.written(ISSUED)
         after_step("vouchers")
 
     if not draft.holds(OUTBOX):
-        outbox_write(draft, compose_messages(chosen, vouchers, tables, settings), run_id, now)
+        log_id = highest_id([tables.log_email], "id_log_email") + F.col("place")
+        numbered = chosen.withColumn("id_log_email", log_id)
+        outbox_write(draft, compose_messages(numbered, vouchers, tables, settings), run_id, now)
     after_step("messages")
 
     if not draft.holds(LOG):
@@ -154,16 +153,17 @@ def run_changes(store: Store, run_id: str) -> DataFrame:
     return union_all(changes or [none])
 
 
-def _numbered_recipients(tables: ShopTables, now: datetime, settings: Settings) -> DataFrame:
-    """The recipients with their offer, the id of their log row and that of their voucher.
-
-    Those with an offer are numbered first, which leaves no gaps in either kind of id.
-    """
-    offered = with_offer(recipients(tables, now, settings), settings.scopes)
-    used_ids = {"id_log_email": [tables.log_email]}
-    voucher_id = "CAST(NULL AS BIGINT)"
-    if settings.issues_vouchers:
-        used_ids["id_cart_rule"] = voucher_id_sources(tables)
-        voucher_id = "if(reduction_percent IS NULL, NULL, id_cart_rule)"
-    numbered = assign_ids(offered, used_ids, [F.col("reduction_percent").isNull(), "id_cart"])
-    return numbered.withColumn("id_cart_rule", F.expr(voucher_id))
+def _stage_vouchers(
+    draft: Draft,
+    chosen: DataFrame,
+    tables: ShopTables,
+    run_id: str,
+    now: datetime,
+    settings: Settings,
+) -> None:
+    tables = tables.replacing(cart_rule=voucher_history(draft.base, tables.cart_rule))
+    voucher_id = highest_id(voucher_id_sources(tables), "id_cart_rule") + F.col("place")
+    offers = chosen.where("reduction_percent IS NOT NULL").withColumn("id_cart_rule", voucher_id)
+    name = name_by_language(tables.shop_language, settings.voucher_name)
+    issued = voucher_rows(offers, tables.cart_rule, now, settings)
+    draft.append(ISSUED, issued.withColumns({"name": name, "run_id": F.lit(run_id)}))

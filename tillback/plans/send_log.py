@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillback.functions.times import day_of
+from tillback.operators.bloom import build_filter
 from tillback.operators.relational import union_all
-from tillback.operators.send_log import campaign_messages
+from tillback.operators.send_log import campaign_messages, reminded_carts
 from tillback.settings import CART_CAMPAIGN
 from tillback.sources.schemas import SCHEMAS
 from tillback.sources.store import Draft, Store, Version
@@ -19,6 +20,7 @@ LOG = "log_email"
 ARCHIVE = "log_email_archive"
 ARCHIVED_IDS = "log_email_archived_ids"
 SUPPRESSION = "mailed_carts"
+MAILED_FILTER = "mailed_carts_filter"
 
 _SCHEMA = SCHEMAS["log_email"]
 _BY_DAY = ["log_date"]
@@ -92,6 +94,14 @@ def compact_log(store: Store, before: date) -> None:
     draft.commit()
 
 
+def store_mailed_filter(store: Store, exported: DataFrame) -> None:
+    """Store a Bloom filter of every cart mailed so far, at under two bytes per cart."""
+    draft = store.draft()
+    mailed = reminded_carts(mailing_history(draft.base, exported))
+    draft.replace(MAILED_FILTER, build_filter(mailed, "id_cart"))
+    draft.commit()
+
+
 def current_log(version: Version, exported: DataFrame) -> DataFrame:
     """The exported and the live stored log rows together, each message once. For reports."""
     if not version.has(LOG):

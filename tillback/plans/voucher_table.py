@@ -31,9 +31,9 @@ def current_vouchers(version: Version, *others: DataFrame) -> DataFrame:
     seen = [rows.select("id_cart_rule") for rows in version.read_existing(DELETED)]
     parts = []
     for layer in (*version.read_existing(VOUCHERS, ISSUED), *others):
-        vouchers = layer.select(*VOUCHER_COLUMNS)
-        parts.append(vouchers.join(union_all(seen), "id_cart_rule", "left_anti") if seen else vouchers)
-        seen.append(vouchers.select("id_cart_rule"))
+        unseen = layer.join(union_all(seen), "id_cart_rule", "left_anti") if seen else layer
+        parts.append(unseen.select(*VOUCHER_COLUMNS))
+        seen.append(layer.select("id_cart_rule"))
     return union_all(parts)
 
 

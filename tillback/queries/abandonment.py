@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillback.operators import abandonment, bloom, sketches
-from tillback.operators.send_log import reminded_carts
+from tillback.plans.send_log import MAILED_FILTER, store_mailed_filter
 from tillback.queries.defaults import NOW
 from tillback.queries.fragments import IDLE, KNOWN_CUSTOMER, MAILED, NOW_SQL, ORDERED, percent
 from tillback.sources.store import Store
@@ -106,8 +106,6 @@ def approx_customer_reach(spark: SparkSession, folder: str) -> DataFrame:
 def approx_suppression_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Store a Bloom filter of the mailed carts, and ask it about every cart."""
     tables, store = ShopTables.from_folder(spark, folder), Store.scratch(spark, "filter")
-    draft = store.draft()
-    mailed = bloom.build_filter(reminded_carts(tables.log_email), "id_cart")
-    summary = draft.replace("mailed_carts_filter", mailed)
-    draft.commit()
+    store_mailed_filter(store, tables.log_email)
+    summary = store.read(MAILED_FILTER)
     return bloom.might_contain(tables.cart.select("id_cart"), summary, "id_cart", "maybe_mailed")

@@ -232,8 +232,7 @@ def recipient_columns(
 ) -> DataFrame:
     """Every waiting cart as a recipient, before one is picked per customer."""
     tables = ShopTables.from_folder(spark, folder)
-    waiting = audience.open_carts(audience.candidate_carts(tables.cart, now, settings), tables)
-    return audience.recipient_columns(audience.cart_customers(waiting, tables.shop_customer))
+    return audience.recipient_columns(audience.eligible_carts(tables, now, settings))
 
 
 RECIPIENT_COLUMNS_SQL = f"""

@@ -70,7 +70,7 @@ PRODUCT_TABLE = f"""'<table>' || string_agg(concat(
 
 def html_escape(spark: SparkSession, folder: str) -> DataFrame:
     """Every product name escaped for mail markup, once for attributes and once for link text."""
-    escaped = messages.html_escape(scan_table(spark, folder, "product"))
+    escaped = carts.html_escape(scan_table(spark, folder, "product"))
     return escaped.select("id_product", "name_special", "name_all")
 
 
@@ -159,7 +159,7 @@ def route_variant(
 ) -> DataFrame:
     """The variant and voucher code that each recipient of the next run would get."""
     tables = ShopTables.from_folder(spark, folder)
-    chosen = materialize(audience.recipients(tables, now, settings))
+    chosen = materialize(audience.recipients(tables, now, settings).drop("products"))
     issued = vouchers.issue_vouchers(chosen, tables, now, settings)
     routed = messages.route_variant(vouchers.with_offer(chosen, settings.scopes), issued)
     return routed.select("id_cart", "id_customer", "variant", "code")

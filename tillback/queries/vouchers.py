@@ -112,7 +112,7 @@ FROM cart_rule WHERE starts_with(code, 'FLW-1-')
 def voucher_append(
     spark: SparkSession, folder: str, new_from: datetime = datetime(2024, 1, 1)
 ) -> DataFrame:
-    """Store the older vouchers, append those valid from ``new_from`` on, and tell how each fared."""
+    """Store the older vouchers, append those from ``new_from`` on, and tell how each fared."""
     exported = scan_table(spark, folder, "cart_rule")
     is_new = surely(F.col("date_from") >= moment(new_from))
     store = Store.scratch(spark, "vouchers")

@@ -20,7 +20,8 @@ def build_session(
     master: str | None = None, options: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session, or join the running one. Leave ``master`` out under spark-submit."""
-    builder = SparkSession.builder.appName("tillback").config(map={**RECOMMENDED, **(options or {})})
+    chosen = {**RECOMMENDED, **(options or {})}
+    builder = SparkSession.builder.appName("tillback").config(map=chosen)
     if master is not None:
         builder = builder.master(master)
     return builder.getOrCreate()

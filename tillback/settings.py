@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import timedelta
@@ -24,6 +25,12 @@ RECOVERY_WINDOW = timedelta(days=7)
 WITH_VOUCHER = "voucher"
 WITHOUT_VOUCHER = "no_voucher"
 
+# A placeholder in a mail body or a link pattern.
+TOKEN = r"\{([a-z_]+)\}"
+
+# The product columns that link patterns can use.
+LINK_FIELDS = ("id_product", "link_rewrite", "category", "id_image")
+
 
 @dataclass(frozen=True)
 class LinkPatterns:
@@ -33,6 +40,11 @@ class LinkPatterns:
     image: str = "{shop_url}/{id_image}-small_default/{link_rewrite}.jpg"
     order: str = "{shop_url}/order"
 
+    def __post_init__(self) -> None:
+        _require_tokens(self.order, {"shop_url"})
+        for pattern in (self.product, self.image):
+            _require_tokens(pattern, {"shop_url", "category_path", *LINK_FIELDS})
+
 
 @dataclass(frozen=True)
 class Scope:
@@ -77,7 +89,7 @@ class Settings:
     secret: str = field(default="", repr=False)
     voucher_name: str = "A little off your basket"
     fallback_language: str = "en"
-    links: LinkPatterns = LinkPatterns()
+    links: LinkPatterns = field(default_factory=LinkPatterns)
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "scopes", tuple(self.scopes))
@@ -119,6 +131,11 @@ class Settings:
         return cls(**fields)
 
 
+def _require_tokens(pattern: str, known: set[str]) -> None:
+    if unknown := set(re.findall(TOKEN, pattern)) - known:
+        raise ValueError(f"{pattern!r} uses {sorted(unknown)}; it can use {sorted(known)}")
+
+
 def _require_switch(name: str, value: object) -> None:
     if not isinstance(value, bool):
         raise ValueError(f"{name} must be true or false, not {value!r}")

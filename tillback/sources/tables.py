@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillback.sources.schemas import SCHEMAS, SNAPSHOT_TABLES
 from tillback.sources.store import Store
@@ -86,6 +86,10 @@ class ShopTables:
         """The same tables, with some of them swapped for the given DataFrames."""
         return ShopTables(lambda name: frames[name] if name in frames else self[name])
 
+    def filtering(self, names: Collection[str], keep: Column) -> ShopTables:
+        """The same tables, with the named ones cut down to the rows that meet a condition."""
+        return ShopTables(lambda name: self[name].where(keep) if name in names else self[name])
+
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, prefix: str = "") -> ShopTables:
         """Tables exported as ``<folder>/<prefix><name>.parquet``."""

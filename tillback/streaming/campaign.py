@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillback.functions.times import midnight, moment
+from tillback.operators.audience import candidates_only
 from tillback.operators.carts import carts_non_empty
 from tillback.operators.relational import union_all
 from tillback.plans.daily_run import stage_campaign
 from tillback.settings import Settings
+from tillback.sources.scratch import materialize
 from tillback.sources.store import Draft, Store
 from tillback.sources.tables import ShopTables
 from tillback.streaming.job import StreamJob
@@ -48,7 +50,8 @@ def campaign_job(
         young = F.coalesce("date_add", "seen_at") >= moment(midnight(now, -settings.lookback_days))
         pending = draft.replace(PENDING, carts.where(young)).drop("seen_at")
         if settings.enabled:
-            filled = carts_non_empty(pending, tables.cart_product, tables.product)
+            due = candidates_only(tables.replacing(cart=pending), now, settings)
+            filled = materialize(carts_non_empty(due.cart, due.cart_product, due.product))
             run_id = f"stream {draft.number}"
             stage_campaign(draft, tables.replacing(cart=filled), run_id, now, settings)
 

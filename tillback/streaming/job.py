@@ -56,9 +56,9 @@ class StreamJob:
         """Resume from the checkpoint, process everything that has arrived, and stop."""
         query = self.start(availableNow=True)
         query.awaitTermination()
-        for batch in query.recentProgress:
-            if late := sum(state.numRowsDroppedByWatermark for state in batch.stateOperators):
-                logger.warning("%s dropped %d late rows in batch %d", self.name, late, batch.batchId)
+        states = [state for batch in query.recentProgress for state in batch.stateOperators]
+        if late := sum(state.numRowsDroppedByWatermark for state in states):
+            logger.warning("%s dropped at least %d late rows", self.name, late)
 
     def process(self, batch: DataFrame, number: int) -> None:
         """Commit one batch, unless an earlier attempt already did."""
