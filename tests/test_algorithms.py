@@ -25,6 +25,12 @@ def random_events(seed, count, keys=(1, 1, 1, 2, 3, None), step=timedelta(minute
     return [(n, draw.choice(keys), NOW + step * draw.randrange(span)) for n in ids]
 
 
+@pytest.fixture(params=[1000, 80], ids=["no key is busy", "one key is busy"])
+def either_route(request, monkeypatch):
+    monkeypatch.setattr(timeline, "WINDOW_LIMIT", request.param)
+
+
+@pytest.mark.usefixtures("either_route")
 @pytest.mark.parametrize("same_time", [False, True])
 @pytest.mark.parametrize("sign, find", [(1, timeline.next_event), (-1, timeline.previous_event)])
 def test_nearest_event(spark, sign, find, same_time):
@@ -42,23 +48,24 @@ def test_nearest_event(spark, sign, find, same_time):
         frame(spark, [*events, (0, 1, None)], event=ID, key=ID, happened=TIME),
         *("key", "time", "happened", within, same_time),
     )
-    assert rows(found, "id", "event") == in_order((n, nearest(k, t)) for n, k, t in probes)
+    expected = [(0, None), *((n, nearest(key, time)) for n, key, time in probes)]
+    assert rows(found, "id", "event") == in_order(expected)
 
 
-def test_covering_periods_include_both_ends(spark):
-    probes, length = random_events(3, 200), timedelta(minutes=100)
-    periods = [(k, t, t + length if n % 9 else None, n % 4) for n, k, t in random_events(4, 80)]
+@pytest.mark.usefixtures("either_route")
+def test_counted_events_include_both_ends_of_the_period(spark):
+    probes, events = random_events(3, 200), random_events(4, 80)
+    start, end = timedelta(minutes=-100), timedelta(minutes=40)
 
-    def covering(key, time):
-        own = [period[1:] for period in periods if key and period[0] == key]
-        return sum(weight for opens, closes, weight in own if opens <= time <= (closes or time))
+    def count(key, time):
+        return sum(start <= when - time <= end for _, k, when in events if key and k == key)
 
-    found = timeline.count_covering(
+    found = timeline.count_events(
         frame(spark, probes, id=ID, key=ID, time=TIME),
-        frame(spark, periods, key=ID, opens=TIME, closes=TIME, weight=ID),
-        *("key", "time", "total"),
+        frame(spark, [*events, (0, 1, None)], id=ID, key=ID, time=TIME),
+        *("key", "time", (start, end), "total"),
     )
-    assert rows(found, "id", "total") == in_order((n, covering(k, t)) for n, k, t in probes)
+    assert rows(found, "id", "total") == in_order((n, count(k, t)) for n, k, t in probes)
 
 
 @pytest.mark.parametrize("array_limit", [1000, 100], ids=["all in arrays", "busy by hopping"])

@@ -70,8 +70,9 @@ def test_a_hot_key_is_split_even_when_a_grouping_follows(spark):
     assert "skew=true" in plan_of(totals)
 
 
-def test_a_hot_timeline_is_spread_over_tasks(spark):
-    rows = half_on_one_key(spark)
+@pytest.mark.parametrize("time", ["time", "TIMESTAMP_NTZ '2024-01-02'"], ids=["spread", "at once"])
+def test_a_hot_timeline_is_spread_over_tasks(spark, time):
+    rows = half_on_one_key(spark).withColumn("time", F.expr(time))
     events = rows.selectExpr("key", "time AS happened")
-    matched = next_event(rows, events, "key", "time", "happened").where("happened IS NOT NULL")
-    assert largest_share(matched) < 0.2
+    matched = next_event(rows, events, "key", "time", "happened", same_time=True)
+    assert largest_share(matched.where("happened IS NOT NULL OR id < 0")) < 0.2

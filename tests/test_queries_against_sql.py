@@ -53,6 +53,15 @@ def test_query_matches_its_sql(spark, folders, name):
     assert counts["generated"] and counts["awkward"]
 
 
+@pytest.mark.parametrize(
+    "name", ["order_attribution", "message_fatigue", "redemption_cohorts", "send_log_audit"]
+)
+def test_busy_keys_give_the_same_result(spark, folders, name, monkeypatch):
+    monkeypatch.setattr("tillback.operators.timeline.WINDOW_LIMIT", 4)
+    folder = folders["awkward"]
+    assert_matches_sql(QUERIES[name](spark, folder), sql_of(QUERIES[name]), folder)
+
+
 @pytest.mark.parametrize("name", WITHOUT_SQL)
 def test_inexact_query_gives_complete_rows(spark, folders, name):
     optional = {"id_customer", "id_lang", "id_shop"} if name == "stream_late_event_cutoff" else ()

@@ -123,7 +123,8 @@ def test_live_report_in_disorder(spark, store, tmp_path, awkward):
 def test_recovered_orders_in_disorder(spark, store, tmp_path, awkward):
     log, orders = Inbox(spark, tmp_path, "log_email"), Inbox(spark, tmp_path, "shop_order")
     feed_in_disorder(outcomes.recovered_orders_job(log.stream, orders.stream, store), log, orders)
-    assert_matches_sql(store.read(outcomes.OUTCOMES), streams.STREAM_RECOVERED_ORDERS_SQL, awkward)
+    settled = store.read(outcomes.OUTCOMES).drop("day")
+    assert_matches_sql(settled, streams.STREAM_RECOVERED_ORDERS_SQL, awkward)
 
 
 def test_a_batch_that_fails_after_writing_leaves_no_trace(store, inbox):

@@ -2,8 +2,6 @@
 
 import re
 
-from pyspark.sql import functions as F
-
 from tests.building import NOW, frame, table
 from tests.comparing import rows, values
 from tests.small_shop import ROWS
@@ -46,8 +44,9 @@ def test_new_codes_that_clash_with_each_other_are_drawn_again(spark, monkeypatch
 
 def test_nobody_is_promised_a_voucher_that_was_not_stored(spark):
     offers = frame(spark, [(1, 10), (2, 10), (3, None)], id_cart="bigint", reduction_percent="int")
-    routed = route_variant(offers, carts(spark, 1).withColumn("code", F.lit("C")))
-    assert rows(routed, "id_cart", "variant") == [(1, "voucher"), (3, "no_voucher")]
+    stored = frame(spark, [(1, 9, "C")], id_cart="bigint", id_cart_rule="bigint", code="string")
+    routed = rows(route_variant(offers, stored), "id_cart", "variant", "id_cart_rule")
+    assert routed == [(1, "voucher", 9), (3, "no_voucher", None)]
 
 
 def test_appending_refuses_bad_vouchers_and_can_be_repeated(spark, store):

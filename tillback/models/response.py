@@ -17,7 +17,7 @@ from tillback.operators.carts import cart_totals
 from tillback.operators.recovery import settled_messages, with_recovering_order
 from tillback.operators.relational import lookup_join, union_all
 from tillback.operators.send_log import campaign_messages
-from tillback.operators.timeline import Measure, running
+from tillback.operators.timeline import accumulate
 from tillback.operators.vouchers import with_offer
 from tillback.settings import Settings
 from tillback.sources.scratch import materialize
@@ -82,9 +82,9 @@ def voucher_uplift(tables: ShopTables, now: datetime, settings: Settings) -> Dat
     """For each waiting cart, its chance of recovery without and with its scope's voucher.
 
     One model is fitted on past messages of both kinds and asked twice. That measures the
-    voucher's effect as far as vouchers were handed out regardless of anything the model cannot
-    see. ``expected_gain`` is the revenue that the voucher adds after its own cost, and
-    ``offer_voucher`` says whether that is positive.
+    voucher's effect only if vouchers were not handed out by something the model cannot see.
+    ``expected_gain`` is the revenue that the voucher adds after its own cost, and
+    ``offer_voucher`` says whether that is positive. Empty carts are never mailed and are left out.
     """
     settled = settled_messages(tables.log_email, now).where("id_cart IS NOT NULL")
     waiting = with_offer(eligible_carts(tables, now, settings), settings.scopes).select(
@@ -100,7 +100,7 @@ def voucher_uplift(tables: ShopTables, now: datetime, settings: Settings) -> Dat
     model = fit_recovery_model(sends.where("recovered IS NOT NULL"), TERMS + VOUCHER_TERMS)
     chance = model.chance()
     carts = (
-        sends.where("recovered IS NULL")
+        sends.where("recovered IS NULL AND line_count > 0")
         .withColumn("voucher", F.lit(0))
         .withColumn("chance_without", chance)
         .withColumn("voucher", F.expr("CAST(percent > 0 AS INT)"))
@@ -121,27 +121,20 @@ def voucher_uplift(tables: ShopTables, now: datetime, settings: Settings) -> Dat
 
 def describe_sends(sends: DataFrame, tables: ShopTables) -> DataFrame:
     """Add to each send its cart's facts and its customer's history strictly before ``date_add``."""
-    history = union_all(
-        [
-            tables.shop_order.where("valid").selectExpr("id_customer", "date_add", "1 AS is_order"),
-            campaign_messages(tables.log_email).selectExpr("id_customer", "date_add", "0 is_order"),
-        ]
-    ).where("id_customer > 0 AND date_add IS NOT NULL")
-    counts = {
-        "earlier_orders": Measure(F.sum, F.col("is_order")),
-        "earlier_messages": Measure(F.sum, 1 - F.col("is_order")),
-    }
-    # The sends have a null there, which sorts them before any event of the same instant.
-    traced = running(union_all([sends, history]), ["id_customer"], "date_add", counts, ["is_order"])
+    orders = tables.shop_order.where("valid").withColumn("earlier_orders", F.lit(1))
+    messages = campaign_messages(tables.log_email).withColumn("earlier_messages", F.lit(1))
+    history = union_all([orders, messages]).where("id_customer > 0")
+    counts = {"earlier_orders": F.sum, "earlier_messages": F.sum}
+    traced = accumulate(sends, history, "id_customer", "date_add", counts)
 
     totals = cart_totals(tables.cart_product, tables.product)
     carts = tables.cart.selectExpr("id_cart", "id_shop", "id_lang", "date_add AS created")
     facts = carts.join(totals, "id_cart", "left")
     return (
-        lookup_join(traced.where("is_order IS NULL"), facts, "id_cart", "left")
+        lookup_join(traced, facts, "id_cart", "left")
         .withColumn("cart_age_hours", seconds_between("created", "date_add") / 3600)
         .fillna(0, [*counts, "line_count", "cart_value", "cart_age_hours"])
-        .drop("is_order", "created")
+        .drop("created")
     )
 
 

@@ -1,7 +1,7 @@
 """Learning from carts which products to suggest beside each product.
 
-A cart is read as a sequence: each product is tied to the one put in just before it and to the
-one that the cart began with. That makes at most two ties per line however long the cart is. A
+Each product in a cart is tied to the cart's first and to its last product. That covers every
+pair in a cart of up to three, and makes at most two ties per line however long the cart is. A
 product with few ties of its own leans on what sells in its category and in the whole shop.
 """
 
@@ -64,18 +64,18 @@ def _popularity(baskets: DataFrame, product: DataFrame) -> DataFrame:
 
 
 def _ties(baskets: DataFrame) -> DataFrame:
-    """Both directions of each line's ties to the previous and the first product of its cart."""
-    in_cart = "OVER (PARTITION BY id_cart ORDER BY line_no NULLS LAST, id_product)"
-    ordered = baskets.selectExpr(
-        "id_product AS later",
-        f"lag(id_product) {in_cart} AS previous",
-        f"first(id_product) {in_cart} AS opener",
+    """Each line's ties to the first and the last product of its cart, once in either direction."""
+    line = F.struct("line_no", "id_product")
+    ends = baskets.groupBy("id_cart").agg(
+        F.min(line)["id_product"].alias("opener"), F.max(line)["id_product"].alias("closer")
     )
-    tied = ordered.where("previous IS NOT NULL").selectExpr(
-        "later", "explode(array_distinct(array(previous, opener))) AS earlier"
+    tied = (
+        lookup_join(baskets, ends.where("opener != closer"), "id_cart")
+        .where("id_product != opener")
+        .selectExpr("id_product AS member", "explode(array(opener, closer)) AS end")
     )
     return tied.selectExpr(
-        "stack(2, earlier, later, later, earlier) AS (id_product, id_suggested)", "true AS tied"
+        "stack(2, member, end, end, member) AS (id_product, id_suggested)", "true AS tied"
     )
 
 

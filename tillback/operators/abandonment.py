@@ -15,7 +15,7 @@ from tillback.operators.carts import cart_totals, flag_carts
 from tillback.operators.itemsets import frequent_sets
 from tillback.operators.relational import lookup_join
 from tillback.operators.send_log import campaign_messages
-from tillback.operators.timeline import count_covering
+from tillback.operators.timeline import count_events
 from tillback.settings import IDLE_HOURS, LOOKBACK_DAYS
 from tillback.sources.scratch import materialize
 from tillback.sources.tables import ShopTables
@@ -75,13 +75,8 @@ def missed_carts(
     unserved = open_carts(old.select("id_cart", "id_customer", "date_add"), tables)
     valued = unserved.join(cart_totals(tables.cart_product, tables.product), "id_cart")
     missed = materialize(cart_customers(valued, tables.shop_customer, columns=()))
-    lookbacks = campaign_messages(tables.log_email).select(
-        "id_customer",
-        (F.col("date_add") - F.lit(timedelta(days=lookback_days))).alias("opens"),
-        F.expr("date_add AS closes"),
-        F.expr("1L AS weight"),
-    )
-    counted = count_covering(missed, lookbacks, "id_customer", "date_add", "other_messages")
+    messages, period = campaign_messages(tables.log_email), (timedelta(0), timedelta(lookback_days))
+    counted = count_events(missed, messages, "id_customer", "date_add", period, "other_messages")
     return counted.select("id_cart", "id_customer", "line_count", "cart_value", "other_messages")
 
 

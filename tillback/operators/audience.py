@@ -22,7 +22,7 @@ CART_PRIORITY = ("date_upd", "id_cart")
 CONTACT_COLUMNS = ("firstname", "lastname", "email")
 RECIPIENT_COLUMNS = ("id_cart", "id_lang", "id_customer", "id_shop", *CONTACT_COLUMNS)
 
-_ABOUT_CARTS = ("shop_order", "log_email", "cart_product")
+_ABOUT_CARTS = ("cart", "shop_order", "log_email", "cart_product")
 
 
 def carts_recent(cart: DataFrame, now: datetime, days: int = LOOKBACK_DAYS) -> DataFrame:

@@ -13,6 +13,7 @@ from tillback.functions.rules import in_shops, is_idle, is_recent, scope_number,
 from tillback.functions.times import day_of, moment, next_slot, time_slot
 from tillback.operators.audience import CART_PRIORITY, candidates_only, cart_customers, open_carts
 from tillback.operators.carts import cart_updates, flag_carts, flag_filled
+from tillback.operators.numbering import numbered
 from tillback.operators.relational import (
     flag_matches,
     last_per_key,
@@ -21,7 +22,6 @@ from tillback.operators.relational import (
     union_all,
 )
 from tillback.operators.send_log import campaign_messages, reminded_carts
-from tillback.operators.timeline import Measure, running
 from tillback.settings import Settings
 from tillback.sources.scratch import materialize
 from tillback.sources.tables import ShopTables
@@ -112,17 +112,18 @@ def backlog_drain(tables: ShopTables, now: datetime, settings: Settings) -> Data
     Each run mails a customer's best remaining cart, so a cart's run is its rank. An empty cart is
     picked but never logged; it blocks itself and all carts behind it, whose ``run_no`` is null.
     """
-    eligible = materialize(_eligible_carts(tables, now, settings))
-    measures = {
-        "rank": Measure(F.sum, F.lit(1).cast("bigint")),
-        "blocker": Measure(F.max, F.when(~F.col("filled"), F.struct(*CART_PRIORITY))),
-    }
-    keys = ["id_customer", "scope"]
-    return running(eligible, keys, "date_upd", measures, ["id_cart"], descending=True).selectExpr(
+    queue = ["id_customer", "scope"]
+    # One sort over all customers, which splits a long queue over tasks where a window would not.
+    ranked = numbered(_eligible_carts(tables, now, settings), [*queue, *map(F.desc, CART_PRIORITY)])
+    queues = ranked.groupBy(*queue).agg(
+        F.expr("min(place) AS front"),
+        F.expr("min(if(filled, NULL, struct(place, id_cart))) AS blocker"),
+    )
+    return lookup_join(ranked, queues, queue).selectExpr(
         "id_cart",
         "id_customer",
-        "if(blocker IS NULL, rank, NULL) AS run_no",
-        "blocker.id_cart AS blocked_by",
+        "if(place >= blocker.place, NULL, place - front + 1) AS run_no",
+        "if(place >= blocker.place, blocker.id_cart, NULL) AS blocked_by",
     )
 
 

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillback.operators.relational import lookup_join
+from tillback.operators.relational import lookup_join, split_busy
 from tillback.operators.timeline import next_event, previous_event
 from tillback.sources.scratch import materialize, materialize_if_any
 
@@ -27,13 +27,10 @@ def frequency_cap(
     if wait <= timedelta(0):
         raise ValueError(f"the wait must be positive, not {wait}")
     messages = log.where("id_customer > 0").select("id_customer", "date_add", "id_log_email")
-    sizes = messages.groupBy("id_customer").count()
-    busy = materialize_if_any(sizes.where(F.col("count") > array_limit).select("id_customer"))
-    if busy is None:
-        judged = _fold_histories(messages, wait)
-    else:
-        short = _fold_histories(lookup_join(messages, busy, "id_customer", "left_anti"), wait)
-        judged = short.unionByName(_hop_through(lookup_join(messages, busy, "id_customer"), wait))
+    ordinary, busy = split_busy(messages, "id_customer", array_limit)
+    judged = _fold_histories(ordinary, wait)
+    if busy is not None:
+        judged = judged.unionByName(_hop_through(busy, wait))
     return judged.selectExpr(
         "id_log_email",
         "id_customer",

@@ -12,9 +12,9 @@ from tillback.functions.rules import or_zero, variant_of
 from tillback.functions.times import TICK, day_of, moment, seconds_between
 from tillback.operators.audience import carts_without_order
 from tillback.operators.conversion import valid_uses
-from tillback.operators.relational import distinct_keys, lookup_join, union_all
+from tillback.operators.relational import distinct_keys, lookup_join
 from tillback.operators.send_log import campaign_messages
-from tillback.operators.timeline import count_covering, next_event, previous_event
+from tillback.operators.timeline import count_events, next_event, previous_event
 from tillback.settings import RECOVERY_WINDOW
 from tillback.sources.scratch import materialize
 from tillback.sources.tables import ShopTables
@@ -77,14 +77,13 @@ def order_attribution(orders: DataFrame, log: DataFrame) -> DataFrame:
         "id_customer", "date_add AS sent_at", "id_log_email", "id_email_type", "id_cart AS mailed"
     )
     matched = previous_event(valid, messages, "id_customer", "date_add", "sent_at", RECOVERY_WINDOW)
-    credited = matched.select(
+    return matched.select(
         "id_order",
         "id_log_email",
         "id_email_type",
         seconds_between("sent_at", "date_add").alias("lag_seconds"),
         F.expr("if(sent_at IS NULL, NULL, (id_cart = mailed) IS TRUE) AS same_cart"),
     )
-    return union_all([credited, valid.where("date_add IS NULL").select("id_order")])
 
 
 def redemption_cohorts(tables: ShopTables, now: datetime, days: int = 14) -> DataFrame:
@@ -95,7 +94,7 @@ def redemption_cohorts(tables: ShopTables, now: datetime, days: int = 14) -> Dat
         .select("id_cart_rule", "date_add")
     )
     uses = valid_uses(tables.order_cart_rule, tables.shop_order, ["date_add AS used_at"])
-    used = uses.select("id_cart_rule", "used_at")
+    used = materialize(uses.select("id_cart_rule", "used_at"))
     first_uses = next_event(sends, used, "id_cart_rule", "date_add", "used_at", same_time=True)
     by_use_day = first_uses.groupBy(
         day_of("date_add").alias("date_stat"), day_of("used_at").alias("used_on")
@@ -116,16 +115,11 @@ def message_fatigue(
 ) -> DataFrame:
     """Messages and recoveries by how many messages the customer got in the ``memory`` before."""
     messages = settled_messages(tables.log_email, now).where("id_customer > 0")
-    sends = messages.groupBy("id_customer", "date_add").agg(F.expr("count(*) AS weight"))
-    remembered = sends.withColumns(
-        {"opens": F.col("date_add") + F.lit(TICK), "closes": F.col("date_add") + F.lit(memory)}
-    )
-    prior = count_covering(sends, remembered, "id_customer", "date_add", "prior_messages")
-    outcomes = with_recovering_order(
-        messages.select("id_customer", "id_cart", "date_add"), tables.shop_order
-    )
+    sends = messages.select("id_customer", "id_cart", "date_add")
+    before = (-memory, -TICK)
+    counted = count_events(sends, sends, "id_customer", "date_add", before, "prior_messages")
     return (
-        lookup_join(outcomes, prior, ["id_customer", "date_add"])
+        with_recovering_order(materialize(counted), tables.shop_order)
         .groupBy("prior_messages")
         .agg(
             F.expr("count(*) AS messages"),
@@ -178,19 +172,14 @@ def time_to_order_curve(tables: ShopTables, now: datetime) -> DataFrame:
 
 def bought_through_other_cart(tables: ShopTables) -> DataFrame:
     """Unordered carts whose customer placed a valid order within a week of leaving them."""
-    left = carts_without_order(tables.cart.where("id_customer > 0"), tables.shop_order)
+    carts = tables.cart.where("id_customer > 0").select("id_cart", "id_customer", "date_upd")
     orders = tables.shop_order.where("valid").selectExpr(
         "id_customer", "date_add AS ordered_at", "id_order", "id_cart AS bought_cart"
     )
-    followed = next_event(
-        left.select("id_cart", "id_customer", "date_upd"),
-        orders,
-        "id_customer",
-        "date_upd",
-        "ordered_at",
-        RECOVERY_WINDOW,
+    followed = next_event(carts, orders, "id_customer", "date_upd", "ordered_at", RECOVERY_WINDOW)
+    matches = materialize(
+        carts_without_order(followed.where("id_order IS NOT NULL"), tables.shop_order)
     )
-    matches = materialize(followed.where("id_order IS NOT NULL"))
 
     # Each product of the left cart is looked up in the bought one; their lines are never paired.
     contents = tables.cart_product.select("id_cart", "id_product").distinct()

@@ -9,6 +9,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillback.sources.scratch import materialize_if_any
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -37,6 +39,18 @@ def flag_matches(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     return marked.withColumn(flag, F.expr(f"`{flag}` IS NOT NULL"))
 
 
+def split_busy(rows: DataFrame, key: str, limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of keys with at most ``limit`` rows, and those of busier keys if there are any.
+
+    The keys, which must not be null, are counted straight away.
+    """
+    sizes = rows.groupBy(key).count()
+    busy = materialize_if_any(sizes.where(F.col("count") > limit).select(key))
+    if busy is None:
+        return rows, None
+    return lookup_join(rows, busy, key, "left_anti"), lookup_join(rows, busy, key)
+
+
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row that is highest in ``order``.
 

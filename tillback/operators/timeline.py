@@ -1,73 +1,62 @@
-"""Running aggregates and joins along time that never put a key's whole history in one task.
+"""Joins along time: what happened to the same key before or after each row.
 
-A plain window over a customer would sort all rows of a shared account in a single task, and a
-range join would pair each of them with all the others. Here a key's history is cut into hours.
-Each hour is summed up on its own, the summaries are accumulated (one row per hour, however
-busy the key is), and each hour then continues from the total of the hours before it.
+A range join would pair each of a key's rows with all its events. Here both are put in one order
+and passed once. For ordinary keys that is a window. The history of a busy key, such as a shared
+account, is never put in one task: it is summed up per instant and per hour, only these summaries
+are put in order, and its rows then look up their instant. How much one task has to sort is thus
+bounded by the calendar, however many rows the key has.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from datetime import timedelta
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillback.functions.times import time_slot
-from tillback.operators.relational import union_all
+from tillback.functions.times import TICK, time_slot
+from tillback.operators.relational import lookup_join, split_busy, union_all
 
-SLICE = timedelta(hours=1)
+# The most rows and events of one key that a single window takes.
+WINDOW_LIMIT = 10_000
 
+# Columns of the events, each with the aggregate that accumulates it: F.sum, F.min or F.max.
+Measures = Mapping[str, Callable[[str], Column]]
 
-class Measure(NamedTuple):
-    """A value and the aggregate that accumulates it: ``F.sum``, ``F.min`` or ``F.max``."""
 
-    combine: Callable[[Column | str], Column]
-    value: Column
-
-
-def running(
+def accumulate(
     rows: DataFrame,
-    keys: Sequence[str],
+    events: DataFrame,
+    key: str,
     time: str,
-    measures: Mapping[str, Measure],
-    ties: Sequence[str] = (),
-    descending: bool = False,
+    measures: Measures,
+    later: bool = False,
+    same_time: bool = False,
 ) -> DataFrame:
-    """Add each measure, accumulated over the key's rows up to and including this one.
+    """Add each measure, aggregated over the key's events before the row, or ``later`` than it.
 
-    Rows are taken in order of ``time``, which must not be null, and then of ``ties``.
+    Rows and events both have ``key`` and ``time``, and ``same_time`` admits events at the row's
+    own time. A null key or time matches nothing, and without any event a measure is null.
     """
-    direction = F.desc if descending else F.asc
-    values = {name: measure.value for name, measure in measures.items()}
-    totals = {name: measure.combine(name) for name, measure in measures.items()}
-    sliced = rows.withColumns({**values, "_slice": time_slot(time, SLICE)})
-
-    earlier_slices = (
-        Window.partitionBy(*keys)
-        .orderBy(direction("_slice"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    carried = (
-        sliced.groupBy(*keys, "_slice")
-        .agg(*(total.alias(name) for name, total in totals.items()))
-        .withColumns({name: total.over(earlier_slices) for name, total in totals.items()})
-        .where(" OR ".join(f"`{name}` IS NOT NULL" for name in measures))
-    )
-    so_far = (
-        Window.partitionBy(*keys, "_slice")
-        .orderBy(F.col(time).isNotNull(), *map(direction, (time, *ties)))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    # A carried total has no time, which puts it first in its slice and removes it afterwards.
-    return (
-        union_all([sliced, carried])
-        .withColumns({name: total.over(so_far) for name, total in totals.items()})
-        .where(f"`{time}` IS NOT NULL")
-        .drop("_slice")
+    placed = f"`{key}` IS NOT NULL AND `{time}` IS NOT NULL"
+    merged = union_all(
+        [
+            rows.where(placed).withColumn("_is_row", F.lit(True)),
+            events.where(placed).select(key, time, *measures, F.lit(False).alias("_is_row")),
+        ]
     )
+    direction = F.desc if later else F.asc
+    # At equal times a row sees the events only if they come first.
+    order = [direction(time), F.asc("_is_row") if same_time else F.desc("_is_row")]
+
+    ordinary, busy = split_busy(merged, key, WINDOW_LIMIT)
+    passed = _running(ordinary, Window.partitionBy(key).orderBy(*order), measures)
+    parts = [passed.where("_is_row"), rows.where(f"NOT ({placed})")]
+    if busy is not None:
+        totals = _totals_per_instant(busy, key, time, measures, direction, order)
+        parts.append(lookup_join(busy.where("_is_row").drop(*measures), totals, [key, time]))
+    return union_all(parts).select(*rows.columns, *measures)
 
 
 def next_event(
@@ -82,10 +71,9 @@ def next_event(
     """Add the columns of the key's earliest event after each row, or nulls if there is none.
 
     Of tied events the one that is lowest in its other columns wins. ``within`` is the longest
-    distance that counts, and ``same_time`` admits an event at the row's own time. A null key
-    matches nothing, and rows without a time are left out.
+    distance that counts, and ``same_time`` admits an event at the row's own time.
     """
-    return _nearest_event(rows, events, key, time, event_time, within, same_time, forward=True)
+    return _nearest_event(rows, events, key, time, event_time, within, same_time, later=True)
 
 
 def previous_event(
@@ -98,25 +86,28 @@ def previous_event(
     same_time: bool = False,
 ) -> DataFrame:
     """The mirror of :func:`next_event`: the latest event before each row, the highest of ties."""
-    return _nearest_event(rows, events, key, time, event_time, within, same_time, forward=False)
+    return _nearest_event(rows, events, key, time, event_time, within, same_time, later=False)
 
 
-def count_covering(
-    rows: DataFrame, periods: DataFrame, key: str, time: str, name: str
+def count_events(
+    rows: DataFrame,
+    events: DataFrame,
+    key: str,
+    time: str,
+    period: tuple[timedelta, timedelta],
+    name: str,
 ) -> DataFrame:
-    """Add the total ``weight`` of the key's periods that cover each row's time, 0 if none.
+    """Add the number of the key's events in a period around each row's time.
 
-    ``periods`` has the key, ``weight``, and the times ``opens`` and ``closes``, both included.
-    A period that never closes has null there. Rows must have a time.
+    ``period`` is its start and end as distances from the row, both included. Each event is a step
+    up for the first row time that counts it and a step down after the last.
     """
-    edges = periods.where(f"`{key}` IS NOT NULL AND opens IS NOT NULL").selectExpr(
-        f"`{key}`", "stack(2, opens, 0, weight, closes, 2, -weight) AS (_at, _turn, _step)"
-    )
-    merged = union_all(
-        [rows.selectExpr("*", f"`{time}` AS _at", "1 AS _turn"), edges.where("_at IS NOT NULL")]
+    start, end = period
+    steps = F.stack(
+        F.lit(2), F.col(time) - F.lit(end), F.lit(1), F.col(time) - F.lit(start - TICK), F.lit(-1)
     )
-    counted = running(merged, [key], "_at", {name: Measure(F.sum, F.col("_step"))}, ["_turn"])
-    return counted.where("_turn = 1").fillna(0, [name]).drop("_at", "_turn", "_step")
+    stepped = events.select(key, steps.alias(time, name))
+    return accumulate(rows, stepped, key, time, {name: F.sum}, same_time=True).fillna(0, [name])
 
 
 def _nearest_event(
@@ -127,22 +118,43 @@ def _nearest_event(
     event_time: str,
     within: timedelta | None,
     same_time: bool,
-    forward: bool,
+    later: bool,
 ) -> DataFrame:
     details = [name for name in events.columns if name not in (key, event_time)]
-    marks = events.where(f"`{key}` IS NOT NULL AND `{event_time}` IS NOT NULL").select(
-        key,
-        F.col(event_time).alias("_at"),
-        F.lit(0).alias("_turn"),
-        F.struct(event_time, *details).alias("_event"),
+    packed = events.select(
+        key, F.col(event_time).alias(time), F.struct(event_time, *details).alias("_event")
     )
-    # At equal times a row sees an event only if the scan, in its direction, meets the event first.
-    turn = 1 if same_time != forward else -1
-    dated = rows.where(f"`{time}` IS NOT NULL")
-    probes = dated.selectExpr("*", f"`{time}` AS _at", f"{turn} AS _turn")
-    nearest = {"_event": Measure(F.min if forward else F.max, F.col("_event"))}
-    matched = running(union_all([probes, marks]), [key], "_at", nearest, ["_turn"], forward)
+    nearest = {"_event": F.min if later else F.max}
+    matched = accumulate(rows, packed, key, time, nearest, later, same_time)
     if within is not None:
         distance = F.abs(F.col("_event")[event_time] - F.col(time))
         matched = matched.withColumn("_event", F.when(distance <= F.lit(within), F.col("_event")))
-    return matched.where("_turn != 0").select(*rows.columns, "_event.*")
+    return matched.select(*rows.columns, "_event.*")
+
+
+def _running(rows: DataFrame, window: WindowSpec, measures: Measures, until: int = 0) -> DataFrame:
+    frame = window.rowsBetween(Window.unboundedPreceding, until)
+    return rows.withColumns({name: total(name).over(frame) for name, total in measures.items()})
+
+
+def _totals_per_instant(
+    merged: DataFrame,
+    key: str,
+    time: str,
+    measures: Measures,
+    direction: Callable[[str], Column],
+    order: list[Column],
+) -> DataFrame:
+    """The accumulated measures for each key and time that has rows."""
+    totals = [total(name).alias(name) for name, total in measures.items()]
+    instants = (
+        merged.groupBy(key, time, "_is_row")
+        .agg(*totals)
+        .withColumn("_hour", time_slot(time, timedelta(hours=1)))
+    )
+    hours = instants.groupBy(key, "_hour").agg(*totals)
+    carried = _running(hours, Window.partitionBy(key).orderBy(direction("_hour")), measures, -1)
+    # Each hour starts from what was carried into it, which is its only row without a time.
+    in_hour = Window.partitionBy(key, "_hour").orderBy(F.col(time).isNotNull(), *order)
+    passed = _running(union_all([instants, carried]), in_hour, measures)
+    return passed.where("_is_row").select(key, time, *measures)

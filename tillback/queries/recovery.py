@@ -152,13 +152,14 @@ WITH matches AS (
     FROM (SELECT * FROM cart c WHERE id_customer > 0 AND NOT {ORDERED}) c
     JOIN shop_order b ON b.id_customer = c.id_customer AND b.valid
         AND b.date_add > c.date_upd AND b.date_add <= c.date_upd + INTERVAL 7 DAY
-    QUALIFY row_number() OVER (PARTITION BY c.id_cart ORDER BY b.date_add, b.id_order) = 1)
-SELECT id_cart, id_order, date_sub('second', date_upd, ordered_at) AS lag_seconds,
-       (SELECT count(DISTINCT id_product) FROM cart_product a JOIN cart_product b USING (id_product)
-        WHERE a.id_cart = m.id_cart AND b.id_cart = m.bought_cart) AS shared_products,
+    QUALIFY row_number() OVER (PARTITION BY c.id_cart ORDER BY b.date_add, b.id_order) = 1),
+contents AS (SELECT id_cart, list(DISTINCT id_product) AS products FROM cart_product GROUP BY ALL)
+SELECT m.id_cart, id_order, date_sub('second', date_upd, ordered_at) AS lag_seconds,
+       coalesce(len(list_intersect(a.products, b.products)), 0) AS shared_products,
        EXISTS (SELECT 1 FROM log_email l WHERE l.id_email_type = 1 AND l.id_cart = m.id_cart
                AND l.date_add > m.ordered_at) AS mailed_afterwards
-FROM matches m
+FROM matches m LEFT JOIN contents a ON a.id_cart = m.id_cart
+LEFT JOIN contents b ON b.id_cart = m.bought_cart
 """
 
 

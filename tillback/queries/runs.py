@@ -247,8 +247,8 @@ def daily_run_per_scope(
 ) -> DataFrame:
     """Run every scope of a multi-shop installation under its own offer, in one pass and one log."""
     stored = _single_run(spark, folder, now, settings).latest()
-    terms = stored.read(ISSUED).select("id_cart_rule", "reduction_percent", "date_to")
-    messages = stored.read(OUTBOX).join(terms, "id_cart_rule", "left")
+    terms = stored.read(ISSUED).select("id_cart", "reduction_percent", "date_to")
+    messages = stored.read(OUTBOX).join(terms, "id_cart", "left")
     return messages.select(
         "id_cart", "id_customer", "id_shop", "variant", "reduction_percent", "date_to"
     )

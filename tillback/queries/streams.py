@@ -187,7 +187,7 @@ def stream_recovered_orders(spark: SparkSession, folder: str) -> DataFrame:
     _, replay, store = _rehearsal(spark, folder)
     log, orders = replay.stream("log_email"), replay.stream("shop_order")
     replay.run(outcomes.recovered_orders_job(log, orders, store))
-    return store.read(outcomes.OUTCOMES)
+    return store.read(outcomes.OUTCOMES).drop("day")
 
 
 STREAM_RECOVERED_ORDERS_SQL = """

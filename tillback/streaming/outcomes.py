@@ -2,6 +2,8 @@
 
 Either side can arrive first and any time before the other, which no watermark can bound. What
 has arrived is therefore kept in narrow stored tables instead of the state of a stream join.
+These carry dates beside their times, because Spark skips Parquet files by date but not by a
+zone-less timestamp.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from tillback.operators.relational import distinct_keys, lookup_join, union_all
 from tillback.operators.send_log import campaign_messages
 from tillback.settings import RECOVERY_WINDOW
 from tillback.sources.scratch import materialize
-from tillback.sources.store import Draft, Store
+from tillback.sources.store import Draft, Store, Version
 from tillback.streaming.job import StreamJob
 
 LIVE_REPORT = "live_conversion"
@@ -26,10 +28,6 @@ TALLIES = "voucher_tallies"
 OUTCOMES = "message_outcomes"
 VALID_ORDERS = "valid_orders"
 
-# The id alone is unique. The cart and the time never change, and as part of the key they can be
-# filtered on before upserts are resolved.
-_MESSAGE = ["id_log_email", "id_cart", "sent_at"]
-
 
 def conversion_report_job(
     log: DataFrame, uses: DataFrame, orders: DataFrame, store: Store, since: datetime
@@ -51,7 +49,10 @@ def conversion_report_job(
         sent = batch.where("id_order IS NULL").groupBy("id_cart_rule", "date_stat")
         tallies = [sent.agg(F.expr("count(*) AS nb")), use_counts(batch, orders)]
         new = draft.append(TALLIES, union_all(tallies))
-        earlier = draft.base.read_existing(TALLIES)
+        earlier = [
+            stored.join(distinct_keys(new, "id_cart_rule"), "id_cart_rule")
+            for stored in draft.base.read_existing(TALLIES)
+        ]
         effects = [
             new.where("nb IS NOT NULL"),
             _pairs(new, union_all([new, *earlier])),
@@ -78,24 +79,29 @@ def recovered_orders_job(log: DataFrame, orders: DataFrame, store: Store) -> Str
     arrivals = union_all([messages, valid]).where("id_cart IS NOT NULL AND date_add IS NOT NULL")
 
     def settle(batch: DataFrame, draft: Draft) -> None:
-        new_orders = draft.append(VALID_ORDERS, batch.where("valid").drop("id_log_email"))
-        open_messages = batch.where("valid IS NULL").select("id_log_email", "id_cart", "date_add")
-        for outcomes in draft.base.read_existing(OUTCOMES):
-            oldest = new_orders.agg(F.min("date_add") - F.lit(RECOVERY_WINDOW)).scalar()
-            recent = outcomes.where(F.col("sent_at") >= oldest)
-            concerned = lookup_join(recent, distinct_keys(new_orders, "id_cart"), "id_cart")
-            open_messages = open_messages.union(concerned.select(*_MESSAGE))
-        open_messages = materialize(open_messages, store.spark)
-
-        later = F.col("date_add") > open_messages.agg(F.min("date_add")).scalar()
-        earlier_orders = [rows.where(later) for rows in draft.base.read_existing(VALID_ORDERS)]
-        settled = with_recovering_order(open_messages, union_all([new_orders, *earlier_orders]))
-        rows = settled.withColumnRenamed("date_add", "sent_at")
-        draft.upsert(OUTCOMES, rows.select(*_MESSAGE, "id_order", "ordered_at"), _MESSAGE)
+        arrived = batch.where("valid").drop("id_log_email").withColumn("day", day_of("date_add"))
+        candidates = draft.append(VALID_ORDERS, arrived)
+        unsettled = batch.where("valid IS NULL").select("id_log_email", "id_cart", "date_add")
+        if draft.base.has(OUTCOMES):
+            unsettled = materialize(_concerned(draft.base, candidates).unionByName(unsettled))
+            first_day = unsettled.agg(day_of(F.min("date_add"))).scalar()
+            candidates = candidates.union(draft.base.read(VALID_ORDERS, F.col("day") >= first_day))
+        settled = with_recovering_order(unsettled, candidates).selectExpr(
+            "id_log_email", "id_cart", "date_add AS sent_at", "id_order", "ordered_at"
+        )
+        draft.upsert(OUTCOMES, settled.withColumn("day", day_of("sent_at")), ["id_log_email"])
 
     return StreamJob("recovered_orders", arrivals, store, settle)
 
 
+def _concerned(stored: Version, orders: DataFrame) -> DataFrame:
+    """The stored messages that are about the orders' carts and recent enough to match one."""
+    first_day = orders.agg(day_of(F.min("date_add") - F.lit(RECOVERY_WINDOW))).scalar()
+    recent = stored.read(OUTCOMES, F.col("day") >= first_day)
+    about_carts = lookup_join(recent, distinct_keys(orders, "id_cart"), "id_cart")
+    return about_carts.selectExpr("id_log_email", "id_cart", "sent_at AS date_add")
+
+
 def _pairs(sent: DataFrame, used: DataFrame) -> DataFrame:
     """The number of pairs of a message and a use of its voucher, from two sets of tallies."""
     uses = used.where("uses > 0").groupBy("id_cart_rule").agg(F.expr("sum(uses) AS uses"))

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillback.functions.rules import surely
-from tillback.functions.times import time_slot
-from tillback.operators.relational import lookup_join, union_all
+from tillback.functions.times import day_of, time_slot
+from tillback.operators.relational import lookup_join
 from tillback.settings import IDLE_HOURS
 from tillback.sources.scratch import materialize, materialize_if_any
 from tillback.sources.store import Draft, Store, Version
@@ -26,6 +26,7 @@ VISITS = "customer_visits"
 CELLS = "customer_visit_cells"
 
 _KEY = ["id_customer", "visit_start"]
+_COLUMNS = [*_KEY, "visit_end", "changes", "carts", "ordered"]
 
 
 def customer_visits_job(
@@ -43,19 +44,21 @@ def customer_visits_job(
         cells = draft.append(CELLS, visit_cells(batch, idle))
         reopened = _reopened_visits(draft.base, cells, idle)
         if reopened is None:
-            draft.upsert(VISITS, visits_from_cells(cells, idle), _KEY)
-            return
-        affected = materialize(cells.unionByName(_cells_of(draft.base, reopened)))
-        visits = materialize(visits_from_cells(affected, idle))
-        merged_away = reopened.join(visits, _KEY, "left_anti")
-        draft.upsert(VISITS, union_all([visits, merged_away]), _KEY)
+            visits = visits_from_cells(cells, idle)
+        else:
+            affected = materialize(cells.unionByName(_cells_of(draft.base, reopened, idle)))
+            rebuilt = visits_from_cells(affected, idle)
+            visits = rebuilt.join(reopened.withColumnRenamed("visit_end", "old_end"), _KEY, "full")
+            visits = visits.withColumn("visit_end", F.coalesce("visit_end", "old_end"))
+        # Spark skips Parquet files by date, but not by a zone-less timestamp.
+        draft.upsert(VISITS, visits.select(*_COLUMNS, day_of("visit_end").alias("ended_on")), _KEY)
 
     return StreamJob("customer_visits", changes, store, update)
 
 
 def stored_visits(store: Store) -> DataFrame:
     """The visits that the job has stored so far."""
-    return store.read(VISITS).where("changes IS NOT NULL")
+    return store.read(VISITS).where("changes IS NOT NULL").select(*_COLUMNS)
 
 
 def visit_cells(changes: DataFrame, idle: timedelta) -> DataFrame:
@@ -94,17 +97,18 @@ def _reopened_visits(stored: Version, cells: DataFrame, idle: timedelta) -> Data
     """Stored visits that had not ended when their customer's earliest new change happened."""
     if not stored.has(VISITS):
         return None
-    reach = (F.min("first_ts") - F.lit(idle)).alias("reach")
-    recent = stored.read(VISITS, F.col("visit_end") > cells.agg(reach).scalar())
-    reopened = lookup_join(recent, cells.groupBy("id_customer").agg(reach), "id_customer")
+    reach = F.min("first_ts") - F.lit(idle)
+    recent = stored.read(VISITS, F.col("ended_on") >= cells.agg(day_of(reach)).scalar())
+    reaches = cells.groupBy("id_customer").agg(reach.alias("reach"))
+    reopened = lookup_join(recent, reaches, "id_customer")
     return materialize_if_any(
         reopened.where("changes IS NOT NULL AND visit_end > reach").select(*_KEY, "visit_end")
     )
 
 
-def _cells_of(stored: Version, visits: DataFrame) -> DataFrame:
+def _cells_of(stored: Version, visits: DataFrame, idle: timedelta) -> DataFrame:
     """The stored cells of each customer from the first of the visits on."""
-    since = F.expr("min(visit_start) AS since")
-    recent = stored.read(CELLS, F.col("first_ts") >= visits.agg(since).scalar())
+    since = time_slot(F.min("visit_start"), idle).alias("since")
+    recent = stored.read(CELLS, F.col("slot") >= visits.agg(since).scalar())
     starts = visits.groupBy("id_customer").agg(since)
-    return lookup_join(recent, starts, "id_customer").where("first_ts >= since").drop("since")
+    return lookup_join(recent, starts, "id_customer").where("slot >= since").drop("since")
