@@ -168,7 +168,8 @@ def test_a_short_lateness_emits_promptly_drops_late_changes_and_forgets(store, i
     assert not {1, 2, 3, 4, 6} & set(values(store.read(idle_carts.SETTLED), "id_cart"))
 
 
-def test_a_lateness_frees_the_state_of_closed_periods(store, inbox):
+def test_a_lateness_frees_the_state_of_closed_periods(store, inbox, configure):
+    configure({"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"})
     job = feed.shop_activity_job(inbox.stream, store, lateness=HOUR)
     inbox.drop(*(change(cart, cart) for cart in range(50)), change(99, 100))
     query = job.start(availableNow=True)

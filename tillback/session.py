@@ -16,6 +16,11 @@ RECOMMENDED = {
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of the session's work is done in a single process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def build_session(
     master: str | None = None, options: Mapping[str, str] | None = None
 ) -> SparkSession:

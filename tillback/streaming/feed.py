@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillback.functions.rules import is_usable_change, or_zero, surely
 from tillback.functions.times import day_of, to_instant, to_shop_time
 from tillback.operators.carts import CART_VALUES
+from tillback.operators.relational import union_all
 from tillback.sources.scratch import materialize
 from tillback.sources.store import Draft, Store
 from tillback.streaming.job import StreamJob
@@ -64,11 +65,12 @@ def feed_ingest_job(
         new = dated.distinct()
         if landed := draft.base.read_existing(CHANGES, QUARANTINE):
             days = dated.agg(F.collect_set("logged_on")).first()[0]
-            for table in landed:
-                new = new.join(table.where(F.col("logged_on").isin(days)), "id_event", "left_anti")
+            stored = union_all(landed).where(F.col("logged_on").isin(days))
+            # Finding the copies first spares a small batch a shuffle of those days' stored ids.
+            copies = stored.join(batch, "id_event", "left_semi")
+            new = new.join(copies, "id_event", "left_anti")
         late = surely(F.col("ts_logged") > F.col("ts") + F.lit(late_after))
-        judged = new.select(*batch.columns, late.alias("late"), F.expr(_STATUS).alias("status"))
-        judged = materialize(judged, store.spark).withColumn("logged_on", day_of("ts_logged"))
+        judged = materialize(new.withColumns({"late": late, "status": F.expr(_STATUS)}))
         draft.append(CHANGES, judged.where("status = 'accepted'"), ["logged_on"])
         draft.append(QUARANTINE, judged.where("status != 'accepted'"), ["logged_on"])
 

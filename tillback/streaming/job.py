@@ -11,16 +11,19 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillback.session import is_local
 from tillback.sources.scratch import workspace
 from tillback.sources.store import Draft, Store
 
 # Applied to a job's query unless the session sets them. State is kept on disk rather than on the
-# heap, and sessions are merged before the shuffle so that a busy cart sends few rows.
+# heap, without the extra read per write that counting it takes, and sessions are merged before
+# the shuffle so that a busy cart sends few rows.
 STATE_OPTIONS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
@@ -75,11 +78,15 @@ class StreamJob:
 @contextmanager
 def _state_options(spark: SparkSession) -> Iterator[None]:
     """Set the missing options just while a query starts, which is when it copies the session's."""
+    options = dict(STATE_OPTIONS)
+    if is_local(spark):
+        # State partitions are never coalesced, and the default of 200 swamps a single machine.
+        options["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _starting:
-        missing = [key for key in STATE_OPTIONS if spark.conf.get(key, None) is None]
+        missing = [key for key in options if spark.conf.get(key, None) is None]
         try:
             for key in missing:
-                spark.conf.set(key, STATE_OPTIONS[key])
+                spark.conf.set(key, options[key])
             yield
         finally:
             for key in missing:
