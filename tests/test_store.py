@@ -55,6 +55,18 @@ def test_the_latest_upsert_wins_before_and_after_compaction(spark, store):
     assert rows(store.read("t")) == [(1, "c"), (2, None), (3, "b")]
 
 
+def test_only_folders_that_nothing_needs_count_as_superseded(spark, store):
+    def folder_of(written):
+        return str(Path.from_uri(written.inputFiles()[0]).parent)
+
+    abandoned = folder_of(store.draft().append("t", pairs(spark, (1, "stopped"))))
+    commit(store, "append", "t", pairs(spark, (1, "old")))
+    replaced = folder_of(store.read("t"))
+    commit(store, "replace", "t", pairs(spark, (1, "current")))
+    store.draft("running").append("t", pairs(spark, (2, "in progress")))
+    assert store.superseded_folders() == sorted([abandoned, replaced])
+
+
 def test_the_second_of_two_overlapping_jobs_is_refused(spark, store):
     first, second = store.draft(), store.draft()
     first.append("t", pairs(spark, (1, "first")))

@@ -93,8 +93,10 @@ def archive(spark: SparkSession, args: Namespace) -> None:
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite a stored table that many runs or batches have scattered."""
-    Store(spark, args.store).compact(args.table)
+    """Rewrite a scattered table as one folder, and list the folders that can now be deleted."""
+    store = Store(spark, args.store)
+    store.compact(args.table)
+    print(*store.superseded_folders(), sep="\n")
 
 
 def follow(spark: SparkSession, args: Namespace) -> None:

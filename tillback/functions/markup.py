@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from html.entities import codepoint2name
 
 from pyspark.sql import Column
@@ -10,10 +11,8 @@ from pyspark.sql import functions as F
 # The characters with a meaning in markup, and their escapes. The ampersand has to go first.
 MARKUP_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "'": "&#039;"}
 
-# The named entities of HTML 4.01 beyond ASCII, as "character:&name;" pairs.
-_NAMED_ENTITIES = ",".join(
-    f"{chr(point)}:&{name};" for point, name in sorted(codepoint2name.items()) if point > 127
-)
+# The characters beyond ASCII that HTML 4.01 has a name for.
+NAMED_ENTITIES = {chr(point): f"&{name};" for point, name in codepoint2name.items() if point > 127}
 
 
 def escape_markup(text: Column) -> Column:
@@ -25,7 +24,7 @@ def escape_markup(text: Column) -> Column:
 
 def name_entities(text: Column) -> Column:
     """Replace each character beyond ASCII that has a named entity by that entity."""
-    entities = F.str_to_map(F.lit(_NAMED_ENTITIES))
+    entities = F.from_json(F.lit(json.dumps(NAMED_ENTITIES)), "map<string, string>")
     pieces = F.regexp_extract_all(text, F.lit(r"\p{ASCII}++|\P{ASCII}"), 0)
     named = F.transform(pieces, lambda piece: F.coalesce(F.try_element_at(entities, piece), piece))
     only_ascii = F.octet_length(text) == F.length(text)

@@ -17,7 +17,7 @@ from tillback.settings import TOKEN
 
 def text_or_empty(value: Column) -> Column:
     """A value as text; empty if it is null."""
-    return F.concat_ws("", value)
+    return F.coalesce(value.cast("string"), F.lit(""))
 
 
 def split_template(body: Column | str) -> Column:
@@ -33,7 +33,7 @@ def fill_template(template: Column, values: Column) -> Column:
 
     def text_and_value(text: Column, token: Column) -> Column:
         unfilled = F.concat(F.lit("{"), token, F.lit("}"))
-        return F.concat_ws("", text, F.coalesce(F.try_element_at(values, token), unfilled))
+        return F.concat(text, F.coalesce(F.try_element_at(values, token), unfilled, F.lit("")))
 
     return F.array_join(F.zip_with(template["texts"], template["tokens"], text_and_value), "")
 
@@ -45,9 +45,12 @@ def unfilled_tokens(template: Column, values: Column) -> Column:
 
 def fill_pattern(pattern: str, values: Mapping[str, Column]) -> Column:
     """Fill a pattern that is the same for every row. Null values count as empty."""
-    pieces = re.split(TOKEN, pattern)
-    parts = [values[piece] if n % 2 else F.lit(piece) for n, piece in enumerate(pieces) if piece]
-    return F.concat_ws("", *parts)
+    parts = [
+        text_or_empty(values[piece]) if place % 2 else F.lit(piece)
+        for place, piece in enumerate(re.split(TOKEN, pattern))
+        if piece
+    ]
+    return F.concat(*parts)
 
 
 def percent_text(percent: Column) -> Column:

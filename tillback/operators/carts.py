@@ -67,7 +67,9 @@ def product_lists(
     shown = html_escape(product).select(*LINK_FIELDS, "name_special", "name_all")
     line = F.struct(F.expr("line_no IS NULL AS unnumbered"), "line_no", *shown.columns)
     in_order = F.sort_array(F.collect_list(line)).alias("products")
-    return lookup_join(lines, shown, "id_product").groupBy(*cart_columns).agg(in_order)
+    # Partial lists would be no smaller than their lines, so none are built before the shuffle.
+    by_cart = lookup_join(lines, shown, "id_product").repartition("id_cart")
+    return by_cart.groupBy(*cart_columns).agg(in_order)
 
 
 def cart_updates(changes: DataFrame) -> DataFrame:

@@ -123,12 +123,13 @@ def message_render(rows: DataFrame, tables: ShopTables, settings: Settings) -> D
         split_template("body_txt").alias("txt"),
         split_template("body_html").alias("html"),
     )
-    chosen = template_lookup(rows, tables.shop_language, templates, settings.fallback_language)
+    valued = message_vars(rows, tables.shop, settings.links)
+    chosen = template_lookup(valued, tables.shop_language, templates, settings.fallback_language)
     escaped = F.transform_values("vars", lambda _, value: escape_markup(value))
     if "products" in rows.columns:
         block = product_table(F.col("shop_url"), F.col("products"), settings.links)
         escaped = F.map_concat(escaped, F.create_map(F.lit("products_cart"), block))
-    ready = message_vars(chosen, tables.shop, settings.links).withColumn("html_vars", escaped)
+    ready = chosen.withColumn("html_vars", escaped)
 
     txt, html = (F.col("txt"), F.col("vars")), (F.col("html"), F.col("html_vars"))
     return ready.select(

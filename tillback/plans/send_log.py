@@ -28,10 +28,8 @@ _BY_DAY = ["log_date"]
 
 def log_append(draft: Draft, rows: DataFrame, run_id: str) -> DataFrame:
     """Add new rows to the log, which is partitioned by day so that recent days are read alone."""
-    stamped = rows.select(
-        *_SCHEMA.columns, F.lit(run_id).alias("run_id"), day_of("date_add").alias("log_date")
-    )
-    return draft.append(LOG, stamped, _BY_DAY)
+    stamped = rows.select(*_SCHEMA.columns, F.lit(run_id).alias("run_id"))
+    return draft.append(LOG, _dated(stamped), _BY_DAY)
 
 
 def append_delivery(store: Store, delivery: DataFrame, run_id: str) -> None:
@@ -53,7 +51,8 @@ def append_delivery(store: Store, delivery: DataFrame, run_id: str) -> None:
         # The range lets the scan skip every file whose ids lie outside the delivery's.
         overlap = stored.where(F.col("id_log_email").between(found.low, found.high))
         new = new.join(overlap, "id_log_email", "left_anti")
-    log_append(draft, new, run_id)
+    # This gives each day few files, while a very large day is still split over tasks.
+    log_append(draft, _dated(new).hint("rebalance", *_BY_DAY), run_id)
     draft.commit()
 
 
@@ -108,7 +107,7 @@ def current_log(version: Version, exported: DataFrame) -> DataFrame:
         return exported
     stored = version.read(LOG).drop("run_id")
     others = exported.join(stored, "id_log_email", "left_anti")
-    return stored.unionByName(others.withColumn("log_date", day_of("date_add")))
+    return stored.unionByName(_dated(others))
 
 
 def mailing_history(version: Version, exported: DataFrame) -> DataFrame:
@@ -119,3 +118,7 @@ def mailing_history(version: Version, exported: DataFrame) -> DataFrame:
     ]
     history = union_all([exported, *version.read_existing(LOG, ARCHIVED_IDS), *listed])
     return history.select("id_log_email", "id_email_type", "id_cart_rule", "id_cart")
+
+
+def _dated(log: DataFrame) -> DataFrame:
+    return log.withColumn("log_date", day_of("date_add"))

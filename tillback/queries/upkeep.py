@@ -77,9 +77,7 @@ UNION ALL SELECT *, 'kept' FROM cart WHERE id_cart NOT IN (SELECT id_cart FROM c
 def send_log_compact(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
     """Archive the log rows older than the report, and return the stored list of mailed carts."""
     store = Store.scratch(spark, "log")
-    start = store.draft()
-    send_log.log_append(start, scan_table(spark, folder, "log_email"), "import")
-    start.commit()
+    send_log.append_delivery(store, scan_table(spark, folder, "log_email"), "import")
     send_log.compact_log(store, midnight(now, -REPORT_DAYS).date())
     return store.read(send_log.SUPPRESSION)
 

@@ -32,6 +32,12 @@ class Folder:
         """The number of entries that match a glob pattern."""
         return len(self._fs.globStatus(self._entry(pattern)) or ())
 
+    def names(self, pattern: str) -> list[str]:
+        """The entries that match a glob pattern, in order."""
+        depth = pattern.count("/") + 1
+        paths = (e.getPath().toString() for e in self._fs.globStatus(self._entry(pattern)) or ())
+        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+
     def make_folder(self, name: str) -> None:
         """Create a folder and its parents, unless it exists."""
         self._fs.mkdirs(self._entry(name))

@@ -14,6 +14,7 @@ a time; a job that finds its version number taken fails instead of publishing.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import Any
@@ -114,6 +115,19 @@ class Store:
         draft.replace(table, rows, files.partition_by, files.key)
         draft.commit()
 
+    def superseded_folders(self) -> list[str]:
+        """Folders that neither the latest version nor a job on top of it can still need.
+
+        They can be deleted once the readers of earlier versions have finished.
+        """
+        latest = self.latest()
+        needed = {f"{name}/{sub}" for name, files in latest.tables.items() for sub in files.folders}
+        return [
+            self.folder.path(name)
+            for name in self.folder.names(f"*/{_VERSION}=*/{_ATTEMPT}=*")
+            if name not in needed and int(re.search(rf"{_VERSION}=(\d+)", name)[1]) <= latest.number
+        ]
+
 
 class Draft:
     """Writes on top of a version, at most one per table, that no reader sees before ``commit``.
@@ -183,9 +197,6 @@ class Draft:
         files = TableFiles([folder], rows.schema.jsonValue(), list(partition_by), list(key))
         if not replaces and self.base.has(table):
             _check_same_layout(table, self.base.tables[table], files)
-        if partition_by:
-            # Few files per partition, while a very large partition is still split over tasks.
-            rows = rows.hint("rebalance", *partition_by)
         rows.write.partitionBy(*partition_by).parquet(self._store.folder.path(f"{table}/{folder}"))
         if self._resume_key is not None:
             receipt = {"files": asdict(files), "replaces": replaces}

@@ -70,7 +70,8 @@ def feed_ingest_job(
             copies = stored.join(batch, "id_event", "left_semi")
             new = new.join(copies, "id_event", "left_anti")
         late = surely(F.col("ts_logged") > F.col("ts") + F.lit(late_after))
-        judged = materialize(new.withColumns({"late": late, "status": F.expr(_STATUS)}))
+        by_day = new.hint("rebalance", "logged_on")
+        judged = materialize(by_day.withColumns({"late": late, "status": F.expr(_STATUS)}))
         draft.append(CHANGES, judged.where("status = 'accepted'"), ["logged_on"])
         draft.append(QUARANTINE, judged.where("status != 'accepted'"), ["logged_on"])
 
