@@ -49,18 +49,26 @@ def in_order(tuples) -> list[tuple]:
 
 
 def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> int:
-    """Check names, types and rows against the SQL's, and return the number of rows."""
-    expected = run_sql(sql, folder)
-    declared = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
-    assert frame.schema.simpleString() == declared.simpleString()
-    found, wanted = _tuples(frame.toArrow()), _tuples(expected)
-    if any(kind == "double" for _, kind in frame.dtypes):
+    """Check a DataFrame against the SQL's result, and return the number of rows."""
+    content = frame.toArrow()
+    assert_same_table(content, run_sql(sql, folder))
+    return content.num_rows
+
+
+def assert_same_table(content: pa.Table, expected: pa.Table) -> None:
+    """Check column names, types and rows, in any order. Only doubles may differ slightly."""
+    assert _columns(content) == _columns(expected)
+    found, wanted = _tuples(content), _tuples(expected)
+    if pa.float64() in content.schema.types:
         assert in_order(found) == [tuple(map(_about, row)) for row in in_order(wanted)]
     else:
         found_counts, wanted_counts = Counter(map(repr, found)), Counter(map(repr, wanted))
         extra, missing = found_counts - wanted_counts, wanted_counts - found_counts
         assert not (extra or missing), f"extra {sorted(extra)[:3]}, missing {sorted(missing)[:3]}"
-    return len(found)
+
+
+def _columns(table: pa.Table) -> str:
+    return from_arrow_schema(table.schema, prefer_timestamp_ntz=True).simpleString()
 
 
 def _about(value):

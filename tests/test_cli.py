@@ -58,9 +58,20 @@ def test_a_query_takes_the_time_and_writes_its_result(spark, tillback, tmp_path)
         tillback(f"query html_escape --input {export} --now 2024-02-07")
 
 
-def test_following_the_feed_until_it_has_caught_up(tillback, store, tmp_path):
+@pytest.mark.parametrize(
+    "job, stored, column, expected",
+    [
+        ("ingest", "cart_event", "id_event", [1]),
+        ("carts", "cart_state", "updates", [1]),
+        ("conversion", "live_conversion", "nb_used", [0, 1, 2, 2]),
+        ("recovered", "message_outcomes", "id_log_email", [1, 2, 3, 5, 6]),
+    ],
+)
+def test_following_an_inbox(tillback, store, tmp_path, job, stored, column, expected):
     day = "2024-01-30"
-    change = (1, 1, 1, 1, 1, day, "update", day, day)
-    write_rows(tmp_path / "in/1.parquet", "cart_event", [change, change])
-    tillback(f"follow ingest --inbox {tmp_path}/in --store {store.root}")
-    assert values(store.read("cart_event"), "id_event") == [1]
+    arrived = {**ROWS, "cart_event": [(1, 1, 1, 1, 1, day, "update", day, day)] * 2}
+    for name, content in arrived.items():
+        write_rows(tmp_path / "inbox" / name / "1.parquet", name, content)
+    export = write_export(tmp_path / "export", ROWS)
+    tillback(f"follow {job} --inbox {tmp_path}/inbox --store {store.root} --input {export}")
+    assert values(store.read(stored), column) == expected

@@ -56,6 +56,14 @@ def test_propensity_knows_nothing_of_what_came_later(spark):
     assert without_future == pytest.approx({n: with_future[n] for n in without_future}, abs=1e-4)
 
 
+@pytest.mark.parametrize("orders, chance", [([], 0), ([(1, 1, True, 1, "2024-01-02")], 1)])
+def test_a_history_with_one_outcome_gives_that_outcome(spark, orders, chance):
+    log = [(1, 1, 0, 1, 1, "2024-01-01"), (2, 1, 0, None, 2, "2024-01-20")]
+    tables = shop_tables(spark, log_email=log, shop_order=orders)
+    scored = response.recovery_propensity(tables, at("2024-01-08"), (NOW, NOW))
+    assert values(scored, "score") == [chance, chance]
+
+
 def test_uplift_finds_the_carts_that_a_voucher_moves(spark):
     # In this made-up history a voucher lifts cheap carts from 20 to 60 percent, and no others.
     draw, sent = random.Random(1), at("2024-01-10")

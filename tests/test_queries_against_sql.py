@@ -1,11 +1,12 @@
 """Every ready-made query on generated, awkward and empty tables."""
 
 from concurrent.futures import ThreadPoolExecutor
+from operator import itemgetter
 
 import pytest
 
 from tests.building import write_export
-from tests.comparing import assert_matches_sql, data_folder
+from tests.comparing import assert_matches_sql, assert_same_table, data_folder, run_sql
 from tests.odd_shop import odd_rows
 from tillback.queries.catalog import all_queries, sql_of
 
@@ -26,31 +27,40 @@ def folders(tmp_path_factory):
     }
 
 
-def on_each(folders, check):
-    """Run a check on the folders side by side, and say on which one it failed."""
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The selected queries' results on each folder. They are computed side by side to save time."""
 
-    def labelled(label):
-        try:
-            return check(folders[label])
-        except Exception as error:
-            error.add_note(f"on the {label} tables")
-            raise
+    def compute(name, folder):
+        result = QUERIES[name](spark, folder)
+        return result, result.toArrow()
 
-    with ThreadPoolExecutor() as pool:
-        return dict(zip(folders, pool.map(labelled, folders)))
+    cases = [item for item in request.session.items if "results" in item.fixturenames]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (name, label): pool.submit(compute, name, folders[label])
+        for name, label in (itemgetter("name", "label")(case.callspec.params) for case in cases)
+    }
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("label", ["generated", "awkward", "empty"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, folders, name):
-    def check(folder):
-        result = QUERIES[name](spark, folder)
-        count = assert_matches_sql(result, sql_of(QUERIES[name]), folder)
-        plan = result._jdf.queryExecution().executedPlan().toString()
-        assert not [node for node in SLOW_NODES if node in plan]
-        return count
+def test_query_matches_its_sql(results, folders, name, label):
+    result, content = results[name, label].result()
+    assert_same_table(content, run_sql(sql_of(QUERIES[name]), folders[label]))
+    assert content.num_rows or label == "empty"
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert not [node for node in SLOW_NODES if node in plan]
+
 
-    counts = on_each(folders, check)
-    assert counts["generated"] and counts["awkward"]
+@pytest.mark.parametrize("label", ["awkward", "empty"])
+@pytest.mark.parametrize("name", WITHOUT_SQL)
+def test_inexact_query_gives_complete_rows(results, name, label):
+    _, content = results[name, label].result()
+    optional = ["id_customer", "id_lang", "id_shop"] if name == "stream_late_event_cutoff" else []
+    assert content.drop_columns(optional).to_pandas().notna().all(axis=None)
+    assert bool(content.num_rows) == (label == "awkward")
 
 
 @pytest.mark.parametrize(
@@ -60,16 +70,3 @@ def test_busy_keys_give_the_same_result(spark, folders, name, monkeypatch):
     monkeypatch.setattr("tillback.operators.timeline.WINDOW_LIMIT", 4)
     folder = folders["awkward"]
     assert_matches_sql(QUERIES[name](spark, folder), sql_of(QUERIES[name]), folder)
-
-
-@pytest.mark.parametrize("name", WITHOUT_SQL)
-def test_inexact_query_gives_complete_rows(spark, folders, name):
-    optional = {"id_customer", "id_lang", "id_shop"} if name == "stream_late_event_cutoff" else ()
-
-    def check(folder):
-        found = QUERIES[name](spark, folder).drop(*optional).toPandas()
-        assert found.notna().all(axis=None)
-        return len(found)
-
-    counts = on_each({label: folders[label] for label in ("awkward", "empty")}, check)
-    assert counts["awkward"] and not counts["empty"]

@@ -1,12 +1,13 @@
 """Writes to a store appear together, and never disturb what was there."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
 from tests.building import frame, table
 from tests.comparing import rows
-from tillback.sources.scratch import materialize, scratch_folder, workspace
+from tillback.sources.scratch import materialize, shared_folder, workspace
 from tillback.sources.store import Store, StoreConflict
 
 
@@ -92,15 +93,21 @@ def test_rows_of_another_shape_are_refused(spark, store):
         store.draft().append("t", table(spark, "shop"))
 
 
-def test_scratch_tables_go_to_the_folder_that_the_session_names(spark, configure, tmp_path):
-    configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
-    configure({"spark.checkpoint.dir": str(tmp_path)})
-    assert scratch_folder(spark, "x").startswith(str(tmp_path))
+def test_scratch_tables_go_to_the_shared_folder_and_a_workspace_removes_only_its_own(spark):
+    shared = shared_folder(spark)
+    assert shared == spark.conf.get("spark.checkpoint.dir", shared).rstrip("/")
 
     kept = materialize(pairs(spark, (1, "x")))
     with workspace(spark):
         (file,) = materialize(kept).inputFiles()
-        passing = Path.from_uri(file)
-        assert passing.is_relative_to(tmp_path) and passing.exists()
-    assert not passing.exists()
+        assert shared.removeprefix("file:") in file and Path.from_uri(file).exists()
+    assert not Path.from_uri(file).exists()
     assert rows(kept) == [(1, "x")]
+
+
+def test_a_cluster_has_to_name_its_shared_folder():
+    cluster = Mock()
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)

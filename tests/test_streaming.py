@@ -17,6 +17,7 @@ from tillback.plans.daily_run import OUTBOX
 from tillback.plans.send_log import LOG
 from tillback.queries import streams
 from tillback.queries.fragments import BEST_FIRST, FILLED, eligible
+from tillback.sources.store import StoreConflict
 from tillback.sources.tables import stream_table
 from tillback.streaming import campaign, feed, idle_carts, outcomes, visits
 
@@ -142,6 +143,13 @@ def test_a_batch_that_fails_after_writing_leaves_no_trace(store, inbox):
     assert rows(store.read(feed.CART_STATE), "id_cart", "updates") == [(1, 2)]
 
 
+def test_a_reset_checkpoint_is_refused_rather_than_skipped_over(spark, store, inbox):
+    job = feed.feed_ingest_job(inbox.stream, store)
+    store.draft().commit(job.name, 5)
+    with pytest.raises(StoreConflict):
+        job.process(table(spark, "cart_event", [change(1, 0)]), 0)
+
+
 def test_a_short_lateness_emits_promptly_drops_late_changes_and_forgets(store, inbox, caplog):
     job = idle_carts.idle_carts_job(inbox.stream, store, HOUR)
 

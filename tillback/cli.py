@@ -28,6 +28,8 @@ from tillback.sources.tables import ShopTables, check_export, stream_table
 from tillback.streaming import feed
 from tillback.streaming.campaign import campaign_job
 from tillback.streaming.idle_carts import idle_carts_job
+from tillback.streaming.job import StreamJob
+from tillback.streaming.outcomes import conversion_report_job, recovered_orders_job
 from tillback.streaming.visits import customer_visits_job
 
 # Secrets come from the environment, which keeps them out of settings files and process lists.
@@ -100,18 +102,8 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 
 
 def follow(spark: SparkSession, args: Namespace) -> None:
-    """Run a streaming job on the change feed, until it has caught up or on a fixed interval."""
-    changes, store = stream_table(spark, args.inbox, "cart_event"), Store(spark, args.store)
-    if args.job == "ingest":
-        job = feed.feed_ingest_job(changes, store)
-    elif args.job == "campaign":
-        if not (args.input and args.settings):
-            raise SystemExit("the campaign needs --input and --settings")
-        job = campaign_job(
-            changes, store, _settings(args), lambda: _tables(spark, args), datetime.now
-        )
-    else:
-        job = _STATEFUL_JOBS[args.job](changes, store, timedelta(hours=args.lateness_hours))
+    """Run a streaming job until it has caught up, or on a fixed interval."""
+    job = _stream_job(spark, args)
     if args.every:
         job.start(processingTime=args.every).awaitTermination()
     else:
@@ -128,6 +120,32 @@ def query(spark: SparkSession, args: Namespace) -> None:
     _deliver(function(spark, args.input, **options), args)
 
 
+def _stream_job(spark: SparkSession, args: Namespace) -> StreamJob:
+    store = Store(spark, args.store)
+
+    def stream(name: str) -> DataFrame:
+        return stream_table(spark, f"{args.inbox.rstrip('/')}/{name}", name)
+
+    def tables() -> ShopTables:
+        return _tables(spark, args)
+
+    if args.job in ("campaign", "conversion") and not args.input:
+        raise SystemExit(f"the {args.job} job needs --input")
+    match args.job:
+        case "ingest":
+            return feed.feed_ingest_job(stream("cart_event"), store)
+        case "campaign":
+            return campaign_job(stream("cart_event"), store, _settings(args), tables, datetime.now)
+        case "conversion":
+            log, uses = stream("log_email"), stream("order_cart_rule")
+            return conversion_report_job(log, uses, tables().shop_order, store)
+        case "recovered":
+            return recovered_orders_job(stream("log_email"), stream("shop_order"), store)
+        case name:
+            lateness = timedelta(hours=args.lateness_hours)
+            return _STATEFUL_JOBS[name](stream("cart_event"), store, lateness)
+
+
 def _settings(args: Namespace) -> Settings:
     values = tomllib.loads(args.settings.read_text(encoding="utf-8")) if args.settings else {}
     return Settings.from_mapping({"secret": os.environ.get(SECRET_VARIABLE, ""), **values})
@@ -162,7 +180,7 @@ def _parser() -> ArgumentParser:
         "--replica-url": {"help": "the JDBC URL of a replica to read instead"},
         "--user": {"help": f"the database user; the password is taken from {PASSWORD_VARIABLE}"},
         "--table": {"help": "the name of a table in the store"},
-        "--inbox": {"help": "the folder that the feed's Parquet files arrive in"},
+        "--inbox": {"help": "where new Parquet files arrive, in one subfolder per table"},
         "--lateness-hours": {"type": float, "default": 168, "help": "later changes are dropped"},
         "--every": {"help": "keep running at this interval, such as '10 minutes'"},
     }
@@ -187,7 +205,8 @@ def _parser() -> ArgumentParser:
     add(archive, "--store", "--now")
     add(compact, "--store --table")
     stream = add(follow, "--inbox --store", "--lateness-hours --every --input --settings --prefix")
-    stream.add_argument("job", choices=["ingest", "campaign", *_STATEFUL_JOBS])
+    jobs = ["ingest", "campaign", "conversion", "recovered", *_STATEFUL_JOBS]
+    stream.add_argument("job", choices=jobs)
     ready_made = add(query, "--input", "--settings --output")
     ready_made.add_argument("--now", **time)
     ready_made.add_argument("name", choices=all_queries(), metavar="name", help="%(choices)s")

@@ -28,6 +28,12 @@ def split_template(body: Column | str) -> Column:
     )
 
 
+def value_map(values: Mapping[str, Column]) -> Column:
+    """A map from token name to text, in which a null value is empty."""
+    texts = F.array(*map(text_or_empty, values.values()))
+    return F.map_from_arrays(F.lit(list(values)), texts)
+
+
 def fill_template(template: Column, values: Column) -> Column:
     """Join a split body with a map of values by token name. Tokens without a value stay."""
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tillback.functions.addresses import is_mailable, normal_address
 from tillback.functions.rules import in_shops, is_idle, is_recent, scope_number
-from tillback.operators.carts import carts_non_empty, product_lists
+from tillback.operators.carts import carts_non_empty
+from tillback.operators.products import product_lists
 from tillback.operators.relational import distinct_keys, last_per_key, lookup_join
 from tillback.operators.send_log import reminded_carts
 from tillback.settings import CART_CAMPAIGN, IDLE_HOURS, LOOKBACK_DAYS, Scope, Settings

@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillback.functions.markup import escape_markup, name_entities
 from tillback.functions.rules import is_usable_change
 from tillback.operators.relational import distinct_keys, lookup_join, union_all
-from tillback.settings import LINK_FIELDS
 
 CART_VALUES = ("id_customer", "id_lang", "id_shop", "date_add")
 
@@ -50,28 +46,6 @@ def cart_totals(cart_product: DataFrame, product: DataFrame) -> DataFrame:
     )
 
 
-def html_escape(product: DataFrame) -> DataFrame:
-    """Add the name escaped for attributes (``name_special``) and for link text (``name_all``)."""
-    special = product.withColumn("name_special", escape_markup(F.col("name")))
-    return special.withColumn("name_all", name_entities(F.col("name_special")))
-
-
-def product_lists(
-    lines: DataFrame, product: DataFrame, cart_columns: Sequence[str] = ("id_cart",)
-) -> DataFrame:
-    """One row per non-empty cart with ``products``, an array of its lines in display order.
-
-    A message shows a whole cart, so a cart's lines have to meet in one row. Names are escaped
-    once per product rather than once per line.
-    """
-    shown = html_escape(product).select(*LINK_FIELDS, "name_special", "name_all")
-    line = F.struct(F.expr("line_no IS NULL AS unnumbered"), "line_no", *shown.columns)
-    in_order = F.sort_array(F.collect_list(line)).alias("products")
-    # Partial lists would be no smaller than their lines, so none are built before the shuffle.
-    by_cart = lookup_join(lines, shown, "id_product").repartition("id_cart")
-    return by_cart.groupBy(*cart_columns).agg(in_order)
-
-
 def cart_updates(changes: DataFrame) -> DataFrame:
     """The feed's usable rows of kind ``update``."""
     return changes.where(is_usable_change()).where("kind = 'update'")

@@ -20,8 +20,8 @@ _MASK_BITS = 64
 def frequent_sets(lines: DataFrame, min_support: int, max_size: int = 3) -> DataFrame:
     """The sets of 2 to ``max_size`` items in at least ``min_support`` baskets.
 
-    ``lines`` has ``basket`` and ``item`` and may repeat. The result has the ascending array
-    ``items`` and its exact ``support``.
+    ``lines`` has the ids ``basket`` and ``item`` and may repeat. The result has the ascending
+    array ``items`` and its exact ``support``.
     """
     held = materialize(_frequent_lines(lines, min_support))
     found = []

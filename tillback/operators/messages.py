@@ -9,42 +9,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillback.functions.links import order_url, product_table, product_urls
+from tillback.functions.links import order_url, product_table
 from tillback.functions.markup import escape_markup
 from tillback.functions.rules import variant_of
 from tillback.functions.templates import (
     fill_template,
     percent_text,
     split_template,
-    text_or_empty,
     unfilled_tokens,
+    value_map,
 )
 from tillback.operators.audience import cart_customers
-from tillback.operators.carts import product_lists
 from tillback.operators.relational import lookup_join
 from tillback.operators.send_log import campaign_messages
-from tillback.settings import LINK_FIELDS, WITH_VOUCHER, LinkPatterns, Settings
+from tillback.settings import WITH_VOUCHER, LinkPatterns, Settings
 from tillback.sources.tables import ShopTables
 
 
-def product_links(lines: DataFrame, shop: DataFrame, links: LinkPatterns) -> DataFrame:
-    """Add ``product_url``, ``image_url`` and ``order_url`` on the shop of each cart line."""
-    shop_url = F.col("shop_url")
-    page, image = product_urls(shop_url, F.struct(*LINK_FIELDS), links)
-    urls = {"product_url": page, "image_url": image, "order_url": order_url(shop_url, links)}
-    return lookup_join(lines, shop.select("id_shop", "shop_url"), "id_shop").withColumns(urls)
-
-
-def cart_product_block(carts: DataFrame, tables: ShopTables, links: LinkPatterns) -> DataFrame:
-    """Each non-empty cart of a known shop as one HTML table of linked images and names."""
-    listed = product_lists(tables.cart_product, tables.product).join(carts, "id_cart")
-    return lookup_join(listed, tables.shop, "id_shop").select(
-        "id_cart",
-        F.expr("CAST(size(products) AS BIGINT) AS line_count"),
-        product_table(F.col("shop_url"), F.col("products"), links).alias("html"),
-    )
-
-
 def route_variant(recipients: DataFrame, vouchers: DataFrame | None = None) -> DataFrame:
     """Add ``variant`` and the voucher's id and ``code`` to recipients that carry their offer.
 
@@ -90,14 +71,8 @@ def message_vars(rows: DataFrame, shop: DataFrame, links: LinkPatterns) -> DataF
         "amount": percent_text(F.col("reduction_percent")),
         "days": F.col("valid_days"),
     }
-    entries = [
-        part
-        for name, value in {**common, **offer}.items()
-        for part in (F.lit(name), text_or_empty(value))
-    ]
-    values = F.when(F.col("variant") == WITH_VOUCHER, F.create_map(*entries)).otherwise(
-        F.create_map(*entries[: 2 * len(common)])
-    )
+    has_voucher = F.col("variant") == WITH_VOUCHER
+    values = F.when(has_voucher, value_map(common | offer)).otherwise(value_map(common))
     return lookup_join(rows, shop, "id_shop", "left").withColumn("vars", values)
 
 

@@ -7,7 +7,7 @@ from html.entities import codepoint2name
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillback.operators import audience, carts, messages, vouchers
+from tillback.operators import audience, carts, messages, products, vouchers
 from tillback.queries.defaults import NOW, PLAIN, TEN_PERCENT, WITH_VOUCHERS
 from tillback.queries.fragments import MAILED_PICKS, PICKS
 from tillback.queries.vouchers import FIRST_CODE
@@ -70,7 +70,7 @@ PRODUCT_TABLE = f"""'<table>' || string_agg(concat(
 
 def html_escape(spark: SparkSession, folder: str) -> DataFrame:
     """Every product name escaped for mail markup, once for attributes and once for link text."""
-    escaped = carts.html_escape(scan_table(spark, folder, "product"))
+    escaped = products.html_escape(scan_table(spark, folder, "product"))
     return escaped.select("id_product", "name_special", "name_all")
 
 
@@ -96,7 +96,7 @@ def product_links(spark: SparkSession, folder: str, settings: Settings = PLAIN)
     tables = ShopTables.from_folder(spark, folder)
     contents = tables.cart_product.select("id_cart", "id_product").distinct()
     lines = carts.cart_products(tables.cart, contents, tables.product)
-    linked = messages.product_links(lines, tables.shop, settings.links)
+    linked = products.product_links(lines, tables.shop, settings.links)
     return linked.select("id_cart", "id_product", "product_url", "image_url", "order_url")
 
 
@@ -111,7 +111,7 @@ JOIN shop USING (id_shop)
 def cart_product_block(spark: SparkSession, folder: str, settings: Settings = PLAIN) -> DataFrame:
     """Each cart's products as the HTML table of linked images and names that a message shows."""
     tables = ShopTables.from_folder(spark, folder)
-    return messages.cart_product_block(tables.cart, tables, settings.links)
+    return products.cart_product_block(tables.cart, tables, settings.links)
 
 
 CART_PRODUCT_BLOCK_SQL = f"""

@@ -32,7 +32,7 @@ _ATTEMPT = "store_attempt"
 
 
 class StoreConflict(RuntimeError):
-    """Another job committed to the store while this one was writing."""
+    """The store has moved on from the state that a job is building on."""
 
 
 @dataclass(frozen=True)
@@ -138,8 +138,8 @@ class Draft:
 
     def __init__(self, base: Version, resume_key: str | None = None) -> None:
         self.base = base
-        self._store = base.store
         self.number = base.number + 1
+        self._store = base.store
         self._resume_key = resume_key
         self._writes: dict[str, tuple[TableFiles, bool]] = {}
 

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillback.session import is_local
 from tillback.sources.scratch import workspace
-from tillback.sources.store import Draft, Store
+from tillback.sources.store import Draft, Store, StoreConflict
 
 # Applied to a job's query unless the session sets them. State is kept on disk rather than on the
 # heap, without the extra read per write that counting it takes, and sessions are merged before
@@ -66,6 +66,9 @@ class StreamJob:
     def process(self, batch: DataFrame, number: int) -> None:
         """Commit one batch, unless an earlier attempt already did."""
         draft = self.store.draft()
+        if draft.base.finished(self.name, number + 1):
+            # Spark repeats only the last batch. Skipping older numbers would silently lose rows.
+            raise StoreConflict(f"the store is past batch {number}; was the checkpoint reset?")
         if draft.base.finished(self.name, number):
             # Stateful operators save their state only when the batch is computed.
             batch.write.format("noop").mode("append").save()

@@ -30,14 +30,16 @@ VALID_ORDERS = "valid_orders"
 
 
 def conversion_report_job(
-    log: DataFrame, uses: DataFrame, orders: DataFrame, store: Store, since: datetime
+    log: DataFrame, uses: DataFrame, orders: DataFrame, store: Store, since: datetime | None = None
 ) -> StreamJob:
-    """Keep sent, used and rate per send day from ``since`` on, given a fixed table of orders.
+    """Keep sent, used and rate per send day (from ``since`` on), given a fixed table of orders.
 
     A batch adds only its own effect to the report: its messages with all uses so far, and
     earlier messages with its uses.
     """
-    messages = campaign_messages(log).where(F.col("date_add") >= moment(since))
+    messages = campaign_messages(log)
+    if since is not None:
+        messages = messages.where(F.col("date_add") >= moment(since))
     arrivals = union_all(
         [
             messages.select("id_cart_rule", day_of("date_add").alias("date_stat")),
