@@ -23,6 +23,7 @@ from tillback.streaming import campaign, feed, idle_carts, outcomes, visits
 
 START = at("2024-01-10")
 HOUR = timedelta(hours=1)
+YEAR = timedelta(days=365)
 
 
 class Inbox:
@@ -88,25 +89,25 @@ def test_ingest_in_disorder(store, inbox, awkward):
 
 
 def test_cart_upsert_in_disorder(store, inbox, awkward):
-    feed_in_disorder(feed.cart_upsert_job(inbox.stream, store), inbox)
-    assert_matches_sql(store.read(feed.CART_STATE), streams.STREAM_CART_UPSERT_SQL, awkward)
+    feed_in_disorder(feed.cart_upsert_job(inbox.stream, store, YEAR), inbox)
+    carts = store.read(feed.CART_STATE).select(*feed.CART_STATE_COLUMNS)
+    assert_matches_sql(carts, streams.STREAM_CART_UPSERT_SQL, awkward)
 
 
 def test_shop_activity_in_disorder(store, inbox, awkward):
-    feed_in_disorder(feed.shop_activity_job(inbox.stream, store), inbox)
+    feed_in_disorder(feed.shop_activity_job(inbox.stream, store, YEAR), inbox)
     assert_matches_sql(store.read(feed.ACTIVITY), streams.STREAM_SHOP_ACTIVITY_SQL, awkward)
 
 
 def test_visits_in_disorder(store, inbox, awkward):
-    feed_in_disorder(visits.customer_visits_job(inbox.stream, store), inbox)
+    feed_in_disorder(visits.customer_visits_job(inbox.stream, store, YEAR), inbox)
     assert_matches_sql(visits.stored_visits(store), streams.STREAM_CUSTOMER_VISITS_SQL, awkward)
 
 
 def test_idle_carts_in_disorder(store, inbox, awkward):
-    lateness = timedelta(days=365)
-    job = idle_carts.idle_carts_job(inbox.stream, store, lateness, streams.FEED_CLOSE)
+    job = idle_carts.idle_carts_job(inbox.stream, store, YEAR, streams.FEED_CLOSE)
     feed_in_disorder(job, inbox)
-    idle_carts.advance_clock(store, streams.FEED_CLOSE + lateness)
+    idle_carts.advance_clock(store, streams.FEED_CLOSE + YEAR)
     job.catch_up()
     emitted = store.read(idle_carts.IDLE_CARTS).drop("emitted_in")
     assert_matches_sql(emitted, streams.STREAM_IDLE_CARTS_SQL, awkward)
@@ -129,7 +130,7 @@ def test_recovered_orders_in_disorder(spark, store, tmp_path, awkward):
 
 
 def test_a_batch_that_fails_after_writing_leaves_no_trace(store, inbox):
-    job = feed.cart_upsert_job(inbox.stream, store)
+    job = feed.cart_upsert_job(inbox.stream, store, YEAR)
 
     def write_and_fail(batch, draft):
         job.apply(batch, draft)
@@ -180,9 +181,12 @@ def test_a_lateness_frees_the_state_of_closed_periods(store, inbox, configure):
     configure({"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"})
     job = feed.shop_activity_job(inbox.stream, store, lateness=HOUR)
     inbox.drop(*(change(cart, cart) for cart in range(50)), change(99, 100))
+    job.catch_up()
+    inbox.drop(change(99, 100))
     query = job.start(availableNow=True)
     query.awaitTermination()
-    assert sum(state.numRowsTotal for state in query.lastProgress.stateOperators) == 1 + 4 + 4
+    # What is left: the last two changes, and their cart and their counts in four periods.
+    assert sum(state.numRowsTotal for state in query.lastProgress.stateOperators) == 2 + 4 + 4
 
     before = rows(store.read(feed.ACTIVITY))
     inbox.drop(change(77, 3))

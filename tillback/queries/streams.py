@@ -13,7 +13,7 @@ from tillback.queries.defaults import NOW, PLAIN
 from tillback.queries.reports import CONVERSION_REPORT_SQL
 from tillback.settings import REPORT_DAYS, Settings
 from tillback.sources.store import Store
-from tillback.sources.tables import ShopTables, scan_table
+from tillback.sources.tables import ShopTables
 from tillback.streaming import campaign, feed, idle_carts, outcomes, visits
 from tillback.streaming.replay import Replay
 
@@ -52,8 +52,8 @@ FROM cart_event
 def stream_cart_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """A table of each cart's current state, kept up to date from the change feed."""
     _, replay, store = _rehearsal(spark, folder)
-    replay.run(feed.cart_upsert_job(replay.stream("cart_event"), store))
-    return store.read(feed.CART_STATE)
+    replay.run(feed.cart_upsert_job(replay.stream("cart_event"), store, replay.whole_feed()))
+    return store.read(feed.CART_STATE).select(*feed.CART_STATE_COLUMNS)
 
 
 STREAM_CART_UPSERT_SQL = f"""
@@ -72,7 +72,7 @@ FROM totals LEFT JOIN latest USING (id_cart)
 def stream_shop_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Each shop's cart updates, orders and distinct carts over four hours, for every hour."""
     _, replay, store = _rehearsal(spark, folder)
-    replay.run(feed.shop_activity_job(replay.stream("cart_event"), store))
+    replay.run(feed.shop_activity_job(replay.stream("cart_event"), store, replay.whole_feed()))
     return store.read(feed.ACTIVITY)
 
 
@@ -87,7 +87,7 @@ GROUP BY 1, 2
 def stream_customer_visits(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's visits, which end after four idle hours, and whether they led to an order."""
     _, replay, store = _rehearsal(spark, folder)
-    replay.run(visits.customer_visits_job(replay.stream("cart_event"), store))
+    replay.run(visits.customer_visits_job(replay.stream("cart_event"), store, replay.whole_feed()))
     return visits.stored_visits(store)
 
 
@@ -105,9 +105,11 @@ FROM numbered GROUP BY id_customer, visit
 
 
 def _replay_idle_carts(
-    spark: SparkSession, folder: str, lateness: timedelta, close: datetime
+    spark: SparkSession, folder: str, lateness: timedelta | None, close: datetime
 ) -> DataFrame:
     _, replay, store = _rehearsal(spark, folder)
+    if lateness is None:
+        lateness = replay.whole_feed()
     job = idle_carts.idle_carts_job(replay.stream("cart_event"), store, lateness, close)
     replay.run(job, before_last=lambda: idle_carts.advance_clock(store, close + lateness))
     return store.read(idle_carts.IDLE_CARTS)
@@ -123,9 +125,6 @@ def stream_idle_carts(
 
     Unless a lateness is given it spans the whole feed, so that no change is late in any order.
     """
-    if lateness is None:
-        span = scan_table(spark, folder, "cart_event").selectExpr("max(ts) - min(ts)").first()[0]
-        lateness = (span or timedelta(0)) + timedelta(days=1)
     return _replay_idle_carts(spark, folder, lateness, close).drop("emitted_in")
 
 

@@ -1,8 +1,7 @@
 """Landing the change feed, and keeping current state and activity figures from it.
 
-The jobs with a ``lateness`` default to None, which remembers every change and so is exact in any
-order of arrival. With a lateness, Spark drops changes that are later than that and frees the
-state that no change can reach any more.
+A job's ``lateness`` is how far a change may lag behind the newest one seen. Spark drops changes
+that are later than that, and frees the state that no change can reach any more.
 """
 
 from __future__ import annotations
@@ -25,6 +24,8 @@ QUARANTINE = "cart_event_quarantine"
 CART_STATE = "cart_state"
 ACTIVITY = "shop_activity"
 
+CART_STATE_COLUMNS = ("id_cart", *CART_VALUES, "date_upd", "updates", "ordered_at")
+
 _STATUS = """
     CASE WHEN (id_cart > 0) IS NOT TRUE THEN 'no_cart'
          WHEN ts IS NULL THEN 'no_time'
@@ -38,11 +39,9 @@ def interval_text(length: timedelta) -> str:
     return f"{length // timedelta(microseconds=1)} microseconds"
 
 
-def timed_changes(feed: DataFrame, lateness: timedelta | None) -> DataFrame:
-    """The usable changes with an ``event_time``, which has a watermark if a lateness is given."""
+def timed_changes(feed: DataFrame, lateness: timedelta) -> DataFrame:
+    """The usable changes, with a watermark on their ``event_time``."""
     changes = feed.where(is_usable_change()).withColumn("event_time", to_instant("ts"))
-    if lateness is None:
-        return changes
     return changes.withWatermark("event_time", interval_text(lateness))
 
 
@@ -78,34 +77,39 @@ def feed_ingest_job(
     return StreamJob("feed_ingest", feed, store, land)
 
 
-def cart_upsert_job(feed: DataFrame, store: Store, lateness: timedelta | None = None) -> StreamJob:
+def cart_upsert_job(feed: DataFrame, store: Store, lateness: timedelta) -> StreamJob:
     """Keep each cart's latest values, number of updates and first order time in a table.
 
-    The state is one row per cart, and a batch writes only the carts that it changed.
+    A batch is summed up per cart and merged with the stored rows of just those carts. The table
+    keeps the ``id_event`` of the latest update, to settle ties with updates that arrive later.
     """
-    change = F.struct(F.expr("ts AS date_upd"), "id_event", *CART_VALUES)
-    states = (
-        without_copies(timed_changes(feed, lateness))
-        .groupBy("id_cart")
-        .agg(
-            F.max(F.when(F.expr("kind = 'update'"), change)).alias("latest"),
-            F.expr("count_if(kind = 'update') AS updates"),
-            F.expr("min(if(kind = 'order', ts, NULL)) AS ordered_at"),
-        )
-        .select("id_cart", "latest.*", "updates", "ordered_at")
-        .select("id_cart", *CART_VALUES, "date_upd", "updates", "ordered_at")
+    changes = without_copies(timed_changes(feed, lateness)).select(
+        "id_cart",
+        F.when(F.expr("kind = 'update'"), _latest_update(F.col("ts"))).alias("latest"),
+        F.expr("if(kind = 'update', 1L, 0L) AS updates"),
+        F.expr("if(kind = 'order', ts, NULL) AS ordered_at"),
     )
 
-    def upsert(changed: DataFrame, draft: Draft) -> None:
-        draft.upsert(CART_STATE, changed, ["id_cart"])
+    def upsert(batch: DataFrame, draft: Draft) -> None:
+        states = _merged_states(batch)
+        if draft.base.has(CART_STATE):
+            states = materialize(states, store.spark)
+            carts, cart = states.select("id_cart"), F.col("id_cart")
+            # The lower bound lets the scan skip the files of older carts.
+            touched = (cart >= carts.agg(F.min(cart)).scalar()) & cart.isin(carts)
+            stored = draft.base.read(CART_STATE, touched)
+            earlier = stored.withColumn("latest", _latest_update(F.col("date_upd")))
+            states = _merged_states(states.union(earlier.select(*states.columns)))
+        rows = states.select("id_cart", "latest.*", "updates", "ordered_at")
+        draft.upsert(CART_STATE, rows.select(*CART_STATE_COLUMNS, "id_event"), ["id_cart"])
 
-    return StreamJob("cart_upsert", states, store, upsert, "update")
+    return StreamJob("cart_upsert", changes, store, upsert)
 
 
 def shop_activity_job(
     feed: DataFrame,
     store: Store,
-    lateness: timedelta | None = None,
+    lateness: timedelta,
     length: timedelta = timedelta(hours=4),
     every: timedelta = timedelta(hours=1),
 ) -> StreamJob:
@@ -134,3 +138,15 @@ def shop_activity_job(
         draft.upsert(ACTIVITY, changed, ["period_start", "id_shop"])
 
     return StreamJob("shop_activity", periods, store, upsert, "update")
+
+
+def _latest_update(time: Column) -> Column:
+    return F.struct(time.alias("date_upd"), "id_event", *CART_VALUES)
+
+
+def _merged_states(states: DataFrame) -> DataFrame:
+    return states.groupBy("id_cart").agg(
+        F.expr("max(latest) AS latest"),
+        F.expr("sum(updates) AS updates"),
+        F.expr("min(ordered_at) AS ordered_at"),
+    )

@@ -68,7 +68,7 @@ def idle_carts_job(
         remembered.append(new.select("id_cart", forget_at.alias("forget_at")))
         draft.replace(SETTLED, union_all(remembered))
 
-    return StreamJob("idle_carts", sessions, store, settle)
+    return StreamJob("idle_carts", sessions, store, settle, waits_for_watermark=True)
 
 
 def advance_clock(store: Store, now: datetime) -> None:

@@ -36,7 +36,8 @@ class StreamJob:
     """A streaming DataFrame, and the function that writes each of its batches into a draft.
 
     The checkpoint lies in the store, and the batch number is committed together with the writes,
-    so a job can be stopped at any point and started again.
+    so a job can be stopped at any point and started again. A job that ``waits_for_watermark`` is
+    also given batches without data, in which it can emit what the watermark has closed.
     """
 
     name: str
@@ -44,6 +45,7 @@ class StreamJob:
     store: Store
     apply: Callable[[DataFrame, Draft], None]
     output_mode: str = "append"
+    waits_for_watermark: bool = False
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start the query. ``trigger`` takes the arguments of ``DataStreamWriter.trigger``."""
@@ -52,7 +54,7 @@ class StreamJob:
             .option("checkpointLocation", self.store.folder.path(f"_streams/{self.name}"))
             .foreachBatch(self.process)
         )
-        with _state_options(self.rows.sparkSession):
+        with _unless_set(self.rows.sparkSession, self._options()):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> None:
@@ -77,14 +79,18 @@ class StreamJob:
             self.apply(batch, draft)
         draft.commit(self.name, number)
 
+    def _options(self) -> dict[str, str | bool | int]:
+        spark = self.rows.sparkSession
+        options = {"spark.sql.streaming.noDataMicroBatches.enabled": self.waits_for_watermark}
+        if is_local(spark):
+            # State partitions are never coalesced, and the default of 200 swamps a single machine.
+            options["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
+        return STATE_OPTIONS | options
+
 
 @contextmanager
-def _state_options(spark: SparkSession) -> Iterator[None]:
+def _unless_set(spark: SparkSession, options: dict[str, str | bool | int]) -> Iterator[None]:
     """Set the missing options just while a query starts, which is when it copies the session's."""
-    options = dict(STATE_OPTIONS)
-    if is_local(spark):
-        # State partitions are never coalesced, and the default of 200 swamps a single machine.
-        options["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _starting:
         missing = [key for key in options if spark.conf.get(key, None) is None]
         try:

@@ -47,6 +47,11 @@ class Replay:
         self._names.append(name)
         return stream_table(self._spark, self._folder.path(f"inbox/{name}"), name)
 
+    def whole_feed(self) -> timedelta:
+        """A lateness that spans the whole feed, so that no change is late in any order."""
+        span = self._tables.cart_event.selectExpr("max(ts) - min(ts)").first()[0]
+        return (span or timedelta(0)) + timedelta(days=1)
+
     def run(self, job: StreamJob, before_last: Callable[[], None] | None = None) -> None:
         """Deliver period by period. The job stops after each and resumes from its checkpoint.
 

@@ -30,7 +30,7 @@ _COLUMNS = [*_KEY, "visit_end", "changes", "carts", "ordered"]
 
 
 def customer_visits_job(
-    feed: DataFrame, store: Store, lateness: timedelta | None = None, idle_hours: int = IDLE_HOURS
+    feed: DataFrame, store: Store, lateness: timedelta, idle_hours: int = IDLE_HOURS
 ) -> StreamJob:
     """Keep every customer's visits, the open ones included, in a table.
 
