@@ -1,11 +1,14 @@
 """The command line, from a settings file to what it prints."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.building import write_export, write_rows
-from tests.comparing import values
+from tests.comparing import rows, values
 from tests.small_shop import ROWS
 from tillback.cli import SECRET_VARIABLE, main
+from tillback.queries.catalog import all_queries
 
 SETTINGS = """
 enabled = true
@@ -48,6 +51,27 @@ def test_a_day_at_the_shop(tillback, store, tmp_path, monkeypatch):
     tillback(f"archive --store {store.root} --now 2024-06-01")
     tillback(f"compact --store {store.root} --table outbox")
     assert tillback(f"preview {campaign}") == "3\n"
+    assert "|2024-01-31|1|6|0|0.00|inserted|" in tillback(f"refresh {shop}")
+
+
+def test_updating_a_snapshot_from_csv_and_from_the_feed(tillback, store, tmp_path):
+    # The customers are made up for the test.
+    lines = ["id_customer,firstname,lastname,email,active,optin", "1,A,,a@b,true,", "2,B,,b,,true"]
+    (tmp_path / "customers.csv").write_bytes("\r\n".join(lines).encode())
+    tillback(f"customers --csv {tmp_path}/customers.csv --crlf --store {store.root}")
+    assert rows(store.read("shop_customer")) == [(1, "A", None, "a@b", True, None)]
+    assert values(store.read("shop_customer_quarantine"), "status") == ["bad_email"]
+
+    day = "2024-01-30"
+    content = {"cart": [(1,)], "cart_event": [(1, 2, 1, 1, 1, day, "update", day, day)]}
+    tillback(f"merge --input {write_export(tmp_path / 'export', content)} --store {store.root}")
+    assert rows(store.read("cart"), "id_cart", "outcome") == [(1, "kept"), (2, "inserted")]
+
+
+def test_the_list_of_queries_says_what_their_docstrings_say():
+    listed = (Path(__file__).parents[1] / "QUERIES.md").read_text()
+    for name, query in all_queries().items():
+        assert f"| `{name}` | {query.__doc__.splitlines()[0]} |" in listed
 
 
 def test_a_query_takes_the_time_and_writes_its_result(spark, tillback, tmp_path):

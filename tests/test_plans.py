@@ -7,6 +7,7 @@ from tests.comparing import data_folder
 from tillback.operators.relational import lookup_join
 from tillback.operators.timeline import next_event
 from tillback.queries import audience, reports
+from tillback.session import missing_skew_option
 
 # Makes a few thousand rows look large: nothing is broadcast, and small partitions count as skewed.
 AS_IF_LARGE = {
@@ -70,6 +71,13 @@ def test_a_hot_key_is_split_even_when_a_grouping_follows(spark):
     assert "skew=true" in plan_of(totals)
 
 
+def test_a_session_that_cannot_split_hot_keys_is_noticed(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "5000"})
+    assert missing_skew_option(spark) is None
+    configure({"spark.sql.adaptive.skewJoin.enabled": "false"})
+    assert missing_skew_option(spark) == "spark.sql.adaptive.skewJoin.enabled"
+
+
 @pytest.mark.parametrize("time", ["time", "TIMESTAMP_NTZ '2024-01-02'"], ids=["spread", "at once"])
 def test_a_hot_timeline_is_spread_over_tasks(spark, time):
     rows = half_on_one_key(spark).withColumn("time", F.expr(time))

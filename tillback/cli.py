@@ -17,8 +17,14 @@ from tillback.functions.times import midnight
 from tillback.operators.audience import pending_count
 from tillback.operators.conversion import conversion_report
 from tillback.plans.daily_run import daily_run, run_changes
+from tillback.plans.report_history import refresh_history, refresh_outcome
 from tillback.plans.send_log import compact_log, current_log, mailing_history
-from tillback.plans.snapshot import extract_database, load_export
+from tillback.plans.snapshot import (
+    extract_database,
+    ingest_customer_export,
+    load_export,
+    merge_cart_feed,
+)
 from tillback.queries.catalog import all_queries
 from tillback.session import build_session
 from tillback.settings import REPORT_DAYS, Settings
@@ -89,6 +95,27 @@ def extract(spark: SparkSession, args: Namespace) -> None:
     extract_database(Store(spark, args.store), database)
 
 
+def customers(spark: SparkSession, args: Namespace) -> None:
+    """Load a CSV export as a snapshot's customer table, setting the unmailable aside."""
+    ingest_customer_export(Store(spark, args.store), args.csv, "\r\n" if args.crlf else "\n")
+
+
+def merge(spark: SparkSession, args: Namespace) -> None:
+    """Bring a snapshot's cart table up to date from an export's change feed."""
+    check_export(spark, args.input, args.prefix, ["cart", "cart_event"])
+    export = ShopTables.from_folder(spark, args.input, args.prefix)
+    merge_cart_feed(Store(spark, args.store), export.cart, export.cart_event)
+
+
+def refresh(spark: SparkSession, args: Namespace) -> None:
+    """Bring the stored conversion history up to date, and show the days that changed."""
+    tables, store, refresh_id = _tables(spark, args), Store(spark, args.store), str(args.now)
+    log = current_log(store.latest(), tables.log_email)
+    refresh_history(store, tables.replacing(log_email=log), refresh_id, args.since)
+    changed = refresh_outcome(store, refresh_id).where("outcome != 'kept'")
+    _deliver(changed.orderBy("date_stat", "id_email_type"), args)
+
+
 def archive(spark: SparkSession, args: Namespace) -> None:
     """Move the send log rows that the report no longer covers to the archive."""
     compact_log(Store(spark, args.store), midnight(args.now, -REPORT_DAYS).date())
@@ -179,6 +206,9 @@ def _parser() -> ArgumentParser:
         "--url": {"help": "the JDBC URL of the shop's database"},
         "--replica-url": {"help": "the JDBC URL of a replica to read instead"},
         "--user": {"help": f"the database user; the password is taken from {PASSWORD_VARIABLE}"},
+        "--csv": {"help": "the folder of the CSV files"},
+        "--crlf": {"action": "store_true", "help": "rows end in a carriage return and a line feed"},
+        "--since": {**time, "help": "look only for the effect of messages and orders from then on"},
         "--table": {"help": "the name of a table in the store"},
         "--inbox": {"help": "where new Parquet files arrive, in one subfolder per table"},
         "--lateness-hours": {"type": float, "default": 168, "help": "later changes are dropped"},
@@ -202,6 +232,9 @@ def _parser() -> ArgumentParser:
     add(report, "--input --store", "--now --prefix --output")
     add(load, "--input --store", "--prefix")
     add(extract, "--url --store", "--replica-url --user --prefix")
+    add(customers, "--csv --store", "--crlf")
+    add(merge, "--input --store", "--prefix")
+    add(refresh, "--input --store", "--since --now --prefix --output")
     add(archive, "--store", "--now")
     add(compact, "--store --table")
     stream = add(follow, "--inbox --store", "--lateness-hours --every --input --settings --prefix")

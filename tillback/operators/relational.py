@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillback.session import warn_about_skew
 from tillback.sources.scratch import materialize_if_any
 
 
@@ -23,6 +24,7 @@ def lookup_join(
     or a following step on the same key, would silently turn that off. Passing the key through an
     identity that the planner cannot see through keeps the join splittable in both cases.
     """
+    warn_about_skew(rows.sparkSession)
     keys = [on] if isinstance(on, str) else list(on)
     same_keys = {key: F.expr(f"greatest(`{key}`, `{key}`)") for key in keys}
     return rows.join(lookup.withColumns(same_keys), keys, how).withColumns(same_keys)

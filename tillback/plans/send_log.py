@@ -102,12 +102,15 @@ def store_mailed_filter(store: Store, exported: DataFrame) -> None:
 
 
 def current_log(version: Version, exported: DataFrame) -> DataFrame:
-    """The exported and the live stored log rows together, each message once. For reports."""
+    """The exported and the stored log rows together, each message once. For reports.
+
+    A filter on ``log_date`` keeps a report out of the archive's files.
+    """
     if not version.has(LOG):
         return exported
-    stored = version.read(LOG).drop("run_id")
-    others = exported.join(stored, "id_log_email", "left_anti")
-    return stored.unionByName(_dated(others))
+    stored = union_all(version.read_existing(LOG, ARCHIVE)).drop("run_id")
+    others = _dated(exported).join(stored, ["id_log_email", "log_date"], "left_anti")
+    return stored.unionByName(others)
 
 
 def mailing_history(version: Version, exported: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Models fitted on the shop's history. Where one is judged, the last week is held out."""
+"""Models fitted on the shop's history. The latest days are held out to test them on."""
 
 from __future__ import annotations
 

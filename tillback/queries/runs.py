@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from contextlib import suppress
 from datetime import datetime, timedelta
@@ -9,6 +10,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillback.functions.codes import CODE_LENGTH
 from tillback.operators import send_log
 from tillback.operators.audience import recipients
 from tillback.operators.numbering import assign_ids
@@ -183,19 +185,21 @@ def daily_run_restart(
     start()
 
     stored = Store(spark, root).latest()
+    any_code = F.lit(f"{re.escape(settings.code_prefix)}[A-Z0-9]{{{CODE_LENGTH}}}")
+    quoted = F.regexp_extract_all(F.concat_ws(" ", "body_txt", "body_html"), any_code, 0)
     rows = union_all(
         [
             stored.read(ISSUED).selectExpr("id_cart", "id_customer", "id_cart_rule issued", "code"),
-            stored.read(OUTBOX).select("id_cart", "id_customer", "variant", "body_txt"),
+            stored.read(OUTBOX).select("id_cart", "id_customer", quoted.alias("quoted")),
             stored.read(LOG).selectExpr("id_cart", "id_customer", "id_cart_rule AS logged"),
         ]
     )
-    quoted = "coalesce(contains(max(body_txt), max(code)), false)"
+    agree = "array_contains(max(quoted), max(code)) AND max(logged) = max(issued)"
     return rows.groupBy("id_cart", "id_customer").agg(
         F.expr("count(issued) AS vouchers"),
-        F.expr("count(variant) AS messages"),
+        F.expr("count(quoted) AS messages"),
         F.expr("count(logged) AS log_rows"),
-        F.expr(f"{quoted} AND max(logged) <=> max(issued) AS consistent"),
+        F.expr(f"({agree}) IS TRUE AS consistent"),
     )
 
 

@@ -2,23 +2,41 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
+from functools import lru_cache
 
 from pyspark.sql import SparkSession
 
 RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Beyond 2,000 partitions Spark reports average block sizes, which would hide a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+logger = logging.getLogger(__name__)
 
-def is_local(spark: SparkSession) -> bool:
-    """Whether all of the session's work is done in a single process."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
+
+def missing_skew_option(spark: SparkSession) -> str | None:
+    """The option for want of which this session cannot split a hot key in a join, if any."""
+    for option in ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled"):
+        if spark.conf.get(option).lower() != "true":
+            return option
+    option = "spark.shuffle.accurateBlockSkewedFactor"
+    sizes_averaged = int(spark.conf.get("spark.sql.shuffle.partitions")) > 2000
+    return option if sizes_averaged and float(spark.conf.get(option, "-1")) <= 0 else None
+
+
+@lru_cache(maxsize=8)
+def warn_about_skew(spark: SparkSession) -> None:
+    """Say once if the session cannot split hot keys."""
+    if option := missing_skew_option(spark):
+        logger.warning("set %s=%s, or a hot key is joined in one task", option, RECOMMENDED[option])
 
 
 def build_session(

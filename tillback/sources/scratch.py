@@ -10,7 +10,6 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillback.session import is_local
 from tillback.sources.files import Folder
 
 _workspace: ContextVar[str | None] = ContextVar("workspace", default=None)
@@ -25,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not is_local(spark):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tillback-"))
     return context.getCheckpointDir()

@@ -41,10 +41,12 @@ def idle_carts_job(
     ``close``. ``emitted_in`` is the store version that added a row, for readers who follow along.
     """
     idle = timedelta(hours=idle_hours)
-    sessions = _sessions(feed, store, lateness, idle)
     in_time = F.col("idle_at") < _aged_out_at(F.col("date_add"), lookback_days)
     if close is not None:
         in_time &= F.col("idle_at") <= moment(close)
+        # Later changes cannot affect the result, and must not drag the watermark past the rest.
+        feed = feed.where(F.col("ts") <= moment(close))
+    sessions = _sessions(feed, store, lateness, idle)
 
     def settle(closed: DataFrame, draft: Draft) -> None:
         verdicts = (

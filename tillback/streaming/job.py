@@ -11,7 +11,6 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillback.session import is_local
 from tillback.sources.scratch import workspace
 from tillback.sources.store import Draft, Store, StoreConflict
 
@@ -38,6 +37,7 @@ class StreamJob:
     The checkpoint lies in the store, and the batch number is committed together with the writes,
     so a job can be stopped at any point and started again. A job that ``waits_for_watermark`` is
     also given batches without data, in which it can emit what the watermark has closed.
+    ``state_partitions`` applies if the session does not set its shuffle partitions.
     """
 
     name: str
@@ -46,6 +46,7 @@ class StreamJob:
     apply: Callable[[DataFrame, Draft], None]
     output_mode: str = "append"
     waits_for_watermark: bool = False
+    state_partitions: int | None = None
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start the query. ``trigger`` takes the arguments of ``DataStreamWriter.trigger``."""
@@ -80,11 +81,9 @@ class StreamJob:
         draft.commit(self.name, number)
 
     def _options(self) -> dict[str, str | bool | int]:
-        spark = self.rows.sparkSession
         options = {"spark.sql.streaming.noDataMicroBatches.enabled": self.waits_for_watermark}
-        if is_local(spark):
-            # State partitions are never coalesced, and the default of 200 swamps a single machine.
-            options["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
+        if self.state_partitions is not None:
+            options["spark.sql.shuffle.partitions"] = self.state_partitions
         return STATE_OPTIONS | options
 
 

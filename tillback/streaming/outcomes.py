@@ -87,7 +87,8 @@ def recovered_orders_job(log: DataFrame, orders: DataFrame, store: Store) -> Str
         if draft.base.has(OUTCOMES):
             unsettled = materialize(_concerned(draft.base, candidates).unionByName(unsettled))
             first_day = unsettled.agg(day_of(F.min("date_add"))).scalar()
-            candidates = candidates.union(draft.base.read(VALID_ORDERS, F.col("day") >= first_day))
+            earlier = draft.base.read(VALID_ORDERS, F.col("day") >= first_day)
+            candidates = candidates.unionByName(_about_same_carts(earlier, unsettled))
         settled = with_recovering_order(unsettled, candidates).selectExpr(
             "id_log_email", "id_cart", "date_add AS sent_at", "id_order", "ordered_at"
         )
@@ -100,8 +101,12 @@ def _concerned(stored: Version, orders: DataFrame) -> DataFrame:
     """The stored messages that are about the orders' carts and recent enough to match one."""
     first_day = orders.agg(day_of(F.min("date_add") - F.lit(RECOVERY_WINDOW))).scalar()
     recent = stored.read(OUTCOMES, F.col("day") >= first_day)
-    about_carts = lookup_join(recent, distinct_keys(orders, "id_cart"), "id_cart")
-    return about_carts.selectExpr("id_log_email", "id_cart", "sent_at AS date_add")
+    messages = recent.selectExpr("id_log_email", "id_cart", "sent_at AS date_add")
+    return _about_same_carts(messages, orders)
+
+
+def _about_same_carts(rows: DataFrame, others: DataFrame) -> DataFrame:
+    return lookup_join(rows, distinct_keys(others, "id_cart"), "id_cart")
 
 
 def _pairs(sent: DataFrame, used: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,6 +58,8 @@ class Replay:
 
         ``before_last`` is called once everything is delivered, before the job's last start.
         """
+        # Spark never resizes state partitions, and its default of 200 suits few clusters.
+        job = replace(job, state_partitions=self._spark.sparkContext.defaultParallelism)
         for number in range(1, self._deliveries + 1):
             for name in self._names:
                 self._deliver(name, number)
