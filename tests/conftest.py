@@ -1,12 +1,19 @@
 """The Spark session and the tables that the tests share."""
 
 import pytest
+from hypothesis import HealthCheck, settings
 
 from tillback.session import build_session
 from tillback.sources.store import Store
 
 pytest.register_assert_rewrite("tests.comparing")
 
+# Every example is a Spark job, so none is quick. The same ones are tried on every run.
+settings.register_profile(
+    "spark", deadline=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow]
+)
+settings.load_profile("spark")
+
 TEST_OPTIONS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.ui.showConsoleProgress": "false",

@@ -56,7 +56,7 @@ def test_escaping_for_attributes_and_for_link_text(spark):
     ]
 
 
-@settings(max_examples=5, deadline=None, database=None)
+@settings(max_examples=5)
 @given(st.lists(st.text(), min_size=40, max_size=40))
 def test_escaping_can_be_undone(spark, texts):
     characters = {"#039": "'", **{name: chr(point) for name, point in name2codepoint.items()}}

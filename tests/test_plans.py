@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.comparing import data_folder
 from tillback.operators.relational import lookup_join
 from tillback.operators.timeline import next_event
-from tillback.queries import audience, reports
+from tillback.queries import abandonment, audience, reports
 from tillback.session import missing_skew_option
 
 # Makes a few thousand rows look large: nothing is broadcast, and small partitions count as skewed.
@@ -57,6 +57,11 @@ def test_the_report_filters_in_the_scan(spark):
     assert "EqualTo(valid,true)" in plan and "GreaterThan(id_cart_rule" in plan
 
 
+def test_a_ranking_is_cut_before_its_shuffle(spark):
+    plan = plan_of(abandonment.top_abandoned_products(spark, data_folder("sf0.001")))
+    assert "row_number(), 20, Partial" in plan
+
+
 def test_a_hot_key_is_split_even_when_the_lookup_was_just_grouped(spark):
     rows = half_on_one_key(spark)
     sizes = rows.groupBy("key").count()

@@ -74,7 +74,7 @@ def test_csv_gives_back_every_mix_of_its_special_characters(spark):
     assert_survives_csv(spark, [*mixes, None, "null", "\\N", "\n#", "\ufeff", "x" * 100_000])
 
 
-@settings(max_examples=3, deadline=None, database=None)
+@settings(max_examples=3)
 @given(st.lists(st.text(), min_size=100, max_size=100))
 def test_csv_gives_back_any_text(spark, texts):
     assert_survives_csv(spark, texts)

@@ -1,8 +1,10 @@
 """The streaming jobs under disorder, lateness, restarts and replayed batches."""
 
 import random
+from collections import defaultdict
 from dataclasses import replace
-from datetime import timedelta
+from datetime import datetime, timedelta
+from itertools import batched, count
 from pathlib import Path
 from uuid import uuid4
 
@@ -10,7 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.building import NOW, at, shop_tables, table, write_export, write_rows
-from tests.comparing import assert_matches_sql, data_folder, rows, sql_rows, values
+from tests.comparing import assert_matches_sql, data_folder, in_order, rows, sql_rows, values
 from tests.odd_shop import odd_rows
 from tests.small_shop import PLAIN, ROWS
 from tillback.plans.daily_run import OUTBOX
@@ -24,6 +26,7 @@ from tillback.streaming import campaign, feed, idle_carts, outcomes, visits
 START = at("2024-01-10")
 HOUR = timedelta(hours=1)
 YEAR = timedelta(days=365)
+EVENT_IDS = count(1)
 
 
 class Inbox:
@@ -55,7 +58,7 @@ def awkward(tmp_path_factory):
 
 def change(cart, hours, kind="update", customer=1, created=START):
     time = START + hours * HOUR
-    return (uuid4().int >> 70, cart, customer, 1, 1, created, kind, time, time)
+    return (next(EVENT_IDS), cart, customer, 1, 1, created, kind, time, time)
 
 
 def lose_last_checkpoint_commit(job):
@@ -177,6 +180,50 @@ def test_a_short_lateness_emits_promptly_drops_late_changes_and_forgets(store, i
     assert not {1, 2, 3, 4, 6} & set(values(store.read(idle_carts.SETTLED), "id_cart"))
 
 
+def idle_carts_by_hand(batches, lateness, idle=4 * HOUR):
+    """Follow the batches one change at a time, closing each cart's pauses as time passes them."""
+    waiting, verdicts, closed_until = defaultdict(list), {}, datetime.min
+    for batch in [*batches, None]:
+        for event, cart, customer, _, _, created, kind, time, _ in batch or ():
+            if time + idle > closed_until:
+                waiting[cart].append((time, kind == "update", event, customer, created))
+        newest = max(row[7] for row in batch) - lateness if batch else datetime.max
+        closed_until = max(closed_until, newest)
+        for cart, changes in waiting.items():
+            changes.sort(key=lambda row: row[:3])
+            while changes and changes[0][0] + idle <= closed_until:
+                time, is_update, _, customer, created = changes.pop(0)
+                idle_at = time + idle
+                followed = bool(changes) and changes[0][:2] <= (idle_at, False)
+                recent = created and (idle_at.date() - created.date()).days <= 7
+                if not is_update:
+                    verdicts.setdefault(cart, None)
+                elif recent and not followed:
+                    verdicts.setdefault(cart, (cart, customer, idle_at))
+    return in_order(filter(None, verdicts.values()))
+
+
+def test_a_short_lateness_against_brute_force(store, inbox):
+    draw = random.Random(9)
+    changes = [
+        change(cart, draw.randrange(30), draw.choice(["update"] * 5 + ["order"]), draw.randrange(9))
+        for cart in range(150)
+        for _ in range(draw.randint(1, 4))
+    ]
+    changes.sort(key=lambda row: row[7] + draw.choice([0, 0, 0, 2, 5, 12]) * HOUR)
+    batches = list(batched(changes, 100))
+    job = idle_carts.idle_carts_job(inbox.stream, store, HOUR)
+    for batch in batches:
+        inbox.drop(*batch)
+        job.catch_up()
+    idle_carts.advance_clock(store, START + YEAR)
+    job.catch_up()
+
+    expected = idle_carts_by_hand(batches, HOUR)
+    assert expected != idle_carts_by_hand(batches, YEAR)
+    assert rows(store.read(idle_carts.IDLE_CARTS), "id_cart", "id_customer", "idle_at") == expected
+
+
 def test_a_lateness_frees_the_state_of_closed_periods(store, inbox, configure):
     configure({"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"})
     job = feed.shop_activity_job(inbox.stream, store, lateness=HOUR)
