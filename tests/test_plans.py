@@ -1,5 +1,7 @@
 """Plans read only what they need, and spread a hot key over tasks."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from tests.comparing import data_folder
 from tillback.operators.relational import lookup_join
 from tillback.operators.timeline import next_event
 from tillback.queries import abandonment, audience, reports
-from tillback.session import missing_skew_option
+from tillback.session import splits_hot_keys
 
 # Makes a few thousand rows look large: nothing is broadcast, and small partitions count as skewed.
 AS_IF_LARGE = {
@@ -76,11 +78,19 @@ def test_a_hot_key_is_split_even_when_a_grouping_follows(spark):
     assert "skew=true" in plan_of(totals)
 
 
-def test_a_session_that_cannot_split_hot_keys_is_noticed(spark, configure):
+def test_the_recommended_session_splits_hot_keys_in_large_shuffles(spark, configure):
     configure({"spark.sql.shuffle.partitions": "5000"})
-    assert missing_skew_option(spark) is None
-    configure({"spark.sql.adaptive.skewJoin.enabled": "false"})
-    assert missing_skew_option(spark) == "spark.sql.adaptive.skewJoin.enabled"
+    assert splits_hot_keys(spark)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_hot_keys_are_salted_where_spark_will_not_split_them(spark, configure, how):
+    configure({"spark.sql.adaptive.skewJoin.enabled": "false", "spark.sql.shuffle.partitions": 40})
+    rows = spark.range(9000, numPartitions=20).selectExpr("id", "array(17, NULL, id)[id % 3] key")
+    lookup = spark.range(1, 9000, 2).selectExpr("int(id) AS key", "-id AS value")
+    joined = lookup_join(rows, lookup, "key", how)
+    assert Counter(joined.collect()) == Counter(rows.join(lookup, "key", how).collect())
+    assert largest_share(joined) < 0.2
 
 
 @pytest.mark.parametrize("time", ["time", "TIMESTAMP_NTZ '2024-01-02'"], ids=["spread", "at once"])

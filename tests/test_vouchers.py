@@ -2,7 +2,7 @@
 
 import re
 
-from tests.building import NOW, frame, table
+from tests.building import NOW, at, frame, table
 from tests.comparing import rows, values
 from tests.small_shop import ROWS
 from tillback.operators import vouchers
@@ -88,3 +88,13 @@ def test_a_purge_is_atomic_and_takes_in_newly_exported_vouchers(spark, store):
     kept = values(store.read(voucher_table.VOUCHERS), "id_cart_rule")
     assert kept == [1, 101, 102, 103, 106, 107]
     assert values(store.read(voucher_table.DELETED), "id_cart_rule") == [104, 105]
+
+
+def test_a_voucher_that_the_shop_has_extended_is_not_purged(spark, store):
+    def purge(now, ends):
+        voucher = {"id_cart_rule": 1, "code": "FLW-1-A", "date_to": ends}
+        voucher_table.purge_vouchers(store, table(spark, "cart_rule", [voucher]), at(now))
+
+    purge(now="2024-01-01", ends="2024-01-05")
+    purge(now="2024-01-10", ends="2024-01-20")
+    assert rows(store.read(voucher_table.VOUCHERS), "date_to") == [(at("2024-01-20"),)]

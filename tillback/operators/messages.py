@@ -1,7 +1,8 @@
 """Turning recipients into finished, localised messages.
 
 Bodies are kilobytes long while the rows they are made from are short, so templates are attached
-and filled last, after every step that shuffles.
+and filled last, after every step that shuffles. Shops, languages and templates do not grow with
+the data, and Spark broadcasts them once it has seen their size.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from tillback.functions.templates import (
 from tillback.operators.audience import cart_customers
 from tillback.operators.relational import lookup_join
 from tillback.operators.send_log import campaign_messages
+from tillback.session import shuffle_partitions
 from tillback.settings import WITH_VOUCHER, LinkPatterns, Settings
 from tillback.sources.tables import ShopTables
 
@@ -50,9 +52,9 @@ def template_lookup(
     content = F.struct(*(name for name in template.columns if name != "variant"))
     own = template.select("iso_code", "variant", content.alias("own"))
     spare = template.where(F.col("iso_code") == fallback).select("variant", content.alias("spare"))
-    spoken = lookup_join(rows, language.select("id_lang", "iso_code"), "id_lang", "left")
-    with_own = lookup_join(spoken, own, ["iso_code", "variant"], "left")
-    chosen = lookup_join(with_own, spare, "variant", "left").selectExpr(
+    spoken = rows.join(language.select("id_lang", "iso_code"), "id_lang", "left")
+    with_own = spoken.join(own, ["iso_code", "variant"], "left")
+    chosen = with_own.join(spare, "variant", "left").selectExpr(
         *rows.columns, "own IS NULL AS fell_back", "coalesce(own, spare) AS chosen"
     )
     return chosen.selectExpr(*rows.columns, "fell_back", "chosen.*")
@@ -73,7 +75,7 @@ def message_vars(rows: DataFrame, shop: DataFrame, links: LinkPatterns) -> DataF
     }
     has_voucher = F.col("variant") == WITH_VOUCHER
     values = F.when(has_voucher, value_map(common | offer)).otherwise(value_map(common))
-    return lookup_join(rows, shop, "id_shop", "left").withColumn("vars", values)
+    return rows.join(shop, "id_shop", "left").withColumn("vars", values)
 
 
 def message_envelope(rows: DataFrame) -> DataFrame:
@@ -129,11 +131,7 @@ def render_logged_messages(tables: ShopTables, settings: Settings, valid_days: i
 
     This tries templates out on real data. A message whose voucher is gone is rendered without.
     """
-    carts = lookup_join(
-        tables.cart.select("id_cart", "id_lang", "id_shop"),
-        tables.shop.select("id_shop"),
-        "id_shop",
-    )
+    carts = tables.cart.join(tables.shop, "id_shop").select("id_cart", "id_lang", "id_shop")
     vouchers = tables.cart_rule.selectExpr(
         "id_cart_rule", "code", "reduction_percent", f"{valid_days:d} AS valid_days"
     )
@@ -143,7 +141,7 @@ def render_logged_messages(tables: ShopTables, settings: Settings, valid_days: i
         "variant", variant_of(F.col("valid_days").isNotNull())
     )
     # Spark would size the tasks by these short rows, which rendering makes fifty times as large.
-    tasks = int(addressed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(addressed.sparkSession)
     rendered = message_render(addressed.repartition(tasks, "id_log_email"), tables, settings)
     return rendered.where("iso_code IS NOT NULL").select(
         "id_log_email", "variant", "body_txt", "body_html", "unbound"

@@ -41,13 +41,13 @@ def product_links(lines: DataFrame, shop: DataFrame, links: LinkPatterns) -> Dat
     shop_url = F.col("shop_url")
     page, image = product_urls(shop_url, F.struct(*LINK_FIELDS), links)
     urls = {"product_url": page, "image_url": image, "order_url": order_url(shop_url, links)}
-    return lookup_join(lines, shop.select("id_shop", "shop_url"), "id_shop").withColumns(urls)
+    return lines.join(shop.select("id_shop", "shop_url"), "id_shop").withColumns(urls)
 
 
 def cart_product_block(carts: DataFrame, tables: ShopTables, links: LinkPatterns) -> DataFrame:
     """Each non-empty cart of a known shop as one HTML table of linked images and names."""
     listed = product_lists(tables.cart_product, tables.product).join(carts, "id_cart")
-    return lookup_join(listed, tables.shop, "id_shop").select(
+    return listed.join(tables.shop, "id_shop").select(
         "id_cart",
         F.expr("CAST(size(products) AS BIGINT) AS line_count"),
         product_table(F.col("shop_url"), F.col("products"), links).alias("html"),

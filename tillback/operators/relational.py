@@ -9,9 +9,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillback.session import warn_about_skew
+from tillback.session import shuffle_partitions, splits_hot_keys
 from tillback.sources.scratch import materialize_if_any
 
+# Any key beyond this many holds under a thousandth of the rows, and is joined unsalted.
+_SALTED_KEYS = 1000
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -23,9 +26,12 @@ def lookup_join(
     no later step counts on the join's partitioning. A lookup that was just grouped by the key,
     or a following step on the same key, would silently turn that off. Passing the key through an
     identity that the planner cannot see through keeps the join splittable in both cases.
+
+    In a session that cannot split joins the hot keys are salted, at the cost of an extra pass.
     """
-    warn_about_skew(rows.sparkSession)
     keys = [on] if isinstance(on, str) else list(on)
+    if not splits_hot_keys(rows.sparkSession):
+        return _salted_join(rows, lookup, keys, how)
     same_keys = {key: F.expr(f"greatest(`{key}`, `{key}`)") for key in keys}
     return rows.join(lookup.withColumns(same_keys), keys, how).withColumns(same_keys)
 
@@ -74,3 +80,19 @@ def literal_rows(spark: SparkSession, rows: Sequence[Sequence], /, **types: str)
     fields = ", ".join(f"{name}: {kind}" for name, kind in types.items())
     parsed = F.from_json(F.lit(records), f"array<struct<{fields}>>")
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
+
+
+def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Spread each hot key over as many tasks as its share fills, and copy its lookup row to all."""
+    # Hashed as text, a key gives the same value on both sides even if their types differ.
+    key_hash = f"xxhash64({', '.join(f'string(`{key}`)' for key in keys)})"
+    sizes = rows.selectExpr(f"{key_hash} AS hash").rollup("hash").count()
+    largest = dict(sizes.orderBy(F.desc("count")).take(_SALTED_KEYS + 1))
+    per_task = largest.pop(None, 0) // shuffle_partitions(rows.sparkSession) + 1
+    hot = [f"WHEN {key}L THEN {n // per_task}" for key, n in largest.items() if n > 2 * per_task]
+    if not hot:
+        return rows.join(lookup, keys, how)
+    salts = F.expr(f"CASE {key_hash} {' '.join(hot)} ELSE 1 END")
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

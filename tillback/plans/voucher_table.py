@@ -23,14 +23,15 @@ DELETED = "cart_rule_deleted"
 QUARANTINE = "cart_rule_quarantine"
 
 
-def current_vouchers(version: Version, *others: DataFrame) -> DataFrame:
-    """The stored and issued vouchers and any ``others``, each once, less those purged so far.
+def current_vouchers(version: Version, *newer: DataFrame) -> DataFrame:
+    """The ``newer``, the stored and the issued vouchers, each once, less those purged so far.
 
-    An export still lists what earlier runs purged, and may list vouchers they never saw.
+    An export may list vouchers that earlier runs purged or never saw. Where the shop has edited
+    one, for example to extend it, the export's row counts.
     """
     seen = [rows.select("id_cart_rule") for rows in version.read_existing(DELETED)]
     parts = []
-    for layer in (*version.read_existing(VOUCHERS, ISSUED), *others):
+    for layer in (*newer, *version.read_existing(VOUCHERS, ISSUED)):
         unseen = layer.join(union_all(seen), "id_cart_rule", "left_anti") if seen else layer
         parts.append(unseen.select(*VOUCHER_COLUMNS))
         seen.append(layer.select("id_cart_rule"))

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping
-from functools import lru_cache
 
 from pyspark.sql import SparkSession
 
@@ -19,24 +17,19 @@ RECOMMENDED = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-logger = logging.getLogger(__name__)
 
+def splits_hot_keys(spark: SparkSession) -> bool:
+    """Whether adaptive execution in this session will notice and split a hot key in a join."""
+    switches = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+    return all(spark.conf.get(switch).lower() == "true" for switch in switches) and (
+        shuffle_partitions(spark) <= 2000
+        or float(spark.conf.get("spark.shuffle.accurateBlockSkewedFactor", "-1")) > 0
+    )
 
-def missing_skew_option(spark: SparkSession) -> str | None:
-    """The option for want of which this session cannot split a hot key in a join, if any."""
-    for option in ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled"):
-        if spark.conf.get(option).lower() != "true":
-            return option
-    option = "spark.shuffle.accurateBlockSkewedFactor"
-    sizes_averaged = int(spark.conf.get("spark.sql.shuffle.partitions")) > 2000
-    return option if sizes_averaged and float(spark.conf.get(option, "-1")) <= 0 else None
 
-
-@lru_cache(maxsize=8)
-def warn_about_skew(spark: SparkSession) -> None:
-    """Say once if the session cannot split hot keys."""
-    if option := missing_skew_option(spark):
-        logger.warning("set %s=%s, or a hot key is joined in one task", option, RECOMMENDED[option])
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session shuffles into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def build_session(
