@@ -31,6 +31,25 @@ _PAUSES = [0, 1, 7200, 14399, 14400, 14400, 14401, 86400, 8 * 86400]
 
 def odd_rows(seed: int = 5) -> dict[str, list]:
     """The rows of every table."""
+    tied = _tied_rows()
+    return {name: rows + tied.get(name, []) for name, rows in _drawn_rows(seed).items()}
+
+
+def _tied_rows() -> dict[str, list]:
+    """A customer whose messages, order and voucher all fall on the very second of a daily run."""
+    left, run = "2024-01-20 00:00", "2024-01-21 06:00"
+    return {
+        "shop_customer": [(500,)],
+        "cart": [(cart, 500, 1, 1, left, left) for cart in (501, 502)],
+        "cart_event": [(20_000 + n, n, 500, 2, 1, left, "update", left, left) for n in (501, 502)],
+        "log_email": [(2000 + cart, 1, 500, 500, cart, run) for cart in (501, 502)],
+        "shop_order": [(500, 502, True, 500, run, 1)],
+        "cart_rule": [(500, 500, "FLW-1-500", 10, run, run, 1, 1, True, 0, True)],
+        "order_cart_rule": [(500, 500, 1)],
+    }
+
+
+def _drawn_rows(seed: int) -> dict[str, list]:
     draw = random.Random(seed)
     pick = draw.choice
 
