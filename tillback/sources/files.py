@@ -68,10 +68,14 @@ class Folder:
 
     def publish_json(self, name: str, value: Any) -> None:
         """Create a small JSON file that appears whole or not at all."""
+        self.publish(name, json.dumps(value, indent=1).encode())
+
+    def publish(self, name: str, content: bytes) -> None:
+        """Create a small file that appears whole or not at all."""
         unfinished = f"{name}.{uuid4().hex}.tmp"
         stream = self._fs.create(self._entry(unfinished), False)
         try:
-            stream.write(json.dumps(value, indent=1).encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(unfinished, name)
