@@ -24,6 +24,10 @@ class Folder:
         """The full path of an entry, as Spark's readers and writers take it."""
         return f"{self.root}/{name}"
 
+    def uri(self, name: str) -> str:
+        """The absolute URI of an entry, scheme included, for readers other than Spark's."""
+        return self._fs.makeQualified(self._entry(name)).toUri().toASCIIString()
+
     def exists(self, name: str) -> bool:
         """Whether there is a file or folder of this name."""
         return self._fs.exists(self._entry(name))
