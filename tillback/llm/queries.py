@@ -2,16 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from datetime import UTC, datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillback.llm.embedding_dedup import embedding_components
 from tillback.llm.jaccard_join import jaccard_classes
+from tillback.llm.main_text import extract_main_text
 from tillback.llm.packing import cut_pieces, place_pieces, pools_needed
+from tillback.llm.pii import redact_personal_data
+from tillback.llm.pii_spans import BASE_KINDS
 from tillback.llm.repetition import judge_quality
+from tillback.llm.secret_scan import DETECTORS, find_secrets, secrets_per_document
+from tillback.llm.segmentation import sample_segmentations
 from tillback.llm.token_ids import tokenizer_file
+from tillback.llm.url_filter import UrlRule, judge_urls, path_of
+from tillback.llm.warc import read_archives, write_archives
+from tillback.operators.relational import lookup_join
+from tillback.sources.scratch import scratch_folder
 from tillback.sources.tables import table_path
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
+URL_RULES = (
+    UrlRule("block", "net"),
+    UrlRule("allow", "example.net", "/en/"),
+    UrlRule("block", "example.com", "/de/"),
+    UrlRule("allow", "org", "/fr/"),
+)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -19,6 +39,34 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every page as plain text."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages).drop("html")
+
+
+def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
+    """Three different SentencePiece encodings of every document, with their inclusion scores."""
+    return sample_segmentations(read_table(spark, folder, "documents"), tokenizer_file(PIECE_MODEL))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block for every page, by the URL rules and else by its host's reputation.
+
+    A page is labelled through the document it shows, whose id ends its path. It is bad if that
+    document is of low quality or toxic.
+    """
+    pages = read_table(spark, folder, "pages").select("page_id", "url")
+    shown = F.regexp_extract(path_of("url"), r"/([0-9]{1,18})(/|\.html)?\z", 1).try_cast("long")
+    labels = read_table(spark, folder, "labels").selectExpr(
+        "doc_id", "greatest(quality = 0, toxic = 1) AS bad"
+    )
+    outcomes = lookup_join(pages.select("url", shown.alias("doc_id")), labels, "doc_id")
+    reputation = ("labelled_pages", "bad_rate", "bad_rate_bound")
+    judged = judge_urls(pages, outcomes, URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", *reputation)
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the 2048-token sequences, and its ids' checksum."""
     docs = read_table(spark, folder, "documents")
@@ -27,12 +75,56 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return place_pieces(summed, pools_needed(docs))
 
 
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """The credentials in every document. A document is a repository, and its source the owner."""
+    docs = read_table(spark, folder, "documents")
+    found = secrets_per_document(docs, find_secrets(docs, repository="doc_id", owner="source"))
+    kinds = [detector.kind for detector in DETECTORS if detector.base]
+    verdicts = (
+        F.expr(f"bigint(size(filter(secrets, s -> s.verdict = '{verdict}'))) AS n_{verdict}")
+        for verdict in ("live", "example", "placeholder")
+    )
+    return found.select("doc_id", *_span_digests("secrets", kinds), *verdicts)
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """The personal data in every document."""
+    found = redact_personal_data(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("doc_id", *_span_digests("pii", BASE_KINDS))
+
+
 def near_duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's class and number of links, at a five-word Jaccard similarity of 0.8."""
     return jaccard_classes(read_table(spark, folder, "documents")).drop("n_rows")
 
 
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's component and number of links, at a cosine of 0.9."""
+    return embedding_components(read_table(spark, folder, "embeddings"))
+
+
+def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page to WARC archives in a scratch folder, and list the records read back."""
+    pages = read_table(spark, folder, "pages")
+    files = write_archives(pages, scratch_folder(spark, "warc"), datetime.now(UTC))
+    digest = "substring_index(payload_digest, ':', -1) AS payload_digest"
+    return read_archives(files).selectExpr("page_id", "payload_bytes", digest, "record_type", "refers_to")
+
+
 def repetition_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's repetition measures, and whether the quality rules keep it."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return judge_quality(docs).drop("text")
+    judged = judge_quality(docs).drop("text")
+    first = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed kept".split()
+    return judged.select(*first, *(name for name in judged.columns if name not in first))
+
+
+def _span_digests(spans: str, base_kinds: Sequence[str]) -> list[Column]:
+    """The number of base spans of each kind, a checksum of them, and all spans as text."""
+
+    def listed(some: str) -> str:
+        return f"array_join(transform({some}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+    counts = (f"bigint(size(filter({spans}, s -> s.base AND s.kind = '{k}'))) AS n_{k}" for k in base_kinds)
+    checksum = f"sha2({listed(f'filter({spans}, s -> s.base)')}, 256) AS base_sha256"
+    return [F.expr(column) for column in (*counts, checksum, f"{listed(spans)} AS spans")]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillback.llm.tasks import with_derived
+from tillback.llm.tasks import derived, unused_name, with_columns_from
 from tillback.llm.words import ROLL, Words, raw_bytes
 
 _IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -35,6 +36,15 @@ class QualityRules:
     max_line_coverage: float = 0.2
     max_symbols_per_word: float = 0.2
 
+    def __post_init__(self) -> None:
+        if min(self.max_ngram_coverage, default=2) < 2:
+            raise ValueError("an n-gram has at least two words")
+
+    def coverage_limits(self) -> dict[str, float]:
+        """The limit of each coverage, by its column's name."""
+        ngrams = {f"coverage_{n}": limit for n, limit in sorted(self.max_ngram_coverage.items())}
+        return ngrams | {"line_coverage": self.max_line_coverage}
+
 
 def judge_quality(
     docs: DataFrame, rules: QualityRules | None = None, text: str = "text"
@@ -55,32 +65,42 @@ def judge_quality(
     compared by 64-bit rolling hashes.
     """
     rules = rules or QualityRules()
-    lengths = sorted(rules.max_ngram_coverage)
-    if lengths and lengths[0] < 2:
-        raise ValueError("an n-gram has at least two words")
-    shares = [*(f"coverage_{n}" for n in lengths), "line_coverage"]
-    schema = pa.schema(dict.fromkeys(_COUNTS, pa.int64()) | dict.fromkeys(shares, pa.float64()))
-    broken = _broken(rules)
-    names = F.array_compact(F.array(*(F.when(test, name) for name, test in broken.items())))
-    return with_derived(docs, text, lambda texts: _measure(texts, lengths), schema).withColumns(
-        {
-            "base_failed": broken["few_words"] | broken["repeated_words"],
-            "failed_rules": names,
-            "kept": F.size(names) == 0,
+
+    def columns(measures: Column) -> dict[str, Column]:
+        failed = _failed_rules(measures, rules)
+        return {name: measures[name] for name in (*_COUNTS, *rules.coverage_limits())} | {
+            "base_failed": F.arrays_overlap(failed, F.lit(["few_words", "repeated_words"])),
+            "failed_rules": failed,
+            "kept": F.size(failed) == 0,
         }
-    )
+
+    return with_columns_from(docs, _measures(docs, rules, text), columns)
 
 
-def _broken(rules: QualityRules) -> dict[str, Column]:
-    words = F.col("n_words")
-    limits = {f"coverage_{n}": limit for n, limit in sorted(rules.max_ngram_coverage.items())}
-    return {
+def drop_low_quality(
+    docs: DataFrame, rules: QualityRules | None = None, text: str = "text"
+) -> DataFrame:
+    """The rows that :func:`judge_quality` keeps, with their own columns unchanged."""
+    rules, holder = rules or QualityRules(), unused_name()
+    measured = docs.withColumn(holder, _measures(docs, rules, text))
+    return measured.where(F.size(_failed_rules(F.col(holder), rules)) == 0).drop(holder)
+
+
+def _failed_rules(measures: Column, rules: QualityRules) -> Column:
+    words = measures["n_words"]
+    broken = {
         "few_words": words < rules.min_words,
-        "repeated_words": 100 * F.col("n_repeat_words") > rules.max_repeat_percent * words,
-        **{name: F.col(name) > limit for name, limit in limits.items()},
-        "line_coverage": F.col("line_coverage") > rules.max_line_coverage,
-        "symbols": F.col("n_symbols") > rules.max_symbols_per_word * words,
+        "repeated_words": 100 * measures["n_repeat_words"] > rules.max_repeat_percent * words,
+        **{name: measures[name] > limit for name, limit in rules.coverage_limits().items()},
+        "symbols": measures["n_symbols"] > rules.max_symbols_per_word * words,
     }
+    return F.array_compact(F.array(*(F.when(test, name) for name, test in broken.items())))
+
+
+def _measures(docs: DataFrame, rules: QualityRules, text: str) -> Column:
+    fields = dict.fromkeys(_COUNTS, pa.int64()) | dict.fromkeys(rules.coverage_limits(), "double")
+    measure = partial(_measure, lengths=list(rules.max_ngram_coverage))
+    return derived(docs.sparkSession, text, measure, pa.schema(fields))
 
 
 def _measure(texts: pa.Array, lengths: list[int]) -> dict[str, np.ndarray]:

@@ -38,30 +38,31 @@ def supply_package(spark: SparkSession) -> None:
     _supplied_applications.add(context.applicationId)
 
 
-def with_derived(
-    rows: DataFrame, text: str, derive: Callable[[pa.Array], dict], schema: pa.Schema
-) -> DataFrame:
-    """Add the columns that ``derive`` computes from a text column, replacing any of those names.
+def derived(
+    spark: SparkSession, text: str, derive: Callable[[pa.Array], dict], schema: pa.Schema
+) -> Column:
+    """The struct that ``derive`` computes from a text column. No other column leaves the JVM.
 
     ``derive`` gets about a megabyte of whole texts at a time, nulls as empty strings, and returns
-    one sequence of values per field of ``schema``. No other column leaves the JVM.
+    one sequence of values per field of ``schema``.
     """
 
     def derive_batch(texts: pa.Array) -> pa.Array:
         parts = [pa.record_batch(derive(texts[part]), schema) for part in text_slices(texts)]
         return pa.Table.from_batches(parts, schema).to_struct_array().combine_chunks()
 
-    supply_package(rows.sparkSession)
+    supply_package(spark)
     # Marked nondeterministic only so that a filter on its result does not run it a second time.
     function = F.arrow_udf(derive_batch, from_arrow_schema(schema)).asNondeterministic()
-    return with_fields(rows, function(text_or_empty(text)), schema.names)
+    return function(text_or_empty(text))
 
 
-def with_fields(rows: DataFrame, record: Column, names: Iterable[str]) -> DataFrame:
-    """Add fields of a struct as columns, replacing any of the same names."""
+def with_columns_from(
+    rows: DataFrame, record: Column, columns: Callable[[Column], dict[str, Column]]
+) -> DataFrame:
+    """Compute a struct once per row, and add or replace the ``columns`` that are made from it."""
     holder = unused_name()
-    fields = {name: F.col(holder)[name] for name in names}
-    return rows.withColumn(holder, record).withColumns(fields).drop(holder)
+    return rows.withColumn(holder, record).withColumns(columns(F.col(holder))).drop(holder)
 
 
 def map_batches(
