@@ -48,8 +48,8 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Every row is packed, a null or empty text as the end-of-document id alone.
     """
     placed = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER))
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return placed.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids")
+    piece = ("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return placed.select(*piece, "sequence_id", "offset", "ids")
 
 
 STAGES = [

@@ -1,5 +1,7 @@
 """The multi-index and its links against the comparison of every pair."""
 
+from itertools import product
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -30,7 +32,7 @@ def every_pair(vectors):
 def test_the_traversal_visits_all_cells_nearest_first():
     vectors = unit_rows(np.random.default_rng(0).standard_normal((200, 9)))
     index = MultiIndex.fit(vectors, 6, 0.9, 0.9)
-    centres = np.array([[*row, *column] for row in index.codebooks[0] for column in index.codebooks[1]])
+    centres = np.array([[*row, *column] for row, column in product(*index.codebooks)])
     order = np.column_stack(list(index.traverse(vectors)))
     assert (np.sort(order, axis=1) == np.arange(36)).all()
     assert (np.diff(np.linalg.norm(vectors[:, None] - centres[order], axis=2)) > -1e-5).all()
@@ -74,4 +76,5 @@ def test_unusable_vectors_other_lengths_and_repeated_ids(spark):
 
 
 def test_the_generated_vectors_have_no_near_duplicates(spark):
-    assert rows(near_duplicate_vectors(spark, data_folder("sf0.01"))) == [(n, 0, n, True) for n in range(500)]
+    found = near_duplicate_vectors(spark, data_folder("sf0.01"))
+    assert rows(found) == [(n, 0, n, True) for n in range(500)]

@@ -44,7 +44,7 @@ def test_links_and_classes_do_not_depend_on_block_sizes(spark, blocks):
         *(" ".join(chain[n : n + 100]) for n in range(0, 300, 8)),
         *(" ".join(edge[:n]) for n in (54, 44, 43)),
         *(long_text, edited(long_text, 500, 0), long_text[:100_000] + prose(40_000, 6)),
-        *(None, None, "", " ", "one", "one", " one\n", "one two", "One", "a a a a a a", "a a a a a"),
+        *(None, None, "", " ", "one", "one", " one\n", "one two", "One", "a " * 6, "a " * 5),
     ]
     found = jaccard_classes(documents(spark, texts), JaccardSettings(**blocks))
     assert in_id_order(found) == every_pair(texts)

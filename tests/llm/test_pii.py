@@ -41,7 +41,7 @@ def plain_base_spans(text):
         ("card", r"[0-9]([ -]?[0-9])+", lambda v: 16 <= len(digits(v)) <= 19 and luhn(digits(v))),
         ("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda v: 8 <= len(digits(v)) <= 15),
     ]
-    return [(k, *m.span()) for k, pattern, ok in rules for m in re.finditer(pattern, text) if ok(m[0])]
+    return [(k, *m.span()) for k, form, ok in rules for m in re.finditer(form, text) if ok(m[0])]
 
 
 def test_base_spans_equal_those_of_plain_patterns():

@@ -6,13 +6,14 @@ import re
 
 from pyspark.sql import functions as F
 
-from tests.comparing import data_folder, rows
+from tests.comparing import data_folder, rows, values
 from tests.llm.corpus import by_key, prose
 from tillback.llm.queries import read_table, secret_spans
 from tillback.llm.secret_scan import find_secrets, secrets_per_document
 
+ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 BASE = [
-    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    ("assign", ASSIGN, 2, 12),
     ("access", "AKIA[A-Z0-9]+", 0, 18),
     ("hex", "[0-9a-f]+", 0, 16),
 ]
@@ -40,8 +41,9 @@ def test_base_spans_equal_those_of_plain_patterns(spark, tmp_path):
     parts = ["ToKen", "secret", "api_key", "ſecret", "AKIA", "=", "=", ":", " ", '"', "😀", "\n"]
     parts += ["ZQ7WM2XK9", "0a1b2c3d", "abcdef", "x"]
     texts = ["".join(draw.choices(parts, k=draw.randrange(120))) for _ in range(400)]
-    texts += [None, "", f"{prose(200_000)} token=0a1b2c3d4e5f6a7b8c", "token=secret= ZQ7WM2XK9ZQ7WM2"]
-    texts += [text for (text,) in rows(read_table(spark, data_folder("sf0.01"), "documents"), "text")]
+    texts += [None, "", f"{prose(200_000)} token=0a1b2c3d4e5f6a7b8c"]
+    texts += ["token=secret= ZQ7WM2XK9ZQ7WM2"]
+    texts += values(read_table(spark, data_folder("sf0.01"), "documents"), "text")
     table = spark.createDataFrame([(n, text, None) for n, text in enumerate(texts)], COLUMNS)
     table.write.parquet(str(tmp_path / "documents.parquet"))
     found = by_key(secret_spans(spark, str(tmp_path)))
@@ -52,7 +54,8 @@ def test_ownership_separates_examples_from_live_credentials(spark):
     leaked, tutorial, forked = map(made_up_token, range(3))
     held = [(leaked, "ann")] * 30 + [(tutorial, owner) for owner in ("ann", "bob", None)]
     held += [(forked, "ann"), (forked, "bob")] * 10 + [("ghp_" + "x" * 36, "cy")]
-    docs = spark.createDataFrame([(n, f"use {key} here", o) for n, (key, o) in enumerate(held)], COLUMNS)
+    given = [(n, f"use {key} here", owner) for n, (key, owner) in enumerate(held)]
+    docs = spark.createDataFrame(given, COLUMNS)
     findings = find_secrets(docs, "doc_id", "source")
     assert set(rows(findings, "n_repositories", "n_owners", "verdict", "start", "end")) == {
         (30, 1, "live", 4, 44),
@@ -72,7 +75,8 @@ def test_each_further_format_is_found(spark):
         "url_password": f"://user:{key}@",
         "private_key": f"-----BEGIN PRIVATE KEY-----\n{key}\n{key}\n-----END PRIVATE KEY-----",
     }
-    docs = spark.createDataFrame([(n, f"é {t} ", "o") for n, t in enumerate(texts.values())], COLUMNS)
+    given = [(n, f"é {text} ", "ann") for n, text in enumerate(texts.values())]
+    docs = spark.createDataFrame(given, COLUMNS)
     found = rows(find_secrets(docs, "doc_id", "source"), "kind", "start", "end", "verdict")
     assert found == sorted((kind, 2, 2 + len(text), "live") for kind, text in texts.items())
 

@@ -71,7 +71,7 @@ def test_every_sample_is_distinct_and_decodes_to_its_text(spark):
     texts += [prose(400_000), "a" * 20_000, " " * 100]
     path = tokenizer_file(PIECE_MODEL)
     found = decode_ids(sample_segmentations(documents(spark, texts), path), path)
-    found = rows(found.withColumn("digest", F.xxhash64("ids")), "doc_id", "digest", "text", "round_trip")
+    found = rows(found.select("doc_id", F.xxhash64("ids"), "text", "round_trip"))
     assert all(text == texts[doc_id] and round_trip for doc_id, _, text, round_trip in found)
     assert len(set(found)) == len(found) and len({row[0] for row in found}) == len(texts)
 
@@ -104,4 +104,4 @@ def test_nulls_repeated_rows_and_clashing_columns(spark):
 
 def test_the_generated_documents_all_make_the_round_trip(spark):
     found = sampled_segmentations(spark, data_folder("sf0.001"))
-    assert tuple(found.selectExpr("count(DISTINCT doc_id)", "every(round_trip)").first()) == (200, True)
+    assert rows(found.selectExpr("count(DISTINCT doc_id)", "every(round_trip)")) == [(200, True)]

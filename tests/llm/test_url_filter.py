@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 from tests.comparing import rows
 from tests.llm.corpus import by_key
 from tillback.llm.queries import URL_RULES
-from tillback.llm.url_filter import ReputationSettings, beta_lower_bound, host_reputation, judge_urls
+from tillback.llm.url_filter import (
+    ReputationSettings,
+    beta_lower_bound,
+    host_reputation,
+    judge_urls,
+)
 
 
 def urls(spark, values):
@@ -15,7 +20,7 @@ def urls(spark, values):
 
 
 def labelled(spark, counts):
-    pages = [(f"https://{host}/", n < bad) for host, (bad, total) in counts.items() for n in range(total)]
+    pages = [(f"s://{host}/", n < bad) for host, (bad, of) in counts.items() for n in range(of)]
     return spark.createDataFrame(pages, "url string, bad boolean")
 
 
@@ -28,7 +33,7 @@ def test_hosts_paths_and_the_longest_rule(spark):
         "http://a.net?x=/": ("a.net", "", None, "allow"),
         "http://a.net:80/": ("a.net:80", "/", None, "allow"),
         "http://internet/": ("internet", "/", None, "allow"),
-        "x://www.example.com/de/a://b": ("www.example.com", "/de/a://b", "example.com/de/", "block"),
+        "x://m.example.com/de/a://b": ("m.example.com", "/de/a://b", "example.com/de/", "block"),
         "://É.org/fr/\n1": ("É.org", "/fr/\n1", "org/fr/", "allow"),
         "file:///net/": ("", "/net/", None, "allow"),
         f"http://{'a.' * 50_000}net/": (f"{'a.' * 50_000}net", "/", "net/", "block"),
@@ -41,7 +46,7 @@ def test_hosts_paths_and_the_longest_rule(spark):
 
 
 def test_evidence_is_shared_within_a_domain_and_needed_for_a_block(spark):
-    counts = {f"www.site{n}.{suffix}": (n % 4, 40) for n in range(10) for suffix in ("com", "co.uk")}
+    counts = {f"www.site{n}.{end}": (n % 4, 40) for n in range(10) for end in ("com", "co.uk")}
     counts |= {"a.spam.co.uk": (570, 600), "b.spam.co.uk": (590, 600), "unlucky.com": (1, 1)}
     counts |= {"clean.spam.co.uk": (0, 12), "hacked.site1.com": (190, 200), "bad.org": (50, 50)}
     verdicts = {
@@ -56,7 +61,8 @@ def test_evidence_is_shared_within_a_domain_and_needed_for_a_block(spark):
         "bad.org/fr/": "allow",
         "10.0.0.1/": "allow",
     }
-    judged = judge_urls(urls(spark, (f"s://{u}" for u in verdicts)), labelled(spark, counts), URL_RULES)
+    pages = urls(spark, (f"s://{url}" for url in verdicts))
+    judged = judge_urls(pages, labelled(spark, counts), URL_RULES)
     assert {url[4:]: verdict for url, verdict in rows(judged, "url", "verdict")} == verdicts
 
 
@@ -80,7 +86,8 @@ def test_the_lower_bound_is_close_to_the_true_quantile(spark):
 
 
 def test_repeated_rows_null_labels_clashing_columns_and_no_rows(spark):
-    outcomes = spark.createDataFrame([("s://a.com/", None), (None, True)] * 50, "url string, bad boolean")
+    unusable = [("s://a.com/", None), (None, True)] * 50
+    outcomes = spark.createDataFrame(unusable, "url string, bad boolean")
     pages = urls(spark, ["s://a.com/"] * 2)
     pages = pages.withColumns(dict.fromkeys(("host", "verdict", "bad_rate", "alpha"), F.lit("x")))
     found = rows(judge_urls(pages, outcomes), "host", "labelled_pages", "verdict", "alpha")

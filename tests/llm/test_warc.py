@@ -22,7 +22,8 @@ COLUMNS = "page_id long, url string, html string"
 
 
 def member(payload):
-    return gzip_member({"WARC-Type": "resource", "WARC-Payload-Digest": labelled_digest(payload)}, payload)
+    headers = {"WARC-Type": "resource", "WARC-Payload-Digest": labelled_digest(payload)}
+    return gzip_member(headers, payload)
 
 
 def altered(old, new):
@@ -76,7 +77,8 @@ def test_pages_come_back_with_copies_as_revisits(spark, tmp_path, least):
     files = write_archives(pages, str(tmp_path / "a b"), NOON, least, file_bytes=1)
     records = read_archives(files)
     empty = ("response", None, 0, b"") if least else ("revisit", 4, 0, None)
-    assert rows(records, "page_id", "url", "record_type", "refers_to", "payload_bytes", "payload") == [
+    shown = ("page_id", "url", "record_type", "refers_to", "payload_bytes", "payload")
+    assert rows(records, *shown) == [
         (None, "u", "response", None, 6, "é😀".encode()),
         (-7, "u", "response", None, len(long_page), long_page.encode()),
         (1, "a%0D%0Ab", "revisit", 9, 6, None),
@@ -84,7 +86,8 @@ def test_pages_come_back_with_copies_as_revisits(spark, tmp_path, least):
         (4, "u", "response", None, 0, b""),
         (9, "about:blank", "response", None, 6, "é😀".encode()),
     ]
-    assert rows(records.where("page_id = 1"), "refers_to_record") == rows(records.where("page_id = 9"), "record_id")
+    revisit, response = records.where("page_id IN (1, 9)").orderBy("page_id").collect()
+    assert revisit.refers_to_record == response.record_id != revisit.record_id
     assert files.count() == list_archives(spark, str(tmp_path)).count() == 7
 
 
@@ -95,8 +98,8 @@ def test_no_pages_give_no_files(spark, tmp_path):
 
 def test_the_generated_pages_make_the_round_trip(spark):
     folder = data_folder("sf0.01")
-    pages = [(n, html.encode()) for n, html in rows(read_table(spark, folder, "pages"), "page_id", "html")]
-    assert rows(archive_round_trip(spark, folder)) == [
-        (n, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), "response", None)
-        for n, payload in pages
-    ]
+    expected = []
+    for page_id, html in rows(read_table(spark, folder, "pages"), "page_id", "html"):
+        digest = base64.b32encode(hashlib.sha1(html.encode()).digest()).decode()
+        expected.append((page_id, len(html.encode()), digest, "response", None))
+    assert rows(archive_round_trip(spark, folder)) == expected

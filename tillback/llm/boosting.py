@@ -11,6 +11,7 @@ import numpy as np
 
 # Features are whole numbers below this, so that each value is its own histogram bin.
 LEVELS = 48
+_LEARNING_RATE = 0.4
 
 
 @dataclass(frozen=True)
@@ -23,7 +24,7 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, rows: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 5, rate: float = 0.4
+        cls, rows: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 5
     ) -> BoostedTrees:
         """Minimise the logistic loss by Newton steps, growing each tree level by level."""
         feature, threshold = np.zeros((2, trees, 2**depth), np.int64)
@@ -37,9 +38,10 @@ class BoostedTrees:
                 nodes = slice(2**level, 2 ** (level + 1))
                 feature[tree, nodes], threshold[tree, nodes] = splits
                 node = _step_down(rows, node, feature[tree], threshold[tree])
-            pull, weight = (np.bincount(node - 2**depth, w, 2**depth) for w in (gradient, curvature))
-            leaf[tree] = rate * pull / (weight + 1)
-            margin += leaf[tree, node - 2**depth]
+            reached = node - 2**depth
+            pull, weight = (np.bincount(reached, w, 2**depth) for w in (gradient, curvature))
+            leaf[tree] = _LEARNING_RATE * pull / (weight + 1)
+            margin += leaf[tree, reached]
         return cls(feature, threshold, leaf)
 
     def margins(self, rows: np.ndarray) -> np.ndarray:
@@ -74,7 +76,9 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)
 
 
-def _step_down(rows: np.ndarray, node: np.ndarray, feature: np.ndarray, threshold: np.ndarray) -> np.ndarray:
+def _step_down(
+    rows: np.ndarray, node: np.ndarray, feature: np.ndarray, threshold: np.ndarray
+) -> np.ndarray:
     return 2 * node + (rows[np.arange(len(rows)), feature[node]] > threshold[node])
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from math import isqrt
 
 import numpy as np
@@ -76,9 +77,8 @@ def embedding_components(
     visitors = routed.withColumn("region", F.explode(F.array_distinct("regions"))).drop("regions")
     tiles = _tiles(residents, visitors, settings.block_vectors)
     reports = map_groups(tiles, _TILE, partial(_verify_tiles, settings.threshold), LINK_REPORT)
-    return linked_classes(items, nodes, reports).select(
-        F.col("id").alias(key), "n_links", F.expr("lowest AS component_id"), F.expr("id = lowest AS kept")
-    )
+    classes = linked_classes(items, nodes, reports).select("id", "n_links", "lowest", "kept")
+    return classes.toDF(key, "n_links", "component_id", "kept")
 
 
 def measured_recall(
@@ -96,7 +96,9 @@ def measured_recall(
     """
     settings = settings or IndexSettings()
     usable = _items(vectors, key, embedding).where("fingerprint IS NOT NULL")
-    usable = materialize(usable.selectExpr("id AS node", "vector", "size(vector) AS dimension", "0 AS region"))
+    usable = materialize(
+        usable.selectExpr("id AS node", "vector", "size(vector) AS dimension", "0 AS region")
+    )
 
     def count(tiles: pa.RecordBatch, bounds: np.ndarray) -> Iterator[dict]:
         for rows, queries in _sides(tiles, bounds):
@@ -110,8 +112,11 @@ def measured_recall(
     tiles = _tiles(usable, usable.where(F.col("node") % every == 0), settings.block_vectors)
     true = map_groups(tiles, _TILE, count, pa.schema({"links": pa.int64()}))
     found = components.where(F.col(key) % every == 0).selectExpr("coalesce(sum(n_links), 0)")
-    totals = true.selectExpr("coalesce(sum(links), 0) AS true_links").withColumn("found_links", found.scalar())
-    return totals.withColumn("recall", F.try_divide("found_links", "true_links"))
+    return (
+        true.selectExpr("coalesce(sum(links), 0) AS true_links")
+        .withColumn("found_links", found.scalar())
+        .withColumn("recall", F.try_divide("found_links", "true_links"))
+    )
 
 
 def _items(vectors: DataFrame, key: str, embedding: str) -> DataFrame:
@@ -123,8 +128,8 @@ def _items(vectors: DataFrame, key: str, embedding: str) -> DataFrame:
 def _routed(nodes: DataFrame, settings: IndexSettings) -> DataFrame:
     """Add the ``cells`` that each vector visits, its own first, and their ``regions``."""
     indexes = nodes.sparkSession.sparkContext.broadcast(_fit_indexes(nodes, settings))
-    cell_list = pa.list_(pa.int32())
-    schema = pa.schema([*to_arrow_schema(nodes.schema), ("cells", cell_list), ("regions", cell_list)])
+    added = [(name, pa.list_(pa.int32())) for name in ("cells", "regions")]
+    schema = pa.schema([*to_arrow_schema(nodes.schema), *added])
     region_cells = max(1, settings.block_vectors // settings.cell_vectors // 2)
 
     def route(batch: pa.RecordBatch) -> Iterator[dict]:
@@ -150,27 +155,32 @@ def _fit_indexes(nodes: DataFrame, settings: IndexSettings) -> dict[int, MultiIn
         vectors = _unit_vectors(sample.filter(dimensions == dimension).to_batches()[0])
         cells = total * len(vectors) // len(sample) // settings.cell_vectors
         if (words := min(isqrt(cells), len(vectors) // 16)) > 1:
-            indexes[dimension] = MultiIndex.fit(vectors, words, settings.threshold, settings.target_recall)
+            indexes[dimension] = MultiIndex.fit(
+                vectors, words, settings.threshold, settings.target_recall
+            )
     return indexes
 
 
 def _tiles(residents: DataFrame, visitors: DataFrame, block: int) -> DataFrame:
     """Cut each region's two sides into blocks, and copy each block to those of the other side."""
-    rows = residents.withColumn("resides", F.lit(True)).union(visitors.withColumn("resides", F.lit(False)))
+    rows = residents.selectExpr("*", "true AS resides").union(visitors.selectExpr("*", "false"))
     sizes = rows.groupBy("dimension", "region").agg(
         F.expr(f"greatest(ceil(count_if(resides) / {block}), 1) AS resident_blocks"),
         F.expr(f"greatest(ceil(count_if(NOT resides) / {block}), 1) AS visitor_blocks"),
     )
     rows = lookup_join(rows, materialize(sizes), ["dimension", "region"])
     for side, own in (("resident", "resides"), ("visitor", "NOT resides")):
-        blocks = f"if({own}, array(pmod(xxhash64(node), {side}_blocks)), sequence(0L, {side}_blocks - 1))"
-        rows = rows.withColumn(f"{side}_block", F.explode(F.expr(blocks))).drop(f"{side}_blocks")
+        count = f"{side}_blocks"
+        blocks = f"if({own}, array(pmod(xxhash64(node), {count})), sequence(0L, {count} - 1))"
+        rows = rows.withColumn(f"{side}_block", F.explode(F.expr(blocks))).drop(count)
     return rows
 
 
-def _sides(tiles: pa.RecordBatch, bounds: np.ndarray) -> Iterator[tuple[pa.RecordBatch, pa.RecordBatch]]:
+def _sides(
+    tiles: pa.RecordBatch, bounds: np.ndarray
+) -> Iterator[tuple[pa.RecordBatch, pa.RecordBatch]]:
     """The residents and the visitors of each tile that has both."""
-    for start, end in zip(bounds[:-1], bounds[1:], strict=True):
+    for start, end in pairwise(bounds):
         tile = tiles[start:end]
         resides = tile["resides"].to_numpy(zero_copy_only=False)
         if resides.any() and not resides.all():
@@ -185,9 +195,10 @@ def _verify_tiles(threshold: float, tiles: pa.RecordBatch, bounds: np.ndarray) -
         tally = LinkTally(node, tile["copies"].to_numpy())
         visits = np.argsort(cells[first_visitor:], axis=None)
         visited = cells[first_visitor:].ravel()[visits]
+        visitor = first_visitor + visits // cells.shape[1]
         for cell in np.unique(cells[:first_visitor, 0]):
             hosts = np.flatnonzero(cells[:first_visitor, 0] == cell)
-            callers = first_visitor + visits[slice(*visited.searchsorted([cell, cell + 1]))] // cells.shape[1]
+            callers = visitor[slice(*visited.searchsorted([cell, cell + 1]))]
             for some in np.array_split(callers, len(callers) * len(hosts) // _PAIRS_AT_ONCE + 1):
                 near = np.nonzero(vectors[some] @ vectors[hosts].T >= threshold)
                 guest, host = some[near[0]], hosts[near[1]]

@@ -109,8 +109,7 @@ def jaccard_classes(
     nodes = materialize(fold_copies(items, "text_hash", "text_bytes", "signature"))
     meetings = _pruned(_candidates(nodes, settings), settings)
     classes = linked_classes(items, nodes, _verified(meetings, nodes, texts, settings))
-    kept = F.expr("id = lowest AS kept")
-    return classes.select(F.col("id").alias(key), F.expr("lowest AS class_id"), "n_links", kept, "n_rows")
+    return classes.toDF(key, "class_id", "n_links", "kept", "n_rows")
 
 
 def drop_near_duplicates(
@@ -167,7 +166,8 @@ def _candidates(nodes: DataFrame, settings: JaccardSettings) -> DataFrame:
         .agg(F.expr("min(lowest) AS anchor"), F.expr("collect_list((bucket, size)) AS buckets"))
     )
     sharing = materialize(sharing.join(nodes.select("node", "text_bytes", "signature"), "node"))
-    fill = F.greatest(F.lit(1 / settings.block_documents), F.col("text_bytes") / settings.block_bytes)
+    by_size = F.col("text_bytes") / settings.block_bytes
+    fill = F.greatest(F.lit(1 / settings.block_documents), by_size)
     # Summed as integers, so that a recomputed task arrives at the same homes.
     blocks = F.ceil(F.sum(F.ceil(fill * 1e6)) / 1e6).alias("blocks")
     housed = lookup_join(sharing, sharing.groupBy("anchor").agg(blocks), "anchor")
@@ -190,7 +190,8 @@ def _pruned(candidates: DataFrame, settings: JaccardSettings) -> DataFrame:
     )
     work = partial(_prune_tiles, settings.stages())
     meetings = map_groups(tiles, ["bucket", "low", "high"], work, _MEETING, order=["block"])
-    return meetings.groupBy("node", "home").agg(F.expr("collect_set(partner_home) AS partner_homes"))
+    partner_homes = F.expr("collect_set(partner_home) AS partner_homes")
+    return meetings.groupBy("node", "home").agg(partner_homes)
 
 
 def _prune_tiles(
@@ -211,7 +212,7 @@ def _prune_tiles(
 def _pairs_in_tiles(
     tiles: pa.RecordBatch, bounds: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Row numbers of the pairs across each tile's two blocks, or within its one, a few at a time."""
+    """The row pairs across each tile's two blocks, or within its one, a few at a time."""
     block, low, high = (tiles[name].to_numpy() for name in ("block", "low", "high"))
     row, sizes = np.arange(len(tiles)), np.diff(bounds)
     second_block = bounds[:-1] + np.add.reduceat(block == low, bounds[:-1])

@@ -30,8 +30,9 @@ def one_row_per_id(rows: DataFrame) -> DataFrame:
 def fold_copies(items: DataFrame, *carried: str) -> DataFrame:
     """One ``node`` per ``fingerprint``: its lowest id, that item's columns and its ``copies``."""
     first = F.min(F.struct(F.col("id").alias("node"), *carried)).alias("first")
-    folded = items.where("fingerprint IS NOT NULL").groupBy("fingerprint")
-    return folded.agg(first, F.expr("count(*) AS copies")).select("fingerprint", "copies", "first.*")
+    groups = items.where("fingerprint IS NOT NULL").groupBy("fingerprint")
+    folded = groups.agg(first, F.expr("count(*) AS copies"))
+    return folded.select("fingerprint", "copies", "first.*")
 
 
 class LinkTally:
@@ -62,7 +63,10 @@ class LinkTally:
 
 
 def linked_classes(items: DataFrame, nodes: DataFrame, reports: DataFrame) -> DataFrame:
-    """Each item's ``n_links``, its own copies included, and the ``lowest`` id it can reach."""
+    """Per item: ``id``, the ``lowest`` id it reaches, ``n_links``, ``kept`` and ``n_rows``.
+
+    An item's own copies count among its links, and it is kept if it is the lowest itself.
+    """
     reports = materialize(reports)
     edges = reports.where("node != lowest").selectExpr("node AS high", "lowest AS low").distinct()
     roots = connected_components(edges).selectExpr("high AS node", "0L AS links", "low AS lowest")
@@ -80,5 +84,9 @@ def linked_classes(items: DataFrame, nodes: DataFrame, reports: DataFrame) -> Da
     )
     joined = lookup_join(items.select("id", "n_rows", "fingerprint"), linked, "fingerprint", "left")
     return joined.selectExpr(
-        "id", "coalesce(n_links, 0) AS n_links", "coalesce(lowest, id) AS lowest", "n_rows"
+        "id",
+        "coalesce(lowest, id) AS lowest",
+        "coalesce(n_links, 0) AS n_links",
+        "coalesce(lowest, id) = id AS kept",
+        "n_rows",
     )

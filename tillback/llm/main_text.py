@@ -87,9 +87,9 @@ def label_blocks(page: Page, rules: BlockRules) -> list[Label]:
     article = _article(page, labels)
     if article is None:
         return second_pass(labels, edge=Label.BAD)
-    inside = [first_pass(b, rules, in_article=True) for b in page.blocks[article.first : article.end]]
-    labels = [Label.BAD] * len(labels)
-    labels[article.first : article.end] = second_pass(inside, edge=Label.GOOD)
+    extent, labels = slice(article.first, article.end), [Label.BAD] * len(labels)
+    inside = [first_pass(block, rules, in_article=True) for block in page.blocks[extent]]
+    labels[extent] = second_pass(inside, edge=Label.GOOD)
     return labels
 
 
@@ -113,7 +113,7 @@ def first_pass(block: Block, rules: BlockRules, in_article: bool = False) -> Lab
 
 
 def second_pass(labels: list[Label | None], edge: Label) -> list[Label]:
-    """Decide the undecided blocks by their nearest decided neighbours; ``edge`` lies beyond both ends.
+    """Label undecided blocks by their nearest decided neighbours; ``edge`` lies beyond both ends.
 
     A near-good block needs one good neighbour. A short block then needs two, or inside an article
     one. Blocks ruled out by markup are bad but nobody's neighbour, so an advert splits no article.

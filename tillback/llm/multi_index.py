@@ -26,7 +26,9 @@ class MultiIndex:
     probes: int = 1
 
     @classmethod
-    def fit(cls, sample: np.ndarray, words: int, threshold: float, target_recall: float) -> MultiIndex:
+    def fit(
+        cls, sample: np.ndarray, words: int, threshold: float, target_recall: float
+    ) -> MultiIndex:
         """Train the codebooks, then traverse until enough of the hardest pairs have met.
 
         Those are sample vectors paired with themselves turned to a cosine of exactly
@@ -60,7 +62,7 @@ class MultiIndex:
         With both codebooks sorted by distance, the cells visited form a staircase, and the next
         one is the cheapest of the first unvisited cell in each row.
         """
-        distances = [_distances(*pair) for pair in zip(_halves(vectors), self.codebooks, strict=True)]
+        distances = list(map(_distances, _halves(vectors), self.codebooks))
         row_order, column_order = (np.argsort(d, axis=1).astype(np.int32) for d in distances)
         row_cost, column_cost = (np.sort(d, axis=1) for d in distances)
         column_cost = np.pad(column_cost, ((0, 0), (0, 1)), constant_values=np.inf)

@@ -97,7 +97,8 @@ def place_pieces(pieces: DataFrame, pools: int, capacity: int = CAPACITY) -> Dat
             rows = batch[start:end]
             bins, offsets = assign_bins(rows["length"].to_pylist(), capacity)
             sequence_id = np.array(bins) * pools + rows[pool].to_numpy()
-            yield {name: rows[name] for name in names} | {"sequence_id": sequence_id, "offset": offsets}
+            given = {name: rows[name] for name in names}
+            yield given | {"sequence_id": sequence_id, "offset": offsets}
 
     dealt = pieces.withColumn(pool, F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(pools)))
     return map_groups(dealt, [pool], place, schema, order=["doc_id", "piece", "length"])

@@ -8,6 +8,7 @@ chain of small independent ones, roughly its words, and each distinct word is wo
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -44,16 +45,14 @@ class Vocabulary:
         if len(byte_of) != 256:
             raise ValueError(f"{path} has no byte fallback, so it cannot encode every text")
         special = (model.is_byte, model.is_control, model.is_unknown, model.is_unused)
-        texts = [
-            "" if any(test(n) for test in special) else model.id_to_piece(n).replace(_SPACE_MARK, " ")
-            for n in ids
-        ]
-        spellings = [text.encode() for text in texts]
+        texts = ["" if any(test(n) for test in special) else model.id_to_piece(n) for n in ids]
+        spellings = [text.replace(_SPACE_MARK, " ").encode() for text in texts]
+        decoded = [bytes([byte_of[n]]) if n in byte_of else spellings[n] for n in ids]
         joins = np.zeros((256, 256), bool)
         for spelling in spellings:
             joins[list(spelling[:-1]), list(spelling[1:])] = True
         return cls(
-            pa.array([bytes([byte_of[n]]) if n in byte_of else spellings[n] for n in ids], "large_binary"),
+            pa.array(decoded, pa.large_binary()),
             _log_weights(np.array([model.get_score(n) for n in ids])),
             np.array([len(text) == 1 for text in texts]),
             np.array(sorted(byte_of, key=byte_of.get), np.int32),
@@ -91,14 +90,16 @@ class Lattice:
         remaining = np.repeat(sizes, sizes) - counting_within(sizes)
 
         # Nodes are numbered by their distance from the word's end, the order of the backward pass.
-        place = np.argsort(remaining.astype(np.min_scalar_type(sizes.max(initial=0))), kind="stable")
+        narrow = np.min_scalar_type(sizes.max(initial=0))
+        place = np.argsort(remaining.astype(narrow), kind="stable")
         self.end = len(place)
         node_at = np.full(self.end + 1, self.end, np.int32)
         node_at[place] = np.arange(self.end)
         self._word_starts = cuts[:-1]
         self._word_nodes = node_at[word_bounds[:-1]][coded.indices.to_numpy()]
         node_at[word_bounds] = self.end
-        self.first_edge, self.piece, self.length = _edges(vocabulary, letters, place, remaining[place])
+        edges = _edges(vocabulary, letters, place, remaining[place])
+        self.first_edge, self.piece, self.length = edges
         self.target = node_at[np.repeat(place, np.diff(self.first_edge)) + self.length]
         self._weigh(alpha * vocabulary.log_weight[self.piece], np.cumsum(np.bincount(remaining)))
 
@@ -115,14 +116,15 @@ class Lattice:
             taken[position] = edge
             node = self.target.take(edge)
             going = np.flatnonzero(node != self.end)
-            position, node = position.take(going) + self.length.take(edge.take(going)), node.take(going)
+            position = position.take(going) + self.length.take(edge.take(going))
+            node = node.take(going)
         steps = np.flatnonzero(taken >= 0)
         return np.split(taken.take(steps), np.searchsorted(steps, self.text_bounds[1:-1]))
 
     def _weigh(self, log_weight: np.ndarray, levels: np.ndarray) -> None:
         first, degree = self.first_edge, np.diff(self.first_edge)
         ahead = np.zeros(self.end + 1)
-        for low, high in zip(levels[:-1].tolist(), levels[1:].tolist(), strict=True):
+        for low, high in pairwise(levels.tolist()):
             edges = slice(first[low], first[high])
             log_weight[edges] += ahead[self.target[edges]]
             ahead[low:high] = np.logaddexp.reduceat(log_weight[edges], first[low:high] - first[low])
@@ -154,7 +156,8 @@ def _edges(
     found = [*reversed(found), fallback]
     degree = np.bincount(np.concatenate([nodes for nodes, _, _ in found]), minlength=len(place))
     first = np.concatenate([[0], np.cumsum(degree)])
-    pieces, lengths, free = np.empty(first[-1], np.int32), np.empty(first[-1], np.int16), first.copy()
+    pieces, lengths = np.empty(first[-1], np.int32), np.empty(first[-1], np.int16)
+    free = first.copy()
     for nodes, piece, length in found:
         slots = free[nodes]
         pieces[slots], lengths[slots], free[nodes] = piece, length, slots + 1

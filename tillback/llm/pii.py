@@ -93,8 +93,8 @@ def with_text_redacted(
     """
 
     def columns(found: Column) -> dict[str, Column]:
-        updated = {"text": found["changed"], "n_chars": F.length(found["changed"])}
-        return {name: F.coalesce(new, name) for name, new in updated.items() if name in docs.columns}
+        new = {"text": found["changed"], "n_chars": F.length(found["changed"])}
+        return {name: F.coalesce(new[name], name) for name in new if name in docs.columns}
 
     return with_columns_from(docs, _findings(docs, model, min_probability, "text"), columns)
 
@@ -125,7 +125,7 @@ def _findings(docs: DataFrame, model: PiiModel | None, min_probability: float, t
 
 
 def _selected(text: str, scored: list[tuple[float, Span]]) -> list[tuple]:
-    """The base spans, and then, likeliest first, the spans that cover more and no other's ground."""
+    """The base spans and, likeliest first, the others that add to them without overlapping."""
     chosen = [(*span, True, None) for span in base_spans(text)]
     free, in_base, in_other = b"\0", b"\1", b"\2"
     marks = bytearray(len(text))

@@ -34,7 +34,11 @@ _TELLING = {
         "<word>.<word><at><word><dot><ending>",
         "<word><dot><word>#<at><word><dot><word><dot><ending>",
     ],
-    "ip": ["<byte>.<byte>.<byte>.<byte>", "2001:^^^:^^^^::^^^", "2^^^:^^^^:^^^^:^^:^^^^:^^^:^^^^:^^^^"],
+    "ip": [
+        "<byte>.<byte>.<byte>.<byte>",
+        "2001:^^^:^^^^::^^^",
+        "2^^^:^^^^:^^^^:^^:^^^^:^^^:^^^^:^^^^",
+    ],
     "card": ["<card>"],
     "phone": [
         "(!##) !##-####",
@@ -99,7 +103,8 @@ def planted_examples(docs: DataFrame, count: int, text: str = "text") -> DataFra
     words = [w for row in sample for w in row.excerpt.split() if plain.fullmatch(w)] or ["and"]
 
     def plant(batch: pa.RecordBatch) -> Iterator[dict]:
-        texts, spans = zip(*(_example(Random(n), words) for n in batch["id"].to_pylist()), strict=True)
+        examples = (_example(Random(seed), words) for seed in batch["id"].to_pylist())
+        texts, spans = zip(*examples, strict=True)
         yield {"text": texts, "spans": spans}
 
     return map_batches(docs.sparkSession.range(count, numPartitions=4), plant, _EXAMPLE)
@@ -119,9 +124,11 @@ def _example(random: Random, words: list[str]) -> tuple[str, list[tuple]]:
         form = random.choice(forms[kind])
     lead = ""
     if 0.5 <= draw < 0.65 or random.random() < 0.35:
-        lead = random.choice(CUES.get(kind, OTHER_CUES)) + random.choice([" ", ": ", " is ", " me on "])
+        lead = random.choice(CUES.get(kind, OTHER_CUES))
+        lead += random.choice([" ", ": ", " is ", " me on "])
     if kind == "name":
-        lead += random.choice([f"{random.choice(TITLES)}. ", f"{random.choice(TITLES)} ", "name is "])
+        title = random.choice(TITLES)
+        lead += random.choice([f"{title}. ", f"{title} ", "name is "])
     before = f"{prose()} {lead}".lstrip()
     value = _filled(random, form)
     endings = [" ", " ", " ", ". ", ", ", "\n", *([" ##/## ", " ### "] if kind == "card" else [])]
@@ -131,9 +138,11 @@ def _example(random: Random, words: list[str]) -> tuple[str, list[tuple]]:
 
 def _filled(random: Random, form: str) -> str:
     signs = {"#": string.digits, "!": string.digits[2:], "^": string.hexdigits[:16]}
-    return re.sub(
-        r"[#!^]|<(\w+)>", lambda m: _PARTS[m[1]](random) if m[1] else random.choice(signs[m[0]]), form
-    )
+
+    def drawn(mark: re.Match) -> str:
+        return _PARTS[mark[1]](random) if mark[1] else random.choice(signs[mark[0]])
+
+    return re.sub(r"[#!^]|<(\w+)>", drawn, form)
 
 
 def _word(random: Random) -> str:
@@ -141,7 +150,8 @@ def _word(random: Random) -> str:
 
 
 def _card(random: Random) -> str:
-    forms = ["4### #### #### ###", "5### #### #### ###", "37## ###### ####", "30## ###### ###", "4" + "#" * 11]
+    forms = ["4### #### #### ###", "5### #### #### ###", "4###########"]
+    forms += ["37## ###### ####", "30## ###### ###"]
     number = _filled(random, random.choice(forms))
     check = next(digit for digit in string.digits if passes_luhn(number.replace(" ", "") + digit))
     return (number + check).replace(" ", random.choice(["", " ", "-"]))

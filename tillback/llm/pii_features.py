@@ -36,12 +36,14 @@ _CONTEXT = 48
 
 def feature_matrix(candidates: Sequence[tuple[str, Span]]) -> np.ndarray:
     """A row of small whole numbers for each text and span."""
-    return np.minimum([_features(*candidate) for candidate in candidates], LEVELS - 1).astype(np.uint8)
+    rows = [_features(text, span) for text, span in candidates]
+    return np.minimum(rows, LEVELS - 1).astype(np.uint8)
 
 
 def _features(text: str, span: Span) -> list[int]:
     value = text[span.start : span.end]
-    before, after = text[max(span.start - _CONTEXT, 0) : span.start], text[span.end : span.end + _CONTEXT]
+    before = text[max(span.start - _CONTEXT, 0) : span.start]
+    after = text[span.end : span.end + _CONTEXT]
     return [
         *(span.kind == kind for kind in KINDS),
         *_format(span.kind, value),

@@ -10,7 +10,8 @@ from typing import NamedTuple
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "iban", "national_id", "birth_date", "address", "name")
-MONTHS = "January February March April May June July August September October November December".split()
+MONTHS = """January February March April May June July August September October November
+    December""".split()
 STREETS = "Street St Avenue Ave Road Rd Lane Drive Boulevard Blvd Court Place Way".split()
 TITLES = "Mrs Mr Ms Dr Prof Herr Frau Madame Monsieur Mme Sra Sr".split()
 
@@ -38,7 +39,8 @@ _DIGIT_RANGES = {"phone": range(7, 16), "card": range(13, 20), "national_id": ra
 
 _AT = r"(?: ?@ ?| ?[\[({]at[\])}] ?| at )"
 _DOT = r"(?:\.| ?[\[({]dot[\])}] ?| dot )"
-_LOOSE_EMAIL = rf"(?i)\b\w[\w%+'-]{{0,40}}+(?:{_DOT}[\w%+'-]{{1,40}}+){{0,3}}{_AT}[\w-]{{1,40}}+(?:{_DOT}[\w-]{{1,40}}+){{1,4}}"
+_MAILBOX, _LABEL = r"\w[\w%+'-]{0,40}+", r"[\w-]{1,40}+"
+_LOOSE_EMAIL = rf"(?i)\b{_MAILBOX}(?:{_DOT}{_MAILBOX}){{0,3}}{_AT}{_LABEL}(?:{_DOT}{_LABEL}){{1,4}}"
 _MONTH = f"(?:{'|'.join(MONTHS)})"
 _PROPER = "[A-ZÀ-Þ][a-zß-ÿ]{1,20}"
 _INTRODUCTION = rf"(?:{'|'.join(TITLES)})\.? |Name: |name is "
@@ -86,11 +88,12 @@ def base_spans(text: str) -> list[Span]:
 
 
 def candidate_spans(text: str) -> Iterator[Span]:
-    """Everything that could be personal data. The spans overlap, and most are nothing of the kind."""
+    """Everything that could be personal data. The spans overlap, and most are false."""
     for anchor, patterns in _GENERATORS.items():
         for window in _windows(anchor, text):
             for kind, pattern in patterns:
-                yield from (Span(kind, *m.span(pattern.groups)) for m in pattern.finditer(text, *window))
+                matches = pattern.finditer(text, *window)
+                yield from (Span(kind, *match.span(pattern.groups)) for match in matches)
             if anchor == _DIGITS:
                 for run in _NUMBER_RUN.finditer(text, *window):
                     yield from _number_parts(text, run)

@@ -14,7 +14,7 @@ from tillback.llm.main_text import extract_main_text
 from tillback.llm.packing import cut_pieces, place_pieces, pools_needed
 from tillback.llm.pii import redact_personal_data
 from tillback.llm.pii_spans import BASE_KINDS
-from tillback.llm.repetition import judge_quality
+from tillback.llm.repetition import BASE_COUNTS, judge_quality
 from tillback.llm.secret_scan import DETECTORS, find_secrets, secrets_per_document
 from tillback.llm.segmentation import sample_segmentations
 from tillback.llm.token_ids import tokenizer_file
@@ -108,14 +108,15 @@ def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     pages = read_table(spark, folder, "pages")
     files = write_archives(pages, scratch_folder(spark, "warc"), datetime.now(UTC))
     digest = "substring_index(payload_digest, ':', -1) AS payload_digest"
-    return read_archives(files).selectExpr("page_id", "payload_bytes", digest, "record_type", "refers_to")
+    records = read_archives(files)
+    return records.selectExpr("page_id", "payload_bytes", digest, "record_type", "refers_to")
 
 
 def repetition_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's repetition measures, and whether the quality rules keep it."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     judged = judge_quality(docs).drop("text")
-    first = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed kept".split()
+    first = ["doc_id", *BASE_COUNTS, "base_failed", "kept"]
     return judged.select(*first, *(name for name in judged.columns if name not in first))
 
 
@@ -125,6 +126,7 @@ def _span_digests(spans: str, base_kinds: Sequence[str]) -> list[Column]:
     def listed(some: str) -> str:
         return f"array_join(transform({some}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
 
-    counts = (f"bigint(size(filter({spans}, s -> s.base AND s.kind = '{k}'))) AS n_{k}" for k in base_kinds)
-    checksum = f"sha2({listed(f'filter({spans}, s -> s.base)')}, 256) AS base_sha256"
+    base = f"filter({spans}, s -> s.base)"
+    counts = (f"bigint(size(filter({base}, s -> s.kind = '{k}'))) AS n_{k}" for k in base_kinds)
+    checksum = f"sha2({listed(base)}, 256) AS base_sha256"
     return [F.expr(column) for column in (*counts, checksum, f"{listed(spans)} AS spans")]

@@ -17,7 +17,7 @@ from tillback.llm.words import ROLL, Words, raw_bytes
 
 _IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _BASE_WINDOW = 3
-_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 @dataclass(frozen=True)
@@ -68,7 +68,7 @@ def judge_quality(
 
     def columns(measures: Column) -> dict[str, Column]:
         failed = _failed_rules(measures, rules)
-        return {name: measures[name] for name in (*_COUNTS, *rules.coverage_limits())} | {
+        return {name: measures[name] for name in (*BASE_COUNTS, *rules.coverage_limits())} | {
             "base_failed": F.arrays_overlap(failed, F.lit(["few_words", "repeated_words"])),
             "failed_rules": failed,
             "kept": F.size(failed) == 0,
@@ -98,7 +98,7 @@ def _failed_rules(measures: Column, rules: QualityRules) -> Column:
 
 
 def _measures(docs: DataFrame, rules: QualityRules, text: str) -> Column:
-    fields = dict.fromkeys(_COUNTS, pa.int64()) | dict.fromkeys(rules.coverage_limits(), "double")
+    fields = dict.fromkeys(BASE_COUNTS, "int64") | dict.fromkeys(rules.coverage_limits(), "double")
     measure = partial(_measure, lengths=list(rules.max_ngram_coverage))
     return derived(docs.sparkSession, text, measure, pa.schema(fields))
 

@@ -35,7 +35,8 @@ class Detector:
 DETECTORS = (
     Detector(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        "(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_length=12,
         base=True,
@@ -44,20 +45,22 @@ DETECTORS = (
     Detector("hex", "[0-9a-f]{16,}", base=True),
     Detector(
         "provider",
-        r"(?<![\w-])(?:gh[opsur]_|github_pat_|glpat-|xox[abprs]-|[rs]k_live_|sk-|AIza|hf_|npm_)[\w-]{20,}",
+        r"(?<![\w-])(?:gh[opsur]_|github_pat_|glpat-|xox[abprs]-|[rs]k_live_|sk-|AIza|hf_|npm_)"
+        r"[\w-]{20,}",
     ),
     Detector("jwt", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{16,}"),
     Detector("bearer", r"Bearer\x20+([\w+/.=~-]{20,})", group=1),
     Detector("url_password", r"://[^\s/:@]++:([^\s/@]{8,}+)@", group=1),
     Detector(
         "private_key",
-        r"-----BEGIN [A-Z ]*PRIVATE KEY-----([A-Za-z0-9+/=\s]{40,}+)-----END [A-Z ]*PRIVATE KEY-----",
+        r"-----BEGIN [A-Z ]*PRIVATE KEY-----([A-Za-z0-9+/=\s]{40,}+)"
+        "-----END [A-Z ]*PRIVATE KEY-----",
         group=1,
     ),
 )
 
 # What people write where a real credential is meant to go.
-_PLACEHOLDER = r"(?i)example|sample|dummy|placeholder|change_?me|your[_-]|redacted|xxxx|12345678|[<{]"
+_PLACEHOLDER = r"(?i)example|sample|dummy|placeholder|change_?me|your[_-]|redacted|xxxx|123456|[<{]"
 
 
 @dataclass(frozen=True)

@@ -100,12 +100,14 @@ def sample_texts(
     sizes = np.diff(lattice.text_bounds).tolist()
     for _ in range(samples):
         uniforms = [s.random.random(n, np.float32) for s, n in zip(searches, sizes, strict=True)]
-        for search, path in zip(searches, lattice.draw_paths(np.concatenate(uniforms)), strict=True):
+        paths = lattice.draw_paths(np.concatenate(uniforms))
+        for search, path in zip(searches, paths, strict=True):
             search.advance(path)
     found = [(row, n, s) for row, search in enumerate(searches) for n, s in enumerate(search.found)]
     rows = np.array([row for row, _, _ in found])
     ids = lattice.piece.take(np.concatenate([sample.path for _, _, sample in found]))
     bounds = np.cumsum([0, *(len(sample.path) for _, _, sample in found)])
+    originals = texts.take(rows).cast(pa.large_binary())
     return rows, {
         "sample": [n for _, n, _ in found],
         "ids": pa.ListArray.from_arrays(bounds.astype(np.int32), ids),
@@ -113,7 +115,7 @@ def sample_texts(
         "log_prob": [sample.log_prob for _, _, sample in found],
         "perturbed": [sample.perturbed for _, _, sample in found],
         "log_inclusion": [searches[row].log_inclusion(sample) for row, _, sample in found],
-        "round_trip": pc.equal(vocabulary.decode(ids, bounds), texts.take(rows).cast("large_binary")),
+        "round_trip": pc.equal(vocabulary.decode(ids, bounds), originals),
     }
 
 

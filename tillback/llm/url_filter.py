@@ -37,6 +37,11 @@ class UrlRule:
         if self.verdict not in ("allow", "block"):
             raise ValueError("a verdict is allow or block")
 
+    @property
+    def text(self) -> str:
+        """The rule as results name it, such as ``example.com/de/``."""
+        return self.host + self.path
+
 
 @dataclass(frozen=True)
 class ReputationSettings:
@@ -80,7 +85,9 @@ def judge_urls(
     return judged.withColumns({"rule": rule["rule"], "verdict": verdict})
 
 
-def host_reputation(hosts: DataFrame, outcomes: DataFrame, settings: ReputationSettings) -> DataFrame:
+def host_reputation(
+    hosts: DataFrame, outcomes: DataFrame, settings: ReputationSettings
+) -> DataFrame:
     """Each distinct ``host`` with the Beta(``alpha``, ``beta``) posterior of its bad-page rate.
 
     ``bad_rate`` is the posterior's mean and ``bad_rate_bound`` its lower bound. Pages are summed
@@ -89,13 +96,15 @@ def host_reputation(hosts: DataFrame, outcomes: DataFrame, settings: ReputationS
     labelled = outcomes.where("bad IS NOT NULL").select(
         host_of("url").alias("host"), F.expr("1L AS n"), F.expr("bigint(bad) AS bad")
     )
-    rows = labelled.unionByName(hosts.selectExpr("host", "0L AS n", "0L AS bad")).where("host != ''")
+    rows = labelled.unionByName(hosts.selectExpr("host", "0L AS n", "0L AS bad"))
     totals = F.expr("sum(n) AS n"), F.expr("sum(bad) AS bad")
-    per_host = materialize(_with_ancestors(rows.groupBy("host").agg(*totals), settings.suffixes))
+    per_host = rows.where("host != ''").groupBy("host").agg(*totals)
+    per_host = materialize(_with_ancestors(per_host, settings.suffixes))
     n, bad = (count or 0 for count in per_host.agg(*totals).first())
     parents = None
     for depth, level in enumerate(_LEVELS):
-        groups = per_host if level == "host" else per_host.groupBy(*_LEVELS[: depth + 1]).agg(*totals)
+        lineage = _LEVELS[: depth + 1]
+        groups = per_host if level == "host" else per_host.groupBy(*lineage).agg(*totals)
         if parents is None:
             groups = groups.withColumns({"alpha": F.lit(bad + 1.0), "beta": F.lit(n - bad + 1.0)})
         else:
@@ -113,7 +122,8 @@ def host_reputation(hosts: DataFrame, outcomes: DataFrame, settings: ReputationS
         )
         parents = posterior.drop("labelled_pages")
     bound = beta_lower_bound(F.col("alpha"), F.col("beta"), settings.confidence)
-    return posterior.withColumns({"bad_rate": F.expr("alpha / (alpha + beta)"), "bad_rate_bound": bound})
+    mean = F.expr("alpha / (alpha + beta)")
+    return posterior.withColumns({"bad_rate": mean, "bad_rate_bound": bound})
 
 
 def host_of(url: str) -> Column:
@@ -178,8 +188,8 @@ def _longest_rule(rules: Sequence[UrlRule]) -> Column:
     fitting = [
         F.when(
             dotted.endswith(f".{rule.host.lower()}") & F.col("path").startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")),
+            F.struct(F.lit(rule.text).alias("rule"), F.lit(rule.verdict).alias("verdict")),
         )
-        for rule in sorted(rules, key=lambda r: (len(r.host + r.path), r.verdict), reverse=True)
+        for rule in sorted(rules, key=lambda r: (len(r.text), r.verdict), reverse=True)
     ]
     return F.coalesce(*fitting, F.lit(None).cast("struct<rule: string, verdict: string>"))

@@ -28,6 +28,9 @@ from tillback.sources.files import Folder
 from tillback.sources.scratch import materialize
 
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_HTTP_HEADER = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _MANIFEST = pa.schema({"path": pa.string(), "records": pa.int64(), "length": pa.int64()})
 _RECORD = pa.schema(
     {
@@ -69,13 +72,11 @@ def write_archives(
     Repeated rows each get a record. Other columns are ignored, and no rows give no files.
     """
     spark, target = pages.sparkSession, Folder(pages.sparkSession, folder)
-    rows = pages.select(F.col("page_id").cast("long"), "url", F.encode(text_or_empty("html"), "UTF-8"))
-    rows = rows.toDF("page_id", "url", "payload").withColumn("content", F.unhex(F.sha2("payload", 256)))
-    large = rows.where(F.length("payload") >= min_revisit_bytes)
-    contents = materialize(large.select("page_id", "content"))
-    originals = contents.groupBy("content").agg(F.expr("max(page_id) AS original"), F.expr("count(*) AS n"))
-    revisits = lookup_join(contents, originals.where("n > 1"), "content").where("page_id < original")
-    revisits = materialize(revisits.drop("n").distinct())
+    payload = text_or_empty("html").cast("binary")
+    content = F.unhex(F.sha2(payload, 256))
+    rows = pages.select(F.col("page_id").cast("long"), "url", payload, content)
+    rows = rows.toDF("page_id", "url", "payload", "content")
+    revisits = _revisits(rows.where(F.length("payload") >= min_revisit_bytes))
     marked = rows.join(broadcast_if_few(revisits), ["page_id", "content"], "left")
     target.make_folder("archives")
     date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -122,7 +123,18 @@ def read_archives(files: DataFrame, strict: bool = True) -> DataFrame:
     return map_batches(paths.repartition(shuffle_partitions(files.sparkSession)), read, _RECORD)
 
 
-def _write_files(folder: str, date: str, file_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+def _revisits(pages: DataFrame) -> DataFrame:
+    """The pages whose ``content`` another has under a larger id, and that ``original``."""
+    contents = materialize(pages.select("page_id", "content"))
+    groups = contents.groupBy("content").agg(F.max("page_id"), F.count("*"))
+    originals = groups.toDF("content", "original", "pages").where("pages > 1").drop("pages")
+    revisits = lookup_join(contents, originals, "content").where("page_id < original")
+    return materialize(revisits.distinct())
+
+
+def _write_files(
+    folder: str, date: str, file_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[dict]:
     system, inner_path = FileSystem.from_uri(folder)
     parts = (batch[part] for batch in batches for part in text_slices(batch["payload"]))
     members = (_member(page, folder, date) for part in parts for page in part.to_pylist())
@@ -142,11 +154,12 @@ def _member(page: dict, folder: str, date: str) -> bytes:
         return f"<{uuid5(NAMESPACE_URL, f'{folder}/{page_id}/' + page['content'].hex()).urn}>"
 
     payload, revisit = page["payload"], page["original"] is not None
+    url = re.sub(r"[\x00-\x20\x7f]", lambda sign: quote(sign[0]), page["url"] or "")
     headers = {
         "WARC-Type": "revisit" if revisit else "response",
         "WARC-Record-ID": record_id(page["page_id"]),
         "WARC-Date": date,
-        "WARC-Target-URI": re.sub(r"[\x00-\x20\x7f]", lambda m: quote(m[0]), page["url"] or "about:blank"),
+        "WARC-Target-URI": url or "about:blank",
         "WARC-Payload-Digest": labelled_digest(payload),
         "Content-Type": "application/http; msgtype=response",
         "Page-ID": page["page_id"],
@@ -155,8 +168,7 @@ def _member(page: dict, folder: str, date: str) -> bytes:
         headers["WARC-Profile"] = _IDENTICAL_PAYLOAD
         headers["WARC-Refers-To"] = record_id(page["original"])
         headers["Refers-To-Page-ID"] = page["original"]
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}"
-    return gzip_member(headers, f"{http}\r\n\r\n".encode() + (b"" if revisit else payload))
+    return gzip_member(headers, _HTTP_HEADER % len(payload) + (b"" if revisit else payload))
 
 
 def _row(path: str, record: Record) -> dict:
@@ -165,6 +177,7 @@ def _row(path: str, record: Record) -> dict:
         return int(text) if is_number else None
 
     header, payload = record.headers.get, record.payload
+    announced = number(record.http_headers.get("content-length"))
     return {
         "path": path,
         "offset": record.offset,
@@ -176,7 +189,7 @@ def _row(path: str, record: Record) -> dict:
         "refers_to": number(header("refers-to-page-id")),
         "refers_to_record": header("warc-refers-to"),
         "content_type": record.http_headers.get("content-type", header("content-type")),
-        "payload_bytes": number(record.http_headers.get("content-length")) if payload is None else len(payload),
+        "payload_bytes": announced if payload is None else len(payload),
         "payload_digest": header("warc-payload-digest"),
         "payload": payload,
         "problem": record.problem,

@@ -49,7 +49,7 @@ def gzip_member(headers: Mapping[str, object], block: bytes) -> bytes:
 def read_records(stream: BinaryIO) -> Iterator[Record]:
     """Read an archive from start to end, holding one record at a time.
 
-    A damaged record comes with a ``problem`` and no payload, and reading resumes at the next member.
+    A damaged record comes with a ``problem`` and no payload, and the next member is read.
     """
     source = _Source(stream)
     while source.has_more():
@@ -141,11 +141,12 @@ def _matches(labelled: str | None, content: bytes) -> bool:
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
         return False
     digest = hashlib.new(algorithm, content).digest()
-    return given.rstrip("=") in (base64.b32encode(digest).decode().lower().rstrip("="), digest.hex())
+    base32 = base64.b32encode(digest).decode().lower()
+    return given.rstrip("=") in (base32.rstrip("="), digest.hex())
 
 
 def _fields(head: bytes) -> dict[str, str]:
-    """The named fields after a header's first line. A line that starts with a blank continues one."""
+    """The named fields after a header's first line. An indented line continues one."""
     lines = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")[1:]
     pairs = (line.partition(":") for line in lines)
     return {name.lower(): value.strip(" \t") for name, _, value in pairs}
