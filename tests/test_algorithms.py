@@ -5,6 +5,7 @@ from collections import Counter
 from datetime import timedelta
 from itertools import combinations, pairwise
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from tillback.operators.frequency import frequency_cap
 from tillback.operators.identity import connected_components
 from tillback.operators.itemsets import frequent_sets
 from tillback.operators.numbering import assign_ids
+from tillback.operators.pairs import pairs_within
 
 ID, TIME = "bigint", "timestamp_ntz"
 
@@ -114,6 +116,27 @@ def test_frequent_sets_with_giant_and_identical_baskets(spark):
     assert rows(found) == in_order((list(items), n + 1) for items, n in counts.items() if n >= 4)
 
 
+def test_frequent_sets_with_hundreds_of_large_baskets(spark):
+    holds = np.random.default_rng(0).random((300, 1500)) < 0.1
+    holds[::10, :4] = True
+    together = np.triu(holds.T.astype(np.float32) @ holds, 1)
+    expected = []
+    for a, b in np.argwhere(together >= 12).tolist():
+        third = holds[holds[:, a] & holds[:, b]].sum(axis=0)
+        expected += [([a, b], together[a, b])]
+        expected += [([a, b, c], third[c]) for c in np.flatnonzero(third >= 12).tolist() if c > b]
+    lines = frame(spark, np.argwhere(holds).tolist(), basket=ID, item=ID)
+    assert rows(frequent_sets(lines, min_support=12)) == in_order(expected)
+
+
+def test_the_pairs_of_one_large_group_are_spread_over_tasks(spark):
+    lines = frame(spark, [(1, item) for item in range(1500)], basket=ID, item=ID)
+    pairs = pairs_within(lines, ["basket"], "item")
+    shares = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == pairs.where("low < high").distinct().count() == 1500 * 1499 / 2
+    assert max(shares) < 0.3 * sum(shares)
+
+
 def test_ids_have_no_gaps_across_partitions(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     carts = random.Random(8).sample(range(-(2**61), 2**61), 500) + list(range(500))

@@ -123,6 +123,30 @@ def test_suggestions_make_do_with_few_products(spark):
     assert found == [(1, 1, 2), (1, 2, 3), (2, 1, 3), (2, 2, 1), (3, 1, 2), (3, 2, 1)]
 
 
+def test_suggestions_learn_from_whole_baskets_whatever_their_lines(spark):
+    # Products 1 and 2 only ever meet in the middle of carts, one of them very long.
+    baskets = {n: [100 + n, 1, 2, 200 + n] for n in range(9)} | {9: [*range(300, 600), 1, 2, 700]}
+    baskets |= {n: [n % 6 + 10] for n in range(10, 130)}
+    lines = [(n, item, no) for n, items in baskets.items() for no, item in enumerate(items)]
+    carts, products = [(n, 1, 1, 1, "2024-01-01") for n in baskets], [(n,) for n in range(701)]
+
+    def suggested(given):
+        tables = shop_tables(spark, cart=carts, cart_product=given, product=products)
+        return rows(suggestions.product_suggestions(tables, NOW))
+
+    found = suggested(lines)
+    assert (1, 1, 2) in found and (2, 1, 1) in found
+    assert suggested([(n, item, -no % 3) for n, item, no in lines] + lines[::2]) == found
+
+
+def test_every_shop_gets_its_own_weight(spark):
+    shops = spark.range(6030).selectExpr("id", "least(id DIV 100, 60) AS id_shop", "1L AS id_lang")
+    examples = shops.withColumn("recovered", F.expr("id_shop = 60 OR id % 10 = 0"))
+    scored = response.fit_recovery_model(examples, ["1"]).with_chance(examples, "chance")
+    chances = dict(rows(scored.select("id_shop", "chance").distinct()))
+    assert chances.pop(60) > 0.9 and max(chances.values()) < 0.12
+
+
 def test_segments_are_tight_and_settled(spark):
     folder = data_folder("sf0.01")
     found = rows(learning.customer_segments(spark, folder))
@@ -183,6 +207,16 @@ def test_the_forecast_continues_a_trend_and_stays_above_zero(spark):
         for _ in range(total)
     ]
     tables = shop_tables(spark, cart=carts, shop=[(shop,) for shop in weekly])
-    days = forecast.abandonment_forecast(tables, first.date(), weeks=3)
+    days = forecast.abandonment_forecast(tables, first.date())
     weeks = days.groupBy("id_shop").agg(F.sum("forecast").alias("total"))
     assert values(weeks, "total") == pytest.approx([0, 0, 40])
+
+
+def test_the_forecast_uses_every_earlier_day(spark):
+    first, counts = at("2024-01-24"), {day: 1 + day * 7 % 5 + day // 30 for day in range(1, 101)}
+    created = [first - timedelta(days=day) for day, count in counts.items() for _ in range(count)]
+    tables = shop_tables(spark, cart=[{"id_shop": 1, "date_add": c} for c in created], shop=[(1,)])
+    weekdays = [range(last, 101, 7) for last in range(1, 8)]
+    lines = [np.polyfit(range(1, len(days) + 1), [counts[d] for d in days], 1) for days in weekdays]
+    total = sum(values(forecast.abandonment_forecast(tables, first.date()), "forecast"))
+    assert total == pytest.approx(sum(line[1] for line in lines))

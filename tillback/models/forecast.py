@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillback.functions.times import day_of
 from tillback.operators.relational import union_all
+from tillback.sources.scratch import materialize
 from tillback.sources.tables import ShopTables
 
 # A shop's weekday pattern is blended with that of all shops, as if that were this many carts.
@@ -27,30 +28,29 @@ def carts_left_daily(cart: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def abandonment_forecast(tables: ShopTables, first_day: date, weeks: int) -> DataFrame:
+def abandonment_forecast(tables: ShopTables, first_day: date) -> DataFrame:
     """The ``actual`` and ``forecast`` left carts per shop for the seven days from ``first_day``.
 
-    The week's total continues the straight line through the ``weeks`` weekly totals before it,
-    and is spread over the days by the weekday pattern of those weeks.
+    Every earlier day is used. A straight line through each weekday's counts is continued, the
+    seven values add up to the week's total, and that is spread over the days by the weekday
+    pattern. Weeks in which no shop has any cart are taken as missing, not as empty.
     """
-    if weeks < 1:
-        raise ValueError("at least one week of history is needed")
     start = F.lit(first_day)
-    daily = (
+    daily = materialize(
         carts_left_daily(tables.cart, tables.shop_order)
         .withColumn("offset", F.datediff("cart_date", start))
-        .where(F.col("offset").between(-7 * weeks, 6))
+        .where("offset < 7")
         .selectExpr("id_shop", "carts", "floor(offset / 7) AS week", "pmod(offset, 7) AS day")
     )
     calendar = tables.shop.selectExpr("id_shop", "explode(sequence(0, 6)) AS day", "true AS listed")
     by_weekday = (
-        union_all([daily, calendar])
+        union_all([daily.join(_trend_weights(daily), ["week", "day"], "left"), calendar])
         .groupBy("id_shop", "day")
         .agg(
             F.expr("max(listed) AS listed"),
             F.expr("sum(if(week = 0, carts, 0)) AS actual"),
             F.expr("sum(if(week < 0, carts, 0)) AS past"),
-            F.sum(F.when(F.col("week") < 0, F.col("carts") * _trend_weight(weeks))).alias("trend"),
+            F.expr("sum(carts * weight) AS trend"),
         )
         .where("listed")
         .selectExpr("*", "1 + sum(past) OVER (PARTITION BY day) AS pooled")
@@ -66,9 +66,12 @@ def abandonment_forecast(tables: ShopTables, first_day: date, weeks: int) -> Dat
     )
 
 
-def _trend_weight(weeks: int) -> Column:
-    """What one cart in a past ``week`` adds to the least-squares line's value at week 0."""
-    mean = -(weeks + 1) / 2
-    spread = weeks * (weeks**2 - 1) / 12
-    slope = -mean / spread if spread else 0.0
-    return 1 / weeks + (F.col("week") - mean) * slope
+def _trend_weights(daily: DataFrame) -> DataFrame:
+    """What one cart on a past day adds to the value of its weekday's line at week 0."""
+    first = daily.selectExpr("min(7 * week + day)").scalar()
+    weeks = daily.where("week < 0").select("week").distinct()
+    days = weeks.selectExpr("week", "explode(sequence(0, 6)) AS day")
+    moments = (f"{f}(week) OVER (PARTITION BY day) AS {f}" for f in ("count", "avg", "var_pop"))
+    weight = "(1 - coalesce(try_divide((week - avg) * avg, var_pop), 0)) / count AS weight"
+    covered = days.where(F.expr("7 * week + day") >= first)
+    return covered.selectExpr("*", *moments).selectExpr("week", "day", weight)

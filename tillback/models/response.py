@@ -6,9 +6,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillback.functions.times import moment, seconds_between
@@ -23,13 +25,13 @@ from tillback.settings import Settings
 from tillback.sources.scratch import materialize
 from tillback.sources.tables import ShopTables
 
-# Counts enter as logarithms and level off at ten, so that a shared account does not set a slope.
+# Amounts and counts enter as logarithms, so that a shared account does not set a slope.
 TERMS = (
     "log1p(greatest(cart_value, 0))",
     "log1p(line_count)",
     "log1p(greatest(cart_age_hours, 0))",
-    "log1p(least(earlier_orders, 10))",
-    "log1p(least(earlier_messages, 10))",
+    "log1p(earlier_orders)",
+    "log1p(earlier_messages)",
 )
 
 # A voucher's effect can depend on its size, the cart's value and whether the customer has bought.
@@ -37,24 +39,26 @@ VOUCHER_TERMS = (
     "voucher",
     "voucher * percent",
     "voucher * log1p(greatest(cart_value, 0))",
-    "voucher * least(earlier_orders, 1)",
+    "voucher * sign(earlier_orders)",
 )
 
-# The most common shops and languages get a weight of their own; the others share the intercept.
-CATEGORY_TERMS = 40
+# Every shop and language seen in training gets a weight of its own.
+CATEGORIES = ("id_shop", "id_lang")
 
 
 @dataclass(frozen=True)
 class RecoveryModel:
-    """A fitted logistic regression: its intercept, and a weight for each SQL expression."""
+    """A logistic regression on SQL ``terms`` and the categories; None if it had no examples."""
 
-    intercept: float
-    weights: dict[str, float]
+    terms: Sequence[str]
+    fitted: PipelineModel | None
 
-    def chance(self) -> Column:
-        """The predicted chance of an order, for rows from :func:`describe_sends`."""
-        parts = (F.expr(term) * weight for term, weight in self.weights.items())
-        return 1 / (1 + F.exp(-sum(parts, F.lit(self.intercept))))
+    def with_chance(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the predicted chance of an order to rows from :func:`describe_sends`."""
+        if self.fitted is None:
+            return rows.withColumn(name, F.lit(0.0))
+        scored = self.fitted.transform(_with_inputs(rows, self.terms))
+        return scored.select(*rows.columns, vector_to_array("probability")[1].alias(name))
 
 
 def recovery_propensity(
@@ -75,7 +79,7 @@ def recovery_propensity(
     examples = materialize(described.withColumn("fold", fold))
     terms = (*TERMS, "CAST(id_cart_rule > 0 AS INT)")
     model = fit_recovery_model(examples.where("fold = 'train'"), terms)
-    return examples.select("id_log_email", "fold", "recovered", model.chance().alias("score"))
+    return model.with_chance(examples, "score").select("id_log_email", "fold", "recovered", "score")
 
 
 def voucher_uplift(tables: ShopTables, now: datetime, settings: Settings) -> DataFrame:
@@ -98,13 +102,12 @@ def voucher_uplift(tables: ShopTables, now: datetime, settings: Settings) -> Dat
     sends = materialize(describe_sends(materialize(union_all([past, waiting])), tables))
 
     model = fit_recovery_model(sends.where("recovered IS NOT NULL"), TERMS + VOUCHER_TERMS)
-    chance = model.chance()
     carts = (
         sends.where("recovered IS NULL AND line_count > 0")
         .withColumn("voucher", F.lit(0))
-        .withColumn("chance_without", chance)
+        .transform(model.with_chance, "chance_without")
         .withColumn("voucher", F.expr("CAST(percent > 0 AS INT)"))
-        .withColumn("chance_with", chance)
+        .transform(model.with_chance, "chance_with")
     )
     gain = "cart_value * (chance_with * (1 - percent / 100) - chance_without)"
     return carts.selectExpr(
@@ -140,16 +143,27 @@ def describe_sends(sends: DataFrame, tables: ShopTables) -> DataFrame:
 
 def fit_recovery_model(examples: DataFrame, terms: Sequence[str]) -> RecoveryModel:
     """Regress ``recovered`` on the terms, shop and language. No examples give a chance of 0."""
-    levels = examples.selectExpr("stack(2, 'id_shop', id_shop, 'id_lang', id_lang) AS (name, id)")
-    by_use = levels.groupBy("name", "id").count().orderBy(F.desc("count"), "name", "id")
-    common = by_use.take(CATEGORY_TERMS)
-    if not common:
-        return RecoveryModel(float("-inf"), {})
-    terms = [*terms, *(f"CAST({row.name} <=> {row.id} AS INT)" for row in common if row.id)]
-    features = array_to_vector(F.expr(f"CAST(array({', '.join(terms)}) AS ARRAY<DOUBLE>)"))
-    labelled = examples.select(F.expr("double(recovered) AS label"), features.alias("features"))
-    fitted = LogisticRegression(family="binomial", regParam=0.002, tol=1e-5).fit(labelled)
-    return RecoveryModel(fitted.intercept, dict(zip(terms, fitted.coefficients.toArray().tolist())))
+    if examples.isEmpty():
+        return RecoveryModel(terms, None)
+    names, places, flags = ([f"{c}_{form}" for c in CATEGORIES] for form in ("name", "at", "flags"))
+    stages = [
+        StringIndexer(inputCols=names, outputCols=places, handleInvalid="keep"),
+        OneHotEncoder(inputCols=places, outputCols=flags),
+        VectorAssembler(inputCols=[*_term_names(terms), *flags], outputCol="features"),
+        LogisticRegression(family="binomial", regParam=0.002, tol=1e-5),
+    ]
+    labelled = _with_inputs(examples, terms).withColumn("label", F.expr("double(recovered)"))
+    return RecoveryModel(terms, Pipeline(stages=stages).fit(labelled))
+
+
+def _term_names(terms: Sequence[str]) -> dict[str, str]:
+    return {f"term_{number}": term for number, term in enumerate(terms)}
+
+
+def _with_inputs(rows: DataFrame, terms: Sequence[str]) -> DataFrame:
+    numbers = (f"double({term}) AS {name}" for name, term in _term_names(terms).items())
+    levels = (f"coalesce(string({name}), 'unknown') AS {name}_name" for name in CATEGORIES)
+    return rows.selectExpr("*", *numbers, *levels)
 
 
 def _outcomes(messages: DataFrame, tables: ShopTables) -> DataFrame:

@@ -66,5 +66,5 @@ def _cluster(points: DataFrame, segments: int) -> DataFrame:
     for seed in SEEDS:
         model = kmeans.setSeed(seed).fit(placed)
         if sum(size > 0 for size in model.summary.clusterSizes) == segments:
-            break
-    return model.transform(placed)
+            return model.transform(placed)
+    raise RuntimeError(f"no start of {len(SEEDS)} gave {segments} segments that all have customers")

@@ -1,8 +1,7 @@
 """Learning from carts which products to suggest beside each product.
 
-Each product in a cart is tied to the cart's first and to its last product. That covers every
-pair in a cart of up to three, and makes at most two ties per line however long the cart is. A
-product with few ties of its own leans on what sells in its category and in the whole shop.
+Two products are tied once by every basket that holds both, however large it is. A product with
+few ties of its own leans on what sells in its category and in the whole shop.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillback.functions.times import moment
 from tillback.operators.carts import cart_products
+from tillback.operators.pairs import pairs_within
 from tillback.operators.relational import lookup_join, union_all
 from tillback.sources.scratch import materialize
 from tillback.sources.tables import ShopTables
@@ -28,16 +28,14 @@ def product_suggestions(tables: ShopTables, train_until: datetime, places: int =
     """The best ``places`` other products for each one in carts created before ``train_until``."""
     carts = tables.cart.where(F.col("date_add") < moment(train_until)).select("id_cart")
     lines = cart_products(carts, tables.cart_product, tables.product.select("id_product"))
-    baskets = materialize(
-        lines.groupBy("id_cart", "id_product").agg(F.expr("min(line_no) AS line_no"))
-    )
+    baskets = materialize(lines.select("id_cart", "id_product").distinct())
     products = materialize(_popularity(baskets, tables.product))
 
     candidates = (
         union_all([_ties(baskets), _bestsellers(products, places + 1)])
         .where("id_product != id_suggested")
         .groupBy("id_product", "id_suggested")
-        .agg(F.expr("count(tied) AS ties"))
+        .agg(F.expr("coalesce(sum(ties), 0) AS ties"))
     )
     own = products.selectExpr("id_product", "category AS own_category")
     suggested = products.withColumnRenamed("id_product", "id_suggested")
@@ -64,18 +62,10 @@ def _popularity(baskets: DataFrame, product: DataFrame) -> DataFrame:
 
 
 def _ties(baskets: DataFrame) -> DataFrame:
-    """Each line's ties to the first and the last product of its cart, once in either direction."""
-    line = F.struct("line_no", "id_product")
-    ends = baskets.groupBy("id_cart").agg(
-        F.min(line)["id_product"].alias("opener"), F.max(line)["id_product"].alias("closer")
-    )
-    tied = (
-        lookup_join(baskets, ends.where("opener != closer"), "id_cart")
-        .where("id_product != opener")
-        .selectExpr("id_product AS member", "explode(array(opener, closer)) AS end")
-    )
-    return tied.selectExpr(
-        "stack(2, member, end, end, member) AS (id_product, id_suggested)", "true AS tied"
+    """The number of baskets that each two products share, once in either direction."""
+    shared = pairs_within(baskets, ["id_cart"], "id_product").groupBy("low", "high").count()
+    return shared.selectExpr(
+        "stack(2, low, high, high, low) AS (id_product, id_suggested)", "count AS ties"
     )
 
 

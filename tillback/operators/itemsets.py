@@ -1,9 +1,8 @@
 """Exact counts of the small sets of items that many baskets share.
 
 The search goes level by level (Agrawal and Srikant, 1994): only frequent items are combined,
-and only frequent sets are extended. The work for a basket still grows with the square of its
-size, so the largest baskets are not expanded. Each gets one bit in a mask kept per item, and the
-number of them that hold a set is the number of bits its items have in common.
+and only frequent sets are extended. Every basket takes part in full, a large one in blocks that
+are spread over tasks.
 """
 
 from __future__ import annotations
@@ -11,11 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillback.operators.pairs import pairs_within
 from tillback.operators.relational import lookup_join, union_all
 from tillback.sources.scratch import materialize
 
-_MASK_BITS = 64
-
 
 def frequent_sets(lines: DataFrame, min_support: int, max_size: int = 3) -> DataFrame:
     """The sets of 2 to ``max_size`` items in at least ``min_support`` baskets.
@@ -23,47 +21,22 @@ def frequent_sets(lines: DataFrame, min_support: int, max_size: int = 3) -> Data
     ``lines`` has the ids ``basket`` and ``item`` and may repeat. The result has the ascending
     array ``items`` and its exact ``support``.
     """
-    held = materialize(_frequent_lines(lines, min_support))
-    found = []
-    for size in range(2, max_size + 1):
+    sets, found = lines.selectExpr("basket", "item AS item_1").distinct(), []
+    for size in range(1, max_size + 1):
         items = [f"item_{place}" for place in range(1, size + 1)]
-        extended = _extend(held, items)
-        frequent = materialize(
-            extended.groupBy(*items)
-            .agg(F.expr("count_if(NOT masked) + bit_count(max(mask)) AS support"))
-            .where(F.col("support") >= min_support)
-        )
-        found.append(frequent.select(F.array(*items).alias("items"), "support"))
-        held = lookup_join(extended, frequent.select(*items), items)
+        if size < max_size:
+            sets = materialize(sets)
+        counts = sets.groupBy(*items).agg(F.expr("count(*) AS support"))
+        frequent = materialize(counts.where(F.col("support") >= min_support))
+        if size > 1:
+            found.append(frequent.select(F.array(*items).alias("items"), "support"))
+        if size < max_size:
+            sets = _extended(materialize(lookup_join(sets, frequent.select(*items), items)), items)
     return union_all(found)
 
 
-def _frequent_lines(lines: DataFrame, min_support: int) -> DataFrame:
-    """The lines worth combining, with their item's ``mask`` and whether the basket is ``masked``.
-
-    A frequent set turns up in some ordinary basket, unless the masked ones alone make it frequent.
-    These therefore keep only the items that ``min_support`` of them share.
-    """
-    distinct = materialize(lines.select("basket", "item").distinct())
-    sizes = distinct.groupBy("basket").count().orderBy(F.desc("count"), "basket")
-    largest = ", ".join(f"{row.basket}L" for row in sizes.take(_MASK_BITS))
-    place = f"CAST(array_position(CAST(array({largest}) AS ARRAY<BIGINT>), basket) AS INT)"
-    marked = distinct.selectExpr("*", f"if({place} = 0, 0L, shiftleft(1L, {place} - 1)) AS bit")
-    items = (
-        marked.groupBy("item")
-        .agg(F.expr("count(*) AS support"), F.expr("bit_or(bit) AS mask"))
-        .where(F.col("support") >= min_support)
-    )
-    return (
-        lookup_join(marked, items, "item")
-        .where(f"bit = 0 OR bit_count(mask) >= {min_support:d}")
-        .selectExpr("basket", "bit != 0 AS masked", "item AS item_1", "mask")
-    )
-
-
-def _extend(held: DataFrame, items: list[str]) -> DataFrame:
-    """Within each basket, merge frequent sets that differ only in their last item."""
-    *shared, last, added = items
-    others = held.selectExpr("basket", *shared, f"{last} AS {added}", "mask AS other_mask")
-    merged = held.join(others, ["basket", *shared]).where(f"{last} < {added}")
-    return merged.selectExpr("basket", "masked", *items, "mask & other_mask AS mask")
+def _extended(held: DataFrame, items: list[str]) -> DataFrame:
+    """Within each basket, merge the frequent sets that differ only in their last item."""
+    *shared, last = items
+    merged = pairs_within(held, ["basket", *shared], last)
+    return merged.toDF("basket", *items, f"item_{len(items) + 1}")

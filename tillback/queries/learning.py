@@ -40,9 +40,7 @@ def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
     return segments.customer_segments(ShopTables.from_folder(spark, folder))
 
 
-def abandonment_forecast(
-    spark: SparkSession, folder: str, now: datetime = NOW, weeks: int = 7
-) -> DataFrame:
+def abandonment_forecast(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
     """Each shop's left carts per day of the last full week, beside the forecast made before it."""
     tables = ShopTables.from_folder(spark, folder)
-    return forecast.abandonment_forecast(tables, midnight(now, -7).date(), weeks)
+    return forecast.abandonment_forecast(tables, midnight(now, -7).date())
