@@ -45,6 +45,14 @@ def test_an_earlier_version_stays_readable(spark, store):
     assert rows(earlier.read("t")) == [(1, "old"), (2, "old")]
 
 
+def test_old_markers_can_be_expired(spark, store):
+    for number in range(3):
+        commit(store, "replace", "t", pairs(spark, (number, "x")))
+    Path(store.root, "_commits", "0000000001.json").unlink()
+    commit(store, "append", "t", pairs(spark, (3, "x")))
+    assert rows(store.read("t")) == [(2, "x"), (3, "x")]
+
+
 def test_the_latest_upsert_wins_before_and_after_compaction(spark, store):
     commit(store, "upsert", "t", pairs(spark, (1, "a"), (2, "a")), ["id"])
     commit(store, "upsert", "t", pairs(spark, (2, None), (3, "b")), ["id"])

@@ -32,9 +32,10 @@ class Folder:
         """Whether there is a file or folder of this name."""
         return self._fs.exists(self._entry(name))
 
-    def count(self, pattern: str) -> int:
-        """The number of entries that match a glob pattern."""
-        return len(self._fs.globStatus(self._entry(pattern)) or ())
+    def last(self, pattern: str) -> str | None:
+        """The file name that sorts last among those that match a glob pattern, if any does."""
+        entries = self._fs.globStatus(self._entry(pattern))
+        return entries[-1].getPath().getName() if entries else None
 
     def names(self, pattern: str) -> list[str]:
         """The entries that match a glob pattern, in order."""

@@ -92,9 +92,10 @@ class Store:
 
     def latest(self) -> Version:
         """The last committed version. It stays readable whatever is committed later."""
-        number = self.folder.count("_commits/*.json")
-        if not number:
+        last = self.folder.last("_commits/*.json")
+        if last is None:
             return Version(self, 0, {}, {})
+        number = int(last.removesuffix(".json"))
         marker = self.folder.read_json(_marker_name(number))
         tables = {name: TableFiles(**files) for name, files in marker["tables"].items()}
         return Version(self, number, tables, marker["jobs"])
