@@ -4,18 +4,24 @@ from __future__ import annotations
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 CODE_LENGTH = 10
 
 
-def drawn_code(secret: str, prefix: str, *identity: Column) -> Column:
+def concealed(spark: SparkSession, secret: str) -> Column:
+    """A secret as a one-row table's value. A literal would show in query plans and event logs."""
+    return spark.createDataFrame(pa.table({"secret": [secret]})).scalar()
+
+
+def drawn_code(secret: Column, prefix: str, *identity: Column) -> Column:
     """The prefix and ten characters from A-Z and 0-9, hashed from the secret and the identity.
 
     A keyed hash cannot be guessed, and unlike a random draw it gives a retried task the same code.
     """
-    digest = F.sha2(F.concat_ws(":", F.lit(secret), *identity), 256)
+    digest = F.sha2(F.concat_ws(":", secret, *identity), 256)
     digits = F.conv(F.substring(digest, 1, 15), 16, 36)
     return F.concat(F.lit(prefix), F.lpad(F.right(digits, F.lit(CODE_LENGTH)), CODE_LENGTH, "0"))
 

@@ -9,7 +9,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillback.functions.codes import drawn_code
+from tillback.functions.codes import concealed, drawn_code
 from tillback.functions.rules import in_shops, is_campaign_voucher, is_expired, surely
 from tillback.functions.times import day_of, moment
 from tillback.operators.numbering import assign_ids
@@ -47,7 +47,7 @@ def voucher_validity(rows: DataFrame, now: datetime, days: Column | int) -> Data
 
 def voucher_code(carts: DataFrame, secret: str, prefix: str = CODE_PREFIX) -> DataFrame:
     """Add each cart's first draw of a ``code``. See :func:`unique_codes` for repeats."""
-    return carts.withColumn("code", _code(secret, prefix))
+    return carts.withColumn("code", _code(carts, secret, prefix))
 
 
 def unique_codes(
@@ -66,7 +66,8 @@ def unique_codes(
         clashes = materialize_if_any(counted.where("clash").select("code"))
         if clashes is None:
             return coded.select(*carts.columns, "code")
-        again = F.when(F.col("clash"), _code(secret, prefix, F.lit(draw))).otherwise(F.col("code"))
+        redrawn = _code(carts, secret, prefix, F.lit(draw))
+        again = F.when(F.col("clash"), redrawn).otherwise(F.col("code"))
         coded = flag_matches(coded, clashes, "clash").withColumn("code", again).drop("clash")
     raise ValueError(f"voucher codes still repeat after {MAX_DRAWS} draws; are cart ids unique?")
 
@@ -153,5 +154,6 @@ def voucher_purge(cart_rule: DataFrame, now: datetime, prefix: str = CODE_PREFIX
     return cart_rule.where(~surely(is_expired(now, prefix)))
 
 
-def _code(secret: str, prefix: str, *draw: Column) -> Column:
-    return drawn_code(secret, prefix, F.lit(CART_CAMPAIGN), F.col("id_cart"), *draw)
+def _code(carts: DataFrame, secret: str, prefix: str, *draw: Column) -> Column:
+    key = concealed(carts.sparkSession, secret)
+    return drawn_code(key, prefix, F.lit(CART_CAMPAIGN), F.col("id_cart"), *draw)
