@@ -17,6 +17,8 @@ from tillback.sources.tables import table_path
 
 def data_folder(scale: str) -> str:
     """The folder of the generated tables at one scale, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
