@@ -111,6 +111,21 @@ def _drawn_rows(seed: int) -> dict[str, list]:
         for _ in range(1300)
     ]
     uses = [(pointer(orders, 0.1) or 0, pointer(vouchers, 0.2) or 0, money()) for _ in range(130)]
+
+    def sent(n):
+        to = pointer(customers)
+        texts = [pick(_TEXTS) for _ in range(4)]
+        return (n * 7919 % 1009, to, pointer(mailed), address(to), *texts, maybe(time()))
+
+    def report(n):
+        status = pick(["delivered", "bounced"] * 6 + ["deferred", "complained", "BOUNCED", None])
+        about = pick([draw.randrange(1, 300) * 7919 % 1009] * 9 + [0, None])
+        code = pick([None, 250, 450, 450, 450, 450, 499, 500, 599, 600])
+        return (n, about, status, maybe(time()), address(pick(customers)), code, pick(_TEXTS))
+
+    def request(n):
+        return (n, pointer(customers, 0), pick(["erase", "access", "ERASE", None]), maybe(time()))
+
     return {
         "cart": [(n, pointer(customers), *place(), maybe(time()), maybe(time())) for n in carts],
         "cart_event": changes + draw.sample(changes, 40),
@@ -147,4 +162,7 @@ def _drawn_rows(seed: int) -> dict[str, list]:
             ("fr", "voucher", "C", "", "{voucher_num}{order_url}{products_cart}"),
             ("es", "no_voucher", "{email}", "{shop_name} {zip} {amount}", "$1 {shop_url} {a_b} {"),
         ],
+        "mail_outbox": [sent(n) for n in range(20, 280)],
+        "mail_delivery": (reports := [report(n) for n in range(500)]) + reports[:30],
+        "privacy_request": [*map(request, range(20)), (20, customers[3], "access")],
     }

@@ -39,7 +39,8 @@ def test_a_day_at_the_shop(tillback, store, tmp_path, monkeypatch):
     monkeypatch.setenv(SECRET_VARIABLE, "salt")
     (tmp_path / "settings.toml").write_text(SETTINGS)
     tillback(f"load --input {write_export(tmp_path / 'export', ROWS)} --store {tmp_path}/snapshot")
-    shop = f"--input {tmp_path}/snapshot --store {store.root} --now 2024-01-31T12:00"
+    places = f"--input {tmp_path}/snapshot --store {store.root}"
+    shop = f"{places} --now 2024-01-31T12:00"
     campaign = f"{shop} --settings {tmp_path}/settings.toml"
 
     assert tillback(f"preview {campaign}") == "7\n"
@@ -48,6 +49,8 @@ def test_a_day_at_the_shop(tillback, store, tmp_path, monkeypatch):
     assert "finishedbefore" in tillback(f"run {campaign}")
     assert "|2024-01-31|1|6|0|0.00|" in tillback(f"report {shop}")
 
+    assert "voucher_added6" in tillback(f"export {places} --run-id 2024-01-31 --target {tmp_path}")
+
     tillback(f"archive --store {store.root} --now 2024-06-01")
     tillback(f"compact --store {store.root} --table outbox")
     assert tillback(f"preview {campaign}") == "3\n"
@@ -68,6 +71,22 @@ def test_updating_a_snapshot_from_csv_and_from_the_feed(tillback, store, tmp_pat
     assert rows(store.read("cart"), "id_cart", "outcome") == [(1, "kept"), (2, "inserted")]
 
 
+def test_reports_and_requests_of_customers(tillback, store, tmp_path):
+    reports = [(1, 8, "bounced", "2024-02-01", "c1@mail.example", 550)]
+    requests = [(1, 2, "erase"), (2, 2, "access")]
+    content = ROWS | {"mail_delivery": reports, "privacy_request": requests}
+    export = f"--input {write_export(tmp_path / 'export', content)}"
+    (tmp_path / "on.toml").write_text("enabled = true")
+    tillback(f"run {export} --store {store.root} --now 2024-01-31 --settings {tmp_path}/on.toml")
+
+    assert "|bounced|1|" in tillback(f"deliveries {export} --store {store.root}")
+    assert values(store.read("blocked_addresses"), "address") == ["c1@mail.example"]
+    tillback(f"access {export} --target {tmp_path}/copies")
+    assert any("First2" in file.read_text() for file in tmp_path.glob("copies/part-*"))
+    assert "outbox/store_version=1/" in tillback(f"erase {export} --store {store.root}")
+    assert values(store.read("outbox").where("to_name IS NULL"), "id_customer") == [2]
+
+
 def test_the_list_of_queries_says_what_their_docstrings_say():
     listed = (Path(__file__).parents[1] / "QUERIES.md").read_text()
     for name, query in all_queries().items():
@@ -93,7 +112,7 @@ def test_a_query_takes_the_time_and_writes_its_result(spark, tillback, tmp_path)
 )
 def test_following_an_inbox(tillback, store, tmp_path, job, stored, column, expected):
     day = "2024-01-30"
-    arrived = {**ROWS, "cart_event": [(1, 1, 1, 1, 1, day, "update", day, day)] * 2}
+    arrived = {**ROWS, "cart_event": [(1, 1, 1, 1, 1, day, "update", day, "2025-01-01")] * 2}
     for name, content in arrived.items():
         write_rows(tmp_path / "inbox" / name / "1.parquet", name, content)
     export = write_export(tmp_path / "export", ROWS)

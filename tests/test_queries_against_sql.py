@@ -8,6 +8,7 @@ import pytest
 from tests.building import write_export
 from tests.comparing import assert_matches_sql, assert_same_table, data_folder, run_sql
 from tests.odd_shop import odd_rows
+from tests.watching import written_plans
 from tillback.queries.catalog import all_queries, sql_of
 
 QUERIES = all_queries()
@@ -29,7 +30,10 @@ def folders(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def results(request, spark, folders):
-    """The selected queries' results on each folder. They are computed side by side to save time."""
+    """The selected queries' results on each folder. They are computed side by side to save time.
+
+    The plans of all that they write on the way are checked for slow nodes at the end.
+    """
 
     def compute(name, folder):
         result = QUERIES[name](spark, folder)
@@ -37,11 +41,13 @@ def results(request, spark, folders):
 
     cases = [item for item in request.session.items if "results" in item.fixturenames]
     pool = ThreadPoolExecutor(6)
-    yield {
-        (name, label): pool.submit(compute, name, folders[label])
-        for name, label in (itemgetter("name", "label")(case.callspec.params) for case in cases)
-    }
-    pool.shutdown(cancel_futures=True)
+    with written_plans() as plans:
+        yield {
+            (name, label): pool.submit(compute, name, folders[label])
+            for name, label in (itemgetter("name", "label")(case.callspec.params) for case in cases)
+        }
+        pool.shutdown(cancel_futures=True)
+    assert not [plan for plan in plans if any(node in plan for node in SLOW_NODES)]
 
 
 @pytest.mark.parametrize("label", ["generated", "awkward", "empty"])
@@ -58,8 +64,7 @@ def test_query_matches_its_sql(results, folders, name, label):
 @pytest.mark.parametrize("name", WITHOUT_SQL)
 def test_inexact_query_gives_complete_rows(results, name, label):
     _, content = results[name, label].result()
-    optional = ["id_customer", "id_lang", "id_shop"] if name == "stream_late_event_cutoff" else []
-    assert content.drop_columns(optional).to_pandas().notna().all(axis=None)
+    assert content.to_pandas().notna().all(axis=None)
     assert bool(content.num_rows) == (label == "awkward")
 
 

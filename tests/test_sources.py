@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass, field
 from itertools import product
+from pathlib import Path
 from uuid import uuid4
 
 import pyarrow.parquet as pq
@@ -9,15 +10,16 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.building import arrow_rows, table, write_export
+from tests.building import arrow_rows, table, write_export, write_rows
 from tests.comparing import rows, values
 from tests.small_shop import ROWS
+from tillback.cli import main
 from tillback.plans import snapshot
 from tillback.sources.csv_export import read_csv, write_csv
 from tillback.sources.database import ShopDatabase
 from tillback.sources.schemas import SCHEMAS, SNAPSHOT_TABLES
 from tillback.sources.scratch import scratch_folder
-from tillback.sources.tables import InvalidTable, ShopTables, table_path
+from tillback.sources.tables import InvalidTable, ShopTables, check_export, table_path
 
 
 def test_a_prefixed_export_is_stored_unchanged(spark, store, tmp_path):
@@ -55,6 +57,26 @@ def test_a_wrong_column_is_named(store, tmp_path, columns, complaint):
         snapshot.load_export(store, folder)
 
 
+@pytest.mark.parametrize("bad_part", ["a", "z"])
+@pytest.mark.parametrize(
+    "change, complaint", [(None, "shop_order.id_cart is missing"), ("int", "order.id_cart is int")]
+)
+def test_every_part_file_is_checked(spark, store, tmp_path, bad_part, change, complaint):
+    folder, declared = write_export(tmp_path / "an export", ROWS), SCHEMAS["shop_order"].columns
+    parts = Path(table_path(folder, "shop_order"))
+    parts.unlink()
+    write_rows(parts / "m.parquet", "shop_order", [(1, 1, True, 1, "2024-01-01", 1)])
+    write_rows(parts / "nulls [1].parquet", "shop_order", [(2,)])
+    check_export(spark, folder, names=["shop_order"])
+
+    columns = {name: kind for name, kind in (declared | {"id_cart": change}).items() if kind}
+    pq.write_table(arrow_rows(columns, [{"id_order": 3}]), parts / f"{bad_part}.parquet")
+    for command in ("load", "run"):
+        with pytest.raises(InvalidTable, match=complaint):
+            main([command, "--input", folder, "--store", store.root], spark)
+    assert store.latest().number == 0
+
+
 def test_catalog_tables_are_cut_to_the_declared_columns(spark):
     shops = table(spark, "shop", ROWS["shop"])
     shops.selectExpr("1 AS extra", "*").createOrReplaceTempView("eu_shop")

@@ -18,6 +18,7 @@ from tests.small_shop import PLAIN, ROWS
 from tillback.plans.daily_run import OUTBOX
 from tillback.plans.send_log import LOG
 from tillback.queries import streams
+from tillback.queries.catalog import sql_of
 from tillback.queries.fragments import BEST_FIRST, FILLED, eligible
 from tillback.sources.store import StoreConflict
 from tillback.sources.tables import stream_table
@@ -92,18 +93,18 @@ def test_ingest_in_disorder(store, inbox, awkward):
 
 
 def test_cart_upsert_in_disorder(store, inbox, awkward):
-    feed_in_disorder(feed.cart_upsert_job(inbox.stream, store, YEAR), inbox)
+    feed_in_disorder(feed.cart_upsert_job(inbox.stream, store), inbox)
     carts = store.read(feed.CART_STATE).select(*feed.CART_STATE_COLUMNS)
     assert_matches_sql(carts, streams.STREAM_CART_UPSERT_SQL, awkward)
 
 
 def test_shop_activity_in_disorder(store, inbox, awkward):
-    feed_in_disorder(feed.shop_activity_job(inbox.stream, store, YEAR), inbox)
+    feed_in_disorder(feed.shop_activity_job(inbox.stream, store), inbox)
     assert_matches_sql(store.read(feed.ACTIVITY), streams.STREAM_SHOP_ACTIVITY_SQL, awkward)
 
 
 def test_visits_in_disorder(store, inbox, awkward):
-    feed_in_disorder(visits.customer_visits_job(inbox.stream, store, YEAR), inbox)
+    feed_in_disorder(visits.customer_visits_job(inbox.stream, store), inbox)
     assert_matches_sql(visits.stored_visits(store), streams.STREAM_CUSTOMER_VISITS_SQL, awkward)
 
 
@@ -133,7 +134,7 @@ def test_recovered_orders_in_disorder(spark, store, tmp_path, awkward):
 
 
 def test_a_batch_that_fails_after_writing_leaves_no_trace(store, inbox):
-    job = feed.cart_upsert_job(inbox.stream, store, YEAR)
+    job = feed.cart_upsert_job(inbox.stream, store)
 
     def write_and_fail(batch, draft):
         job.apply(batch, draft)
@@ -224,30 +225,58 @@ def test_a_short_lateness_against_brute_force(store, inbox):
     assert rows(store.read(idle_carts.IDLE_CARTS), "id_cart", "id_customer", "idle_at") == expected
 
 
-def test_a_lateness_frees_the_state_of_closed_periods(store, inbox, configure):
-    configure({"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"})
+def logged(row, hours):
+    return (*row[:8], START + hours * HOUR)
+
+
+def test_a_lateness_keeps_closed_periods_final_without_any_state(store, inbox):
     job = feed.shop_activity_job(inbox.stream, store, lateness=HOUR)
     inbox.drop(*(change(cart, cart) for cart in range(50)), change(99, 100))
-    job.catch_up()
-    inbox.drop(change(99, 100))
     query = job.start(availableNow=True)
     query.awaitTermination()
-    # What is left: the last two changes, and their cart and their counts in four periods.
-    assert sum(state.numRowsTotal for state in query.lastProgress.stateOperators) == 2 + 4 + 4
+    assert not query.lastProgress.stateOperators
 
     before = rows(store.read(feed.ACTIVITY))
-    inbox.drop(change(77, 3))
+    inbox.drop(logged(change(77, 3), 100))
     job.catch_up()
     assert rows(store.read(feed.ACTIVITY)) == before
 
 
+@pytest.mark.parametrize("name", ["cart_upsert", "customer_visits", "shop_activity", "idle_carts"])
+def test_no_change_is_lost_however_it_is_dated(spark, tmp_path, name):
+    times = ["9999-12-31", "2034-01-01", "1970-01-01", "1969-12-31", "2024-01-20", "0001-01-02"]
+    changes = [
+        (n, n, n, 1, 1, time, "update", time, START + n * HOUR) for n, time in enumerate(times, 1)
+    ]
+    folder = write_export(tmp_path, {"cart_event": changes})
+    query = getattr(streams, f"stream_{name}")
+    assert assert_matches_sql(query(spark, folder), sql_of(query), folder) >= 4
+
+
+def test_late_and_future_changes_are_stored_and_cost_no_other(store, inbox):
+    job = idle_carts.idle_carts_job(inbox.stream, store, HOUR)
+    future, late = logged(change(1, 90_000), 0), logged(change(2, 2, "order"), 3)
+    for batch in ([future, change(2, 0), late], [late], [change(3, 5), change(4, 20)]):
+        inbox.drop(*batch)
+        job.catch_up()
+    assert values(store.read(idle_carts.IDLE_CARTS), "id_cart") == [2, 3]
+    assert rows(store.read(idle_carts.DROPPED), "id_cart", "reason") == [(1, "future"), (2, "late")]
+
+
+def test_the_cutoff_changes_the_result_whatever_the_deliveries(spark):
+    folder = data_folder("sf0.01")
+    found = streams.stream_late_event_cutoff(spark, folder, deliveries=1)
+    assert_matches_sql(found, streams.STREAM_LATE_EVENT_CUTOFF_SQL, folder)
+    assert rows(found) != in_order(sql_rows(streams.STREAM_IDLE_CARTS_SQL, folder))
+
+
 def test_the_campaign_keeps_carts_pending_and_mails_none_twice(spark, store, inbox):
     tables, times = shop_tables(spark, **ROWS), iter([NOW, NOW + HOUR])
     job = campaign.campaign_job(inbox.stream, store, PLAIN, lambda: tables, lambda: next(times))
     inbox.drop(*(change(cart, 0) for cart in (3, 5, 10, 11, 12, 13, 99)), change(1, 0, "order"))
     job.catch_up()
     assert values(store.read(OUTBOX), "id_cart") == [10, 12]
-    assert 3 not in values(store.read(campaign.PENDING), "id_cart")
+    assert values(store.read(campaign.PENDING), "id_cart") == [5, 11, 13]
 
     lose_last_checkpoint_commit(job)
     job.catch_up()

@@ -7,7 +7,7 @@ import logging
 import os
 import tomllib
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -16,8 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tillback.functions.times import midnight
 from tillback.operators.audience import pending_count
 from tillback.operators.conversion import conversion_report
-from tillback.plans.daily_run import daily_run, run_changes
+from tillback.operators.relational import union_all
+from tillback.plans.daily_run import OUTBOX, daily_run, run_changes
+from tillback.plans.delivery import FATES, reconcile_deliveries, refresh_blocklist
+from tillback.plans.privacy import erase_customers, export_customer_data
 from tillback.plans.report_history import refresh_history, refresh_outcome
+from tillback.plans.run_export import export_run
 from tillback.plans.send_log import compact_log, current_log, mailing_history
 from tillback.plans.snapshot import (
     extract_database,
@@ -29,6 +33,7 @@ from tillback.queries.catalog import all_queries
 from tillback.session import build_session
 from tillback.settings import REPORT_DAYS, Settings
 from tillback.sources.database import ShopDatabase
+from tillback.sources.schemas import SCHEMAS, SNAPSHOT_TABLES
 from tillback.sources.store import Store
 from tillback.sources.tables import ShopTables, check_export, stream_table
 from tillback.streaming import feed
@@ -68,6 +73,38 @@ def run(spark: SparkSession, args: Namespace) -> None:
     run_changes(store, run_id).groupBy("effect").count().orderBy("effect").show()
 
 
+def export(spark: SparkSession, args: Namespace) -> None:
+    """Write a finished run's vouchers, names, log rows and deletions as files for the shop."""
+    files = export_run(_tables(spark, args), Store(spark, args.store), args.run_id, args.target)
+    for effect, rows in files.items():
+        print(effect, rows.count())
+
+
+def deliveries(spark: SparkSession, args: Namespace) -> None:
+    """Store each message's fate by the mailer's reports, and the addresses not to mail again."""
+    names = ["mail_delivery", "mail_outbox", "log_email", "shop_customer"]
+    tables, store = _exported(spark, args, names), Store(spark, args.store)
+    sent = [tables.mail_outbox.select("id_log_email", "date_add")]
+    for outbox in store.latest().read_existing(OUTBOX):
+        sent.append(outbox.selectExpr("id_log_email", "sent_at AS date_add"))
+    log = current_log(store.latest(), tables.log_email)
+    reconcile_deliveries(store, tables.replacing(mail_outbox=union_all(sent), log_email=log))
+    refresh_blocklist(store, tables)
+    store.read(FATES).groupBy("outcome").count().orderBy("outcome").show()
+
+
+def access(spark: SparkSession, args: Namespace) -> None:
+    """Write every record of the customers who asked for a copy of their data as JSON lines."""
+    export_customer_data(_exported(spark, args, SCHEMAS), args.target)
+
+
+def erase(spark: SparkSession, args: Namespace) -> None:
+    """Erase those who asked for it from a store, and list the folders that must now be deleted."""
+    store = Store(spark, args.store)
+    erase_customers(store, _exported(spark, args, ["privacy_request", "cart"]))
+    print(*store.superseded_folders(), sep="\n")
+
+
 def preview(spark: SparkSession, args: Namespace) -> None:
     """Count the messages that the next run would send at most."""
     tables = _tables(spark, args)
@@ -102,9 +139,8 @@ def customers(spark: SparkSession, args: Namespace) -> None:
 
 def merge(spark: SparkSession, args: Namespace) -> None:
     """Bring a snapshot's cart table up to date from an export's change feed."""
-    check_export(spark, args.input, args.prefix, ["cart", "cart_event"])
-    export = ShopTables.from_folder(spark, args.input, args.prefix)
-    merge_cart_feed(Store(spark, args.store), export.cart, export.cart_event)
+    tables = _exported(spark, args, ["cart", "cart_event"])
+    merge_cart_feed(Store(spark, args.store), tables.cart, tables.cart_event)
 
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
@@ -158,6 +194,8 @@ def _stream_job(spark: SparkSession, args: Namespace) -> StreamJob:
 
     if args.job in ("campaign", "conversion") and not args.input:
         raise SystemExit(f"the {args.job} job needs --input")
+    if args.job == "idle" and not args.lateness_hours:
+        raise SystemExit("the idle job needs --lateness-hours: how long it waits for late changes")
     match args.job:
         case "ingest":
             return feed.feed_ingest_job(stream("cart_event"), store)
@@ -169,7 +207,7 @@ def _stream_job(spark: SparkSession, args: Namespace) -> StreamJob:
         case "recovered":
             return recovered_orders_job(stream("log_email"), stream("shop_order"), store)
         case name:
-            lateness = timedelta(hours=args.lateness_hours)
+            lateness = timedelta(hours=args.lateness_hours) if args.lateness_hours else None
             return _STATEFUL_JOBS[name](stream("cart_event"), store, lateness)
 
 
@@ -182,7 +220,11 @@ def _tables(spark: SparkSession, args: Namespace) -> ShopTables:
     snapshot = Store(spark, args.input)
     if snapshot.latest().number:
         return ShopTables.from_store(snapshot)
-    check_export(spark, args.input, args.prefix)
+    return _exported(spark, args, SNAPSHOT_TABLES)
+
+
+def _exported(spark: SparkSession, args: Namespace, needed: Iterable[str]) -> ShopTables:
+    check_export(spark, args.input, args.prefix, needed)
     return ShopTables.from_folder(spark, args.input, args.prefix)
 
 
@@ -203,6 +245,7 @@ def _parser() -> ArgumentParser:
         "--now": {**time, "default": datetime.now()},
         "--run-id": {"help": "a finished id is never run again; the date by default"},
         "--output": {"help": "a new folder to write the result to as Parquet"},
+        "--target": {"help": "the folder to write the files to"},
         "--url": {"help": "the JDBC URL of the shop's database"},
         "--replica-url": {"help": "the JDBC URL of a replica to read instead"},
         "--user": {"help": f"the database user; the password is taken from {PASSWORD_VARIABLE}"},
@@ -211,7 +254,7 @@ def _parser() -> ArgumentParser:
         "--since": {**time, "help": "look only for the effect of messages and orders from then on"},
         "--table": {"help": "the name of a table in the store"},
         "--inbox": {"help": "where new Parquet files arrive, in one subfolder per table"},
-        "--lateness-hours": {"type": float, "default": 168, "help": "later changes are dropped"},
+        "--lateness-hours": {"type": float, "help": "drop changes that arrive this late or later"},
         "--every": {"help": "keep running at this interval, such as '10 minutes'"},
     }
     parser = ArgumentParser(prog="tillback", description=__doc__)
@@ -228,6 +271,10 @@ def _parser() -> ArgumentParser:
         return subparser
 
     add(run, "--input --store", "--settings --now --run-id --prefix")
+    add(export, "--input --store --run-id --target", "--prefix")
+    add(deliveries, "--input --store", "--prefix")
+    add(access, "--input --target", "--prefix")
+    add(erase, "--input --store", "--prefix")
     add(preview, "--input --store", "--settings --now --prefix")
     add(report, "--input --store", "--now --prefix --output")
     add(load, "--input --store", "--prefix")

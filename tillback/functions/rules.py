@@ -64,6 +64,11 @@ def is_usable_change() -> Column:
     return F.expr("id_cart IS NOT NULL AND ts IS NOT NULL AND kind IN ('update', 'order')")
 
 
+def arrived_late(lateness: timedelta) -> Column:
+    """The change took ``lateness`` or longer to reach the feed."""
+    return F.col("ts_logged") >= F.col("ts") + F.lit(lateness)
+
+
 def or_zero(name: str) -> Column:
     """A column under its own name, with 0 for null."""
     return F.expr(f"coalesce(`{name}`, 0) AS `{name}`")

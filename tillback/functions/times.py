@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 TICK = timedelta(microseconds=1)
 
 _EPOCH = datetime(1970, 1, 1)
+_HEADROOM = timedelta(days=1)
 
 
 def _column(value: Column | str) -> Column:
@@ -50,14 +51,22 @@ def next_slot(at: Column | str, width: timedelta, origin: datetime = _EPOCH) ->
     return time_slot(at, width, origin + TICK) + 1
 
 
+def slot_start(slot: Column | str, width: timedelta) -> Column:
+    """The time at which a :func:`time_slot` begins."""
+    return moment(_EPOCH) + F.lit(width) * _column(slot)
+
+
 def to_instant(at: Column | str) -> Column:
-    """Read a shop time as UTC. Watermarks accept only timestamps with a zone."""
-    return F.timestamp_micros(_ticks_since(_EPOCH, at))
+    """A shop time as a watermark needs it: with a zone, and after 1970 however early it is.
+
+    All times are moved on by the same span, so only their order and distances mean anything.
+    """
+    return F.timestamp_micros(_ticks_since(datetime.min, _column(at) + F.lit(_HEADROOM)))
 
 
 def to_shop_time(instant: Column | str) -> Column:
     """The inverse of :func:`to_instant`."""
-    return moment(_EPOCH) + F.lit(TICK) * F.unix_micros(instant)
+    return moment(datetime.min) + F.lit(TICK) * F.unix_micros(instant) - F.lit(_HEADROOM)
 
 
 def _ticks_since(origin: datetime, at: Column | str) -> Column:

@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 
 from tillback.functions.addresses import is_mailable, normal_address
 from tillback.functions.rules import in_shops, is_idle, is_recent, scope_number
-from tillback.operators.carts import carts_non_empty
-from tillback.operators.products import product_lists
+from tillback.operators.carts import cart_products, carts_non_empty
 from tillback.operators.relational import distinct_keys, last_per_key, lookup_join
 from tillback.operators.send_log import reminded_carts
-from tillback.settings import CART_CAMPAIGN, IDLE_HOURS, LOOKBACK_DAYS, Scope, Settings
+from tillback.settings import CART_CAMPAIGN, IDLE_HOURS, LINK_FIELDS, LOOKBACK_DAYS, Scope, Settings
 from tillback.sources.tables import ShopTables
 
 # A customer's best cart is the one changed last; the higher id wins a tie.
@@ -23,7 +22,7 @@ CART_PRIORITY = ("date_upd", "id_cart")
 CONTACT_COLUMNS = ("firstname", "lastname", "email")
 RECIPIENT_COLUMNS = ("id_cart", "id_lang", "id_customer", "id_shop", *CONTACT_COLUMNS)
 
-_ABOUT_CARTS = ("cart", "shop_order", "log_email", "cart_product")
+ABOUT_CARTS = ("cart", "shop_order", "log_email", "cart_product")
 
 
 def carts_recent(cart: DataFrame, now: datetime, days: int = LOOKBACK_DAYS) -> DataFrame:
@@ -84,7 +83,7 @@ def candidates_only(tables: ShopTables, now: datetime, settings: Settings) -> Sh
     recent = carts_recent(tables.cart, now, settings.lookback_days)
     carts = shop_scope(carts_idle(recent, now, settings.idle_hours), settings.shop_ids)
     relevant = F.col("id_cart") >= carts.selectExpr("min(id_cart)").scalar()
-    return tables.replacing(cart=carts).filtering(_ABOUT_CARTS, relevant)
+    return tables.replacing(cart=carts).filtering(ABOUT_CARTS, relevant)
 
 
 def open_carts(carts: DataFrame, tables: ShopTables) -> DataFrame:
@@ -109,15 +108,24 @@ def abandoned_carts(tables: ShopTables, now: datetime, settings: Settings) -> Da
 
 
 def recipients(tables: ShopTables, now: datetime, settings: Settings) -> DataFrame:
-    """The abandoned carts that a run really mails, with their ``products``.
+    """The abandoned carts that a run really mails.
 
     A pick without products is skipped, and the customer's other carts do not move up for it.
     """
+    return recipients_of(picked_lines(tables, now, settings), tables.shop_customer)
+
+
+def picked_lines(tables: ShopTables, now: datetime, settings: Settings) -> DataFrame:
+    """The lines of each customer's best open cart, with what a message shows of their products."""
     tables = candidates_only(tables, now, settings)
-    picks = _picks(tables, settings)
-    lines = lookup_join(tables.cart_product, picks, "id_cart")
-    listed = product_lists(lines, tables.product, picks.columns)
-    return cart_customers(listed, tables.shop_customer).select(*RECIPIENT_COLUMNS, "products")
+    shown = tables.product.select("name", *LINK_FIELDS)
+    return cart_products(_picks(tables, settings), tables.cart_product.drop("quantity"), shown)
+
+
+def recipients_of(lines: DataFrame, customer: DataFrame) -> DataFrame:
+    """The carts that have :func:`picked_lines` and a known customer, with contact details."""
+    carts = lines.select("id_cart", "id_lang", "id_customer", "id_shop").distinct()
+    return recipient_columns(cart_customers(carts, customer))
 
 
 def pending_count(tables: ShopTables, now: datetime, settings: Settings) -> DataFrame:

@@ -21,6 +21,7 @@ from tillback.functions.templates import (
     value_map,
 )
 from tillback.operators.audience import cart_customers
+from tillback.operators.products import html_escape, product_lists
 from tillback.operators.relational import lookup_join
 from tillback.operators.send_log import campaign_messages
 from tillback.session import shuffle_partitions
@@ -51,10 +52,11 @@ def template_lookup(
     """
     content = F.struct(*(name for name in template.columns if name != "variant"))
     own = template.select("iso_code", "variant", content.alias("own"))
-    spare = template.where(F.col("iso_code") == fallback).select("variant", content.alias("spare"))
+    by_variant = F.map_from_entries(F.collect_set(F.struct("variant", content)))
+    spares = template.where(F.col("iso_code") == fallback).agg(by_variant).scalar()
     spoken = rows.join(language.select("id_lang", "iso_code"), "id_lang", "left")
     with_own = spoken.join(own, ["iso_code", "variant"], "left")
-    chosen = with_own.join(spare, "variant", "left").selectExpr(
+    chosen = with_own.withColumn("spare", F.try_element_at(spares, "variant")).selectExpr(
         *rows.columns, "own IS NULL AS fell_back", "coalesce(own, spare) AS chosen"
     )
     return chosen.selectExpr(*rows.columns, "fell_back", "chosen.*")
@@ -120,10 +122,16 @@ def message_render(rows: DataFrame, tables: ShopTables, settings: Settings) -> D
 
 
 def compose_messages(
-    recipients: DataFrame, vouchers: DataFrame | None, tables: ShopTables, settings: Settings
+    recipients: DataFrame,
+    lines: DataFrame,
+    vouchers: DataFrame | None,
+    tables: ShopTables,
+    settings: Settings,
 ) -> DataFrame:
-    """The finished message of each recipient, with the cart's products and the voucher's code."""
-    return message_render(message_envelope(route_variant(recipients, vouchers)), tables, settings)
+    """The finished message of each recipient, with the cart's lines and the voucher's code."""
+    addressed = message_envelope(route_variant(recipients, vouchers))
+    listed = product_lists(html_escape(lines)).join(addressed, "id_cart")
+    return message_render(listed, tables, settings)
 
 
 def render_logged_messages(tables: ShopTables, settings: Settings, valid_days: int) -> DataFrame:

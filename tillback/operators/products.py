@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,20 +18,17 @@ def html_escape(product: DataFrame) -> DataFrame:
     return special.withColumn("name_all", name_entities(F.col("name_special")))
 
 
-def product_lists(
-    lines: DataFrame, product: DataFrame, cart_columns: Sequence[str] = ("id_cart",)
-) -> DataFrame:
-    """One row per non-empty cart with ``products``, an array of its lines in display order.
+def product_lists(lines: DataFrame) -> DataFrame:
+    """One row per cart with ``products``, an array of its escaped lines in display order.
 
-    A message shows a whole cart, so a cart's lines have to meet in one row. Names are escaped
-    once per product rather than once per line.
+    A message shows a whole cart, so a cart's lines have to meet in one row. The result is
+    partitioned by cart, so a join on ``id_cart`` does not move the arrays.
     """
-    shown = html_escape(product).select(*LINK_FIELDS, "name_special", "name_all")
-    line = F.struct(F.expr("line_no IS NULL AS unnumbered"), "line_no", *shown.columns)
+    shown = ("line_no", *LINK_FIELDS, "name_special", "name_all")
+    line = F.struct(F.expr("line_no IS NULL AS unnumbered"), *shown)
     in_order = F.sort_array(F.collect_list(line)).alias("products")
     # Partial lists would be no smaller than their lines, so none are built before the shuffle.
-    by_cart = lookup_join(lines, shown, "id_product").repartition("id_cart")
-    return by_cart.groupBy(*cart_columns).agg(in_order)
+    return lines.repartition("id_cart").groupBy("id_cart").agg(in_order)
 
 
 def product_links(lines: DataFrame, shop: DataFrame, links: LinkPatterns) -> DataFrame:
@@ -46,7 +41,8 @@ def product_links(lines: DataFrame, shop: DataFrame, links: LinkPatterns) -> Dat
 
 def cart_product_block(carts: DataFrame, tables: ShopTables, links: LinkPatterns) -> DataFrame:
     """Each non-empty cart of a known shop as one HTML table of linked images and names."""
-    listed = product_lists(tables.cart_product, tables.product).join(carts, "id_cart")
+    lines = lookup_join(tables.cart_product, html_escape(tables.product), "id_product")
+    listed = product_lists(lines).join(carts, "id_cart")
     return listed.join(tables.shop, "id_shop").select(
         "id_cart",
         F.expr("CAST(size(products) AS BIGINT) AS line_count"),

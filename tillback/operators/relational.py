@@ -6,7 +6,7 @@ import json
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillback.session import shuffle_partitions, splits_hot_keys
@@ -69,6 +69,22 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return rows.groupBy(*keys).agg(last).select(*keys, "last.*")
 
 
+def within_ids(rows: DataFrame, key: str) -> Column:
+    """A condition that holds for every non-null id of the rows, and that scans can skip files by.
+
+    The ids are grouped on a logarithmic scale, of which a few hundred steps cover any id, and each
+    run of occupied steps gives an exact range. One old id therefore does not widen it to all.
+    """
+    ids = rows.selectExpr(f"`{key}` AS id").where("id IS NOT NULL")
+    step = F.expr("coalesce(floor(8 * log2(id)), -2)")
+    ranges, last_step = [], None
+    for number, low, high in sorted(ids.groupBy(step).agg(F.min("id"), F.max("id")).collect()):
+        ranges.append((ranges.pop()[0] if number - 1 == last_step else low, high))
+        last_step = number
+    tests = (f"`{key}` >= {low}L AND `{key}` <= {high}L" for low, high in ranges)
+    return F.expr(" OR ".join(tests) or "false")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name. A column that one of them lacks is null there."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

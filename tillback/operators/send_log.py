@@ -29,14 +29,15 @@ def log_window(
     days: int = REPORT_DAYS,
     types: Sequence[int] = (CART_CAMPAIGN,),
 ) -> DataFrame:
-    """Log rows of the given types since midnight ``days`` days ago, with no upper limit.
+    """Log rows of the given types since midnight ``days`` days ago, with no upper limit."""
+    return log_since(log, midnight(now, -days)).where(F.col("id_email_type").isin(*types))
 
-    Of a stored log, which is partitioned by ``log_date``, only those days are read.
-    """
-    start = midnight(now, -days)
+
+def log_since(log: DataFrame, start: datetime) -> DataFrame:
+    """Log rows from a time on. Of a log partitioned by ``log_date``, only those days are read."""
     if "log_date" in log.columns:
         log = log.where(F.col("log_date") >= start.date())
-    return log.where((F.col("date_add") >= moment(start)) & F.col("id_email_type").isin(*types))
+    return log.where(F.col("date_add") >= moment(start))
 
 
 def log_rows(messages: DataFrame, now: datetime, email_type: int = CART_CAMPAIGN) -> DataFrame:

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from tillback.functions.rules import or_zero
 from tillback.functions.times import moment
-from tillback.operators.audience import recipients
+from tillback.operators.audience import picked_lines, recipients_of
+from tillback.operators.delivery import without_blocked
 from tillback.operators.messages import compose_messages
 from tillback.operators.numbering import highest_id, lined_up, with_place
 from tillback.operators.relational import union_all
@@ -25,15 +26,24 @@ from tillback.operators.vouchers import (
     name_by_language,
     voucher_id_sources,
     voucher_rows,
+    voucher_validity,
     with_offer,
 )
-from tillback.plans.send_log import LOG, log_append, mailing_history
-from tillback.plans.voucher_table import DELETED, ISSUED, stage_purge, voucher_history
+from tillback.plans.delivery import BLOCKLIST
+from tillback.plans.send_log import LOG, check_log_ids, log_append, mailing_history
+from tillback.plans.voucher_table import (
+    DELETED,
+    ISSUED,
+    check_mailed_vouchers,
+    stage_purge,
+    voucher_history,
+)
 from tillback.settings import Settings
 from tillback.sources.scratch import workspace
 from tillback.sources.store import Draft, Store
 from tillback.sources.tables import ShopTables
 
+PICKED_LINES = "recipient_lines"
 RECIPIENTS = "recipients"
 OUTBOX = "outbox"
 
@@ -44,6 +54,11 @@ def _log_step(step: str) -> None:
     logger.info("the %s step has finished", step)
 
 
+def run_job(run_id: str) -> str:
+    """The name under which a store records that a run has finished."""
+    return f"run {run_id}"
+
+
 def daily_run(
     tables: ShopTables,
     store: Store,
@@ -56,20 +71,25 @@ def daily_run(
 
     Started again under the same id, time and settings, a stopped run continues after its last
     finished step. Returns False, having done nothing, if a run of this id has finished before.
+    Raises ``IdClash`` before any write if the shop has reused an id that an earlier run gave out.
     ``after_step`` is told of ``recipients``, ``vouchers``, ``messages``, ``log`` and ``purge``.
     """
     if not run_id:
         raise ValueError("a run needs an id")
-    job, now = f"run {run_id}", now.replace(microsecond=0)
+    job, now = run_job(run_id), now.replace(microsecond=0)
     draft = store.draft(resume_key=repr((run_id, now, settings)))
     if draft.base.finished(job):
         return False
-    if settings.enabled:
-        with workspace(store.spark):
+    if draft.base.has(ISSUED):
+        check_mailed_vouchers(draft.base, tables.cart_rule)
+    for logged in draft.base.read_existing(LOG):
+        check_log_ids(logged, tables.log_email)
+    with workspace(store.spark):
+        if settings.enabled:
             stage_campaign(draft, tables, run_id, now, settings, after_step)
-    if settings.purge_enabled:
-        stage_purge(draft, tables.cart_rule, run_id, now, settings.code_prefix)
-        after_step("purge")
+        if settings.purge_enabled:
+            stage_purge(draft, tables.cart_rule, run_id, now, settings.code_prefix)
+            after_step("purge")
     draft.commit(job)
     return True
 
@@ -85,8 +105,13 @@ def stage_campaign(
     """Write a campaign's vouchers, messages and log rows for all scopes into a draft."""
     tables = tables.replacing(log_email=mailing_history(draft.base, tables.log_email))
 
+    if not draft.holds(PICKED_LINES):
+        draft.replace(PICKED_LINES, picked_lines(tables, now, settings))
+    lines = draft.written(PICKED_LINES)
     if not draft.holds(RECIPIENTS):
-        offered = with_offer(recipients(tables, now, settings), settings.scopes)
+        offered = with_offer(recipients_of(lines, tables.shop_customer), settings.scopes)
+        for blocklist in draft.base.read_existing(BLOCKLIST):
+            offered = without_blocked(offered, blocklist)
         # With the offers first, one numbering leaves no gaps in either log or voucher ids.
         order = [F.col("reduction_percent").isNull(), "id_cart"]
         draft.replace(RECIPIENTS, lined_up(offered, order))
@@ -103,7 +128,8 @@ def stage_campaign(
     if not draft.holds(OUTBOX):
         log_id = highest_id([tables.log_email], "id_log_email") + F.col("place")
         numbered = chosen.withColumn("id_log_email", log_id)
-        outbox_write(draft, compose_messages(numbered, vouchers, tables, settings), run_id, now)
+        messages = compose_messages(numbered, lines, vouchers, tables, settings)
+        outbox_write(draft, messages, run_id, now)
     after_step("messages")
 
     if not draft.holds(LOG):
@@ -112,13 +138,18 @@ def stage_campaign(
 
 
 def outbox_write(draft: Draft, messages: DataFrame, run_id: str, now: datetime) -> DataFrame:
-    """Add finished messages to the outbox, from which a mailer sends them."""
-    rows = messages.select(
+    """Add finished messages to the outbox, from which a mailer sends them.
+
+    Each carries the ``offer`` that it makes, so that no reader has to join its long bodies.
+    """
+    offer = F.struct("code", "reduction_percent", "date_from", "date_to")
+    rows = voucher_validity(messages, now, F.col("valid_days")).select(
         "id_log_email",
         "id_cart",
         "id_customer",
         "id_shop",
         or_zero("id_cart_rule"),
+        F.when(F.col("code").isNotNull(), offer).alias("offer"),
         "variant",
         "iso_code",
         "to_email",

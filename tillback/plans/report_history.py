@@ -1,4 +1,8 @@
-"""A stored history of the daily conversion report that is kept current by upserts."""
+"""A stored history of the daily conversion report that is kept current by upserts.
+
+Beside it lie two ledgers, partitioned by day: how often each voucher was mailed, and how often it
+was used on each order. A refresh appends their changes, and moves the report by just their effect.
+"""
 
 from __future__ import annotations
 
@@ -7,22 +11,21 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillback.functions.rules import surely
-from tillback.functions.times import day_of, moment
-from tillback.operators.conversion import (
-    MEASURES,
-    REPORT_KEY,
-    daily_conversion,
-    daily_sent,
-    daily_used,
-    use_counts,
-)
-from tillback.operators.relational import lookup_join, union_all
-from tillback.sources.scratch import materialize
-from tillback.sources.store import Store
+from tillback.functions.times import day_of, midnight, moment
+from tillback.operators.conversion import MEASURES, REPORT_KEY, conversion_rate
+from tillback.operators.relational import lookup_join, union_all, within_ids
+from tillback.operators.send_log import log_since
+from tillback.sources.scratch import materialize, workspace
+from tillback.sources.store import Draft, Store
 from tillback.sources.tables import ShopTables
 
 HISTORY = "conversion_history"
+SENDS = "conversion_history_sends"
+USES = "conversion_history_uses"
+
+_SEND_KEY = ["id_cart_rule", *REPORT_KEY]
+_USE_KEY = ["id_cart_rule", "id_order"]
+_ORDER = ("id_order", "valid", "date_add")
 
 
 def refresh_history(
@@ -30,27 +33,16 @@ def refresh_history(
 ) -> None:
     """Upsert the send days that the messages and orders from ``since`` on have changed.
 
-    Undated orders always count as new. The days concerned are counted afresh rather than added
-    to, so refreshes can overlap or be repeated. The first refresh stores every day.
+    Undated orders always count as new. What the ledgers already hold is not counted again, so
+    refreshes can overlap or be repeated. The first, or one without ``since``, counts everything.
     """
     draft = store.draft()
-    log = tables.log_email
-    if since is not None and draft.base.has(HISTORY):
-        dated = log.withColumn("date_stat", day_of("date_add"))
-        log = lookup_join(dated, materialize(_touched_days(tables, since)), REPORT_KEY)
-    report = daily_conversion(log, use_counts(tables.order_cart_rule, tables.shop_order))
-    this_refresh = F.lit(refresh_id)
-    added_by = this_refresh
-    if draft.base.has(HISTORY):
-        stored = draft.base.read(HISTORY).selectExpr(
-            *REPORT_KEY, "struct(nb, nb_used) AS before", "added_by"
-        )
-        report = report.join(stored, REPORT_KEY, "left").where("NOT before <=> struct(nb, nb_used)")
-        added_by = F.coalesce("added_by", this_refresh)
-    changed = report.select(
-        *REPORT_KEY, *MEASURES, added_by.alias("added_by"), this_refresh.alias("changed_by")
-    )
-    draft.upsert(HISTORY, changed, REPORT_KEY)
+    with workspace(store.spark):
+        if since is None or not draft.base.has(SENDS):
+            counts = _count_all(draft, tables)
+        else:
+            counts = _count_since(draft, tables, since)
+        _upsert_changed(draft, conversion_rate(counts), refresh_id)
     draft.commit()
 
 
@@ -64,9 +56,76 @@ def refresh_outcome(store: Store, refresh_id: str) -> DataFrame:
     return store.read(HISTORY).select(*REPORT_KEY, *MEASURES, outcome.alias("outcome"))
 
 
-def _touched_days(tables: ShopTables, since: datetime) -> DataFrame:
-    """Send days with new messages, or whose vouchers were used on new orders."""
-    is_new = ~surely(F.col("date_add") < moment(since))
-    new_uses = use_counts(tables.order_cart_rule, tables.shop_order.where(is_new))
-    sent = daily_sent(tables.log_email.where(F.col("date_add") >= moment(since)))
-    return union_all([sent, daily_used(tables.log_email, new_uses)]).select(*REPORT_KEY).distinct()
+def _count_all(draft: Draft, tables: ShopTables) -> DataFrame:
+    def ledger(name: str, rows: DataFrame, day: str) -> DataFrame:
+        return draft.replace(name, rows.hint("rebalance", day), [day])
+
+    sends = ledger(SENDS, _sends(tables.log_email), "date_stat")
+    uses = _uses(tables.order_cart_rule, tables.shop_order.where("valid"))
+    return _daily(sends, ledger(USES, uses, "ordered_on"))
+
+
+def _count_since(draft: Draft, tables: ShopTables, since: datetime) -> DataFrame:
+    """Count the days from ``since`` on afresh, and add the new uses to the earlier days."""
+    stored, is_recent = draft.base, F.col("date_stat") >= since.date()
+    placed, day = F.col("date_add"), F.col("ordered_on")
+    orders = tables.shop_order.where(placed.isNull() | (placed >= moment(since)))
+    orders = materialize(orders.select(*_ORDER))
+    uses = _uses(tables.order_cart_rule.where(within_ids(orders, "id_order")), orders)
+    booked = stored.read(USES, day.isNull() | (day >= since.date()))
+    gained = draft.append(USES, _changes(uses, booked, _USE_KEY, "uses"), ["ordered_on"])
+
+    sends = materialize(_sends(log_since(tables.log_email, midnight(since))))
+    new_sends = _changes(sends, stored.read(SENDS, is_recent), _SEND_KEY, "nb")
+    draft.append(SENDS, new_sends, ["date_stat"])
+    recent = _daily(sends, stored.read(USES, within_ids(sends, "id_cart_rule")).union(gained))
+
+    concerned = stored.read(SENDS, ~is_recent & within_ids(gained, "id_cart_rule"))
+    raised = union_all([stored.read(HISTORY, ~is_recent), _daily(concerned, gained).drop("nb")])
+    earlier = raised.groupBy(*REPORT_KEY).agg(F.expr("sum(nb)"), F.expr("sum(nb_used)"))
+    return recent.union(earlier)
+
+
+def _sends(log: DataFrame) -> DataFrame:
+    dated = log.withColumn("date_stat", day_of("date_add"))
+    return dated.groupBy(*_SEND_KEY).agg(F.expr("count(*) AS nb"))
+
+
+def _uses(order_cart_rule: DataFrame, orders: DataFrame) -> DataFrame:
+    """Uses per voucher and order: 0 if it is not valid, which takes back an earlier count."""
+    links = order_cart_rule.where("id_cart_rule > 0")
+    judged = lookup_join(links, orders.select(*_ORDER), "id_order")
+    dated = judged.withColumn("ordered_on", day_of("date_add"))
+    return dated.groupBy(*_USE_KEY, "ordered_on").agg(F.expr("count_if(valid) AS uses"))
+
+
+def _changes(counted: DataFrame, ledger: DataFrame, key: list[str], count: str) -> DataFrame:
+    """What must be added to a ledger for it to sum to the counts."""
+    booked = ledger.groupBy(*key).agg(F.sum(count).alias("booked"))
+    missing = F.expr(f"{count} - coalesce(booked, 0)")
+    changes = counted.join(booked, key, "left").withColumn(count, missing)
+    return changes.where(f"{count} != 0").select(*counted.columns)
+
+
+def _daily(sends: DataFrame, uses: DataFrame) -> DataFrame:
+    totals = uses.groupBy("id_cart_rule").agg(F.expr("sum(uses) AS uses"))
+    return (
+        sends.join(totals, "id_cart_rule", "left")
+        .groupBy(*REPORT_KEY)
+        .agg(F.expr("sum(nb) AS nb"), F.expr("coalesce(sum(nb * uses), 0) AS nb_used"))
+    )
+
+
+def _upsert_changed(draft: Draft, report: DataFrame, refresh_id: str) -> None:
+    this_refresh = F.lit(refresh_id)
+    added_by = this_refresh
+    if draft.base.has(HISTORY):
+        stored = draft.base.read(HISTORY).selectExpr(
+            *REPORT_KEY, "struct(nb, nb_used) AS before", "added_by"
+        )
+        report = report.join(stored, REPORT_KEY, "left").where("NOT before <=> struct(nb, nb_used)")
+        added_by = F.coalesce("added_by", this_refresh)
+    changed = report.select(
+        *REPORT_KEY, *MEASURES, added_by.alias("added_by"), this_refresh.alias("changed_by")
+    )
+    draft.upsert(HISTORY, changed, REPORT_KEY)

@@ -14,16 +14,19 @@ from tillback.operators.send_log import campaign_messages, reminded_carts
 from tillback.settings import CART_CAMPAIGN
 from tillback.sources.schemas import SCHEMAS
 from tillback.sources.store import Draft, Store, Version
-from tillback.sources.tables import InvalidTable, check_columns
+from tillback.sources.tables import InvalidTable, check_columns, check_same_rows
 
 LOG = "log_email"
 ARCHIVE = "log_email_archive"
 ARCHIVED_IDS = "log_email_archived_ids"
 SUPPRESSION = "mailed_carts"
+SUPPRESSED_CARTS = "suppressed_carts"
 MAILED_FILTER = "mailed_carts_filter"
 
 _SCHEMA = SCHEMAS["log_email"]
 _BY_DAY = ["log_date"]
+# Log rows with the same id are the same message only if they agree in these.
+_MESSAGE = ("id_email_type", "id_cart", "date_add")
 
 
 def log_append(draft: Draft, rows: DataFrame, run_id: str) -> DataFrame:
@@ -101,6 +104,12 @@ def store_mailed_filter(store: Store, exported: DataFrame) -> None:
     draft.commit()
 
 
+def check_log_ids(logged: DataFrame, exported: DataFrame) -> None:
+    """Fail if the shop's log has one of these rows' ids for another message."""
+    nearby = exported.where(F.col("id_log_email") >= logged.agg(F.min("id_log_email")).scalar())
+    check_same_rows("log_email", logged, nearby, "id_log_email", _MESSAGE)
+
+
 def current_log(version: Version, exported: DataFrame) -> DataFrame:
     """The exported and the stored log rows together, each message once. For reports.
 
@@ -109,15 +118,16 @@ def current_log(version: Version, exported: DataFrame) -> DataFrame:
     if not version.has(LOG):
         return exported
     stored = union_all(version.read_existing(LOG, ARCHIVE)).drop("run_id")
-    others = _dated(exported).join(stored, ["id_log_email", "log_date"], "left_anti")
-    return stored.unionByName(others)
+    message, key = F.struct(*_MESSAGE), ["id_log_email", "log_date", "message"]
+    ours, shops = (rows.withColumn("message", message) for rows in (stored, _dated(exported)))
+    return stored.unionByName(shops.join(ours, key, "left_anti").drop("message"))
 
 
 def mailing_history(version: Version, exported: DataFrame) -> DataFrame:
-    """Rows that between them name every mailed cart and the highest ids ever logged. For runs."""
+    """Rows that between them name every mailed or suppressed cart and the highest ids logged."""
     listed = [
         carts.select("id_cart", F.lit(CART_CAMPAIGN).alias("id_email_type"))
-        for carts in version.read_existing(SUPPRESSION)
+        for carts in version.read_existing(SUPPRESSION, SUPPRESSED_CARTS)
     ]
     history = union_all([exported, *version.read_existing(LOG, ARCHIVED_IDS), *listed])
     return history.select("id_log_email", "id_email_type", "id_cart_rule", "id_cart")

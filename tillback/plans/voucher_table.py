@@ -7,7 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillback.operators.relational import union_all
+from tillback.functions.times import moment
+from tillback.operators.relational import union_all, within_ids
 from tillback.operators.vouchers import (
     VOUCHER_COLUMNS,
     judge_vouchers,
@@ -15,27 +16,66 @@ from tillback.operators.vouchers import (
     vouchers_expired,
 )
 from tillback.settings import CODE_PREFIX
+from tillback.sources.scratch import materialize, workspace
 from tillback.sources.store import Draft, Store, Version
+from tillback.sources.tables import check_same_rows
 
 VOUCHERS = "cart_rule"
 ISSUED = "cart_rule_issued"
 DELETED = "cart_rule_deleted"
 QUARANTINE = "cart_rule_quarantine"
+# One row: when the last purge ran, and the highest id issued by then.
+LAST_PURGE = "cart_rule_last_purge"
 
 
-def current_vouchers(version: Version, *newer: DataFrame) -> DataFrame:
-    """The ``newer``, the stored and the issued vouchers, each once, less those purged so far.
+def current_vouchers(version: Version, exported: DataFrame) -> DataFrame:
+    """The exported, the stored and the issued vouchers, each once, less those purged so far.
 
     An export may list vouchers that earlier runs purged or never saw. Where the shop has edited
-    one, for example to extend it, the export's row counts.
+    one, for example to extend it, the export's row counts. The layers meet in one aggregate. Of the
+    issued vouchers only those since the last purge are read, and of the purged ones only those
+    whose ids the export can hold.
     """
-    seen = [rows.select("id_cart_rule") for rows in version.read_existing(DELETED)]
-    parts = []
-    for layer in (*newer, *version.read_existing(VOUCHERS, ISSUED)):
-        unseen = layer.join(union_all(seen), "id_cart_rule", "left_anti") if seen else layer
-        parts.append(unseen.select(*VOUCHER_COLUMNS))
-        seen.append(layer.select("id_cart_rule"))
-    return union_all(parts)
+    issued = version.read_existing(ISSUED)
+    for last in version.read_existing(LAST_PURGE):
+        issued = [rows.where(rows.id_cart_rule > last.first().id_cart_rule) for rows in issued]
+    layers = [exported, *version.read_existing(VOUCHERS), *issued]
+    if len(layers) == 1:
+        return exported.select(*VOUCHER_COLUMNS)
+    rows = [
+        layer.selectExpr("id_cart_rule", f"struct({rank} rank, {', '.join(VOUCHER_COLUMNS)}) row")
+        for rank, layer in enumerate(layers)
+    ]
+    purged = exported.limit(0)
+    if version.has(DELETED):
+        purged = version.read(DELETED, within_ids(exported, "id_cart_rule"))
+    rows.append(purged.selectExpr("id_cart_rule", "code AS purged_code"))
+    resolved = (
+        union_all(rows)
+        .groupBy("id_cart_rule")
+        .agg(F.expr("min(row) AS row"), F.expr("max(purged_code) AS purged_code"))
+        .where("row IS NOT NULL AND (row.code = purged_code) IS NOT TRUE")
+    )
+    return materialize(resolved.select("row.*").drop("rank"))
+
+
+def check_voucher_ids(ours: DataFrame, exported: DataFrame) -> None:
+    """Fail if the shop has one of these vouchers' ids under another code."""
+    nearby = exported.where(F.col("id_cart_rule") >= ours.agg(F.min("id_cart_rule")).scalar())
+    check_same_rows("cart_rule", ours, nearby, "id_cart_rule", ["code"])
+
+
+def check_voucher_codes(ours: DataFrame, exported: DataFrame) -> None:
+    """Fail if the shop has one of these vouchers' codes under another id."""
+    check_same_rows("cart_rule", ours, exported, "code", ["id_cart_rule"])
+
+
+def check_mailed_vouchers(version: Version, exported: DataFrame) -> None:
+    """Fail if a voucher of the shop's would displace one that was mailed and is not yet purged."""
+    for issued in version.read_existing(ISSUED):
+        for last in version.read_existing(LAST_PURGE):
+            issued = issued.where(F.col("date_to") >= last.select("purged_at").scalar())
+        check_voucher_ids(issued, exported)
 
 
 def voucher_history(version: Version, exported: DataFrame) -> DataFrame:
@@ -64,12 +104,17 @@ def voucher_append(store: Store, new: DataFrame) -> None:
 def stage_purge(draft: Draft, exported: DataFrame, run_id: str, now: datetime, prefix: str) -> None:
     """Write the voucher table without the expired vouchers, and a record of those."""
     just_issued = [draft.written(ISSUED)] if draft.holds(ISSUED) else []
-    vouchers = current_vouchers(draft.base, *just_issued, exported)
+    current = current_vouchers(draft.base, exported)
+    vouchers = union_all([current, *just_issued]).select(*VOUCHER_COLUMNS)
     if not draft.holds(DELETED):
         expired = vouchers_expired(vouchers, now, prefix)
         draft.append(DELETED, expired.withColumn("run_id", F.lit(run_id)))
     if not draft.holds(VOUCHERS):
         draft.replace(VOUCHERS, voucher_purge(vouchers, now, prefix))
+    issued = [*just_issued, *draft.base.read_existing(ISSUED)]
+    if issued and not draft.holds(LAST_PURGE):
+        highest = union_all(issued).selectExpr("coalesce(max(id_cart_rule), 0) AS id_cart_rule")
+        draft.replace(LAST_PURGE, highest.withColumn("purged_at", moment(now)))
 
 
 def purge_vouchers(
@@ -77,5 +122,7 @@ def purge_vouchers(
 ) -> None:
     """Purge outside a daily run. The earlier table stays current until the new one is whole."""
     draft = store.draft()
-    stage_purge(draft, exported, f"purge {now}", now, prefix)
+    check_mailed_vouchers(draft.base, exported)
+    with workspace(store.spark):
+        stage_purge(draft, exported, f"purge {now}", now, prefix)
     draft.commit()

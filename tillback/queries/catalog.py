@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame
 from tillback.queries import (
     abandonment,
     audience,
+    delivery,
     learning,
     messages,
+    privacy,
     recovery,
     reports,
     runs,
@@ -29,6 +31,8 @@ _TOPICS = (
     recovery,
     abandonment,
     upkeep,
+    delivery,
+    privacy,
     streams,
     learning,
 )

@@ -17,6 +17,7 @@ from tillback.operators.numbering import assign_ids
 from tillback.operators.relational import flag_matches, union_all
 from tillback.plans import daily_run as plan
 from tillback.plans.daily_run import OUTBOX
+from tillback.plans.run_export import export_run
 from tillback.plans.send_log import LOG
 from tillback.plans.voucher_table import ISSUED, VOUCHERS
 from tillback.queries.defaults import (
@@ -46,6 +47,7 @@ from tillback.queries.messages import (
 )
 from tillback.queries.vouchers import FIRST_CODE, VOUCHERS_EXPIRED_SQL
 from tillback.settings import Settings
+from tillback.sources.scratch import scratch_folder
 from tillback.sources.store import Store
 from tillback.sources.tables import ShopTables
 
@@ -115,11 +117,9 @@ def campaign_plain(
     spark: SparkSession, folder: str, now: datetime = NOW, settings: Settings = PLAIN
 ) -> DataFrame:
     """Run the campaign without vouchers, and return each stored message with its log row."""
-    stored = _single_run(spark, folder, now, settings).latest()
+    outbox = _single_run(spark, folder, now, settings).read(OUTBOX)
     shown = ("id_cart", "id_customer", "to_email", "to_name", "subject", "body_txt", "body_html")
-    logged = stored.read(LOG).select("id_log_email", "id_cart_rule", "date_add")
-    messages = stored.read(OUTBOX).select(*shown, "id_log_email")
-    return messages.join(logged, "id_log_email").select(*shown, *logged.columns)
+    return outbox.selectExpr(*shown, "id_log_email", "id_cart_rule", "sent_at AS date_add")
 
 
 CAMPAIGN_PLAIN_SQL = f"""
@@ -134,13 +134,9 @@ def campaign_voucher(
     spark: SparkSession, folder: str, now: datetime = NOW, settings: Settings = WITH_VOUCHERS
 ) -> DataFrame:
     """Run the campaign with vouchers, and return each stored message with voucher and log id."""
-    stored = _single_run(spark, folder, now, settings).latest()
-    terms = ("id_cart_rule", "code", "reduction_percent", "date_from", "date_to")
-    vouchers = stored.read(ISSUED).select("id_cart", "id_customer", *terms)
-    logged = vouchers.join(stored.read(LOG).select("id_cart_rule", "id_log_email"), "id_cart_rule")
+    outbox = _single_run(spark, folder, now, settings).read(OUTBOX)
     shown = ("to_email", "subject", "body_txt", "body_html", "id_log_email")
-    messages = stored.read(OUTBOX).select(*shown)
-    return messages.join(logged, "id_log_email").select(*vouchers.columns, *shown)
+    return outbox.select("id_cart", "id_customer", "id_cart_rule", "offer.*", *shown)
 
 
 _OFFER_VALUES = {"voucher_num": "code", "amount": "'10'", "days": "'10'"}
@@ -266,3 +262,45 @@ FROM (SELECT * FROM cart c WHERE {eligible(shops="1, 2, 3, 4")}
       QUALIFY row_number() OVER (PARTITION BY id_customer, greatest(id_shop, 2) {BEST_FIRST}) = 1) c
 WHERE {FILLED}
 """
+
+
+def run_changes_export(
+    spark: SparkSession, folder: str, now: datetime = NOW, settings: Settings = WITH_PURGE
+) -> DataFrame:
+    """Make a run and export its vouchers, their names, log rows and deletions for the shop."""
+    tables, store = ShopTables.from_folder(spark, folder), _single_run(spark, folder, now, settings)
+    files = export_run(tables, store, _run_id(now), scratch_folder(spark, "export"))
+    carts = files["log_added"].selectExpr("id_cart_rule", "id_cart AS ref_id")
+    voucher = ("id_cart_rule", "id_customer", "code")
+    terms = ("reduction_percent", "date_from", "date_to")
+    records = {
+        "voucher_added": files["voucher_added"].join(carts, "id_cart_rule"),
+        "name_added": files["name_added"].join(carts, "id_cart_rule"),
+        "log_added": files["log_added"].withColumnRenamed("id_cart", "ref_id"),
+        "voucher_deleted": files["voucher_deleted"].selectExpr("id_cart_rule AS ref_id", *voucher),
+    }
+    listed = union_all(rows.withColumn("effect", F.lit(effect)) for effect, rows in records.items())
+    key = ("effect", "ref_id", "coalesce(id_lang, 0) AS id_lang")
+    log = ("id_log_email", "id_email_type", "date_add")
+    return listed.selectExpr(*key, *voucher, *terms, "name", *log)
+
+
+RUN_CHANGES_EXPORT_SQL = f"""
+WITH picks AS (
+    SELECT id_cart AS ref_id, id_customer, {FIRST_CODE} AS code,
+           {HIGHEST_VOUCHER_ID} + row_number() OVER (ORDER BY id_cart) AS id_cart_rule,
+           {HIGHEST_LOG_ID} + row_number() OVER (ORDER BY id_cart) AS id_log_email
+    FROM {MAILED_PICKS})
+SELECT 'voucher_added' AS effect, ref_id, 0::BIGINT AS id_lang, id_cart_rule, id_customer, code,
+       10::DECIMAL(5, 2) AS reduction_percent, {NOW_SQL} AS date_from,
+       ({NOW_SQL}::DATE + 10)::TIMESTAMP AS date_to FROM picks
+UNION ALL BY NAME
+SELECT 'name_added' AS effect, ref_id, id_lang, id_cart_rule, 'A little off your basket' AS name
+FROM picks JOIN shop_language ON active
+UNION ALL BY NAME
+SELECT 'log_added' AS effect, ref_id, 0 AS id_lang, id_cart_rule, id_customer, id_log_email,
+       1::BIGINT AS id_email_type, {NOW_SQL} AS date_add FROM picks
+UNION ALL BY NAME
+SELECT 'voucher_deleted' AS effect, id_cart_rule AS ref_id, 0 AS id_lang, id_cart_rule,
+       id_customer, code FROM ({VOUCHERS_EXPIRED_SQL})
+"""

@@ -52,7 +52,7 @@ FROM cart_event
 def stream_cart_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """A table of each cart's current state, kept up to date from the change feed."""
     _, replay, store = _rehearsal(spark, folder)
-    replay.run(feed.cart_upsert_job(replay.stream("cart_event"), store, replay.whole_feed()))
+    replay.run(feed.cart_upsert_job(replay.stream("cart_event"), store))
     return store.read(feed.CART_STATE).select(*feed.CART_STATE_COLUMNS)
 
 
@@ -72,7 +72,7 @@ FROM totals LEFT JOIN latest USING (id_cart)
 def stream_shop_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Each shop's cart updates, orders and distinct carts over four hours, for every hour."""
     _, replay, store = _rehearsal(spark, folder)
-    replay.run(feed.shop_activity_job(replay.stream("cart_event"), store, replay.whole_feed()))
+    replay.run(feed.shop_activity_job(replay.stream("cart_event"), store))
     return store.read(feed.ACTIVITY)
 
 
@@ -87,7 +87,7 @@ GROUP BY 1, 2
 def stream_customer_visits(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's visits, which end after four idle hours, and whether they led to an order."""
     _, replay, store = _rehearsal(spark, folder)
-    replay.run(visits.customer_visits_job(replay.stream("cart_event"), store, replay.whole_feed()))
+    replay.run(visits.customer_visits_job(replay.stream("cart_event"), store))
     return visits.stored_visits(store)
 
 
@@ -104,17 +104,6 @@ FROM numbered GROUP BY id_customer, visit
 """
 
 
-def _replay_idle_carts(
-    spark: SparkSession, folder: str, lateness: timedelta | None, close: datetime
-) -> DataFrame:
-    _, replay, store = _rehearsal(spark, folder)
-    if lateness is None:
-        lateness = replay.whole_feed()
-    job = idle_carts.idle_carts_job(replay.stream("cart_event"), store, lateness, close)
-    replay.run(job, before_last=lambda: idle_carts.advance_clock(store, close + lateness))
-    return store.read(idle_carts.IDLE_CARTS)
-
-
 def stream_idle_carts(
     spark: SparkSession,
     folder: str,
@@ -125,11 +114,17 @@ def stream_idle_carts(
 
     Unless a lateness is given it spans the whole feed, so that no change is late in any order.
     """
-    return _replay_idle_carts(spark, folder, lateness, close).drop("emitted_in")
+    _, replay, store = _rehearsal(spark, folder)
+    max_ahead = idle_carts.CLOCK_SKEW
+    if lateness is None:
+        lateness = max_ahead = replay.whole_feed(close)
+    changes = replay.stream("cart_event")
+    job = idle_carts.idle_carts_job(changes, store, lateness, close, max_ahead=max_ahead)
+    replay.run(job, lambda: idle_carts.advance_clock(store, close, lateness))
+    return store.read(idle_carts.IDLE_CARTS).drop("emitted_in")
 
 
-STREAM_IDLE_CARTS_SQL = f"""
-WITH changes AS {_CHANGES},
+_IDLE_CARTS_OF_CHANGES = f"""
 updates AS (
     SELECT *, ts + INTERVAL 4 HOUR AS idle_at FROM changes WHERE kind = 'update'
     QUALIFY row_number() OVER (PARTITION BY id_cart, ts ORDER BY id_event DESC) = 1)
@@ -142,12 +137,30 @@ WHERE date_add >= idle_at::DATE - 7 AND idle_at <= TIMESTAMP '{FEED_CLOSE}'
 QUALIFY row_number() OVER (PARTITION BY id_cart ORDER BY ts) = 1
 """
 
+STREAM_IDLE_CARTS_SQL = f"WITH changes AS {_CHANGES}, {_IDLE_CARTS_OF_CHANGES}"
+
 
 def stream_late_event_cutoff(
-    spark: SparkSession, folder: str, lateness: timedelta = timedelta(hours=1)
+    spark: SparkSession, folder: str, lateness: timedelta = timedelta(hours=1), deliveries: int = 9
 ) -> DataFrame:
-    """Idle carts emitted promptly: changes that arrive after their time has closed are dropped."""
-    return _replay_idle_carts(spark, folder, lateness, FEED_CLOSE)
+    """Idle carts emitted promptly: changes that arrive after their time has closed are dropped.
+
+    Each cart comes out in the delivery in which its time closes. Which carts do, and which changes
+    are dropped and stored, does not depend on the number of deliveries.
+    """
+    tables, store = ShopTables.from_folder(spark, folder), Store.scratch(spark, "stream")
+    replay = Replay(spark, tables, deliveries)
+    job = idle_carts.idle_carts_job(replay.stream("cart_event"), store, lateness, FEED_CLOSE)
+    replay.run(job, lambda: idle_carts.advance_clock(store, FEED_CLOSE, lateness), prompt=True)
+    return store.read(idle_carts.IDLE_CARTS).drop("emitted_in")
+
+
+STREAM_LATE_EVENT_CUTOFF_SQL = f"""
+WITH changes AS (
+    SELECT * FROM {_CHANGES}
+    WHERE ts_logged < ts + INTERVAL 1 HOUR AND ts <= ts_logged + INTERVAL 10 MINUTE),
+{_IDLE_CARTS_OF_CHANGES}
+"""
 
 
 def stream_campaign(

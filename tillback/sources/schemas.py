@@ -111,7 +111,38 @@ SCHEMAS = {
         key=("iso_code", "variant"),
         filled=("subject", "body_html", "body_txt"),
     ),
+    "mail_outbox": TableSchema(
+        dict(
+            id_log_email=ID,
+            id_customer=ID,
+            id_cart=ID,
+            to_email=TEXT,
+            to_name=TEXT,
+            subject=TEXT,
+            body_txt=TEXT,
+            body_html=TEXT,
+            date_add=TIME,
+        ),
+        key=("id_log_email",),
+    ),
+    "mail_delivery": TableSchema(
+        dict(
+            id_report=ID,
+            id_log_email=ID,
+            status=TEXT,
+            ts=TIME,
+            recipient=TEXT,
+            reply_code="int",
+            reply=TEXT,
+        ),
+        filled=("id_report",),
+    ),
+    "privacy_request": TableSchema(
+        dict(id_request=ID, id_customer=ID, kind=TEXT, date_add=TIME),
+        key=("id_request",),
+    ),
 }
 
-# The tables that describe the shop at one moment. The change feed is a stream, not a state.
-SNAPSHOT_TABLES = tuple(name for name in SCHEMAS if name != "cart_event")
+# The tables that describe the shop at one moment. The others are feeds that a run does not need.
+_FEEDS = ("cart_event", "mail_outbox", "mail_delivery", "privacy_request")
+SNAPSHOT_TABLES = tuple(name for name in SCHEMAS if name not in _FEEDS)

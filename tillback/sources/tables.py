@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable
+import re
+from collections.abc import Callable, Collection, Iterable, Sequence
 from functools import cache
+from urllib.parse import unquote, urlsplit
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillback.sources.schemas import SCHEMAS, SNAPSHOT_TABLES
 from tillback.sources.store import Store
@@ -15,6 +20,20 @@ class InvalidTable(ValueError):
     """A table does not match its declared columns, types or keys."""
 
 
+class IdClash(InvalidTable):
+    """The shop uses an id or code for something else than the run that handed it out."""
+
+
+def check_same_rows(
+    name: str, ours: DataFrame, shops: DataFrame, key: str, facts: Sequence[str]
+) -> None:
+    """Raise ``IdClash`` if the shop has a row with one of our keys that differs in the facts."""
+    sides = [rows.select(key, F.struct(*facts).alias("facts")) for rows in (ours, shops)]
+    differing = sides[0].join(sides[1].toDF(key, "other"), key).where("facts != other")
+    if clash := differing.first():
+        raise IdClash(f"the shop uses {name}.{key} {clash[key]} for another {', '.join(facts)}")
+
+
 def table_path(folder: str, name: str, prefix: str = "") -> str:
     """Where a table lies in an export: a Parquet file, or a folder of them."""
     return f"{folder.rstrip('/')}/{prefix}{name}.parquet"
@@ -47,13 +66,43 @@ def check_columns(name: str, found: DataFrame) -> None:
 def check_export(
     spark: SparkSession, folder: str, prefix: str = "", names: Iterable[str] = SNAPSHOT_TABLES
 ) -> None:
-    """Compare the schemas recorded in an export's files with the declared ones.
+    """Compare the schema of every file of an export with the declared one.
 
     A read with a declared schema turns a missing column into nulls, so jobs that write call
-    this first.
+    this first. A table of several files is scanned once for it.
     """
     for name in names:
-        check_columns(name, spark.read.parquet(table_path(folder, name, prefix)))
+        rows = scan_table(spark, folder, name, prefix)
+        files = rows.inputFiles()
+        if not files:
+            raise InvalidTable(f"{name} has no files")
+        _check_files(spark, name, files)
+        if len(files) > 1:
+            # A file with a value in every column lacks none. Only the others are opened singly.
+            counts = F.least(*map(F.count, rows.columns)).alias("fewest")
+            per_file = rows.groupBy(F.col("_metadata.file_path")).agg(counts)
+            whole = {urlsplit(file).path for file, _ in per_file.where("fewest > 0").collect()}
+            for file in files:
+                if urlsplit(file).path not in whole:
+                    _check_files(spark, name, [file])
+
+
+def _check_files(spark: SparkSession, name: str, files: list[str]) -> None:
+    """Check the schema that the executors merge from these files, halving them if they disagree."""
+    try:
+        merged = spark.read.parquet(*map(_literal_path, files), mergeSchema=True)
+    except (AnalysisException, Py4JJavaError):
+        if len(files) == 1:
+            raise
+        _check_files(spark, name, files[::2])
+        _check_files(spark, name, files[1::2])
+    else:
+        check_columns(name, merged)
+
+
+def _literal_path(uri: str) -> str:
+    """A file's URI as Spark's readers take it: not percent-encoded, and not a glob pattern."""
+    return re.sub(r"[][*?{}\\]", r"\\\g<0>", unquote(uri))
 
 
 def _table(name: str) -> property:
@@ -68,8 +117,11 @@ class ShopTables:
     cart_product = _table("cart_product")
     cart_rule = _table("cart_rule")
     log_email = _table("log_email")
+    mail_delivery = _table("mail_delivery")
+    mail_outbox = _table("mail_outbox")
     mail_template = _table("mail_template")
     order_cart_rule = _table("order_cart_rule")
+    privacy_request = _table("privacy_request")
     product = _table("product")
     shop = _table("shop")
     shop_customer = _table("shop_customer")

@@ -8,11 +8,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillback.functions.times import midnight, moment
-from tillback.operators.audience import candidates_only
+from tillback.functions.rules import is_recent
+from tillback.functions.times import moment
+from tillback.operators.audience import ABOUT_CARTS, candidates_only, open_carts
 from tillback.operators.carts import carts_non_empty
-from tillback.operators.relational import union_all
+from tillback.operators.relational import union_all, within_ids
 from tillback.plans.daily_run import stage_campaign
+from tillback.plans.send_log import LOG, mailing_history
 from tillback.settings import Settings
 from tillback.sources.scratch import materialize
 from tillback.sources.store import Draft, Store
@@ -31,29 +33,31 @@ def campaign_job(
 ) -> StreamJob:
     """Add each batch's updated carts to a pending set, and run the campaign on that set.
 
-    A cart stays pending until it ages out, so one that lost a pick or was not idle yet gets a
-    later turn. Empty carts are left out before the pick. A customer can get one message per
-    batch, so trigger the job as often as they may be mailed. ``open_tables`` and ``clock`` are
-    asked anew for every batch.
+    A cart stays pending until it is mailed or ordered or ages out, so one that lost a pick or was
+    not idle yet gets a later turn. Empty carts are left out before the pick. A customer can get
+    one message per batch, so trigger the job as often as they may be mailed. ``open_tables`` and
+    ``clock`` are asked anew for every batch, which reads only the pending carts' ranges of ids.
     """
 
     def run(batch: DataFrame, draft: Draft) -> None:
         tables, now = open_tables(), clock().replace(microsecond=0)
-        seen = [batch.withColumn("seen_at", moment(now)), *draft.base.read_existing(PENDING)]
-        carts = (
-            union_all(seen)
-            .groupBy("id_cart")
-            .agg(F.expr("max(seen_at) AS seen_at"))
-            .join(tables.cart, "id_cart", "left")
-        )
-        # A cart that the export does not have yet ages from when the feed last mentioned it.
-        young = F.coalesce("date_add", "seen_at") >= moment(midnight(now, -settings.lookback_days))
-        pending = draft.replace(PENDING, carts.where(young)).drop("seen_at")
+        recent = is_recent(now, settings.lookback_days)
+        named = batch.withColumn("date_add", F.coalesce("date_add", moment(now)))
+        seen = union_all([named, *draft.base.read_existing(PENDING)]).groupBy("id_cart")
+        seen = materialize(seen.agg(F.expr("max(date_add) AS announced")), store.spark)
+        history = tables.replacing(log_email=mailing_history(draft.base, tables.log_email))
+        nearby = history.filtering(ABOUT_CARTS, within_ids(seen, "id_cart"))
+        carts = seen.join(nearby.cart.where(recent), "id_cart", "left")
+        # A cart that the export does not have yet ages from the creation time that the feed gave.
+        carts = carts.withColumn("date_add", F.coalesce("date_add", "announced")).drop("announced")
+        pending = materialize(open_carts(carts.where(recent), nearby))
         if settings.enabled:
-            due = candidates_only(tables.replacing(cart=pending), now, settings)
+            due = candidates_only(nearby.replacing(cart=pending), now, settings)
             filled = materialize(carts_non_empty(due.cart, due.cart_product, due.product))
             run_id = f"stream {draft.number}"
             stage_campaign(draft, tables.replacing(cart=filled), run_id, now, settings)
+            pending = pending.join(draft.written(LOG), "id_cart", "left_anti")
+        draft.replace(PENDING, pending.select("id_cart", "date_add"))
 
-    updated = feed.where("kind = 'update' AND id_cart IS NOT NULL").select("id_cart")
+    updated = feed.where("kind = 'update' AND id_cart IS NOT NULL").select("id_cart", "date_add")
     return StreamJob("campaign", updated, store, run)

@@ -1,28 +1,31 @@
 """Landing the change feed, and keeping current state and activity figures from it.
 
-A job's ``lateness`` is how far a change may lag behind the newest one seen. Spark drops changes
-that are later than that, and frees the state that no change can reach any more.
+These jobs take a change however late or oddly dated it is. No watermark could promise that, so
+what they must remember lies in stored tables, of which a batch reads only the part it can touch.
+Given a ``lateness``, a job ignores the changes that took so long or longer to reach the feed.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillback.functions.rules import is_usable_change, or_zero, surely
-from tillback.functions.times import day_of, to_instant, to_shop_time
+from tillback.functions.rules import arrived_late, is_usable_change, or_zero, surely
+from tillback.functions.times import day_of, slot_start, time_slot
 from tillback.operators.carts import CART_VALUES
-from tillback.operators.relational import union_all
+from tillback.operators.relational import union_all, within_ids
 from tillback.sources.scratch import materialize
 from tillback.sources.store import Draft, Store
 from tillback.streaming.job import StreamJob
 
 CHANGES = "cart_event"
 QUARANTINE = "cart_event_quarantine"
+SEEN = "cart_event_ids"
 CART_STATE = "cart_state"
 ACTIVITY = "shop_activity"
+ACTIVE_CARTS = "shop_activity_carts"
 
 CART_STATE_COLUMNS = ("id_cart", *CART_VALUES, "date_upd", "updates", "ordered_at")
 
@@ -34,20 +37,17 @@ _STATUS = """
 """
 
 
-def interval_text(length: timedelta) -> str:
-    """A length of time in the form that watermarks and windows take."""
-    return f"{length // timedelta(microseconds=1)} microseconds"
+def usable_changes(feed: DataFrame, lateness: timedelta | None = None) -> DataFrame:
+    """The feed's updates and orders; with a ``lateness``, only those that arrived within it."""
+    changes = feed.where(is_usable_change())
+    return changes if lateness is None else changes.where(~arrived_late(lateness))
 
 
-def timed_changes(feed: DataFrame, lateness: timedelta) -> DataFrame:
-    """The usable changes, with a watermark on their ``event_time``."""
-    changes = feed.where(is_usable_change()).withColumn("event_time", to_instant("ts"))
-    return changes.withWatermark("event_time", interval_text(lateness))
-
-
-def without_copies(changes: DataFrame) -> DataFrame:
-    """Each of the :func:`timed_changes` once, however often it is delivered."""
-    return changes.dropDuplicates(["id_event", "event_time"])
+def first_deliveries(batch: DataFrame, draft: Draft) -> DataFrame:
+    """A batch's changes without copies of each other or of earlier batches'. Notes their ids."""
+    new = materialize(_unseen(batch, draft.base.read_existing(SEEN)), draft.base.store.spark)
+    draft.append(SEEN, new.select("id_event", "logged_on"))
+    return new
 
 
 def feed_ingest_job(
@@ -60,14 +60,7 @@ def feed_ingest_job(
     """
 
     def land(batch: DataFrame, draft: Draft) -> None:
-        dated = batch.withColumn("logged_on", day_of("ts_logged"))
-        new = dated.distinct()
-        if landed := draft.base.read_existing(CHANGES, QUARANTINE):
-            days = dated.agg(F.collect_set("logged_on")).first()[0]
-            stored = union_all(landed).where(F.col("logged_on").isin(days))
-            # Finding the copies first spares a small batch a shuffle of those days' stored ids.
-            copies = stored.join(batch, "id_event", "left_semi")
-            new = new.join(copies, "id_event", "left_anti")
+        new = _unseen(batch, draft.base.read_existing(CHANGES, QUARANTINE))
         late = surely(F.col("ts_logged") > F.col("ts") + F.lit(late_after))
         by_day = new.hint("rebalance", "logged_on")
         judged = materialize(by_day.withColumns({"late": late, "status": F.expr(_STATUS)}))
@@ -77,23 +70,23 @@ def feed_ingest_job(
     return StreamJob("feed_ingest", feed, store, land)
 
 
-def cart_upsert_job(feed: DataFrame, store: Store, lateness: timedelta) -> StreamJob:
+def cart_upsert_job(feed: DataFrame, store: Store, lateness: timedelta | None = None) -> StreamJob:
     """Keep each cart's latest values, number of updates and first order time in a table.
 
     A batch is summed up per cart and merged with the stored rows of just those carts. The table
     keeps the ``id_event`` of the latest update, to settle ties with updates that arrive later.
     """
-    changes = without_copies(timed_changes(feed, lateness)).select(
-        "id_cart",
-        F.when(F.expr("kind = 'update'"), _latest_update(F.col("ts"))).alias("latest"),
-        F.expr("if(kind = 'update', 1L, 0L) AS updates"),
-        F.expr("if(kind = 'order', ts, NULL) AS ordered_at"),
-    )
 
     def upsert(batch: DataFrame, draft: Draft) -> None:
-        states = _merged_states(batch)
+        changes = first_deliveries(batch, draft).select(
+            "id_cart",
+            F.when(F.expr("kind = 'update'"), _latest_update(F.col("ts"))).alias("latest"),
+            F.expr("if(kind = 'update', 1L, 0L) AS updates"),
+            F.expr("if(kind = 'order', ts, NULL) AS ordered_at"),
+        )
+        states = _merged_states(changes)
         if draft.base.has(CART_STATE):
-            states = materialize(states, store.spark)
+            states = materialize(states)
             carts, cart = states.select("id_cart"), F.col("id_cart")
             # The lower bound lets the scan skip the files of older carts.
             touched = (cart >= carts.agg(F.min(cart)).scalar()) & cart.isin(carts)
@@ -103,41 +96,62 @@ def cart_upsert_job(feed: DataFrame, store: Store, lateness: timedelta) -> Strea
         rows = states.select("id_cart", "latest.*", "updates", "ordered_at")
         draft.upsert(CART_STATE, rows.select(*CART_STATE_COLUMNS, "id_event"), ["id_cart"])
 
-    return StreamJob("cart_upsert", changes, store, upsert)
+    return StreamJob("cart_upsert", usable_changes(feed, lateness), store, upsert)
 
 
 def shop_activity_job(
     feed: DataFrame,
     store: Store,
-    lateness: timedelta,
+    lateness: timedelta | None = None,
     length: timedelta = timedelta(hours=4),
     every: timedelta = timedelta(hours=1),
 ) -> StreamJob:
     """Keep each shop's updates, orders and distinct carts per sliding period in a table.
 
-    A cart adds 1 to a period the first time it is seen there. That keeps the count exact and its
-    state spread by cart, where a set per period would pile a large shop up in one task.
+    A cart adds 1 to a period the first time it is seen there. That keeps the count exact and the
+    work spread by cart, where a set per period would pile a large shop up in one task.
     """
-    changes = timed_changes(feed, lateness)
-    period = F.window("event_time", interval_text(length), interval_text(every))
-    kinds = without_copies(changes).select(period, or_zero("id_shop"), "kind")
-    first_seen = changes.select(period, or_zero("id_shop"), "id_cart").dropDuplicates()
-    periods = (
-        kinds.union(first_seen.selectExpr("window", "id_shop", "'cart' AS kind"))
-        .groupBy("window", "id_shop")
-        .agg(
-            F.expr("count_if(kind = 'update') AS updates"),
-            F.expr("count_if(kind = 'order') AS order_count"),
-            F.expr("count_if(kind = 'cart') AS carts"),
-        )
-        .select(to_shop_time("window.start").alias("period_start"), "*")
-        .drop("window")
-    )
-
-    def upsert(changed: DataFrame, draft: Draft) -> None:
-        draft.upsert(ACTIVITY, changed, ["period_start", "id_shop"])
+    key, counts = ["period_start", "id_shop"], ("updates", "order_count", "carts")
+    slots = F.sequence(time_slot(F.col("ts") - F.lit(length), every) + 1, time_slot("ts", every))
 
-    return StreamJob("shop_activity", periods, store, upsert, "update")
+    def add(batch: DataFrame, draft: Draft) -> None:
+        changes = first_deliveries(batch, draft).select(
+            F.explode(slots).alias("slot"), or_zero("id_shop"), "id_cart", "kind"
+        )
+        carts = changes.drop("kind").distinct()
+        if draft.base.has(ACTIVE_CARTS):
+            known = draft.base.read(ACTIVE_CARTS, within_ids(changes, "slot"))
+            carts = carts.join(known, carts.columns, "left_anti")
+        added = (
+            union_all([changes, draft.append(ACTIVE_CARTS, carts)])
+            .groupBy(slot_start("slot", every).alias("period_start"), "id_shop")
+            .agg(
+                F.expr("count_if(kind = 'update') AS updates"),
+                F.expr("count_if(kind = 'order') AS order_count"),
+                F.expr("count_if(kind IS NULL) AS carts"),
+            )
+        )
+        if draft.base.has(ACTIVITY):
+            stored = draft.base.read(ACTIVITY).select(*key, F.struct(*counts).alias("stored"))
+            totals = (f"{name} + coalesce(stored.{name}, 0) AS {name}" for name in counts)
+            added = added.join(stored, key, "left").selectExpr(*key, *totals)
+        draft.upsert(ACTIVITY, added, key)
+
+    if length < every:
+        raise ValueError("periods must be at least as long as the step between them")
+    return StreamJob("shop_activity", usable_changes(feed, lateness), store, add)
+
+
+def _unseen(batch: DataFrame, landed: list[DataFrame]) -> DataFrame:
+    """The batch's distinct rows, with their day ``logged_on``, less those that have landed."""
+    dated = batch.withColumn("logged_on", day_of("ts_logged"))
+    if not landed:
+        return dated.distinct()
+    days = dated.agg(F.collect_set("logged_on")).first()[0]
+    stored = union_all(landed).where(F.col("logged_on").isin(days))
+    # Finding the copies first spares a small batch a shuffle of those days' stored ids.
+    copies = stored.join(batch, "id_event", "left_semi")
+    return dated.distinct().join(copies, "id_event", "left_anti")
 
 
 def _latest_update(time: Column) -> Column:

@@ -8,18 +8,21 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillback.functions.rules import is_usable_change
+from tillback.functions.rules import arrived_late, is_usable_change
 from tillback.functions.times import TICK, day_of, moment, to_instant
 from tillback.operators.carts import CART_VALUES
 from tillback.operators.relational import union_all
 from tillback.settings import IDLE_HOURS, LOOKBACK_DAYS
-from tillback.sources.scratch import materialize_if_any
+from tillback.sources.scratch import materialize
 from tillback.sources.store import Draft, Store
-from tillback.streaming.feed import interval_text
 from tillback.streaming.job import StreamJob
 
 IDLE_CARTS = "idle_carts"
 SETTLED = "settled_carts"
+DROPPED = "idle_carts_dropped_changes"
+
+# How far the shop's clock may run ahead of the feed's.
+CLOCK_SKEW = timedelta(minutes=10)
 
 _CLOCK = "_streams/idle_carts_clock"
 
@@ -31,36 +34,50 @@ def idle_carts_job(
     close: datetime | None = None,
     idle_hours: int = IDLE_HOURS,
     lookback_days: int = LOOKBACK_DAYS,
+    max_ahead: timedelta = CLOCK_SKEW,
 ) -> StreamJob:
     """Append a cart to ``idle_carts`` the first time it goes idle while still recent.
 
     A cart's changes form sessions, which Spark closes in order of time as the watermark passes
-    them; changes that arrive after their own session would have closed are dropped. The first
-    session that holds an order, or that ends in time, settles the cart. Settled carts are
-    remembered until they have aged out by more than the lateness. Nothing goes idle after
+    them. The first session that holds an order, or that ends in time, settles the cart. Settled
+    carts are remembered until they have aged out by more than the lateness. Nothing goes idle after
     ``close``. ``emitted_in`` is the store version that added a row, for readers who follow along.
+
+    Two kinds of change are left out and stored in ``idle_carts_dropped_changes``, judged by their
+    own row and so whatever the batches: ``late`` ones, which took the ``lateness`` or longer to
+    reach the feed, and ``future`` ones, dated over ``max_ahead`` after they reached it. These would
+    move the watermark past changes still to come.
     """
-    idle = timedelta(hours=idle_hours)
+    if lateness <= timedelta(0):
+        raise ValueError("the lateness must be above zero, or every change would be late")
+    idle, feed = timedelta(hours=idle_hours), feed.where(is_usable_change())
     in_time = F.col("idle_at") < _aged_out_at(F.col("date_add"), lookback_days)
     if close is not None:
         in_time &= F.col("idle_at") <= moment(close)
         # Later changes cannot affect the result, and must not drag the watermark past the rest.
         feed = feed.where(F.col("ts") <= moment(close))
-    sessions = _sessions(feed, store, lateness, idle)
-
-    def settle(closed: DataFrame, draft: Draft) -> None:
-        verdicts = (
-            closed.where(F.col("id_cart").isNotNull() & (F.col("ordered") | in_time))
-            .groupBy("id_cart")
-            .agg(F.min(F.struct("idle_at", "ordered", *CART_VALUES)).alias("first"))
-            .select("id_cart", "first.*")
-        )
-        new = materialize_if_any(verdicts, store.spark)
-        if new is None:
+    ahead = F.col("ts") > F.col("ts_logged") + F.lit(max_ahead)
+    reason = F.when(arrived_late(lateness), "late").when(ahead, "future")
+    sessions = _sessions(feed.where(reason.isNull()), store, lateness, idle)
+    deciding = sessions.where(F.col("ordered") | in_time)
+    outputs = [
+        deciding.select("id_cart", F.struct("idle_at", "ordered", *CART_VALUES).alias("session")),
+        feed.withColumn("reason", reason).dropna(subset="reason").selectExpr("struct(*) dropped"),
+    ]
+
+    def settle(batch: DataFrame, draft: Draft) -> None:
+        output = materialize(batch, store.spark)
+        closed, dropped = output.selectExpr("count(session)", "count(dropped)").first()
+        if dropped:
+            changes = output.where("dropped IS NOT NULL").select("dropped.*")
+            draft.upsert(DROPPED, changes.distinct(), ["id_event"])
+        by_cart = output.where("session IS NOT NULL").groupBy("id_cart")
+        new = by_cart.agg(F.expr("min(session) AS first")).select("id_cart", "first.*")
+        if not closed:
             if not draft.base.has(IDLE_CARTS):
-                _emit(draft, verdicts.limit(0))
+                _emit(draft, new.limit(0))
             return
-        reached = new.agg(F.max("idle_at")).scalar()
+        reached = output.agg(F.max("session.idle_at")).scalar()
         remembered = []
         for settled in draft.base.read_existing(SETTLED):
             new = new.join(settled, "id_cart", "left_anti")
@@ -70,12 +87,13 @@ def idle_carts_job(
         remembered.append(new.select("id_cart", forget_at.alias("forget_at")))
         draft.replace(SETTLED, union_all(remembered))
 
-    return StreamJob("idle_carts", sessions, store, settle, waits_for_watermark=True)
+    return StreamJob("idle_carts", union_all(outputs), store, settle, waits_for_watermark=True)
 
 
-def advance_clock(store: Store, now: datetime) -> None:
-    """Tell the job that event time has reached ``now``, so that carts go idle on a quiet feed."""
-    tick = store.spark.range(1, numPartitions=1).select(to_instant(moment(now)).alias("event_time"))
+def advance_clock(store: Store, now: datetime, plus: timedelta = timedelta(0)) -> None:
+    """Tell the job that event time has reached ``now`` ``plus`` a span, even on a quiet feed."""
+    time = to_instant(moment(now) + F.lit(plus)).alias("event_time")
+    tick = store.spark.range(1, numPartitions=1).select(time)
     tick.write.parquet(store.folder.path(f"{_CLOCK}/{uuid4().hex}"))
 
 
@@ -86,7 +104,7 @@ def _sessions(feed: DataFrame, store: Store, lateness: timedelta, idle: timedelt
     # exactly at the idle time starts a new session. An order then must still join, so it is
     # placed a tick early.
     event_time = to_instant(F.when(is_order, F.col("ts") - F.lit(TICK)).otherwise(F.col("ts")))
-    changes = feed.where(is_usable_change()).select(
+    changes = feed.select(
         "id_cart",
         event_time.alias("event_time"),
         is_order.alias("ordered"),
@@ -98,14 +116,18 @@ def _sessions(feed: DataFrame, store: Store, lateness: timedelta, idle: timedelt
     )
     return (
         union_all([changes, clock])
-        .withWatermark("event_time", interval_text(lateness))
-        .groupBy("id_cart", F.session_window("event_time", interval_text(idle - TICK)))
+        .withWatermark("event_time", _interval(lateness))
+        .groupBy("id_cart", F.session_window("event_time", _interval(idle - TICK)))
         .agg(F.expr("max(ordered) AS ordered"), F.expr("max(change) AS last"))
         .select("id_cart", "ordered", "last.*")
         .withColumn("idle_at", F.col("ts") + F.lit(idle))
     )
 
 
+def _interval(length: timedelta) -> str:
+    return f"{length // TICK} microseconds"
+
+
 def _aged_out_at(created: Column, lookback_days: int) -> Column:
     return F.date_add(day_of(created), lookback_days + 1).cast("timestamp_ntz")
 

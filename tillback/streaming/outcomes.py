@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillback.functions.times import day_of, moment
 from tillback.operators.conversion import conversion_rate, use_counts
 from tillback.operators.recovery import with_recovering_order
-from tillback.operators.relational import distinct_keys, lookup_join, union_all
+from tillback.operators.relational import distinct_keys, lookup_join, union_all, within_ids
 from tillback.operators.send_log import campaign_messages
 from tillback.settings import RECOVERY_WINDOW
 from tillback.sources.scratch import materialize
@@ -28,6 +28,8 @@ TALLIES = "voucher_tallies"
 OUTCOMES = "message_outcomes"
 VALID_ORDERS = "valid_orders"
 
+_TALLY_KEY = ["id_cart_rule", "date_stat"]
+
 
 def conversion_report_job(
     log: DataFrame, uses: DataFrame, orders: DataFrame, store: Store, since: datetime | None = None
@@ -35,7 +37,8 @@ def conversion_report_job(
     """Keep sent, used and rate per send day (from ``since`` on), given a fixed table of orders.
 
     A batch adds only its own effect to the report: its messages with all uses so far, and
-    earlier messages with its uses.
+    earlier messages with its uses. Of the orders, and of the tally that is kept per voucher and
+    day, it reads only the ranges of ids that it names.
     """
     messages = campaign_messages(log)
     if since is not None:
@@ -48,19 +51,18 @@ def conversion_report_job(
     )
 
     def update(batch: DataFrame, draft: Draft) -> None:
-        sent = batch.where("id_order IS NULL").groupBy("id_cart_rule", "date_stat")
-        tallies = [sent.agg(F.expr("count(*) AS nb")), use_counts(batch, orders)]
-        new = draft.append(TALLIES, union_all(tallies))
-        earlier = [
-            stored.join(distinct_keys(new, "id_cart_rule"), "id_cart_rule")
-            for stored in draft.base.read_existing(TALLIES)
-        ]
-        effects = [
-            new.where("nb IS NOT NULL"),
-            _pairs(new, union_all([new, *earlier])),
-            *(_pairs(old, new) for old in earlier),
-            *draft.base.read_existing(LIVE_REPORT),
-        ]
+        uses = use_counts(batch, orders.where(within_ids(batch, "id_order")))
+        sent = batch.where("id_order IS NULL").withColumn("nb", F.lit(1))
+        new = materialize(_tallied([sent, uses]), store.spark)
+        vouchers = new.where("id_cart_rule > 0")
+        effects = [new.where("nb IS NOT NULL"), *draft.base.read_existing(LIVE_REPORT)]
+        if draft.base.has(TALLIES):
+            ids = vouchers.select("id_cart_rule")
+            touched = within_ids(ids, "id_cart_rule") & F.col("id_cart_rule").isin(ids)
+            earlier = materialize(draft.base.read(TALLIES, touched))
+            effects.append(_pairs(earlier, vouchers))
+            vouchers = _tallied([vouchers, earlier])
+        effects.append(_pairs(new, draft.upsert(TALLIES, vouchers, _TALLY_KEY)))
         report = (
             union_all(effects)
             .groupBy("date_stat")
@@ -109,6 +111,12 @@ def _about_same_carts(rows: DataFrame, others: DataFrame) -> DataFrame:
     return lookup_join(rows, distinct_keys(others, "id_cart"), "id_cart")
 
 
+def _tallied(counts: list[DataFrame]) -> DataFrame:
+    """One row per voucher and send day with its ``nb``, and one without a day with its ``uses``."""
+    totals = F.expr("sum(nb) AS nb"), F.expr("sum(uses) AS uses")
+    return union_all(counts).groupBy(*_TALLY_KEY).agg(*totals)
+
+
 def _pairs(sent: DataFrame, used: DataFrame) -> DataFrame:
     """The number of pairs of a message and a use of its voucher, from two sets of tallies."""
     uses = used.where("uses > 0").groupBy("id_cart_rule").agg(F.expr("sum(uses) AS uses"))

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import replace
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillback.functions.times import time_slot
+from tillback.functions.rules import is_usable_change
+from tillback.functions.times import moment, time_slot
 from tillback.sources.files import Folder
 from tillback.sources.schemas import SCHEMAS, TIME
 from tillback.sources.scratch import scratch_folder
@@ -48,27 +49,37 @@ class Replay:
         self._names.append(name)
         return stream_table(self._spark, self._folder.path(f"inbox/{name}"), name)
 
-    def whole_feed(self) -> timedelta:
-        """A lateness that spans the whole feed, so that no change is late in any order."""
-        span = self._tables.cart_event.selectExpr("max(ts) - min(ts)").first()[0]
-        return (span or timedelta(0)) + timedelta(days=1)
+    def whole_feed(self, close: datetime) -> timedelta:
+        """A lateness under which no change up to ``close`` is late, in any order of arrival."""
+        changes = self._tables.cart_event.where(is_usable_change() & (F.col("ts") <= moment(close)))
+        span = changes.selectExpr("greatest(max(ts) - min(ts), max(abs(ts_logged - ts)))")
+        return (span.first()[0] or timedelta(0)) + timedelta(days=1)
 
-    def run(self, job: StreamJob, before_last: Callable[[], None] | None = None) -> None:
-        """Deliver period by period. The job stops after each and resumes from its checkpoint.
+    def run(
+        self, job: StreamJob, close: Callable[[], None] | None = None, prompt: bool = False
+    ) -> None:
+        """Deliver period by period. The job is stopped before the last, and resumed for it.
 
-        ``before_last`` is called once everything is delivered, before the job's last start.
+        ``close`` is called once everything is delivered. Unless the replay is to be ``prompt``, a
+        job that waits for its watermark gets an extra batch for that only at the end.
         """
         # Spark never resizes state partitions, and its default of 200 suits few clusters.
         job = replace(job, state_partitions=self._spark.sparkContext.defaultParallelism)
-        for number in range(1, self._deliveries + 1):
-            for name in self._names:
-                self._deliver(name, number)
-            if before_last and number == self._deliveries:
-                before_last()
-            job.catch_up()
+        query = replace(job, waits_for_watermark=job.waits_for_watermark and prompt).start()
+        try:
+            for number in range(1, self._deliveries):
+                self._deliver(number)
+                query.processAllAvailable()
+        finally:
+            query.stop()
+        self._deliver(self._deliveries)
+        if close:
+            close()
+        job.catch_up()
 
-    def _deliver(self, name: str, number: int) -> None:
-        waiting = f"waiting/{name}/delivery={number}"
-        if not self._folder.exists(waiting):
-            self._tables[name].limit(0).write.parquet(self._folder.path(waiting))
-        self._folder.move(waiting, f"inbox/{name}/{number}")
+    def _deliver(self, number: int) -> None:
+        for name in self._names:
+            waiting = f"waiting/{name}/delivery={number}"
+            if not self._folder.exists(waiting):
+                self._tables[name].limit(0).write.parquet(self._folder.path(waiting))
+            self._folder.move(waiting, f"inbox/{name}/{number}")

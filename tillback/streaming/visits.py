@@ -19,7 +19,7 @@ from tillback.operators.relational import lookup_join
 from tillback.settings import IDLE_HOURS
 from tillback.sources.scratch import materialize, materialize_if_any
 from tillback.sources.store import Draft, Store, Version
-from tillback.streaming.feed import timed_changes, without_copies
+from tillback.streaming.feed import first_deliveries, usable_changes
 from tillback.streaming.job import StreamJob
 
 VISITS = "customer_visits"
@@ -30,7 +30,7 @@ _COLUMNS = [*_KEY, "visit_end", "changes", "carts", "ordered"]
 
 
 def customer_visits_job(
-    feed: DataFrame, store: Store, lateness: timedelta, idle_hours: int = IDLE_HOURS
+    feed: DataFrame, store: Store, lateness: timedelta | None = None, idle_hours: int = IDLE_HOURS
 ) -> StreamJob:
     """Keep every customer's visits, the open ones included, in a table.
 
@@ -38,10 +38,10 @@ def customer_visits_job(
     merged into another is overwritten by a row without changes; :func:`stored_visits` hides these.
     """
     idle = timedelta(hours=idle_hours)
-    changes = without_copies(timed_changes(feed.where("id_customer > 0"), lateness))
+    changes = usable_changes(feed.where("id_customer > 0"), lateness)
 
     def update(batch: DataFrame, draft: Draft) -> None:
-        cells = draft.append(CELLS, visit_cells(batch, idle))
+        cells = draft.append(CELLS, visit_cells(first_deliveries(batch, draft), idle))
         reopened = _reopened_visits(draft.base, cells, idle)
         if reopened is None:
             visits = visits_from_cells(cells, idle)
