@@ -13,7 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tillback.llm.tasks import map_batches, map_groups, text_or_empty, text_slices, unused_name
+from tillback.llm.tasks import (
+    map_batches,
+    map_groups,
+    slices,
+    text_or_empty,
+    text_slices,
+    unused_name,
+)
 from tillback.llm.token_ids import ID_TYPE, TextEncoder
 from tillback.llm.words import binary_array, counting_within
 
@@ -21,6 +28,7 @@ CAPACITY = 2048
 # A pool's last sequence is half empty on average, which at this size wastes about 0.01 %.
 POOL_PIECES = 16_384
 
+_TOKENS_PER_BATCH = 1 << 20
 _PIECE = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -97,8 +105,10 @@ def place_pieces(pieces: DataFrame, pools: int, capacity: int = CAPACITY) -> Dat
             rows = batch[start:end]
             bins, offsets = assign_bins(rows["length"].to_pylist(), capacity)
             sequence_id = np.array(bins) * pools + rows[pool].to_numpy()
-            given = {name: rows[name] for name in names}
-            yield given | {"sequence_id": sequence_id, "offset": offsets}
+            placed = {name: rows[name] for name in names}
+            placed |= {"sequence_id": sequence_id, "offset": offsets}
+            for part in slices(rows["length"].to_numpy(), _TOKENS_PER_BATCH):
+                yield {name: values[part] for name, values in placed.items()}
 
     dealt = pieces.withColumn(pool, F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(pools)))
     return map_groups(dealt, [pool], place, schema, order=["doc_id", "piece", "length"])

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from tillback.llm.piece_lattice import Lattice, Vocabulary
-from tillback.llm.tasks import map_batches, supply_package, text_or_empty, text_slices
+from tillback.llm.tasks import map_batches, prepare_session, text_or_empty, text_slices
 
 _SAMPLE_FIELDS = {
     "sample": pa.int32(),
@@ -76,7 +76,7 @@ def decode_ids(rows: DataFrame, model_path: str, ids: str = "ids", text: str = "
     Null ids give a null text. Control pieces spell nothing, and bytes that are no UTF-8 give
     U+FFFD. A null element or an id outside the vocabulary also gives a null text.
     """
-    supply_package(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     vocabulary = rows.sparkSession.sparkContext.broadcast(Vocabulary.load(model_path))
 
     def decode(lists: pa.Array) -> pa.Array:

@@ -20,11 +20,19 @@ from tillback.session import shuffle_partitions
 from tillback.sources.files import Folder
 from tillback.sources.scratch import scratch_folder
 
+_BATCH_BYTES_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _supplied_applications: set[str] = set()
 
 
-def supply_package(spark: SparkSession) -> None:
-    """Send this library to the executors, once, so that it need not be installed on them."""
+def prepare_session(spark: SparkSession) -> None:
+    """Send this library to the executors, once, and keep the Arrow batches for it small.
+
+    Spark's own limit is 64 MB, and both the JVM and each worker keep several times their largest
+    batch allocated for good. A limit that the session has set is left alone.
+    """
+    if spark.conf.get(_BATCH_BYTES_OPTION, None) is None:
+        spark.conf.set(_BATCH_BYTES_OPTION, "4m")
     context = spark.sparkContext
     if context.applicationId in _supplied_applications:
         return
@@ -51,7 +59,7 @@ def derived(
         parts = [pa.record_batch(derive(texts[part]), schema) for part in text_slices(texts)]
         return pa.Table.from_batches(parts, schema).to_struct_array().combine_chunks()
 
-    supply_package(spark)
+    prepare_session(spark)
     # Marked nondeterministic only so that a filter on its result does not run it a second time.
     function = F.arrow_udf(derive_batch, from_arrow_schema(schema)).asNondeterministic()
     return function(text_or_empty(text))
@@ -80,8 +88,9 @@ def map_partitions(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batch for batch in batches if batch.num_rows):
             yield pa.record_batch(columns, schema)
+        pa.default_memory_pool().release_unused()
 
-    supply_package(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     return rows.mapInArrow(run, from_arrow_schema(schema))
 
 
@@ -105,13 +114,15 @@ def map_groups(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         unfinished = []
         for batch in batches:
-            joined = pa.concat_batches([*unfinished, batch])
-            bounds = bounds_in(joined)[:-1]
-            if bounds[-1]:
-                yield from work(joined[: bounds[-1]], bounds)
-            unfinished = [joined[bounds[-1] :]]
-        for last in unfinished:
-            yield from work(last, bounds_in(last))
+            last_start = bounds_in(batch)[-2]
+            seam = pa.concat_batches([*(held[-1:] for held in unfinished[-1:]), batch[:1]])
+            if last_start or len(bounds_in(seam)) > 2:
+                whole, unfinished = pa.concat_batches([*unfinished, batch[:last_start]]), []
+                yield from work(whole, bounds_in(whole))
+            unfinished.append(batch[last_start:])
+        if unfinished:
+            whole, unfinished = pa.concat_batches(unfinished), []
+            yield from work(whole, bounds_in(whole))
 
     # A stated number keeps Spark from merging partitions that are small but costly to work on.
     dealt = rows.repartition(shuffle_partitions(rows.sparkSession), *keys)

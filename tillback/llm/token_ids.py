@@ -9,6 +9,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tillback.llm.words import binary_array, raw_bytes
@@ -19,8 +20,7 @@ _BREAKS = " \n.,"
 _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 # The last byte but one of every white-space character beyond ASCII, in UTF-8.
 _MAY_PRECEDE_SPACE_END = np.isin(np.arange(256), list(b"\x80\x81\x9a\xa0\xc2"))
-_REMEMBERED_WORDS = 500_000
-_REMEMBERED_BYTES = 32
+_REMEMBERED_BYTES = 20 << 20
 _WORDS_PER_CALL = 4096
 
 
@@ -44,7 +44,7 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _works_word_by_word(json.loads(self._tokenizer.to_str()))
-        self._known: dict[bytes, bytes] = {}
+        self._known_words = self._known_ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and where each text's ids start and end."""
@@ -55,28 +55,29 @@ class TextEncoder:
             is_cut[_word_starts(data)] = True
         cuts = np.flatnonzero(is_cut)
         coded = binary_array(data, cuts).dictionary_encode()
-        distinct = self._look_up(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, word_bounds = raw_bytes(pa.array(distinct, pa.large_binary()).take(coded.indices))
+        ids, word_bounds = raw_bytes(self._look_up(coded.dictionary).take(coded.indices))
         return ids.view(ID_TYPE), word_bounds[np.searchsorted(cuts, bounds)] // ID_TYPE.itemsize
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[start : start + _WORDS_PER_CALL]
-            has_room = len(self._known) < _REMEMBERED_WORDS
-            for place, ids in zip(places, self._tokenize([words[p] for p in places]), strict=True):
-                found[place] = ids
-                if has_room and len(words[place]) <= _REMEMBERED_BYTES:
-                    self._known[words[place]] = ids
-        return found
-
-    def _tokenize(self, words: list[bytes]) -> np.ndarray:
-        texts = [word.decode() for word in words]
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. In Arrow arrays they take a quarter of the room of a dict."""
+        places = pc.index_in(self._known_words, value_set=words)
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), known)
+        calls = np.array_split(new, len(new) // _WORDS_PER_CALL + 1)
+        new_ids = pa.concat_arrays([self._tokenize(words.take(some)) for some in calls])
+        found = pa.concat_arrays([self._known_ids.filter(places.is_valid()), new_ids])
+        if self._known_words.nbytes + self._known_ids.nbytes + new_ids.nbytes < _REMEMBERED_BYTES:
+            self._known_words = pa.concat_arrays([self._known_words, words.take(new)])
+            self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        return found.take(np.argsort(np.concatenate([known, new])))
+
+    def _tokenize(self, words: pa.Array) -> pa.Array:
+        # A task has one core. The library would otherwise start a thread for each of the machine's.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        texts = words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
         lists = [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         ids = np.fromiter(chain.from_iterable(lists), ID_TYPE)
-        bounds = np.cumsum([0, *map(len, lists)]) * ID_TYPE.itemsize
-        return binary_array(ids.view(np.uint8), bounds).to_numpy(zero_copy_only=False)
+        return binary_array(ids.view(np.uint8), np.cumsum([0, *map(len, lists)]) * ID_TYPE.itemsize)
 
 
 def _works_word_by_word(config: dict) -> bool:
