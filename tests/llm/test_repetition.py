@@ -53,6 +53,7 @@ def test_each_rule_rejects_its_own_kind_of_junk(spark):
     # Deliberately corrupted text, made up for the test.
     cases = {
         prose(200): [],
+        f"{prose(20, 7)}\n{prose(30)}\n{prose(20, 7)}": [],
         prose(49): ["few_words"],
         " | ".join(prose(100).split()): ["symbols"],
         prose(60) + "\nhttp://example.com/a-long-address-that-comes-again" * 4: ["line_coverage"],
@@ -60,8 +61,8 @@ def test_each_rule_rejects_its_own_kind_of_junk(spark):
     looping = f"{prose(30, 1)} " * 3 + prose(100)
     found = by_key(judge_quality(documents(spark, [*cases, looping])))
     assert [found[n].failed_rules for n in range(len(cases))] == list(cases.values())
-    assert [row.kept for _, row in sorted(found.items())] == [True, False, False, False, False]
-    assert "coverage_10" in found[4].failed_rules and not found[4].base_failed
+    assert [row.kept for _, row in sorted(found.items())] == [True, True, *[False] * 4]
+    assert "coverage_10" in found[5].failed_rules and not found[5].base_failed
 
 
 def test_null_ids_repeated_rows_and_clashing_columns(spark):

@@ -26,6 +26,7 @@ class QualityRules:
 
     A coverage is the share of a text's word characters inside an n-gram, or a line, that has
     occurred earlier in that text. Prose repeats short phrases freely, so their limits are wider.
+    Up to ``free_repeat_chars`` break no limit: a short page may carry its header again as a footer.
     """
 
     min_words: int = 50
@@ -34,6 +35,7 @@ class QualityRules:
         default_factory=lambda: {2: 0.8, 3: 0.45, 4: 0.35, 5: 0.25, 7: 0.22, 10: 0.2}
     )
     max_line_coverage: float = 0.2
+    free_repeat_chars: int = 120
     max_symbols_per_word: float = 0.2
 
     def __post_init__(self) -> None:
@@ -88,10 +90,12 @@ def drop_low_quality(
 
 def _failed_rules(measures: Column, rules: QualityRules) -> Column:
     words = measures["n_words"]
+    free = rules.free_repeat_chars / F.greatest(measures["word_chars"], F.lit(1))
+    limits = {name: F.greatest(F.lit(top), free) for name, top in rules.coverage_limits().items()}
     broken = {
         "few_words": words < rules.min_words,
         "repeated_words": 100 * measures["n_repeat_words"] > rules.max_repeat_percent * words,
-        **{name: measures[name] > limit for name, limit in rules.coverage_limits().items()},
+        **{name: measures[name] > limit for name, limit in limits.items()},
         "symbols": measures["n_symbols"] > rules.max_symbols_per_word * words,
     }
     return F.array_compact(F.array(*(F.when(test, name) for name, test in broken.items())))
