@@ -40,6 +40,12 @@ def kept(source):
         f"""<article><header><h1><a href="/">Title</a></h1><p>By someone</header>{BODY}
         <article>{OTHER}</article></article><article><a href="/next">Teaser</a> more</article>""",
         f'<form><div class="content-sidebar-wrap"><main><h1>Title</h1>{BODY}</main></div></form>',
+        f"<main><h1>Title</h1><article>{BODY}</article><p>Back to top</main>",
+        f"<header>Site<article><h1>Title</h1>{BODY}</article>",
+        f"<form><ul>{MENU}</ul><div><h1>Title</h1>{BODY}</div><div>Imprint</div></form>",
+        f"<article><h1>Title</h1>{BODY}<div><h3>2 comments</h3><p>{OTHER}<p>Me too</div></article>",
+        f"<div><h1>Site</h1><ul>{MENU}</ul><div><h2>Title</h2>{BODY}</div><p>Imprint</div><p>Top",
+        f"<article><h1>Title</h1>{BODY}</article><article><p>{OTHER * 4}</article>",
     ],
 )
 def test_each_layout_gives_the_article_alone(page):

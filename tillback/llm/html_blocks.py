@@ -29,10 +29,15 @@ _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
 )
 _FURNITURE_NAMES = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent
-    cookie cookies copyright footer masthead menu modal nav navbar navigation newsletter notice
-    pagination popup promo related replies share sidebar social sponsor sponsored subscribe
-    toolbar""".split()
+    """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment
+    comments consent cookie cookies copyright foot footer gdpr masthead menu modal nav navbar
+    navigation newsletter notice pagination popup promo related replies reply respond share sidebar
+    social sponsor sponsored subscribe toolbar topbar""".split()
+)
+# Headings that open a section of readers' comments.
+_COMMENT_HEADING = re.compile(
+    r"(?i)(\d+ |readers?'? )?(comments?|replies|responses|kommentare|commentaires|comentarios)"
+    r"( \(\d+\))?|leave a (comment|reply)"
 )
 # A class such as "has-sidebar" or "tag-social" says something about an element, not what it is.
 _DESCRIBING_CLASS = re.compile(r"(?<!\S)(?:category|tag|(?:\S*?-)?(?:has|no|with))-\S*")
@@ -156,6 +161,7 @@ class _BlockReader(HTMLParser):
             given = f"{attrs.get('class', '')} {'' if tag in _HEADINGS else attrs.get('id', '')}"
             names = {word.lower() for word in _NAME_WORD.findall(_DESCRIBING_CLASS.sub("", given))}
         furniture = tag in _FURNITURE or role in _FURNITURE_ROLES or bool(names & _FURNITURE_NAMES)
+        marked = bool({tag, role, attrs.get("itemprop")} & {"article", "main", "articleBody"})
         hidden = "hidden" in attrs or "display:none" in attrs.get("style", "").replace(" ", "")
         self._current = Element(
             tag,
@@ -163,7 +169,7 @@ class _BlockReader(HTMLParser):
             first=len(self.page.blocks),
             unseen=parent.unseen or tag in _UNSEEN or hidden or furniture and tag not in _BLOCKS,
             nearest_furniture=None if tag == "main" else parent.nearest_furniture,
-            header=parent.header or tag == "header" or "header" in names,
+            header="header" in (tag, *names) or parent.header and not marked,
             link=parent.link and tag not in ("p", "article") or tag == "a" and "href" in attrs,
             heading=tag if tag in _HEADINGS else None if tag in _BLOCKS else parent.heading,
         )
@@ -171,7 +177,7 @@ class _BlockReader(HTMLParser):
         if furniture or tag == "article" and self._open[tag]:
             self._current.nearest_furniture = self._current
         self._open[tag] += 1
-        if tag in ("article", "main") or role == "main" or attrs.get("itemprop") == "articleBody":
+        if marked:
             self.page.marked.append(self._current)
 
     def _close_through(self, tag: str) -> None:
@@ -182,8 +188,15 @@ class _BlockReader(HTMLParser):
             if closed.tag == tag:
                 return
 
+    def _open_comments(self, heading: Element) -> None:
+        section = heading.parent
+        if section.tag in ("div", "section") and section.first == len(self.page.blocks):
+            heading.nearest_furniture = section.nearest_furniture = section
+
     def _end_block(self) -> None:
         if self._parts:
             text = " ".join("".join(self._parts).split())
+            if self._owner.heading not in (None, "h1") and _COMMENT_HEADING.fullmatch(text):
+                self._open_comments(self._owner)
             self.page.blocks.append(Block(text, self._link_chars / len(text), self._owner))
         self._parts, self._link_chars, self._after_break = [], 0, False

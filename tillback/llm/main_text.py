@@ -11,10 +11,10 @@ keeps headlines, short lines, tables and prose in a language without a stop-word
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from enum import Enum, auto
-from itertools import accumulate
+from itertools import accumulate, chain, compress
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -87,7 +87,9 @@ def label_blocks(page: Page, rules: BlockRules) -> list[Label]:
     article = _article(page, labels)
     if article is None:
         return second_pass(labels, edge=Label.BAD)
-    extent, labels = slice(article.first, article.end), [Label.BAD] * len(labels)
+    above = page.blocks[max(article.first - 1, 0)].element
+    headed = article.first > 0 and above.heading == "h1" and not above.header
+    extent, labels = slice(article.first - headed, article.end), [Label.BAD] * len(labels)
     inside = [first_pass(block, rules, in_article=True) for block in page.blocks[extent]]
     labels[extent] = second_pass(inside, edge=Label.GOOD)
     return labels
@@ -136,27 +138,47 @@ def second_pass(labels: list[Label | None], edge: Label) -> list[Label]:
 
 
 def _article(page: Page, labels: list[Label | None]) -> Element | None:
-    """The element that holds the article: one marked so, or else the one around the headline."""
-    pairs = list(zip(page.blocks, labels, strict=True))
-    plain = [0, *accumulate(len(b.text) * (1 - b.link_density) * bool(label) for b, label in pairs)]
-    fluent = (Label.GOOD, Label.NEAR_GOOD)
-    prose = [0, *accumulate(len(b.text) * (label in fluent) for b, label in pairs)]
-    is_headline = [b.element.heading == "h1" and not b.element.furniture for b in page.blocks]
-    headlines = [0, *accumulate(is_headline)]
-
-    def held(element: Element, running: list) -> float:
-        return running[element.end] - running[element.first]
-
-    marked = [e for e in page.marked if held(e, plain) and not e.furniture]
-    marked = [e for e in marked if held(e, headlines) or 4 * held(e, prose) >= prose[-1]]
-    if marked:
-        outer = max(marked, key=lambda e: held(e, plain))
+    """The element that holds the article, if that can be told.
+
+    It is the one marked up so, or else the nearest around the headline that has a third of the
+    page's prose, or else the nearest around the longest paragraph that has two thirds.
+    """
+    blocks = page.blocks
+    pairs = list(zip(blocks, labels, strict=True))
+    fluent = [len(b.text) * (label in (Label.GOOD, Label.NEAR_GOOD)) for b, label in pairs]
+    is_headline = [b.element.heading == "h1" and not b.element.furniture for b in blocks]
+    plain = _Totals(len(b.text) * (1 - b.link_density) * bool(label) for b, label in pairs)
+    prose, headlines = _Totals(fluent), _Totals(is_headline)
+
+    def around(place: int, share: float) -> Element | None:
+        element = blocks[place].element
+        while element.tag not in ("body", "html", "") and element.end - element.first < len(blocks):
+            if element.end - element.first > 1 and prose.of(element) >= share * prose.whole:
+                return element
+            element = element.parent
+        return None
+
+    marked = [e for e in page.marked if plain.of(e) and not e.furniture]
+    if marked := [e for e in marked if headlines.of(e) or 4 * prose.of(e) >= prose.whole]:
+        outer = max(marked, key=lambda e: (headlines.of(e) > 0, plain.of(e)))
         within = [e for e in marked if e.tag == "article" and outer.first <= e.first < outer.end]
-        return next((e for e in within if 2 * held(e, plain) > held(outer, plain)), outer)
-    titles = (b.element for b, headline in zip(page.blocks, is_headline, strict=True) if headline)
-    around = min(titles, key=lambda e: e.header, default=None)
-    while around and around.tag not in ("body", "html", ""):
-        if around.end - around.first > 1 and 3 * held(around, prose) >= prose[-1]:
-            return around if around.end - around.first < len(labels) else None
-        around = around.parent
-    return None
+        leading = (e for e in within if headlines.of(e) == headlines.of(outer) == 1)
+        largest = (e for e in within if 2 * plain.of(e) > plain.of(outer))
+        return next(chain(leading, largest), outer)
+    for place in compress(range(len(blocks)), is_headline):
+        # A headline that a menu follows is the site's name.
+        names_site = sum(block.link_density > 0.9 for block in blocks[place + 1 : place + 4]) > 1
+        if not names_site and (element := around(place, 1 / 3)) and headlines.of(element) == 1:
+            return element
+    return around(fluent.index(max(fluent)), 2 / 3) if prose.whole else None
+
+
+class _Totals:
+    """A number per block, summed over any element in constant time."""
+
+    def __init__(self, per_block: Iterable[float]) -> None:
+        self._before = [0, *accumulate(per_block)]
+        self.whole = self._before[-1]
+
+    def of(self, element: Element) -> float:
+        return self._before[element.end] - self._before[element.first]
