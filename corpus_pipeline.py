@@ -6,6 +6,8 @@ stored as Parquet in the cluster's shared folder, so a lost executor costs at mo
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from tillback.llm.pii import with_text_redacted
 from tillback.llm.queries import PACKING_TOKENIZER, read_table
 from tillback.llm.repetition import drop_low_quality
 from tillback.llm.token_ids import tokenizer_file
+from tillback.session import build_session
 from tillback.sources.scratch import materialize
 
 
@@ -66,3 +69,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Filter, deduplicate, redact and pack a corpus.")
+    parser.add_argument("input", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session(), args.input).write.parquet(args.output)

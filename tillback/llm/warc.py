@@ -106,7 +106,7 @@ def read_archives(files: DataFrame, strict: bool = True) -> DataFrame:
 
     def read(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for path in batch["path"].to_pylist():
-            system, inner_path = FileSystem.from_uri(path)
+            system, inner_path = _file_system(path)
             rows, size = [], 0
             with system.open_input_file(inner_path) as stream:
                 for record in read_records(stream):
@@ -123,6 +123,11 @@ def read_archives(files: DataFrame, strict: bool = True) -> DataFrame:
     return map_batches(paths.repartition(shuffle_partitions(files.sparkSession)), read, _RECORD)
 
 
+def _file_system(uri: str) -> tuple[FileSystem, str]:
+    """Arrow's file system for a Hadoop URI, and the path on it. Hadoop calls S3 ``s3a``."""
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+
+
 def _revisits(pages: DataFrame) -> DataFrame:
     """The pages whose ``content`` another has under a larger id, and that ``original``."""
     contents = materialize(pages.select("page_id", "content"))
@@ -135,7 +140,7 @@ def _revisits(pages: DataFrame) -> DataFrame:
 def _write_files(
     folder: str, date: str, file_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[dict]:
-    system, inner_path = FileSystem.from_uri(folder)
+    system, inner_path = _file_system(folder)
     parts = (batch[part] for batch in batches for part in text_slices(batch["payload"]))
     members = (_member(page, folder, date) for part in parts for page in part.to_pylist())
     for first in members:
