@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from tests.comparing import rows, values
-from tillback.llm.tasks import map_batches, map_groups
+from tillback.llm.tasks import derived, map_batches, map_groups
 
 
 @pytest.mark.parametrize("batch_rows", [1, 4, 1000])
@@ -25,3 +25,10 @@ def test_batches_of_long_texts_stay_small(spark):
     texts = spark.range(200, numPartitions=1).selectExpr("repeat(string(id % 10), 100000) AS text")
     sizes = map_batches(texts, lambda batch: [{"n": [batch.nbytes]}], pa.schema({"n": "int64"}))
     assert max(values(sizes, "n")) < 5_000_000
+
+
+def test_bytes_that_are_no_text_are_replaced(spark):
+    # The text is corrupted on purpose.
+    broken = spark.range(1).selectExpr("string(X'61FF62') AS text")
+    same = derived(spark, "text", lambda some: {"t": some.to_pylist()}, pa.schema({"t": "string"}))
+    assert rows(broken.select(same["t"])) == [("a\ufffdb",)]

@@ -142,8 +142,8 @@ def text_slices(texts: pa.Array, budget: int = 1 << 20) -> list[slice]:
 
 
 def text_or_empty(column: str) -> Column:
-    """A text column with nulls as empty strings."""
-    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+    """A text column with nulls as empty strings, and bytes that are no UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
 def unused_name() -> str:
