@@ -81,6 +81,8 @@ def test_format_and_context_decide_in_sentences_written_by_hand(spark, model):
         "Our desk (212) 555-0188 opens at nine.": "Our desk [PHONE] opens at nine.",
         "Ask jo.doe [at] example [dot] org first.": "Ask [EMAIL] first.",
         "It was 4111 1111 1111 1111 12/27, she said.": "It was [CARD] 12/27, she said.",
+        "Seen 192.0.2.173 9807915762804495 there.": "Seen [IP] [CARD] there.",
+        "Try +1 (487) 555-7209 4736962573099581 now.": "Try [PHONE] [CARD] now.",
         "Pay with 3782 822463 10005 only.": "Pay with [CARD] only.",
         "Use DE89 3704 0044 0532 0130 00 instead.": "Use [IBAN] instead.",
         "His number is 078-05-1120.": "His number is [NATIONAL_ID].",

@@ -51,9 +51,10 @@ def test_measures_equal_a_plain_count(spark):
 
 def test_each_rule_rejects_its_own_kind_of_junk(spark):
     # Deliberately corrupted text, made up for the test.
+    header = "Home/Products/Services/" * 5
     cases = {
         prose(200): [],
-        f"{prose(20, 7)}\n{prose(30)}\n{prose(20, 7)}": [],
+        f"{header}\n{prose(55)}\n{header}": [],
         prose(49): ["few_words"],
         " | ".join(prose(100).split()): ["symbols"],
         prose(60) + "\nhttp://example.com/a-long-address-that-comes-again" * 4: ["line_coverage"],

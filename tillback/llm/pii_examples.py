@@ -23,6 +23,8 @@ from tillback.llm.tasks import map_batches
 SPAN_FIELDS = {"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}
 _EXAMPLE = pa.schema({"text": pa.string(), "spans": pa.list_(pa.struct(SPAN_FIELDS))})
 _EXCERPTS, _EXCERPT_CHARS = 200, 600
+# The kinds with most formats and look-alikes get most examples.
+_WEIGHTS = {"phone": 6, "card": 5, "email": 3, "ip": 2, "birth_date": 4, "national_id": 2}
 
 # Formats. # is any digit, ! a digit from 2, ^ a hexadecimal digit and <...> one of _PARTS.
 _TELLING = {
@@ -120,7 +122,7 @@ def _example(random: Random, words: list[str]) -> tuple[str, list[tuple]]:
         kind, form = None, random.choice(_LOOK_ALIKES)
     else:
         forms = _NEEDING_A_CUE if draw < 0.65 else _TELLING
-        kind = random.choices(list(forms), [len(listed) + 2 for listed in forms.values()])[0]
+        kind = random.choices(list(forms), [_WEIGHTS.get(kind, 1) for kind in forms])[0]
         form = random.choice(forms[kind])
     lead = ""
     if 0.5 <= draw < 0.65 or random.random() < 0.35:
@@ -129,9 +131,12 @@ def _example(random: Random, words: list[str]) -> tuple[str, list[tuple]]:
     if kind == "name":
         title = random.choice(TITLES)
         lead += random.choice([f"{title}. ", f"{title} ", "name is "])
-    before = f"{prose()} {lead}".lstrip()
-    value = _filled(random, form)
-    endings = [" ", " ", " ", ". ", ", ", "\n", *([" ##/## ", " ### "] if kind == "card" else [])]
+    endings = [" ", " ", " ", ". ", ", ", "\n"]
+    # Beside another number, a value defeats the base rules and only its format can tell.
+    if kind in ("card", "ip") or "-####" in form:
+        endings += [" ##/## ", " ### ", f" {'#' * 20} ", " <byte>.<byte> "]
+        lead = lead or _filled(random, random.choice(["", "", "", "", "#.<byte> ", "#-#### "]))
+    before, value = f"{prose()} {lead}".lstrip(), _filled(random, form)
     text = before + value + _filled(random, random.choice(endings)) + prose()
     return text, [(kind, len(before), len(before) + len(value))] if kind else []
 
@@ -150,7 +155,7 @@ def _word(random: Random) -> str:
 
 
 def _card(random: Random) -> str:
-    forms = ["4### #### #### ###", "5### #### #### ###", "4###########"]
+    forms = ["4### #### #### ###", "#### #### #### ###", "4###########"]
     forms += ["37## ###### ####", "30## ###### ###"]
     number = _filled(random, random.choice(forms))
     check = next(digit for digit in string.digits if passes_luhn(number.replace(" ", "") + digit))

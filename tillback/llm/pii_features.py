@@ -64,7 +64,8 @@ def _format(kind: str, value: str) -> list[int]:
         sizes[-1],
         min(sizes),
         max(sizes),
-        int(digits[:1] or 0),
+        digits.startswith("0"),
+        digits.startswith("1"),
         *(value.count(mark) for mark in " -./:@+("),
         value.count("(") != value.count(")"),
         any(mark in value for mark in "[({"),
@@ -76,7 +77,7 @@ def _format(kind: str, value: str) -> list[int]:
 def _is_well_formed(kind: str, value: str, digits: str) -> bool:
     match kind:
         case "card":
-            return passes_luhn(digits) and digits[0] in "23456"
+            return passes_luhn(digits) and (len(digits) == 16 or digits[0] in "23456")
         case "iban":
             return iban_remainder(value) == 1
         case "ip":
