@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.building import arrow_rows, table, write_export, write_rows
 from tests.comparing import rows, values
@@ -194,6 +195,15 @@ def test_an_extract_copies_a_table_again_that_changed(spark, store, live_url, mo
     assert values(store.read("product"), "price") == [70, 70]
 
 
+def test_a_far_out_id_leaves_the_slices_balanced(spark, live_url):
+    carts = table(spark, "cart", [(n,) for n in (*range(1, 201), 2**60)]).coalesce(1)
+    carts.toDF(*map(str.upper, carts.columns)).write.jdbc(live_url, "far_cart")
+    database = ShopDatabase(live_url, "far_", connections=8, ids_per_task=1)
+    read = database.read(spark, "cart", database.key_ranges(spark, ["cart"])["cart"])
+    sizes = values(read.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) == 201 and max(sizes) <= 50
+
+
 def test_a_table_prefix_cannot_carry_sql():
     with pytest.raises(ValueError, match="prefix"):
         ShopDatabase("jdbc:none", "x; DROP TABLE ")
