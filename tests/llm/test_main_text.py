@@ -72,6 +72,11 @@ def test_references_white_space_and_unseen_content():
     assert kept(page) == ["A&B 😀", "onetwo three four", "five <p> six"]
 
 
+def test_comments_in_a_code_listing_stay():
+    listing = '<pre>x = 1 <span class="token comment"># one</span></pre>'
+    assert kept(f"<article><p>{ONE}{listing}</article>") == [ONE, "x = 1 # one"]
+
+
 def test_any_tangle_of_markup_can_be_read():
     draw = random.Random(0)
     parts = "< > / ! [ - -- = \" & # ; ? p a h1 article main br script x 1 CDATA".split() + [" "]

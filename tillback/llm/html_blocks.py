@@ -156,7 +156,7 @@ class _BlockReader(HTMLParser):
 
     def _enter(self, tag: str, attrs: dict[str, str]) -> None:
         parent, role, names = self._current, attrs.get("role"), set()
-        if attrs and tag not in _WHOLE_PAGE:
+        if attrs and tag not in _WHOLE_PAGE and not (self._open["pre"] or self._open["code"]):
             # A heading's id is made from its words, and says nothing about its purpose.
             given = f"{attrs.get('class', '')} {'' if tag in _HEADINGS else attrs.get('id', '')}"
             names = {word.lower() for word in _NAME_WORD.findall(_DESCRIBING_CLASS.sub("", given))}
