@@ -17,9 +17,12 @@ def cart_products(carts: DataFrame, cart_product: DataFrame, product: DataFrame)
 
 
 def carts_non_empty(carts: DataFrame, cart_product: DataFrame, product: DataFrame) -> DataFrame:
-    """Carts with at least one line whose product still exists."""
-    lines = cart_products(carts, cart_product, product.select("id_product"))
-    return lines.select(*carts.columns).distinct()
+    """Carts with at least one line whose product still exists.
+
+    The lines are folded to one row per cart first, so this join can share its shuffle with others.
+    """
+    filled = distinct_keys(_existing_lines(cart_product, product), "id_cart")
+    return carts.join(filled, "id_cart", "left_semi").select(*carts.columns)
 
 
 def flag_carts(carts: DataFrame, rows: DataFrame, flag: str) -> DataFrame:
@@ -30,8 +33,7 @@ def flag_carts(carts: DataFrame, rows: DataFrame, flag: str) -> DataFrame:
 
 def flag_filled(carts: DataFrame, cart_product: DataFrame, product: DataFrame) -> DataFrame:
     """Add ``filled``: whether the cart has a line whose product still exists."""
-    lines = cart_products(carts.select("id_cart"), cart_product, product.select("id_product"))
-    return flag_carts(carts, lines, "filled")
+    return flag_carts(carts, _existing_lines(cart_product, product), "filled")
 
 
 def cart_totals(cart_product: DataFrame, product: DataFrame) -> DataFrame:
@@ -74,3 +76,7 @@ def merge_cart_changes(cart: DataFrame, changes: DataFrame) -> DataFrame:
         *(f"newest.{name} AS {name}" for name in (*CART_VALUES, "date_upd")),
         "CASE WHEN newest.saved THEN 'kept' WHEN known THEN 'updated' ELSE 'inserted' END outcome",
     )
+
+
+def _existing_lines(cart_product: DataFrame, product: DataFrame) -> DataFrame:
+    return lookup_join(cart_product, product.select("id_product"), "id_product")

@@ -115,10 +115,8 @@ def stream_idle_carts(
     Unless a lateness is given it spans the whole feed, so that no change is late in any order.
     """
     _, replay, store = _rehearsal(spark, folder)
-    max_ahead = idle_carts.CLOCK_SKEW
-    if lateness is None:
-        lateness = max_ahead = replay.whole_feed(close)
-    changes = replay.stream("cart_event")
+    changes, span = replay.whole_feed(close)
+    lateness, max_ahead = (span, span) if lateness is None else (lateness, idle_carts.CLOCK_SKEW)
     job = idle_carts.idle_carts_job(changes, store, lateness, close, max_ahead=max_ahead)
     replay.run(job, lambda: idle_carts.advance_clock(store, close, lateness))
     return store.read(idle_carts.IDLE_CARTS).drop("emitted_in")

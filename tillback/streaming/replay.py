@@ -6,7 +6,7 @@ from collections.abc import Callable
 from dataclasses import replace
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillback.functions.rules import is_usable_change
@@ -38,22 +38,14 @@ class Replay:
 
     def stream(self, name: str) -> DataFrame:
         """A stream of all the table's rows, unchanged. Those without an arrival time come last."""
-        rows, column = self._tables[name], ARRIVAL_ORDER[name]
-        is_time = SCHEMAS[name].columns[column] == TIME
-        position = time_slot(column, timedelta(seconds=1)) if is_time else F.col(column)
-        first, last = rows.agg(F.min(position), F.max(position)).first()
-        period = F.width_bucket(position, F.lit(first or 0), F.lit(last or 0), self._deliveries)
-        cut = rows.withColumn("delivery", F.least(period, F.lit(self._deliveries)))
-        cut.write.partitionBy("delivery").parquet(self._folder.path(f"waiting/{name}"))
-        self._folder.make_folder(f"inbox/{name}")
-        self._names.append(name)
-        return stream_table(self._spark, self._folder.path(f"inbox/{name}"), name)
+        return self._cut(name)[0]
 
-    def whole_feed(self, close: datetime) -> timedelta:
-        """A lateness under which no change up to ``close`` is late, in any order of arrival."""
-        changes = self._tables.cart_event.where(is_usable_change() & (F.col("ts") <= moment(close)))
-        span = changes.selectExpr("greatest(max(ts) - min(ts), max(abs(ts_logged - ts)))")
-        return (span.first()[0] or timedelta(0)) + timedelta(days=1)
+    def whole_feed(self, close: datetime) -> tuple[DataFrame, timedelta]:
+        """The feed's stream, and a lateness under which no change up to ``close`` is late."""
+        time = F.when(is_usable_change() & (F.col("ts") <= moment(close)), F.col("ts"))
+        longest = F.greatest(F.max(time) - F.min(time), F.max(F.abs(F.col("ts_logged") - time)))
+        changes, span = self._cut("cart_event", longest)
+        return changes, (span or timedelta(0)) + timedelta(days=1)
 
     def run(
         self, job: StreamJob, close: Callable[[], None] | None = None, prompt: bool = False
@@ -77,6 +69,19 @@ class Replay:
             close()
         job.catch_up()
 
+    def _cut(self, name: str, *measures: Column) -> tuple:
+        """A table's stream, and any further aggregates from the same pass as its bounds."""
+        rows, column = self._tables[name], ARRIVAL_ORDER[name]
+        is_time = SCHEMAS[name].columns[column] == TIME
+        position = time_slot(column, timedelta(seconds=1)) if is_time else F.col(column)
+        first, last, *measured = rows.agg(F.min(position), F.max(position), *measures).first()
+        period = F.width_bucket(position, F.lit(first or 0), F.lit(last or 0), self._deliveries)
+        cut = rows.withColumn("delivery", F.least(period, F.lit(self._deliveries)))
+        cut.write.partitionBy("delivery").parquet(self._folder.path(f"waiting/{name}"))
+        self._folder.make_folder(f"inbox/{name}")
+        self._names.append(name)
+        return stream_table(self._spark, self._folder.path(f"inbox/{name}"), name), *measured
+
     def _deliver(self, number: int) -> None:
         for name in self._names:
             waiting = f"waiting/{name}/delivery={number}"
