@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillback.llm.tasks import (
     map_batches,
-    map_groups,
+    map_dealt_groups,
     slices,
     text_or_empty,
     text_slices,
@@ -23,6 +23,7 @@ from tillback.llm.tasks import (
 )
 from tillback.llm.token_ids import ID_TYPE, TextEncoder
 from tillback.llm.words import binary_array, counting_within
+from tillback.session import shuffle_partitions
 
 CAPACITY = 2048
 # A pool's last sequence is half empty on average, which at this size wastes about 0.01 %.
@@ -110,8 +111,11 @@ def place_pieces(pieces: DataFrame, pools: int, capacity: int = CAPACITY) -> Dat
             for part in slices(rows["length"].to_numpy(), _TOKENS_PER_BATCH):
                 yield {name: values[part] for name, values in placed.items()}
 
-    dealt = pieces.withColumn(pool, F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(pools)))
-    return map_groups(dealt, [pool], place, schema, order=["doc_id", "piece", "length"])
+    identity = ("doc_id", "piece", "length")
+    pooled = pieces.withColumn(pool, F.pmod(F.xxhash64(*identity), F.lit(pools)).cast("int"))
+    # Pools go to the tasks in turn. By their hash, some tasks would get several and others none.
+    dealt = pooled.repartitionById(min(pools, shuffle_partitions(pieces.sparkSession)), pool)
+    return map_dealt_groups(dealt, [pool], place, schema, identity)
 
 
 def assign_bins(lengths: list[int], capacity: int) -> tuple[list[int], list[int]]:

@@ -106,6 +106,19 @@ def map_groups(
     Group ``i`` is rows ``bounds[i]:bounds[i + 1]`` of the batch. Unlike ``applyInArrow`` this costs
     nothing per group, which matters when most have two rows. Keys are integers and never null.
     """
+    # A stated number keeps Spark from merging partitions that are small but costly to work on.
+    dealt = rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    return map_dealt_groups(dealt, keys, work, schema, order)
+
+
+def map_dealt_groups(
+    dealt: DataFrame,
+    keys: Sequence[str],
+    work: Callable[[pa.RecordBatch, np.ndarray], Iterable[dict]],
+    schema: pa.Schema,
+    order: Sequence[str] = (),
+) -> DataFrame:
+    """Like :func:`map_groups`, for rows whose groups each lie in one partition already."""
 
     def bounds_in(batch: pa.RecordBatch) -> np.ndarray:
         changed = np.any([np.diff(batch[key].to_numpy()) != 0 for key in keys], axis=0)
@@ -124,8 +137,6 @@ def map_groups(
             whole, unfinished = pa.concat_batches(unfinished), []
             yield from work(whole, bounds_in(whole))
 
-    # A stated number keeps Spark from merging partitions that are small but costly to work on.
-    dealt = rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
     return map_partitions(dealt.sortWithinPartitions(*keys, *order), run, schema)
 
 
