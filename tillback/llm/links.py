@@ -67,7 +67,8 @@ def linked_classes(items: DataFrame, nodes: DataFrame, reports: DataFrame) -> Da
 
     An item's own copies count among its links, and it is kept if it is the lowest itself.
     """
-    reports = materialize(reports)
+    # Each task reports little, and would otherwise write a tiny file of its own.
+    reports = materialize(reports.hint("rebalance"))
     edges = reports.where("node != lowest").selectExpr("node AS high", "lowest AS low").distinct()
     roots = connected_components(edges).selectExpr("high AS node", "0L AS links", "low AS lowest")
     totals = reports.unionByName(roots).groupBy("node")
