@@ -11,6 +11,7 @@ from tests.llm.corpus import classes_of
 from tillback.llm.embedding_dedup import IndexSettings, embedding_components, measured_recall
 from tillback.llm.multi_index import MultiIndex, unit_rows
 from tillback.llm.queries import near_duplicate_vectors
+from tillback.llm.sign_sketch import SKETCH_BITS, differing_bits, most_differing_bits, sign_sketches
 
 
 def table(spark, vectors, kind="float"):
@@ -38,6 +39,17 @@ def test_the_traversal_visits_all_cells_nearest_first():
     assert (np.diff(np.linalg.norm(vectors[:, None] - centres[order], axis=2)) > -1e-5).all()
 
 
+@pytest.mark.parametrize("dimension", [64, 768])
+def test_sketches_keep_pairs_at_the_threshold_and_turn_strangers_away(dimension):
+    random = np.random.default_rng(3)
+    base = unit_rows(random.standard_normal((3000, dimension)))
+    turned = neighbours(base, np.full(3000, 0.9), random)
+    distances = differing_bits(sign_sketches(base), sign_sketches(turned))
+    passed = distances <= most_differing_bits(0.9, IndexSettings().sketch_misses)
+    assert passed.trace() >= 2995 and passed.sum() - passed.trace() <= 5
+    assert most_differing_bits(0.9, 0) == SKETCH_BITS
+
+
 def test_pairs_just_above_the_threshold_are_recalled_and_none_below_is_linked(spark):
     random = np.random.default_rng(1)
     base = unit_rows(random.standard_normal((3000, 64)))
@@ -63,6 +75,24 @@ def test_crowds_copies_and_chains_match_every_pair_at_any_block_size(spark, bloc
     assert all(kept == (vec_id == lowest) for vec_id, _, lowest, kept in found)
 
 
+@pytest.mark.parametrize("block", [8192, 64])
+def test_a_large_family_and_scattered_pairs_lose_no_link_to_the_sketches(spark, block):
+    random = np.random.default_rng(4)
+    base = unit_rows(random.standard_normal((2000, 64)))
+    family = base[0] * random.uniform(1, 2, (1100, 1))
+    vectors = np.concatenate([base, family, neighbours(base[:300], np.full(300, 0.995), random)])
+    found = embedding_components(table(spark, vectors), IndexSettings(block_vectors=block))
+    assert [(links, lowest) for _, links, lowest, _ in rows(found)] == every_pair(vectors)
+
+
+def test_an_id_with_two_vectors_links_through_only_one(spark):
+    listed = [(1, [1.0, 0.0]), (2, [0.0, 1.0]), (3, [1.0, 0.0]), (3, [0.0, 1.0])]
+    given = spark.createDataFrame(listed, "vec_id long, embedding array<float>")
+    found = embedding_components(given)
+    assert rows(found, "n_links") == [(0,), (1,), (1,)]
+    assert rows(measured_recall(given, found, every=1)) == [(2, 2, 1.0)]
+
+
 def test_unusable_vectors_other_lengths_and_repeated_ids(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("-inf")]] * 2
     vectors = [[1.0, 0.0], [1e300, 1e299], [1e-300, -0.0], [1.0, 0.0, 0.0], [2.0], [3.0], *unusable]

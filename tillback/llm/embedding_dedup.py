@@ -1,9 +1,12 @@
 """Linking near-duplicate embeddings through an inverted multi-index.
 
-Every vector lives in one cell of the index's grid and visits its nearest cells. It is compared
-exactly with the residents of those. Cells of one grid row form a region, so a vector is shuffled
-once per region that it visits rather than once per cell. A crowded region is split into tiles of
-bounded size, and no pair ever becomes a row.
+1. Equal vectors fold into one node, which lives in a cell of the index's grid and visits its
+   nearest cells. Neighbouring cells of the grid form a region, the unit of a shuffle.
+2. A visit is made by a 32-byte sketch, not by the vector. Most visits find no resident with a
+   similar sketch, and end there.
+3. Only for the other visits are the vectors brought together, and compared exactly.
+
+Steps 2 and 3 split a crowded region into tiles of bounded size, and no pair ever becomes a row.
 """
 
 from __future__ import annotations
@@ -16,21 +19,28 @@ from math import isqrt
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tillback.llm.bounded import bounded_sample
+from tillback.llm.bounded import bounded_sample, broadcast_if_few
 from tillback.llm.links import LINK_REPORT, LinkTally, fold_copies, linked_classes, one_row_per_id
 from tillback.llm.multi_index import MultiIndex, unit_rows
+from tillback.llm.sign_sketch import differing_bits, most_differing_bits, sign_sketches
 from tillback.llm.tasks import map_batches, map_groups
+from tillback.llm.words import raw_bytes
 from tillback.operators.relational import lookup_join
 from tillback.sources.scratch import materialize
 
 _USABLE = """exists(vector, x -> x != 0)
     AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('Infinity'))"""
 _TILE = ("dimension", "region", "resident_block", "visitor_block")
+_ROUTE = pa.schema({"sketch": pa.binary(), "cells": pa.list_(pa.int32()), "span": pa.int32()})
+_MEETING = pa.schema({"node": pa.int64(), "region": pa.int64(), "resides": pa.bool_()})
 _PAIRS_AT_ONCE = 1 << 18
+# A cell with more residents holds a family of near copies, which sketches would not thin out.
+_CROWD = 1024
 
 
 @dataclass(frozen=True)
@@ -40,6 +50,7 @@ class IndexSettings:
     The index is fitted on at most ``sample_size`` vectors, so that ``target_recall`` of the pairs
     exactly at the threshold are found; closer pairs are found more surely. The grid grows to keep
     ``cell_vectors`` in a cell, as far as the sample has 16 vectors for each codeword.
+    ``block_vectors`` bounds what one task holds.
     """
 
     threshold: float = 0.9
@@ -52,6 +63,16 @@ class IndexSettings:
         if not (0 < self.threshold <= 1 and 0 < self.target_recall <= 1):
             raise ValueError("threshold and target_recall must lie between 0 and 1")
 
+    @property
+    def sketch_misses(self) -> float:
+        """The share of pairs at the threshold that sketches may miss. The index makes up for it."""
+        return (1 - self.target_recall) / 100
+
+    @property
+    def sketch_blocks(self) -> tuple[int, int]:
+        """The residents and visitors in a tile of sketches. Those are small, and visitors many."""
+        return 8 * self.block_vectors, 64 * self.block_vectors
+
 
 def embedding_components(
     vectors: DataFrame,
@@ -70,13 +91,11 @@ def embedding_components(
     and rows with a null key are left out. Other columns are ignored, and no rows give no rows.
     """
     settings = settings or IndexSettings()
-    items = materialize(_items(vectors, key, embedding))
-    nodes = materialize(fold_copies(items, "vector").withColumn("dimension", F.size("vector")))
-    routed = materialize(_routed(nodes.drop("fingerprint"), settings))
-    residents = routed.withColumn("region", F.col("regions")[0]).drop("regions")
-    visitors = routed.withColumn("region", F.explode(F.array_distinct("regions"))).drop("regions")
-    tiles = _tiles(residents, visitors, settings.block_vectors)
-    reports = map_groups(tiles, _TILE, partial(_verify_tiles, settings.threshold), LINK_REPORT)
+    rows = _fingerprinted(vectors, key, embedding)
+    items = materialize(one_row_per_id(rows.drop("vector")))
+    nodes = materialize(fold_copies(items))
+    routed = materialize(_routed(nodes, rows, settings))
+    reports = _verified(_screened(routed, settings), routed, settings)
     classes = linked_classes(items, nodes, reports).select("id", "n_links", "lowest", "kept")
     return classes.toDF(key, "n_links", "component_id", "kept")
 
@@ -95,9 +114,9 @@ def measured_recall(
     Since no link is false, the counts are enough. The recall is null if there is no true link.
     """
     settings = settings or IndexSettings()
-    usable = _items(vectors, key, embedding).where("fingerprint IS NOT NULL")
+    items = one_row_per_id(_fingerprinted(vectors, key, embedding)).where("fingerprint IS NOT NULL")
     usable = materialize(
-        usable.selectExpr("id AS node", "vector", "size(vector) AS dimension", "0 AS region")
+        items.selectExpr("id AS node", "vector", "size(vector) AS dimension", "0 AS region")
     )
 
     def count(tiles: pa.RecordBatch, bounds: np.ndarray) -> Iterator[dict]:
@@ -109,7 +128,8 @@ def measured_recall(
                 near &= some["node"].to_numpy()[:, None] != rows["node"].to_numpy()
                 yield {"links": [np.count_nonzero(near)]}
 
-    tiles = _tiles(usable, usable.where(F.col("node") % every == 0), settings.block_vectors)
+    sides = _both_sides(usable, usable.where(F.col("node") % every == 0))
+    tiles = _tiles(sides, settings.block_vectors, settings.block_vectors)
     true = map_groups(tiles, _TILE, count, pa.schema({"links": pa.int64()}))
     found = components.where(F.col(key) % every == 0).selectExpr("coalesce(sum(n_links), 0)")
     return (
@@ -119,54 +139,98 @@ def measured_recall(
     )
 
 
-def _items(vectors: DataFrame, key: str, embedding: str) -> DataFrame:
-    rows = one_row_per_id(vectors.select(F.col(key).cast("long"), embedding).toDF("id", "vector"))
+def _fingerprinted(vectors: DataFrame, key: str, embedding: str) -> DataFrame:
+    """Each row's ``id``, its ``fingerprint`` (null if it can link with nothing) and ``vector``."""
+    rows = vectors.select(F.col(key).cast("long"), embedding).toDF("id", "vector")
     digest = "struct(xxhash64(vector) AS low, xxhash64(1, vector) AS high)"
-    return rows.withColumn("fingerprint", F.expr(f"CASE WHEN {_USABLE} THEN {digest} END"))
+    return rows.selectExpr("id", f"CASE WHEN {_USABLE} THEN {digest} END AS fingerprint", "vector")
+
 
+def _with_vectors(nodes: DataFrame, rows: DataFrame) -> DataFrame:
+    """Give each node its ``vector`` and ``dimension``. Copies are folded before the shuffle."""
+    distinct = rows.groupBy("fingerprint").agg(F.expr("first(vector) AS vector"))
+    joined = nodes.join(distinct, "fingerprint").drop("fingerprint")
+    return joined.withColumn("dimension", F.size("vector"))
 
-def _routed(nodes: DataFrame, settings: IndexSettings) -> DataFrame:
-    """Add the ``cells`` that each vector visits, its own first, and their ``regions``."""
-    indexes = nodes.sparkSession.sparkContext.broadcast(_fit_indexes(nodes, settings))
-    added = [(name, pa.list_(pa.int32())) for name in ("cells", "regions")]
-    schema = pa.schema([*to_arrow_schema(nodes.schema), *added])
-    region_cells = max(1, settings.block_vectors // settings.cell_vectors // 2)
+
+def _routed(nodes: DataFrame, rows: DataFrame, settings: IndexSettings) -> DataFrame:
+    """Each node's vector, its ``sketch`` and the ``cells`` that it visits, its own first.
+
+    A cell's region is its number divided by ``span``: a grid row, or as much of one as fits a tile.
+    """
+    total = nodes.count()
+    indexes = nodes.sparkSession.sparkContext.broadcast(_fit_indexes(nodes, rows, total, settings))
+    located = _with_vectors(nodes, rows)
+    region_vectors = settings.sketch_blocks[0] // 2
 
     def route(batch: pa.RecordBatch) -> Iterator[dict]:
         dimensions = batch["dimension"].to_numpy()
         for dimension in np.unique(dimensions).tolist():
-            rows = batch.filter(dimensions == dimension)
-            cells = regions = np.zeros((len(rows), 1), np.int32)
+            some = batch.filter(dimensions == dimension)
+            vectors, cells, span = _unit_vectors(some), np.zeros((len(some), 1), np.int32), 1
             if index := indexes.value.get(dimension):
-                cells = index.nearest_cells(_unit_vectors(rows))
-                regions = cells - cells % index.words % region_cells
-            given = dict(zip(rows.schema.names, rows.columns, strict=True))
-            yield given | {"cells": list(cells), "regions": list(regions)}
+                cells = index.nearest_cells(vectors)
+                span = np.clip(region_vectors * index.words**2 // total, 1, index.words)
+            yield dict(zip(some.schema.names, some.columns, strict=True)) | {
+                "sketch": [sketch.tobytes() for sketch in sign_sketches(vectors)],
+                "cells": list(cells),
+                "span": np.full(len(some), span, np.int32),
+            }
 
-    return map_batches(nodes, route, schema)
+    return map_batches(located, route, pa.schema([*to_arrow_schema(located.schema), *_ROUTE]))
 
 
-def _fit_indexes(nodes: DataFrame, settings: IndexSettings) -> dict[int, MultiIndex]:
+def _fit_indexes(
+    nodes: DataFrame, rows: DataFrame, total: int, settings: IndexSettings
+) -> dict[int, MultiIndex]:
     """An index for each vector length. A length too rare for one gets a single cell."""
-    total = nodes.count()
-    sample = bounded_sample(nodes, "node", settings.sample_size, total).toArrow().combine_chunks()
+    drawn = F.broadcast(bounded_sample(nodes, "node", settings.sample_size, total))
+    sample = _with_vectors(drawn, rows.join(drawn, "fingerprint", "left_semi"))
+    sample = sample.toArrow().sort_by("node").combine_chunks()
+    recall = settings.target_recall + settings.sketch_misses
     dimensions, indexes = sample["dimension"].to_numpy(), {}
     for dimension in np.unique(dimensions[dimensions > 1]).tolist():
         vectors = _unit_vectors(sample.filter(dimensions == dimension).to_batches()[0])
         cells = total * len(vectors) // len(sample) // settings.cell_vectors
         if (words := min(isqrt(cells), len(vectors) // 16)) > 1:
-            indexes[dimension] = MultiIndex.fit(
-                vectors, words, settings.threshold, settings.target_recall
-            )
+            indexes[dimension] = MultiIndex.fit(vectors, words, settings.threshold, recall)
     return indexes
 
 
-def _tiles(residents: DataFrame, visitors: DataFrame, block: int) -> DataFrame:
-    """Cut each region's two sides into blocks, and copy each block to those of the other side."""
-    rows = residents.selectExpr("*", "true AS resides").union(visitors.selectExpr("*", "false"))
+def _screened(routed: DataFrame, settings: IndexSettings) -> DataFrame:
+    """The nodes that may have a link, with the ``meetings`` (region and side) they must attend."""
+    carried = ("node", "dimension", "sketch")
+    home = ("cells[0] div span AS region", "slice(cells, 1, 1) AS cells")
+    residents = routed.selectExpr(*carried, *home)
+    regions = F.expr("explode(array_distinct(transform(cells, cell -> cell div span)))")
+    visitors = routed.withColumn("region", regions).selectExpr(
+        *carried, "region", "filter(cells, cell -> cell div span = region)"
+    )
+    tiles = _tiles(_both_sides(residents, visitors), *settings.sketch_blocks)
+    work = partial(_screen_tiles, most_differing_bits(settings.threshold, settings.sketch_misses))
+    meetings = F.expr("collect_set((region, resides)) AS meetings")
+    return map_groups(tiles, _TILE, work, _MEETING).groupBy("node").agg(meetings)
+
+
+def _verified(meetings: DataFrame, routed: DataFrame, settings: IndexSettings) -> DataFrame:
+    """Link reports from the exact comparison of the vectors that meet in each region."""
+    meetings = materialize(meetings)
+    attending = routed.join(broadcast_if_few(meetings.select("node")), "node", "left_semi")
+    wanted = attending.join(meetings, "node")
+    sides = wanted.select("node", "copies", "vector", "dimension", "cells", F.inline("meetings"))
+    tiles = _tiles(sides, settings.block_vectors, settings.block_vectors)
+    return map_groups(tiles, _TILE, partial(_verify_tiles, settings.threshold), LINK_REPORT)
+
+
+def _both_sides(residents: DataFrame, visitors: DataFrame) -> DataFrame:
+    return residents.selectExpr("*", "true AS resides").union(visitors.selectExpr("*", "false"))
+
+
+def _tiles(rows: DataFrame, residents: int, visitors: int) -> DataFrame:
+    """Cut each region's two sides into blocks of these sizes, and copy each to the other side's."""
     sizes = rows.groupBy("dimension", "region").agg(
-        F.expr(f"greatest(ceil(count_if(resides) / {block}), 1) AS resident_blocks"),
-        F.expr(f"greatest(ceil(count_if(NOT resides) / {block}), 1) AS visitor_blocks"),
+        F.expr(f"greatest(ceil(count_if(resides) / {residents}), 1) AS resident_blocks"),
+        F.expr(f"greatest(ceil(count_if(NOT resides) / {visitors}), 1) AS visitor_blocks"),
     )
     rows = lookup_join(rows, materialize(sizes), ["dimension", "region"])
     for side, own in (("resident", "resides"), ("visitor", "NOT resides")):
@@ -187,20 +251,52 @@ def _sides(
             yield tile.filter(resides), tile.filter(~resides)
 
 
+def _by_cell(
+    residents: pa.RecordBatch, visitors: pa.RecordBatch
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each inhabited cell of a tile, the rows that live in it and those that visit it."""
+    homes = pc.list_element(residents["cells"], 0).to_numpy()
+    visited = visitors["cells"].flatten().to_numpy()
+    by_home, by_visit = np.argsort(homes), np.argsort(visited)
+    visitor = pc.list_parent_indices(visitors["cells"]).to_numpy()[by_visit]
+    cells, starts = np.unique(homes[by_home], return_index=True)
+    ranges = (visited[by_visit].searchsorted(cells, side) for side in ("left", "right"))
+    for hosts, first, end in zip(np.split(by_home, starts[1:]), *ranges, strict=True):
+        if first < end:
+            yield hosts, visitor[first:end]
+
+
+def _few_at_once(callers: np.ndarray, hosts: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(callers, len(callers) * len(hosts) // _PAIRS_AT_ONCE + 1)
+
+
+def _screen_tiles(most_bits: int, tiles: pa.RecordBatch, bounds: np.ndarray) -> Iterator[dict]:
+    for residents, visitors in _sides(tiles, bounds):
+        at_home, calling = _sketches(residents), _sketches(visitors)
+        hosting, meeting = np.zeros(len(residents), bool), np.zeros(len(visitors), bool)
+        for hosts, callers in _by_cell(residents, visitors):
+            if len(hosts) > _CROWD:
+                hosting[hosts] = meeting[callers] = True
+                continue
+            for some in _few_at_once(callers, hosts):
+                near = differing_bits(calling[some], at_home[hosts]) <= most_bits
+                near &= _nodes(visitors)[some, None] != _nodes(residents)[hosts]
+                hosting[hosts] |= near.any(axis=0)
+                meeting[some] |= near.any(axis=1)
+        for side, wanted in ((residents, hosting), (visitors, meeting)):
+            yield {name: side[name].filter(wanted) for name in _MEETING.names}
+
+
 def _verify_tiles(threshold: float, tiles: pa.RecordBatch, bounds: np.ndarray) -> Iterator[dict]:
     for residents, visitors in _sides(tiles, bounds):
-        tile, first_visitor = pa.concat_batches([residents, visitors]), len(residents)
-        node, vectors = tile["node"].to_numpy(), _unit_vectors(tile)
+        tile = pa.concat_batches([residents, visitors])
+        node, vectors = _nodes(tile), _unit_vectors(tile)
         cells = tile["cells"].flatten().to_numpy().reshape(len(tile), -1)
         tally = LinkTally(node, tile["copies"].to_numpy())
-        visits = np.argsort(cells[first_visitor:], axis=None)
-        visited = cells[first_visitor:].ravel()[visits]
-        visitor = first_visitor + visits // cells.shape[1]
-        for cell in np.unique(cells[:first_visitor, 0]):
-            hosts = np.flatnonzero(cells[:first_visitor, 0] == cell)
-            callers = visitor[slice(*visited.searchsorted([cell, cell + 1]))]
-            for some in np.array_split(callers, len(callers) * len(hosts) // _PAIRS_AT_ONCE + 1):
-                near = np.nonzero(vectors[some] @ vectors[hosts].T >= threshold)
+        for hosts, callers in _by_cell(residents, visitors):
+            targets = vectors[hosts].T
+            for some in _few_at_once(len(residents) + callers, hosts):
+                near = np.nonzero(vectors[some] @ targets >= threshold)
                 guest, host = some[near[0]], hosts[near[1]]
                 # If each visits the other's cell, the pair is counted where the lower one calls.
                 mutual = (cells[host] == cells[guest, :1]).any(axis=1)
@@ -209,5 +305,13 @@ def _verify_tiles(threshold: float, tiles: pa.RecordBatch, bounds: np.ndarray) -
         yield tally.report()
 
 
+def _nodes(rows: pa.RecordBatch) -> np.ndarray:
+    return rows["node"].to_numpy()
+
+
+def _sketches(rows: pa.RecordBatch) -> np.ndarray:
+    return raw_bytes(rows["sketch"])[0].view(np.uint64).reshape(len(rows), -1)
+
+
 def _unit_vectors(rows: pa.RecordBatch) -> np.ndarray:
     return unit_rows(rows["vector"].flatten().to_numpy().reshape(len(rows), -1))
