@@ -39,6 +39,22 @@ def test_the_traversal_visits_all_cells_nearest_first():
     assert (np.diff(np.linalg.norm(vectors[:, None] - centres[order], axis=2)) > -1e-5).all()
 
 
+def test_a_family_with_a_third_of_the_vectors_costs_no_more_visits():
+    random = np.random.default_rng(5)
+    varied = unit_rows(random.standard_normal((6000, 64)))
+    family = neighbours(varied[[0] * 3000], np.full(3000, 0.995), random)
+    index = MultiIndex.fit(np.concatenate([varied, family]), 128, 0.9, 0.96)
+    assert index.probes < 1.5 * MultiIndex.fit(varied, 128, 0.9, 0.96).probes
+    cells = index.nearest_cells(family)
+    assert all((cells == home).any(axis=1).all() for home in set(cells[:, 0]))
+
+
+def test_a_sample_of_one_family_gives_one_cell():
+    random = np.random.default_rng(6)
+    family = neighbours(unit_rows(np.ones((500, 16))), np.full(500, 0.995), random)
+    assert not MultiIndex.fit(family, 8, 0.9, 0.96).nearest_cells(family).any()
+
+
 @pytest.mark.parametrize("dimension", [64, 768])
 def test_sketches_keep_pairs_at_the_threshold_and_turn_strangers_away(dimension):
     random = np.random.default_rng(3)

@@ -35,7 +35,9 @@ class MultiIndex:
         ``threshold``. A pair meets when either one visits the other's cell.
         """
         random = np.random.default_rng(0)
-        index = cls(tuple(_kmeans(half, words, random) for half in _halves(sample)))
+        varied = _one_per_family(random.permutation(sample), 4 * words, threshold)
+        words = min(words, len(varied))
+        index = cls(tuple(_kmeans(half, words, random) for half in _halves(varied)))
         vectors = sample[random.integers(len(sample), size=_CALIBRATION_PAIRS)]
         walk = index.traverse(np.concatenate([vectors, _turned(vectors, threshold, random)]))
         own = next(walk).reshape(2, -1)
@@ -91,6 +93,19 @@ def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return (centres**2).sum(axis=1) - 2 * points @ centres.T
 
 
+def _one_per_family(shuffled: np.ndarray, leaders: int, threshold: float) -> np.ndarray:
+    """The vectors that are no near copy of an earlier one among the first ``leaders``.
+
+    A large family would otherwise draw its share of the codewords and be cut into the square of
+    that many cells, all of which every vector would need the probes to visit.
+    """
+    firsts, size, kept = shuffled[:leaders], len(shuffled), []
+    for places in np.array_split(np.arange(size), size * leaders // _DISTANCES_AT_ONCE + 1):
+        earlier = np.arange(len(firsts)) < places[:, None]
+        kept.append(places[~(earlier & (shuffled[places] @ firsts.T >= threshold)).any(axis=1)])
+    return shuffled[np.concatenate(kept)]
+
+
 def _kmeans(points: np.ndarray, words: int, random: np.random.Generator) -> np.ndarray:
     centres = points[random.choice(len(points), words, replace=False)]
     parts = np.array_split(points, len(points) * words // _DISTANCES_AT_ONCE + 1)
