@@ -294,14 +294,16 @@ def _verify_tiles(threshold: float, tiles: pa.RecordBatch, bounds: np.ndarray) -
         cells = tile["cells"].flatten().to_numpy().reshape(len(tile), -1)
         tally = LinkTally(node, tile["copies"].to_numpy())
         for hosts, callers in _by_cell(residents, visitors):
-            targets = vectors[hosts].T
+            targets, visits = vectors[hosts].T, cells[hosts]
             for some in _few_at_once(len(residents) + callers, hosts):
-                near = np.nonzero(vectors[some] @ targets >= threshold)
-                guest, host = some[near[0]], hosts[near[1]]
+                near = vectors[some] @ targets >= threshold
+                linked = near.any(axis=1)
+                guests = some[linked]
                 # If each visits the other's cell, the pair is counted where the lower one calls.
-                mutual = (cells[host] == cells[guest, :1]).any(axis=1)
-                counted = ~mutual | (node[guest] < node[host])
-                tally.add(guest[counted], host[counted])
+                homes, home = np.unique(cells[guests, 0], return_inverse=True)
+                mutual = (visits == homes[:, None, None]).any(axis=2)[home]
+                counted = ~mutual | (node[guests, None] < node[hosts])
+                tally.add_matrix(guests, hosts, near[linked] & counted)
         yield tally.report()
 
 

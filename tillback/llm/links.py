@@ -46,14 +46,18 @@ class LinkTally:
 
     def add(self, left: np.ndarray, right: np.ndarray) -> None:
         """Count a link between each two rows, for every copy of the other, and connect them."""
-        one, other, lowest = self._slot[left], self._slot[right], self._lowest
+        one, other = self._slot[left], self._slot[right]
         np.add.at(self._links, one, self._copies[right])
         np.add.at(self._links, other, self._copies[left])
-        while (apart := lowest[one] != lowest[other]).any():
-            one, other = lowest[one[apart]], lowest[other[apart]]
-            np.minimum.at(lowest, np.maximum(one, other), np.minimum(one, other))
-            while (lowest != lowest[lowest]).any():
-                lowest[:] = lowest[lowest]
+        self._connect(one, other)
+
+    def add_matrix(self, left: np.ndarray, right: np.ndarray, linked: np.ndarray) -> None:
+        """Like :meth:`add` wherever ``linked[i, j]`` holds, and much faster if most do."""
+        one, other = self._slot[left], self._slot[right]
+        np.add.at(self._links, one, np.einsum("ij,j->i", linked, self._copies[right]))
+        np.add.at(self._links, other, np.einsum("ij,i->j", linked, self._copies[left]))
+        apart = np.nonzero(linked & (self._lowest[one, None] != self._lowest[other]))
+        self._connect(one[apart[0]], other[apart[1]])
 
     def report(self) -> dict[str, np.ndarray]:
         """The columns of ``LINK_REPORT`` for the nodes that have a link."""
@@ -61,6 +65,14 @@ class LinkTally:
         lowest = self._nodes[self._lowest[linked]]
         return {"node": self._nodes[linked], "links": self._links[linked], "lowest": lowest}
 
+    def _connect(self, one: np.ndarray, other: np.ndarray) -> None:
+        lowest = self._lowest
+        while (apart := lowest[one] != lowest[other]).any():
+            one, other = lowest[one[apart]], lowest[other[apart]]
+            np.minimum.at(lowest, np.maximum(one, other), np.minimum(one, other))
+            while (lowest != lowest[lowest]).any():
+                lowest[:] = lowest[lowest]
+
 
 def linked_classes(items: DataFrame, nodes: DataFrame, reports: DataFrame) -> DataFrame:
     """Per item: ``id``, the ``lowest`` id it reaches, ``n_links``, ``kept`` and ``n_rows``.
