@@ -50,6 +50,7 @@ _SKETCH = pa.schema(
 )
 _MEETING = pa.schema({"node": pa.int64(), "home": pa.int64(), "partner_home": pa.int64()})
 _PAIRS_AT_ONCE = 1 << 16
+_SCOUTING_STEP = 61
 
 
 @dataclass(frozen=True)
@@ -197,16 +198,28 @@ def _pruned(candidates: DataFrame, settings: JaccardSettings) -> DataFrame:
 def _prune_tiles(
     stages: list[tuple[int, int]], tiles: pa.RecordBatch, bounds: np.ndarray
 ) -> Iterator[dict]:
+    """Each row has a flag for every home in its tile, which any surviving pair with it sets.
+
+    A pair whose two flags are set will be verified whatever its own test says, so it needs none.
+    Among near copies a few pairs, tested first, settle nearly all others in that way.
+    """
     rows = raw_bytes(tiles["signature"])[0].view(minhash.SIGNATURE_TYPE).reshape(len(tiles), -1)
     node, home = tiles["node"].to_numpy(), tiles["home"].to_numpy()
-    homes, home_number = np.unique(home, return_inverse=True)
-    found = [np.empty(0, np.int64)]
-    for pairs in _pairs_in_tiles(tiles, bounds):
-        left, right = minhash.surviving_pairs(rows, *pairs, stages)
-        for one, other in ((left, right), (right, left)):
-            found.append(np.unique(one * len(homes) + home_number[other]))
-    row, partner = np.divmod(np.unique(np.concatenate(found)), len(homes))
-    yield {"node": node[row], "home": home[row], "partner_home": homes[partner]}
+    tile = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    homes, number = np.unique(np.column_stack([tile, home]), axis=0, return_inverse=True)
+    first_home, flags = homes[:, 0].searchsorted(tile), np.bincount(homes[:, 0])[tile]
+    offset, number = np.cumsum(flags) - flags, number - first_home
+    meets = np.zeros(flags.sum(), bool)
+    for all_left, all_right in _pairs_in_tiles(tiles, bounds):
+        for step in (_SCOUTING_STEP, 1):
+            left, right = all_left[::step], all_right[::step]
+            known = meets[offset[left] + number[right]] & meets[offset[right] + number[left]]
+            left, right = minhash.surviving_pairs(rows, left[~known], right[~known], stages)
+            meets[offset[left] + number[right]] = meets[offset[right] + number[left]] = True
+    found = np.flatnonzero(meets)
+    row = offset.searchsorted(found, "right") - 1
+    partner = first_home[row] + found - offset[row]
+    yield {"node": node[row], "home": home[row], "partner_home": homes[partner, 1]}
 
 
 def _pairs_in_tiles(
