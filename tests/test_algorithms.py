@@ -137,6 +137,15 @@ def test_the_pairs_of_one_large_group_are_spread_over_tasks(spark):
     assert max(shares) < 0.3 * sum(shares)
 
 
+def test_more_pairs_get_more_tasks_than_the_session_shuffles_into(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    lines = spark.range(60_000).selectExpr("id DIV 100 AS basket", "id AS item")
+    pairs = pairs_within(lines, ["basket"], "item")
+    shares = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 600 * 100 * 99 / 2
+    assert max(shares) < 600_000
+
+
 def test_ids_have_no_gaps_across_partitions(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     carts = random.Random(8).sample(range(-(2**61), 2**61), 500) + list(range(500))

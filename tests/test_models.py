@@ -1,8 +1,10 @@
 """The models are judged on held-out data, and learn nothing from it."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.building import NOW, at, shop_tables
 from tests.comparing import data_folder, rows, sql_rows, values
 from tests.small_shop import OFFER
+from tests.watching import written_plans
 from tillback.models import forecast, response, segments, suggestions
 from tillback.queries import learning
 from tillback.queries.fragments import RECOVERED
@@ -139,6 +142,52 @@ def test_suggestions_learn_from_whole_baskets_whatever_their_lines(spark):
     assert suggested([(n, item, -no % 3) for n, item, no in lines] + lines[::2]) == found
 
 
+@pytest.mark.parametrize("slice_baskets", [1000, 8], ids=["no product is busy", "many are busy"])
+def test_suggestions_equal_scoring_every_two_products(spark, monkeypatch, slice_baskets):
+    monkeypatch.setattr(suggestions, "SLICE_BASKETS", slice_baskets)
+    draw = random.Random(9)
+    baskets = [{0, *(int(draw.expovariate(0.04)) % 200 for _ in range(n % 5))} for n in range(400)]
+    baskets += [set(range(20, 170)), {200}, {201}]
+    categories = {item: (None, "easels", "paints")[item % 3] for item in range(202)}
+    sales = Counter(item for basket in baskets for item in basket)
+    ties = Counter(pair for basket in baskets for pair in permutations(basket, 2))
+    category_sales = Counter(categories[item] for item in sales.elements())
+
+    def best(item):
+        def score(other):
+            shop = suggestions.SHOP_PRIOR * (sales[other] / sales.total())
+            alike = categories[item] is not None and categories[item] == categories[other]
+            share = alike * sales[other] / category_sales[categories[other]]
+            return ties[item, other] + shop + suggestions.CATEGORY_PRIOR * share
+
+        return sorted(sales.keys() - {item}, key=lambda other: (-score(other), other))[:5]
+
+    tables = shop_tables(
+        spark,
+        cart=[(n, 1, 1, 1, "2024-01-01") for n in range(len(baskets))],
+        cart_product=[(n, item) for n, basket in enumerate(baskets) for item in basket],
+        product=[(item, None, None, categories[item]) for item in [*categories, 4, 50]],
+    )
+    expected = [(item, *placed) for item in sorted(sales) for placed in enumerate(best(item), 1)]
+    assert rows(suggestions.product_suggestions(tables, NOW)) == expected
+
+
+def test_suggestions_are_ranked_in_as_many_tasks_as_their_pairs_need(spark, configure, tmp_path):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    tables = shop_tables(
+        spark,
+        cart=[(1, 1, 1, 1, "2024-01-01")],
+        cart_product=[(1, item) for item in range(1500)],
+        product=[(item,) for item in range(1500)],
+    )
+    found = suggestions.product_suggestions(tables, NOW)
+    with written_plans() as plans:
+        found.write.parquet(str(tmp_path / "found"))
+    stated = re.findall(r"hashpartitioning\(id_product[^)]*, (\d+)\)", plans[0])
+    assert 1500 * 1499 / max(map(int, stated), default=2) < 500_000
+    assert spark.read.parquet(str(tmp_path / "found")).count() == 1500 * 5
+
+
 def test_every_shop_gets_its_own_weight(spark):
     shops = spark.range(6030).selectExpr("id", "least(id DIV 100, 60) AS id_shop", "1L AS id_lang")
     examples = shops.withColumn("recovered", F.expr("id_shop = 60 OR id % 10 = 0"))

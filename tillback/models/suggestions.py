@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tillback.functions.times import moment
 from tillback.operators.carts import cart_products
-from tillback.operators.pairs import pairs_within
-from tillback.operators.relational import lookup_join, union_all
+from tillback.operators.pairs import pairing_size, pairs_within
+from tillback.operators.relational import lookup_join, spread, union_all
 from tillback.sources.scratch import materialize
 from tillback.sources.tables import ShopTables
 
@@ -23,49 +23,59 @@ from tillback.sources.tables import ShopTables
 CATEGORY_PRIOR = 15.0
 SHOP_PRIOR = 35.0
 
+# A product in more baskets than this is busy: its candidates are ranked in several slices, and
+# only the best of each slice meet.
+SLICE_BASKETS = 10_000
+
 
 def product_suggestions(tables: ShopTables, train_until: datetime, places: int = 5) -> DataFrame:
     """The best ``places`` other products for each one in carts created before ``train_until``."""
     carts = tables.cart.where(F.col("date_add") < moment(train_until)).select("id_cart")
     lines = cart_products(carts, tables.cart_product, tables.product.select("id_product"))
-    baskets = materialize(lines.select("id_cart", "id_product").distinct())
+    keys = ("id_cart", "id_product")
+    dealt = spread(lines.select(*keys), tables.cart_product.count(), *keys)
+    baskets = materialize(dealt.distinct())
     products = materialize(_popularity(baskets, tables.product))
 
-    candidates = (
-        union_all([_ties(baskets), _bestsellers(products, places + 1)])
-        .where("id_product != id_suggested")
-        .groupBy("id_product", "id_suggested")
-        .agg(F.expr("coalesce(sum(ties), 0) AS ties"))
-    )
-    own = products.selectExpr("id_product", "category AS own_category")
-    suggested = products.withColumnRenamed("id_product", "id_suggested")
-    described = lookup_join(lookup_join(candidates, suggested, "id_suggested"), own, "id_product")
-    score = F.expr(
-        f"ties + {SHOP_PRIOR} * shop_share"
-        f" + if(category = own_category, {CATEGORY_PRIOR} * category_share, 0)"
-    )
-    ranking = Window.partitionBy("id_product").orderBy(score.desc(), "id_suggested")
-    ranked = described.withColumn("place", F.row_number().over(ranking))
-    return ranked.where(F.col("place") <= places).select("id_product", "place", "id_suggested")
+    size = pairing_size(baskets, ["id_cart"])
+    evidence = union_all([_ties(baskets, products, size), _bestsellers(products, places + 1)])
+    evidence_rows = 2 * size + 2 * (places + 1) * products.count()
+    shortlist = _best(_scores(evidence, evidence_rows), ["id_product", "slice"], places)
+    return _best(shortlist, ["id_product"], places).select("id_product", "place", "id_suggested")
 
 
 def _popularity(baskets: DataFrame, product: DataFrame) -> DataFrame:
-    """Each product's share of the basket lines of its category and of the shop."""
-    sold = baskets.groupBy("id_product").count().join(product, "id_product")
+    """Each product's share of the basket lines of its category and of the shop, and its slices."""
+    listed = product.groupBy("id_product").agg(F.expr("min(category) AS category"))
+    sold = baskets.groupBy("id_product").count().join(listed, "id_product")
     categories = sold.groupBy("category").agg(F.expr("sum(count) AS category_count"))
     return lookup_join(sold, categories, "category", "left").select(
         "id_product",
         "category",
         F.expr("count / category_count AS category_share"),
         (F.col("count") / baskets.selectExpr("count(*)").scalar()).alias("shop_share"),
+        F.expr(f"ceil(count / {SLICE_BASKETS}) AS slices"),
     )
 
 
-def _ties(baskets: DataFrame) -> DataFrame:
-    """The number of baskets that each two products share, once in either direction."""
-    shared = pairs_within(baskets, ["id_cart"], "id_product").groupBy("low", "high").count()
-    return shared.selectExpr(
-        "stack(2, low, high, high, low) AS (id_product, id_suggested)", "count AS ties"
+def _ties(baskets: DataFrame, products: DataFrame, size: int) -> DataFrame:
+    """Rows whose ``ties`` add up to the baskets that two products share, in either direction.
+
+    The products are described before they are paired, so the far more numerous pairs need no join.
+    Only two busy products can share very many baskets; those are counted before they are shuffled.
+    """
+    lines = materialize(lookup_join(baskets, products, "id_product"))
+    members = lines.select("id_cart", F.struct(*products.columns).alias("item"))
+    single = pairs_within(members, ["id_cart"], "item", size).where(
+        "low.slices = 1 OR high.slices = 1"
+    )
+    shared = [single.selectExpr("low", "high", "1L AS count")]
+    if not products.where("slices > 1").isEmpty():
+        busy = pairs_within(members.where("item.slices > 1"), ["id_cart"], "item")
+        shared.append(busy.groupBy("low", "high").count())
+    return union_all(shared).selectExpr(
+        "inline(array(struct(low AS own, high AS other), struct(high AS own, low AS other)))",
+        "count AS ties",
     )
 
 
@@ -74,15 +84,40 @@ def _bestsellers(products: DataFrame, count: int) -> DataFrame:
 
     No other product without a tie can outscore these, so the ranking needs no further candidates.
     """
+    item = F.struct(*products.columns)
     by_sales = (F.desc("shop_share"), "id_product")
-    overall = products.orderBy(*by_sales).limit(count).agg(F.collect_list("id_product")).scalar()
+    overall = products.orderBy(*by_sales).limit(count).agg(F.collect_list(item)).scalar()
     place = F.row_number().over(Window.partitionBy("category").orderBy(*by_sales))
     leaders = products.withColumn("place", place).where(F.col("place") <= count)
-    by_category = leaders.groupBy("category").agg(F.expr("collect_list(id_product) AS leaders"))
+    by_category = leaders.groupBy("category").agg(F.collect_list(item).alias("leaders"))
     return (
         lookup_join(products, by_category, "category", "left")
-        .withColumn("overall", overall)
+        .withColumns({"own": item, "overall": overall})
         .selectExpr(
-            "id_product", "explode(concat(overall, coalesce(leaders, array()))) AS id_suggested"
+            "own", "explode(concat(overall, coalesce(leaders, array()))) AS other", "0L AS ties"
         )
     )
+
+
+def _scores(evidence: DataFrame, count: int) -> DataFrame:
+    """Add up the real and presumed ties of each candidate, from about ``count`` rows."""
+    candidates = evidence.where("own.id_product != other.id_product").selectExpr(
+        "own.id_product AS id_product",
+        "pmod(xxhash64(other.id_product), own.slices) AS slice",
+        "other.id_product AS id_suggested",
+        "ties",
+        f"{SHOP_PRIOR} * other.shop_share AS by_shop",
+        f"if(other.category = own.category, {CATEGORY_PRIOR} * other.category_share, 0)"
+        " AS by_category",
+    )
+    return (
+        spread(candidates, count, "id_product", "slice")
+        .groupBy("id_product", "slice", "id_suggested")
+        .agg(F.expr("sum(ties) + max(by_shop) + max(by_category) AS score"))
+    )
+
+
+def _best(scores: DataFrame, keys: list[str], places: int) -> DataFrame:
+    """The highest ``places`` scores of each key with their ``place``, ties to the lowest id."""
+    ranking = Window.partitionBy(*keys).orderBy(F.desc("score"), "id_suggested")
+    return scores.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= places)

@@ -7,20 +7,30 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillback.operators.relational import lookup_join
-from tillback.session import shuffle_partitions
+from tillback.operators.relational import lookup_join, spread
 from tillback.sources.scratch import materialize
 
 BLOCK_MEMBERS = 128
 
 
-def pairs_within(members: DataFrame, group: Sequence[str], member: str) -> DataFrame:
+def pairing_size(members: DataFrame, group: Sequence[str]) -> int:
+    """The rows that pairing handles: the members of all groups, and their pairs."""
+    sizes = members.groupBy(*group).agg(F.expr("count(*) * (count(*) + 1) DIV 2 AS size"))
+    return sizes.agg(F.sum("size")).first()[0] or 0
+
+
+def pairs_within(
+    members: DataFrame, group: Sequence[str], member: str, size: int | None = None
+) -> DataFrame:
     """Every two different members of a group, as ``low`` and ``high``, for counting them.
 
-    ``members`` must be distinct and is read twice. A large group is cut into blocks by a hash of
-    the member, and each two blocks are paired in a task of their own, so no group is cut short and
-    none fills a task.
+    ``members`` must be distinct and is read repeatedly. A large group is cut into blocks by a hash
+    of the member, and each two blocks are paired in a task of their own, so no group is cut short
+    and none fills a task. The number of tasks follows :func:`pairing_size`, which a caller that
+    knows it can pass as ``size``.
     """
+    if size is None:
+        size = pairing_size(members, group)
     blocks = F.ceil(F.count("*") / BLOCK_MEMBERS).alias("blocks")
     large = materialize(members.groupBy(*group).agg(blocks).where("blocks > 1"))
     dealt = (
@@ -32,7 +42,7 @@ def pairs_within(members: DataFrame, group: Sequence[str], member: str) -> DataF
     )
     # A stated number, since Spark would size the tasks by the members and not by their pairs.
     tiles = (
-        dealt.repartition(shuffle_partitions(members.sparkSession), *group, "row", "column")
+        spread(dealt, size, *group, "row", "column")
         .groupBy(*group, "row", "column")
         .agg(
             F.expr("collect_list(member) FILTER (WHERE own = row) AS across"),

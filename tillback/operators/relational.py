@@ -15,6 +15,9 @@ from tillback.sources.scratch import materialize_if_any
 # Any key beyond this many holds under a thousandth of the rows, and is joined unsalted.
 _SALTED_KEYS = 1000
 
+# This many narrow rows are grouped or sorted in a few hundred MB at most.
+TASK_ROWS = 500_000
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -36,6 +39,16 @@ def lookup_join(
     return rows.join(lookup.withColumns(same_keys), keys, how).withColumns(same_keys)
 
 
+def spread(rows: DataFrame, count: int, *keys: str) -> DataFrame:
+    """Deal about ``count`` rows by key to as many tasks as it takes to keep each one small.
+
+    Spark itself goes by compressed bytes, which hold millions of ids, and never uses more tasks
+    than the session's shuffle partitions.
+    """
+    tasks = max(shuffle_partitions(rows.sparkSession), count // TASK_ROWS + 1)
+    return rows.repartition(tasks, *keys)
+
+
 def distinct_keys(rows: DataFrame, key: str) -> DataFrame:
     """The different non-null values of a column. Repeats are folded before the shuffle."""
     return rows.selectExpr(f"`{key}`").where(f"`{key}` IS NOT NULL").distinct()
