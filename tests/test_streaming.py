@@ -15,11 +15,13 @@ from tests.building import NOW, at, shop_tables, table, write_export, write_rows
 from tests.comparing import assert_matches_sql, data_folder, in_order, rows, sql_rows, values
 from tests.odd_shop import odd_rows
 from tests.small_shop import PLAIN, ROWS
+from tests.watching import pushed_filters, written_plans
 from tillback.plans.daily_run import OUTBOX
 from tillback.plans.send_log import LOG
 from tillback.queries import streams
 from tillback.queries.catalog import sql_of
 from tillback.queries.fragments import BEST_FIRST, FILLED, eligible
+from tillback.sources.schemas import SCHEMAS
 from tillback.sources.store import StoreConflict
 from tillback.sources.tables import stream_table
 from tillback.streaming import campaign, feed, idle_carts, outcomes, visits
@@ -263,6 +265,49 @@ def test_late_and_future_changes_are_stored_and_cost_no_other(store, inbox):
     assert rows(store.read(idle_carts.DROPPED), "id_cart", "reason") == [(1, "future"), (2, "late")]
 
 
+def deliver(job, inbox, *batches):
+    """Run the job on each batch in turn, and return the plans of what it wrote for the last."""
+    for batch in batches:
+        inbox.drop(*batch)
+        with written_plans() as plans:
+            job.catch_up()
+    return plans
+
+
+def altered(row, **changed):
+    return dict(zip(SCHEMAS["cart_event"].columns, row, strict=True)) | changed
+
+
+def odd_batches():
+    """Made-up changes with copies, one id on different rows and nulls, around an empty batch."""
+    first, nameless = change(1, 0), altered(change(2, 1), id_event=None)
+    unlogged = altered(change(3, 2, "order"), id_shop=None, ts_logged=None)
+    unusable = [altered(change(4, 0), **{name: None}) for name in ("id_cart", "kind", "ts")]
+    return (
+        [first, first, altered(first, id_lang=2), nameless, nameless, unlogged, *unusable],
+        [],
+        [first, altered(first, id_cart=9), nameless, unlogged, change(5, 0, customer=None)],
+    )
+
+
+@pytest.mark.parametrize("broadcast_limit, scans", [("1", 1), ("10m", 2)])
+def test_only_a_small_batch_is_read_again_for_copies(
+    store, inbox, configure, broadcast_limit, scans
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    plans = deliver(visits.customer_visits_job(inbox.stream, store), inbox, *odd_batches())
+    assert rows(visits.stored_visits(store)) == [(1, START, START + 2 * HOUR, 6, 3, True)]
+    assert "".join(plans).count("Scan ExistingRDD") == scans
+
+
+def test_visits_are_bridged_without_a_second_copy_of_the_new_cells(store, inbox, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    job = visits.customer_visits_job(inbox.stream, store)
+    plans = deliver(job, inbox, [change(1, 0), change(2, 6)], [change(1, 3, "order")])
+    assert rows(visits.stored_visits(store)) == [(1, START, START + 6 * HOUR, 3, 2, True)]
+    assert pushed_filters(plans[-1:], visits.CELLS)
+
+
 def test_the_cutoff_changes_the_result_whatever_the_deliveries(spark):
     folder = data_folder("sf0.01")
     found = streams.stream_late_event_cutoff(spark, folder, deliveries=1)

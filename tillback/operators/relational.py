@@ -39,6 +39,12 @@ def lookup_join(
     return rows.join(lookup.withColumns(same_keys), keys, how).withColumns(same_keys)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the rows' size lets it broadcast them. Nothing is read."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def spread(rows: DataFrame, count: int, *keys: str) -> DataFrame:
     """Deal about ``count`` rows by key to as many tasks as it takes to keep each one small.
 

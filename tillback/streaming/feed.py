@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillback.functions.rules import arrived_late, is_usable_change, or_zero, surely
 from tillback.functions.times import day_of, slot_start, time_slot
 from tillback.operators.carts import CART_VALUES
-from tillback.operators.relational import union_all, within_ids
+from tillback.operators.relational import fits_broadcast, union_all, within_ids
 from tillback.sources.scratch import materialize
 from tillback.sources.store import Draft, Store
 from tillback.streaming.job import StreamJob
@@ -43,9 +43,15 @@ def usable_changes(feed: DataFrame, lateness: timedelta | None = None) -> DataFr
     return changes if lateness is None else changes.where(~arrived_late(lateness))
 
 
-def first_deliveries(batch: DataFrame, draft: Draft) -> DataFrame:
-    """A batch's changes without copies of each other or of earlier batches'. Notes their ids."""
-    new = materialize(_unseen(batch, draft.base.read_existing(SEEN)), draft.base.store.spark)
+def first_deliveries(batch: DataFrame, draft: Draft, *columns: str) -> DataFrame:
+    """A batch's changes without copies of each other or of earlier batches'. Notes their ids.
+
+    Whole rows are compared. If ``columns`` are given, only they are then kept beside id and day.
+    """
+    unseen = _unseen(batch, draft.base.read_existing(SEEN))
+    if columns:
+        unseen = unseen.select("id_event", "logged_on", *columns)
+    new = materialize(unseen, draft.base.store.spark)
     draft.append(SEEN, new.select("id_event", "logged_on"))
     return new
 
@@ -149,9 +155,12 @@ def _unseen(batch: DataFrame, landed: list[DataFrame]) -> DataFrame:
         return dated.distinct()
     days = dated.agg(F.collect_set("logged_on")).first()[0]
     stored = union_all(landed).where(F.col("logged_on").isin(days))
-    # Finding the copies first spares a small batch a shuffle of those days' stored ids.
-    copies = stored.join(batch, "id_event", "left_semi")
-    return dated.distinct().join(copies, "id_event", "left_anti")
+    ids = batch.select("id_event")
+    if fits_broadcast(ids):
+        # Finding the copies first spares a small batch a shuffle of those days' stored ids.
+        # A large one would be read again and shuffled with them.
+        stored = stored.join(ids, "id_event", "left_semi")
+    return dated.distinct().join(stored, "id_event", "left_anti")
 
 
 def _latest_update(time: Column) -> Column:

@@ -41,12 +41,13 @@ def customer_visits_job(
     changes = usable_changes(feed.where("id_customer > 0"), lateness)
 
     def update(batch: DataFrame, draft: Draft) -> None:
-        cells = draft.append(CELLS, visit_cells(first_deliveries(batch, draft), idle))
+        new = first_deliveries(batch, draft, "id_customer", "id_cart", "kind", "ts")
+        cells = draft.append(CELLS, visit_cells(new, idle))
         reopened = _reopened_visits(draft.base, cells, idle)
         if reopened is None:
             visits = visits_from_cells(cells, idle)
         else:
-            affected = materialize(cells.unionByName(_cells_of(draft.base, reopened, idle)))
+            affected = cells.unionByName(materialize(_cells_of(draft.base, reopened, idle)))
             rebuilt = visits_from_cells(affected, idle)
             visits = rebuilt.join(reopened.withColumnRenamed("visit_end", "old_end"), _KEY, "full")
             visits = visits.withColumn("visit_end", F.coalesce("visit_end", "old_end"))
