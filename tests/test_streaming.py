@@ -1,6 +1,7 @@
 """The streaming jobs under disorder, lateness, restarts and replayed batches."""
 
 import random
+import re
 from collections import defaultdict
 from dataclasses import replace
 from datetime import datetime, timedelta
@@ -11,7 +12,7 @@ from uuid import uuid4
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.building import NOW, at, shop_tables, table, write_export, write_rows
+from tests.building import NOW, at, frame, shop_tables, table, write_export, write_rows
 from tests.comparing import assert_matches_sql, data_folder, in_order, rows, sql_rows, values
 from tests.odd_shop import odd_rows
 from tests.small_shop import PLAIN, ROWS
@@ -308,6 +309,60 @@ def test_visits_are_bridged_without_a_second_copy_of_the_new_cells(store, inbox,
     assert pushed_filters(plans[-1:], visits.CELLS)
 
 
+def activity_by_hand(changes, length=4 * HOUR):
+    kinds, carts = defaultdict(list), defaultdict(set)
+    for _, cart, _, _, shop, _, kind, time, _ in set(changes):
+        start = time.replace(minute=0)
+        while time < start + length:
+            kinds[start, shop].append(kind)
+            carts[start, shop].add(cart)
+            start -= HOUR
+    return sorted(
+        (*key, seen.count("update"), seen.count("order"), len(carts[key]))
+        for key, seen in kinds.items()
+    )
+
+
+@pytest.mark.parametrize("length, around", [(4 * HOUR, START), (2.5 * HOUR, at("1970-01-01"))])
+def test_activity_against_brute_force(store, inbox, length, around):
+    draw, offset = random.Random(5), (around - START) / HOUR
+    changes = [
+        change(cart, offset + draw.randrange(-20, 60) / 4, draw.choice(["update", "order"]))
+        for cart in draw.choices(range(20), k=150)
+    ]
+    newest_first = sorted(changes[:100], key=lambda row: row[7], reverse=True)
+    job = feed.shop_activity_job(inbox.stream, store, length=length)
+    deliver(job, inbox, *batched(newest_first, 50), changes[90:])
+    assert rows(store.read(feed.ACTIVITY)) == activity_by_hand(changes, length)
+
+
+def test_activity_of_odd_rows(store, inbox):
+    deliver(feed.shop_activity_job(inbox.stream, store), inbox, *odd_batches())
+    found = [row[1:] for row in rows(store.read(feed.ACTIVITY)) if row[0] == START]
+    assert found == [(0, 0, 2, 1), (1, 5, 0, 3)]
+
+
+def test_activity_reads_new_changes_once_and_rewrites_only_their_periods(store, inbox):
+    job = feed.shop_activity_job(inbox.stream, store)
+    plans = deliver(job, inbox, [change(1, 0)], [change(1, 1)])
+    assert len(re.findall(r"FileScan parquet \[[^]]*\bts#", "".join(plans))) == 1
+    newest = store.latest().tables[feed.ACTIVITY].folders[-1]
+    assert store.spark.read.parquet(store.folder.path(f"{feed.ACTIVITY}/{newest}")).count() == 4
+
+
+def test_activity_goes_on_from_a_store_that_lists_carts_per_period(spark, store, inbox):
+    changes, draft = [change(1, 0), change(1, 2), change(2, 2), change(1, -1)], store.draft()
+    slots = [((START - at("1970-01-01")) // HOUR - back, 1, 1) for back in range(4)]
+    ids = dict.fromkeys(("slot", "id_shop", "id_cart"), "bigint")
+    draft.append(feed.ACTIVE_CARTS, frame(spark, slots, **ids))
+    figures = dict.fromkeys(("id_shop", "updates", "order_count", "carts"), "bigint")
+    so_far = frame(spark, activity_by_hand(changes[:1]), period_start="timestamp_ntz", **figures)
+    draft.upsert(feed.ACTIVITY, so_far, ["period_start", "id_shop"])
+    draft.commit()
+    deliver(feed.shop_activity_job(inbox.stream, store), inbox, changes[1:3], changes[3:])
+    assert rows(store.read(feed.ACTIVITY)) == activity_by_hand(changes)
+
+
 def test_the_cutoff_changes_the_result_whatever_the_deliveries(spark):
     folder = data_folder("sf0.01")
     found = streams.stream_late_event_cutoff(spark, folder, deliveries=1)

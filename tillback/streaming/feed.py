Sum changes once per cart and hour in stream_shop_activity

Symptom: stream_shop_activity read about ten rows for every change in the feed.
Evidence: Each later batch's new changes were scanned and expanded to four periods three times: for the slot bounds, the distinct carts and the totals. 5.3 million expanded cart rows were stored and read back.
Fix: Sum the changes once per shop, cart and span of periods, store those rows, and take bounds, totals and new carts from them, expanding only after the shuffle. Stores that hold the old cart table can be continued.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 916 -> 577 s, shuffle 2.80 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 4.25 -> 3.26 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 503 -> 436 MB; at 6 GB of input CPU 4855 -> 2621 s, shuffle 18.18 -> 14.77 GB, spill 14.96 -> 8.21 GB, read 25.23 -> 19.56 GB, longest task 33 -> 23 s, peak JVM execution memory of a task 1313 -> 872 MB; with hot keys, at 1 GB of input CPU 894 -> 665 s, shuffle 2.60 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 4.21 -> 3.22 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillback.functions.rules import arrived_late, is_usable_change, or_zero, surely
@@ -25,6 +25,8 @@ QUARANTINE = "cart_event_quarantine"
 SEEN = "cart_event_ids"
 CART_STATE = "cart_state"
 ACTIVITY = "shop_activity"
+ACTIVE_SPANS = "shop_activity_spans"
+# Older stores list each cart once per period here. The table is still read, so that they can go on.
 ACTIVE_CARTS = "shop_activity_carts"
 
 CART_STATE_COLUMNS = ("id_cart", *CART_VALUES, "date_upd", "updates", "ordered_at")
@@ -115,28 +117,22 @@ def shop_activity_job(
     """Keep each shop's updates, orders and distinct carts per sliding period in a table.
 
     A cart adds 1 to a period the first time it is seen there. That keeps the count exact and the
-    work spread by cart, where a set per period would pile a large shop up in one task.
+    work spread by cart, where a set per period would pile a large shop up in one task. A cart's
+    changes that fall in the same span of periods are summed up, and stored, as one row.
     """
     key, counts = ["period_start", "id_shop"], ("updates", "order_count", "carts")
-    slots = F.sequence(time_slot(F.col("ts") - F.lit(length), every) + 1, time_slot("ts", every))
 
     def add(batch: DataFrame, draft: Draft) -> None:
-        changes = first_deliveries(batch, draft).select(
-            F.explode(slots).alias("slot"), or_zero("id_shop"), "id_cart", "kind"
-        )
-        carts = changes.drop("kind").distinct()
-        if draft.base.has(ACTIVE_CARTS):
-            known = draft.base.read(ACTIVE_CARTS, within_ids(changes, "slot"))
-            carts = carts.join(known, carts.columns, "left_anti")
-        added = (
-            union_all([changes, draft.append(ACTIVE_CARTS, carts)])
-            .groupBy(slot_start("slot", every).alias("period_start"), "id_shop")
-            .agg(
-                F.expr("count_if(kind = 'update') AS updates"),
-                F.expr("count_if(kind = 'order') AS order_count"),
-                F.expr("count_if(kind IS NULL) AS carts"),
-            )
-        )
+        changes = first_deliveries(batch, draft, "id_shop", "id_cart", "kind", "ts")
+        spans = draft.append(ACTIVE_SPANS, _cart_spans(changes, length, every))
+        spans = spans.withColumn("known", F.lit(False))
+        if earlier := draft.base.read_existing(ACTIVE_SPANS, ACTIVE_CARTS):
+            # A stored span that shares a period with a new one ends in one of these slots.
+            ends = F.sequence("first_slot", F.col("slot") + length // every)
+            near = within_ids(spans.select(F.explode(ends).alias("slot")), "slot")
+            known = union_all(earlier).where(near).drop(*counts).withColumn("known", F.lit(True))
+            spans = union_all([spans, known])
+        added = _added_activity(spans, every)
         if draft.base.has(ACTIVITY):
             stored = draft.base.read(ACTIVITY).select(*key, F.struct(*counts).alias("stored"))
             totals = (f"{name} + coalesce(stored.{name}, 0) AS {name}" for name in counts)
@@ -163,6 +159,50 @@ def _unseen(batch: DataFrame, landed: list[DataFrame]) -> DataFrame:
     return dated.distinct().join(stored, "id_event", "left_anti")
 
 
+def _cart_spans(changes: DataFrame, length: timedelta, every: timedelta) -> DataFrame:
+    """Sum up changes per shop, cart and the periods they fall in: ``first_slot`` to ``slot``."""
+    first = (time_slot(F.col("ts") - F.lit(length), every) + 1).alias("first_slot")
+    last = time_slot("ts", every).alias("slot")
+    return changes.groupBy(or_zero("id_shop"), "id_cart", first, last).agg(
+        F.expr("count_if(kind = 'update') AS updates"),
+        F.expr("count_if(kind = 'order') AS order_count"),
+    )
+
+
+def _added_activity(spans: DataFrame, every: timedelta) -> DataFrame:
+    """What the new spans add to their periods, given the ``known`` ones that were counted before.
+
+    In order of their start, a span is its cart's first in the periods after all earlier ones ended.
+    A period gains the carts that all spans give it, less those that the known ones alone gave it.
+    """
+    in_order = Window.partitionBy("id_shop", "id_cart").orderBy("first_slot")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        spans.withColumn("first_slot", F.coalesce("first_slot", "slot"))
+        .select(
+            "*",
+            F.max("slot").over(earlier).alias("ended"),
+            F.expr("max(if(known, slot, NULL))").over(earlier).alias("known_ended"),
+        )
+        .withColumn("period", F.explode(F.sequence("first_slot", "slot")))
+        .groupBy("period", "id_shop")
+        .agg(
+            F.expr("sum(updates) AS updates"),
+            F.expr("sum(order_count) AS order_count"),
+            F.expr("count_if((period > ended) IS NOT FALSE) AS carts"),
+            F.expr("count_if(known AND (period > known_ended) IS NOT FALSE) AS known_carts"),
+        )
+        .where("updates IS NOT NULL")
+        .select(
+            slot_start("period", every).alias("period_start"),
+            "id_shop",
+            "updates",
+            "order_count",
+            F.expr("carts - known_carts AS carts"),
+        )
+    )
+
+
 def _latest_update(time: Column) -> Column:
     return F.struct(time.alias("date_upd"), "id_event", *CART_VALUES)
 
